@@ -7,6 +7,7 @@ import posixpath
 import uuid
 from collections.abc import Callable
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -16,20 +17,21 @@ def unique_child(folder: str, label: str) -> str:
     return posixpath.join(folder, f"{label}-{uuid.uuid4().hex[:16]}")
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, which means the same on every machine."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
@@ -41,19 +43,25 @@ def require_absent(spark: SparkSession, path: str) -> None:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make sure that there is a folder at ``path``, so that it can be read while still empty."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
+def few_input_files(rows: DataFrame, limit: int) -> list[str]:
+    """The files that ``rows`` are read from if they are fewer than ``limit``, and else none."""
+    paths = rows._jdf.inputFiles()
+    return [unquote(path) for path in paths] if len(paths) < limit else []
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value in a small JSON file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(stream.readAllBytes())
@@ -65,7 +73,7 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small JSON file that appears whole or not at all. Fails if it exists."""
 
     def write(pending: str) -> None:
-        system, location = _locate(spark, pending)
+        system, location = locate(spark, pending)
         stream = system.create(location, False)
         try:
             stream.write(json.dumps(value, indent=2).encode())
@@ -79,8 +87,8 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     """Let ``write`` fill a hidden sibling of ``path``, then rename that to ``path``."""
     pending = unique_child(posixpath.dirname(path), "_pending")
     write(pending)
-    system, target = _locate(spark, path)
-    if system.exists(target) or not system.rename(_locate(spark, pending)[1], target):
+    system, target = locate(spark, path)
+    if system.exists(target) or not system.rename(locate(spark, pending)[1], target):
         raise FileExistsError(f"{path} was written by another job in the meantime")
 
 
@@ -102,15 +110,19 @@ class StateFile:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
         self.version = self._last_version()
-        self.value: dict[str, Any] = (
-            read_json(spark, self._path(self.version)) if self.version else {}
-        )
+        self._entries = read_json(spark, self._path(self.version)) if self.version else {}
+
+    def __getitem__(self, name: str) -> Any:
+        return self._entries[name]
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._entries
 
     def save(self, **changes: Any) -> None:
         """Write the next version, with the given entries replaced."""
-        value = {**self.value, **changes}
-        write_json(self._spark, self._path(self.version + 1), value)
-        self.version, self.value = self.version + 1, value
+        entries = {**self._entries, **changes}
+        write_json(self._spark, self._path(self.version + 1), entries)
+        self.version, self._entries = self.version + 1, entries
 
     def _path(self, version: int) -> str:
         return f"{self._folder}/{version:010d}.json"

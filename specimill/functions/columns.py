@@ -8,11 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column, body: Callable[[Column], Column] | str) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` uses it.
 
     Spark shares repeated subexpressions only outside conditions, filters and lambdas.
+    ``body`` is a function of one column, or a SQL lambda such as ``"n -> n * n"``.
     """
+    if isinstance(body, str):
+        return F.call_function("transform", F.array(value), F.expr(body))[0]
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
@@ -24,11 +27,6 @@ def first_match(*cases: tuple[Column, str], otherwise: str | None = None) -> Col
     return result.otherwise(otherwise)
 
 
-def list_size(items: Column) -> Column:
-    """The size of an array or map, and null for null whether or not ANSI mode is on."""
-    return let(items, lambda bound: F.when(bound.isNotNull(), F.size(bound)))
-
-
 def on_one_line(text: Column) -> Column:
     """The text with each carriage return and line feed turned into a space."""
     return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))

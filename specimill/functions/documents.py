@@ -30,6 +30,10 @@ CONSTANT_FIELDS = {
     "indexVersion": "1",
 }
 
+# In a list of strings, from_json spells out other values too. An id unlike those was a string.
+_IF_ID_IS_SURELY_TEXT = r"""fields -> CASE
+    WHEN get(fields['id'], 0) NOT RLIKE r'^(["\[{]|([-\d.E]+|true|false)$)' THEN fields END"""
+
 
 def system_fields(
     identifier: Column, object_type: Column, metadata: Column, indexed_at: int | Column
@@ -51,8 +55,8 @@ def system_fields(
     }
 
 
-def document_from_map(pointers: Column, system: dict[str, Column]) -> Column:
-    """Document text for content whose names vary by row: a map from pointer to list of texts."""
+def document_map(pointers: Column, system: dict[str, Column]) -> Column:
+    """The whole document as a map, given its content as a map from pointer to list of texts."""
     values = F.map_from_arrays(F.lit(list(system)), F.array(*system.values()))
     known = F.map_filter(values, lambda _, value: value.isNotNull())
     constants = ", ".join(f"'{name}', array('{text}')" for name, text in CONSTANT_FIELDS.items())
@@ -74,13 +78,13 @@ def document_from_map(pointers: Column, system: dict[str, Column]) -> Column:
             F.map_filter(F.create_map(F.lit(CATCH_ALL), everything), lambda _, it: F.size(it) > 0),
         )
 
-    return F.to_json(let(pointers, assemble))
+    return let(pointers, assemble)
 
 
 def document_from_columns(names: Sequence[str]) -> Column:
     """Document text from string columns that are named after its pointers and system fields.
 
-    Gives the same document as ``document_from_map`` in half the time, as it builds no maps.
+    Gives the same document as ``document_map`` in half the time, as it builds no maps.
     """
     fields = [f"array('{text}') AS {name}" for name, text in CONSTANT_FIELDS.items()]
     for name in names:
@@ -108,14 +112,19 @@ def parse_document(text: Column, names: Sequence[str] | None = None) -> Column:
     A member that is no list maps to null.
     """
     if names is None:
-        lists_only = F.from_json(text, "map<string,array<string>>")
-        any_members = F.transform_values(
-            F.from_json(text, "map<string,variant>"), lambda _, it: it.try_cast("array<string>")
-        )
-        fields = json_text.last_member_wins(F.coalesce(lists_only, any_members))
-        return F.when(document_id(text).isNotNull(), fields)
+        return _parse_all_fields(text)
+    return _parse_fields(text, list(dict.fromkeys(["id", *names])))
+
+
+def _parse_all_fields(text: Column) -> Column:
+    lists = json_text.last_member_wins(json_text.parse_whole(text, "map<string,array<string>>"))
+    any_members = json_text.last_member_wins(F.from_json(text, "map<string,variant>"))
+    as_lists = F.transform_values(any_members, lambda _, it: it.try_cast("array<string>"))
+    second_look = F.when(document_id(text).isNotNull(), as_lists)
+    return F.coalesce(let(lists, _IF_ID_IS_SURELY_TEXT), second_look)
+
 
-    wanted = list(dict.fromkeys(["id", *names]))
+def _parse_fields(text: Column, wanted: list[str]) -> Column:
     by_name = ",".join(f"{backticked(name)}:variant" for name in wanted)
     # Spark resolves struct fields without regard to case, so they are addressed by position.
     slots = [f"slot{position}" for position in range(len(wanted))]
@@ -156,6 +165,7 @@ def indexed_texts(document: Column) -> Column:
     return F.transform_keys(values, lambda name, _: F.substr(name, F.lit(2)))
 
 
-def total_characters(texts: Column) -> Column:
-    """The number of characters in a list of texts."""
-    return F.coalesce(F.length(F.array_join(texts, "")), F.lit(0)).cast("bigint")
+def total_characters(document: Column) -> Column:
+    """The number of characters in all values of a fully parsed document."""
+    values = F.flatten(F.array_compact(F.map_values(document)))
+    return F.length(F.array_join(values, "")).cast("bigint")

@@ -12,7 +12,28 @@ _STRICT_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+
+# A member name that no data has, so that no text can close the frame by itself.
 _FRAME = "frame_5d1c7b0e93a4"
+_FRAME_START = f'{{"{_FRAME}":{{"value":['
+_FRAME_END = f'],"{_FRAME}":[]}}}}'
+_VALUE_IF_FRAME_INTACT = f"""parsed -> CASE
+    WHEN parsed.corrupt IS NULL
+     AND map_keys(parsed.{_FRAME}) = array('value', '{_FRAME}')
+     AND size(parsed.{_FRAME}['value']) = 1
+    THEN parsed.{_FRAME}['value'][0] END"""
+
+_LAST_OF_EACH_NAME = """members -> CASE
+    WHEN size(array_distinct(map_keys(members))) = size(members) THEN members
+    ELSE map_from_entries(transform(
+        array_distinct(map_keys(members)),
+        name -> element_at(filter(map_entries(members), entry -> entry.key = name), -1))) END"""
+
+_SHORTEST_SPELLING = r"""number -> get(filter(
+    transform(
+        array('%.14E', '%.15E', '%.16E'),
+        form -> regexp_replace(printf(form, number), r'(\.\d+?)0*E\+?(-?)0*', '$1E$2')),
+    spelling -> double(spelling) = number), 0)"""
 
 # The JSON kind of a variant, by the first letters of its SQL type.
 _VARIANT_KINDS = """map(
@@ -27,15 +48,9 @@ def parse_whole(text: Column, data_type: str) -> Column:
     text. Here the text is set in a frame, which only comes out intact around exactly one value.
     Declare as ``variant`` the members that may hold any kind of value.
     """
-    framed = F.concat(F.lit(f'{{"{_FRAME}":{{"value":['), text, F.lit(f'],"{_FRAME}":[]}}}}'))
+    framed = F.concat(F.lit(_FRAME_START), text, F.lit(_FRAME_END))
     schema = f"{_FRAME} map<string, array<{data_type}>>, corrupt string"
-
-    def unwrap(parsed: Column) -> Column:
-        values = parsed[_FRAME]["value"]
-        closed = F.map_keys(parsed[_FRAME]) == F.expr(f"array('value', '{_FRAME}')")
-        return F.when(parsed["corrupt"].isNull() & closed & (F.size(values) == 1), values[0])
-
-    return let(F.from_json(framed, schema, _STRICT_OPTIONS), unwrap)
+    return let(F.from_json(framed, schema, _STRICT_OPTIONS), _VALUE_IF_FRAME_INTACT)
 
 
 def variant_kind(value: Column) -> Column:
@@ -50,15 +65,7 @@ def variant_string(value: Column) -> Column:
 
 def last_member_wins(members: Column) -> Column:
     """A map from ``from_json``, which keeps repeated member names, with only the last of each."""
-
-    def resolve(parsed: Column) -> Column:
-        names, values = F.reverse(F.map_keys(parsed)), F.reverse(F.map_values(parsed))
-        distinct = F.array_distinct(F.map_keys(parsed))
-        latest = F.transform(distinct, lambda name: values[F.array_position(names, name) - 1])
-        repeated = F.size(distinct) < F.size(parsed)
-        return F.when(repeated, F.map_from_arrays(distinct, latest)).otherwise(parsed)
-
-    return let(members, resolve)
+    return let(members, _LAST_OF_EACH_NAME)
 
 
 def without_nulls(value: Column) -> Column:
@@ -93,9 +100,4 @@ def double_text(number: Column) -> Column:
     (``2.0E23`` as ``1.9999999999999998E23``), which would make objects depend on the runtime.
     """
     plain = number.cast("string")
-    spellings = F.transform(
-        F.expr("array('%.14E', '%.15E', '%.16E')"),
-        lambda form: F.regexp_replace(F.printf(form, number), r"(\.\d+?)0*E\+?(-?)0*", "$1E$2"),
-    )
-    shortest = F.get(F.filter(spellings, lambda text: text.cast("double") == number), 0)
-    return F.coalesce(F.when(plain.contains("E"), shortest), plain)
+    return F.when(plain.contains("E"), let(number, _SHORTEST_SPELLING)).otherwise(plain)

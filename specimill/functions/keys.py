@@ -11,6 +11,13 @@ HASH_MASK = 0xFFFFFFF
 SEPARATOR = ":"
 MALFORMED_KEY_MESSAGE = "Expected key in form of salt:value (e.g. 123:dataset1). Received: "
 
+# A character beyond U+FFFF, the only kind that takes four bytes, counts as its two surrogates.
+_ADD_CHARACTER = f"""(hash, letter) -> {HASH_MASK}L & if(
+    octet_length(letter) < 4,
+    hash * {HASH_BASE} + ascii(letter),
+    (hash * {HASH_BASE} + {0xD800} + shiftright(ascii(letter) - {0x10000}, 10)) * {HASH_BASE}
+        + {0xDC00} + (ascii(letter) & {0x3FF}))"""
+
 
 def mint_id(prefix: str, key: Column) -> Column:
     """The object id for a record's key; null for a null key."""
@@ -31,16 +38,8 @@ def salt_width(modulus: int) -> int:
 
 def text_hash(text: Column) -> Column:
     """The 28-bit polynomial hash of the text's UTF-16 code units."""
-
-    def add_character(state: Column, point: Column) -> Column:
-        high_surrogate = F.shiftright(point - 0x10000, 10) + 0xD800
-        low_surrogate = point.bitwiseAND(0x3FF) + 0xDC00
-        one_unit = state * HASH_BASE + point
-        two_units = (state * HASH_BASE + high_surrogate) * HASH_BASE + low_surrogate
-        return F.when(point < 0x10000, one_unit).otherwise(two_units).bitwiseAND(HASH_MASK)
-
-    code_points = F.transform(F.split(text, ""), F.ascii)
-    return F.aggregate(code_points, F.lit(0).cast("bigint"), add_character).cast("int")
+    letters = F.split(text, "")
+    return F.call_function("aggregate", letters, F.expr("0L"), F.expr(_ADD_CHARACTER)).cast("int")
 
 
 def salt(object_id: Column, modulus: int) -> Column:

@@ -20,35 +20,44 @@ def nested_pointers(content: Column) -> Column:
     nulls and empty containers give nothing. ``~`` and ``/`` in names are escaped as in RFC 6901.
     """
 
-    def group(leaves: Column) -> Column:
-        pointers = F.array_distinct(leaves["pointer"])
-        texts = F.transform(
-            pointers,
-            lambda pointer: F.transform(
-                F.filter(leaves, lambda leaf: leaf["pointer"] == pointer),
-                lambda leaf: tagged_json.scalar_text(leaf["node"]),
-            ),
-        )
-        return F.map_from_arrays(pointers, texts)
+    def open_level(state: Column, _: Column) -> Column:
+        def sort_out(places: Column) -> Column:
+            scalars = F.filter(places, lambda place: ~tagged_json.is_container(place["node"]))
+            containers = F.filter(places, lambda place: tagged_json.is_container(place["node"]))
+            return _state(F.map_concat(state["found"], let(scalars, _by_pointer)), containers)
 
-    return F.coalesce(let(let(content, _leaves), group), F.create_map())
+        inside = F.flatten(F.transform(state["unopened"], _children))
+        return F.when(F.size(state["unopened"]) > 0, let(inside, sort_out)).otherwise(state)
 
+    def open_all(root: Column) -> Column:
+        # There cannot be more levels than opening brackets.
+        levels = F.sequence(F.lit(1), F.regexp_count(root, F.lit(r"[{\[]")))
+        nothing = F.create_map().cast("map<string,array<string>>")
+        return F.aggregate(levels, _state(nothing, F.array(_place(F.lit(""), root))), open_level)
 
-def _leaves(root: Column) -> Column:
-    """Open containers a level at a time. There cannot be more levels than opening brackets."""
+    return let(F.coalesce(content, F.lit("{}")), open_all)["found"]
 
-    def open_level(places: Column, _: Column) -> Column:
-        unfinished = F.exists(places, lambda place: tagged_json.is_container(place["node"]))
-        return F.when(unfinished, F.flatten(F.transform(places, _children))).otherwise(places)
 
-    levels = F.sequence(F.lit(1), F.regexp_count(root, F.lit(r"[{\[]")))
-    places = F.aggregate(levels, F.array(_place(F.lit(""), root)), open_level)
-    filled = F.filter(places, lambda place: place["node"].isNotNull())
-    return F.when(tagged_json.is_container(root), filled)
+def _state(found: Column, unopened: Column) -> Column:
+    return F.struct(found.alias("found"), unopened.alias("unopened"))
+
+
+def _by_pointer(scalars: Column) -> Column:
+    def gather(pointer: Column, texts: Column) -> Column:
+        return F.filter(texts, lambda _, position: scalars[position]["pointer"] == pointer)
+
+    def as_map(texts: Column) -> Column:
+        pointers = F.array_distinct(scalars["pointer"])
+        alone = F.transform(texts, lambda text: F.array(text))
+        gathered = F.transform(pointers, lambda pointer: gather(pointer, texts))
+        lists = F.when(F.size(pointers) == F.size(texts), alone).otherwise(gathered)
+        return F.map_from_arrays(pointers, lists)
+
+    return let(F.transform(scalars["node"], tagged_json.scalar_text), as_map)
 
 
 def _children(place: Column) -> Column:
-    """The places inside a container, or the place itself if it holds a scalar."""
+    """The places directly inside a container."""
 
     def below(step: Column, node: Column) -> Column:
         return _place(F.concat(place["pointer"], F.lit("/"), step), node)
@@ -60,7 +69,7 @@ def _children(place: Column) -> Column:
     in_array = F.transform(
         tagged_json.elements(place["node"]), lambda node: below(F.lit(ANY_ELEMENT), node)
     )
-    return F.coalesce(in_object, in_array, F.array(place))
+    return F.coalesce(in_object, in_array, F.array())
 
 
 def pointer_step(name: Column) -> Column:

@@ -65,15 +65,21 @@ def parse_object(text: Column, *members: str) -> Column:
 
     Members that are not asked for are skipped undecoded. One of the wrong shape is null.
     """
-    if not members:
-        return let(object_id(text), lambda it: F.when(it.isNotNull(), F.struct(it.alias("id"))))
-    schema = ", ".join(["id string", *(f"{name} {_MEMBER_TYPES[name]}" for name in members)])
-    parsed = F.from_json(text, schema)
-    if "content" in members:
-        parsed = let(
-            parsed, lambda it: it.withField("content", json_text.last_member_wins(it["content"]))
-        )
-    return F.when(object_id(text).isNotNull(), parsed)
+    declared = ",".join(["id:variant", *(f"{name}:{_MEMBER_TYPES[name]}" for name in members)])
+    parsed = json_text.parse_whole(text, f"struct<{declared}>")
+    if members:
+        # The strict parse also fails on a member of the wrong shape, so failures get a second look.
+        lenient = F.from_json(text, f"struct<{declared}>")
+        parsed = F.coalesce(parsed, F.when(object_id(text).isNotNull(), lenient))
+
+    def if_readable(found: Column) -> Column:
+        identifier = json_text.variant_string(found["id"])
+        result = found.withField("id", identifier)
+        if "content" in members:
+            result = result.withField("content", json_text.last_member_wins(found["content"]))
+        return F.when(identifier.isNotNull(), result)
+
+    return let(parsed, if_readable)
 
 
 def field_texts(text: Column) -> Column:
@@ -124,7 +130,10 @@ def tidy_payloads(text: Column) -> Column:
         lambda name, node: (name != "payloadsToDelete")
         & ~((name == "payloads") & node.eqNullSafe("[]")),
     )
-    return tagged_json.untag(tagged_json.object_node(kept))
+    # A name can hide behind escaped letters. Most objects have neither, and stay as they are.
+    may_have_payloads = text.rlike(r"payloads|\\u00[67]")
+    tidied = tagged_json.untag(tagged_json.object_node(kept))
+    return F.when(may_have_payloads, tidied).otherwise(text)
 
 
 def change_id(text: Column, old_id: Column, new_id: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,3 +15,9 @@ def as_changes(puts: DataFrame, removals: DataFrame) -> DataFrame:
     return puts.withColumn(REMOVED, F.lit(False)).unionByName(
         removals.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True
     )
+
+
+def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows as they are after ``changes``, which has at most one row per key."""
+    untouched = rows.join(changes.select(*keys), list(keys), "left_anti")
+    return untouched.unionByName(changes.where(~F.col(REMOVED)).drop(REMOVED))

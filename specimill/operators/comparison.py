@@ -29,7 +29,7 @@ def source_changes(
     Created and updated ids come with their typed object. An update keeps the time and the author
     of the stored object's creation.
     """
-    source = specimens.specimen_objects(specimens.current_specimens(occurrences), stamp)
+    source = specimens.specimen_objects(specimens.current_specimens(occurrences, "id"), stamp)
     loaded = store.where(keys.id_from_key(F.col("row_key")).rlike(_LOADED_ID))
     stored = lookups.sound_objects(loaded, modulus, "metadata").select(
         "id", F.col("object.metadata").alias("stored"), _digest_of("object_json").alias("digest")
@@ -58,7 +58,7 @@ def source_changes(
 
 def field_changes(occurrences: DataFrame, store: DataFrame, modulus: int) -> DataFrame:
     """Each content field whose text differs between a stored specimen and its current record."""
-    current = specimens.with_content(specimens.current_specimens(occurrences))
+    current = specimens.with_content(specimens.current_specimens(occurrences, "id"))
     stored = lookups.sound_objects(store, modulus).select("id", "object_json")
     side_by_side = F.map_zip_with(
         objects.field_texts(F.col("object_json")),
@@ -123,7 +123,7 @@ def load_coverage(
     stored = lookups.present_ids(store, modulus).withColumn("stored", F.lit(True))
     indexed = index.select(F.col("doc_id").alias("id"), F.lit(True).alias("indexed"))
     return (
-        specimens.current_specimens(occurrences)
+        specimens.current_specimens(occurrences, "id")
         .join(stored, "id", "left")
         .join(indexed, "id", "left")
         .groupBy("datasetkey")

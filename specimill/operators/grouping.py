@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from specimill.scratch import materialize
 
+_LANES_PER_CORE = 4
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """Each key's first row in the given order, or any one of its rows without an order.
@@ -54,13 +56,10 @@ def rank_within(rows: DataFrame, group: str, *order: Column | str) -> DataFrame:
     )
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join ``rows`` to a large ``table`` with distinct keys, splitting the rows of hot keys.
+def with_lane(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Deal the rows into a few lanes per core, numbered in column ``lane``.
 
-    Rows are dealt into lanes by ``spread_by``, and a table row is copied only to the lanes that
-    ask for it. If few keys are asked for, Spark broadcasts them and never shuffles the table.
+    A join on a key *and* the lane spreads the rows of a hot key over the whole cluster.
     """
-    lanes = rows.sparkSession.sparkContext.defaultParallelism * 4
-    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes))
-    answers = table.join(dealt.select(key, "_lane").distinct(), key)
-    return dealt.join(answers, [key, "_lane"], "left").drop("_lane")
+    lanes = rows.sparkSession.sparkContext.defaultParallelism * _LANES_PER_CORE
+    return rows.withColumn("lane", F.pmod(F.xxhash64(spread_by), lanes))

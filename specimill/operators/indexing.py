@@ -35,15 +35,8 @@ def documents_of_parsed(parsed: DataFrame, indexed_at: int, nested: bool = False
     system = documents.system_fields(
         identifier, F.col("object.type"), F.col("object.metadata"), indexed_at
     )
-    return parsed.select(
-        identifier.alias("doc_id"), documents.document_from_map(pointers, system).alias("doc_json")
-    )
-
-
-def document_values(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per value in each document: ``key``, ``field`` and ``field_value``."""
-    fields = with_document(rows, text).select(key, F.explode("document").alias("field", "texts"))
-    return fields.select(key, "field", F.explode("texts").alias("field_value"))
+    document = F.to_json(documents.document_map(pointers, system))
+    return parsed.select(identifier.alias("doc_id"), document.alias("doc_json"))
 
 
 def reconcile(store: DataFrame, index: DataFrame, modulus: int) -> DataFrame:

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from specimill.functions import keys
 from specimill.functions.columns import first_match
-from specimill.operators.grouping import salted_lookup
-from specimill.operators.parsing import with_computed, with_object, with_object_summary
+from specimill.operators.grouping import with_lane
+from specimill.operators.parsing import with_computed, with_object, with_object_details
+
+LISTED_DETAILS = """id object_type created_by created_on modified_by modified_on txn_id
+    scientific_name content_fields payload_count""".split()
 
 
 def filled_rows(store: DataFrame) -> DataFrame:
@@ -42,17 +45,22 @@ def get_one(store: DataFrame, object_id: str, modulus: int) -> DataFrame:
     return filled_rows(store).where(F.col("row_key") == key)
 
 
-def get_many(store: DataFrame, requests: DataFrame, modulus: int) -> DataFrame:
-    """Answer ``request_id`` and ``object_id`` rows with the stored text and its summary.
+def get_many(store: DataFrame, requests: DataFrame, modulus: int, *details: str) -> DataFrame:
+    """Answer ``request_id`` and ``object_id`` rows with the stored text and its named ``details``.
 
-    The ``outcome`` is ``found``, ``unreadable`` or ``absent``.
+    The ``outcome`` is ``found``, ``unreadable`` or ``absent``. An object is fetched and parsed
+    once for each lane that asks for it, however often it is asked for.
     """
     keyed = requests.withColumn("row_key", keys.row_key(F.col("object_id"), modulus))
-    fetched = salted_lookup(keyed, filled_rows(store), "row_key", spread_by="request_id")
+    asked = with_lane(keyed, spread_by="request_id")
+    fetched = filled_rows(store).join(asked.select("row_key", "lane").distinct(), "row_key")
     outcome = first_match(
-        (F.isnull("object_json"), "absent"), (F.col("readable"), "found"), otherwise="unreadable"
+        (F.isnull("object_json"), "absent"), (F.isnull("id"), "unreadable"), otherwise="found"
+    )
+    answers = with_object_details(fetched, "id", *details)
+    return asked.join(answers, ["row_key", "lane"], "left").select(
+        *requests.columns, outcome.alias("outcome"), "object_json", *details
     )
-    return with_object_summary(fetched).withColumn("outcome", outcome)
 
 
 def exist(store: DataFrame, ids: DataFrame, modulus: int) -> DataFrame:
@@ -66,8 +74,9 @@ def exist(store: DataFrame, ids: DataFrame, modulus: int) -> DataFrame:
 
 
 def list_objects(store: DataFrame) -> DataFrame:
-    """The key and summary of every filled row, whatever its key looks like."""
-    return with_object_summary(filled_rows(store)).drop("object_json")
+    """Every filled row, whatever its key: whether it is ``readable``, and its details."""
+    parsed = with_object_details(filled_rows(store), *LISTED_DETAILS)
+    return parsed.select("row_key", F.isnotnull("id").alias("readable"), *LISTED_DETAILS)
 
 
 def list_handles(store: DataFrame) -> DataFrame:
@@ -76,7 +85,7 @@ def list_handles(store: DataFrame) -> DataFrame:
 
 
 def inspect_rows(store: DataFrame, modulus: int, *members: str) -> DataFrame:
-    """Add each row's parsed ``object``, that object's ``proper_key`` and whether it is ``sound``."""
+    """Add each row's parsed ``object``, its ``proper_key`` and whether the row is ``sound``."""
     parsed = with_object(store, "object_json", *members)
     keyed = parsed.withColumn("proper_key", keys.row_key(F.col("object.id"), modulus))
     return keyed.withColumn("sound", F.col("row_key").eqNullSafe(F.col("proper_key")))

@@ -78,6 +78,17 @@ def content_fields(typed: DataFrame) -> DataFrame:
     )
 
 
+def search_fields(typed: DataFrame, indexed_at: int) -> DataFrame:
+    """One row per value in each object's document: ``id``, ``field`` and ``field_value``."""
+    system = documents.system_fields(F.col("id"), F.col("type"), F.col("metadata"), indexed_at)
+    document = documents.document_map(documents.flat_pointers(content_map(typed)), system)
+    return (
+        typed.select("id", document.alias("document"))
+        .select("id", F.explode_outer("document").alias("field", "texts"))
+        .select("id", "field", F.explode("texts").alias("field_value"))
+    )
+
+
 def _all_texts(typed: DataFrame) -> Column:
     texts = content_texts(typed)
     return F.map_from_arrays(F.lit(list(texts)), F.array(*texts.values()))

@@ -8,10 +8,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specimill.functions import documents, objects
-from specimill.functions.columns import list_size
 from specimill.model import NAME_FIELD
 
-NAME_POINTER = documents.POINTER_PREFIX + NAME_FIELD
+# What reports can tell about an object: by column name, the member that holds it.
+_OBJECT_MEMBERS = {
+    "id": "id",
+    "object_type": "type",
+    "created_by": "metadata.createdBy",
+    "created_on": "metadata.createdOn",
+    "modified_by": "metadata.modifiedBy",
+    "modified_on": "metadata.modifiedOn",
+    "txn_id": "metadata.txnId",
+    "scientific_name": f"content.{NAME_FIELD}",
+    "event_date": "content.eventDate",
+    "content_id": "content.id",
+    "content_fields": "content",
+    "payload_count": "payloads",
+}
+
+# The same for a search document. None stands for all of its fields.
+_DOCUMENT_FIELDS = {
+    "document_id": "id",
+    "indexed_name": documents.POINTER_PREFIX + NAME_FIELD,
+    "sort_name": documents.SORT_PREFIX + documents.POINTER_PREFIX + NAME_FIELD,
+    "objmodified": "objmodified",
+    "dtindexed": "dtindexed",
+    "indexed_modified_on": documents.MODIFIED_ON,
+    "catch_all_values": documents.CATCH_ALL,
+    "document_fields": None,
+    "document_chars": None,
+}
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -20,7 +46,7 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expression into it, so the
     value would be computed again for every use. It does not push filters below a generator.
     """
-    return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
 def with_object(rows: DataFrame, text: str, *members: str) -> DataFrame:
@@ -38,52 +64,45 @@ def content_field(name: str, text: str = "object_json") -> Column:
     return objects.field_text(F.col(text), F.col("object.content"), name)
 
 
-def with_object_summary(rows: DataFrame, text: str = "object_json", **fields: str) -> DataFrame:
-    """Add what reports tell about an object as plain columns, null where the object is silent.
+def with_object_details(rows: DataFrame, *details: str, text: str = "object_json") -> DataFrame:
+    """Add a plain column for each named detail; null where the object is unreadable or silent.
 
-    Each keyword adds a column of that name with the text of one more content field.
+    ``content_fields`` and ``payload_count`` are counts. Only the members needed are decoded.
+    """
+
+    def read(detail: str) -> Column:
+        path = _OBJECT_MEMBERS[detail]
+        if detail == "content_fields":
+            return F.when(F.isnotnull("object"), objects.field_count(F.col("object.content")))
+        if detail == "payload_count":
+            return F.array_size("object.payloads")
+        if path.startswith("content."):
+            return content_field(path.removeprefix("content."), text)
+        return F.col(f"object.{path}")
+
+    members = {_OBJECT_MEMBERS[detail].partition(".")[0] for detail in details} - {"id"}
+    parsed = with_object(rows, text, *sorted(members))
+    return parsed.withColumns({detail: read(detail) for detail in details}).drop("object")
+
+
+def with_document_details(rows: DataFrame, *details: str, text: str = "doc_json") -> DataFrame:
+    """``with_object_details`` for search documents.
+
+    ``document_fields``, ``document_chars`` and ``catch_all_values`` are counts.
     """
-    readable = F.isnotnull("object")
-    return (
-        with_object(rows, text, "type", "content", "metadata", "payloads")
-        .withColumns(
-            {
-                "readable": readable,
-                "id": F.col("object.id"),
-                "object_type": F.col("object.type"),
-                "created_by": F.col("object.metadata.createdBy"),
-                "created_on": F.col("object.metadata.createdOn"),
-                "modified_by": F.col("object.metadata.modifiedBy"),
-                "modified_on": F.col("object.metadata.modifiedOn"),
-                "txn_id": F.col("object.metadata.txnId"),
-                "scientific_name": content_field(NAME_FIELD, text),
-                "content_fields": F.when(readable, objects.field_count(F.col("object.content"))),
-                "payload_count": F.array_size("object.payloads"),
-                **{column: content_field(name, text) for column, name in fields.items()},
-            }
-        )
-        .drop("object")
-    )
-
-
-def with_document_summary(rows: DataFrame, text: str = "doc_json") -> DataFrame:
-    """Add what reports tell about a search document as plain columns."""
     document = F.col("document")
-    all_values = F.flatten(F.array_compact(F.map_values(document)))
-    catch_all = document[documents.CATCH_ALL]
-    return (
-        with_document(rows, text)
-        .withColumns(
-            {
-                "document_fields": list_size(document),
-                "document_chars": documents.total_characters(all_values),
-                "catch_all_values": F.coalesce(F.array_size(catch_all), F.lit(0)),
-                "indexed_name": documents.value_of(document, NAME_POINTER),
-                "sort_name": documents.value_of(document, documents.SORT_PREFIX + NAME_POINTER),
-                "indexed_modified_on": documents.modified_on(document),
-                "objmodified": documents.value_of(document, "objmodified"),
-                "dtindexed": documents.value_of(document, "dtindexed"),
-            }
-        )
-        .drop("document")
-    )
+
+    def read(detail: str) -> Column:
+        if detail == "document_fields":
+            return F.array_size(F.map_keys(document))
+        if detail == "document_chars":
+            return documents.total_characters(document)
+        if detail == "catch_all_values":
+            return F.coalesce(F.array_size(document[documents.CATCH_ALL]), F.lit(0))
+        if detail == "indexed_modified_on":
+            return documents.modified_on(document)
+        return documents.value_of(document, _DOCUMENT_FIELDS[detail])
+
+    names = [_DOCUMENT_FIELDS[detail] for detail in details]
+    parsed = with_document(rows, text, None if None in names else names)
+    return parsed.withColumns({detail: read(detail) for detail in details}).drop("document")

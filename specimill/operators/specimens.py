@@ -54,23 +54,26 @@ def keyless_specimens(occurrences: DataFrame) -> DataFrame:
     return keyless.withColumn("reason", F.lit("no_key"))
 
 
-def current_rows(occurrences: DataFrame) -> DataFrame:
-    """The current row of each record, with its ``id``; a join on ``id`` needs no new shuffle."""
+def current_rows(occurrences: DataFrame, key: str = "recordid") -> DataFrame:
+    """The current row of each record, with its ``id``.
+
+    The rows are shuffled by ``key``; pass ``id`` if a join on that follows, to save its shuffle.
+    """
     keyed = occurrences.where(F.isnotnull("recordid")).withColumn("id", specimen_id())
-    return first_per_key(keyed, ["id"], F.desc("lastinterpreted"))
+    return first_per_key(keyed, [key], F.desc("lastinterpreted"))
 
 
-def current_specimens(occurrences: DataFrame) -> DataFrame:
+def current_specimens(occurrences: DataFrame, key: str = "recordid") -> DataFrame:
     """The current rows that are specimens. A record that has stopped being one is left out."""
-    return current_rows(occurrences).where(is_specimen())
+    return current_rows(occurrences, key).where(is_specimen())
 
 
 def with_content(rows: DataFrame) -> DataFrame:
     """Add the ``content`` struct to occurrence rows."""
-    fields = {name: F.expr(f"`{name.lower()}` AS `{name}`") for name in CONTENT_FIELDS}
-    fields["order"] = F.col("order_").alias("order")
-    fields["eventDate"] = times.second_text(F.col("eventdate")).alias("eventDate")
-    return rows.withColumn("content", F.struct(*fields.values()))
+    sources = {name: name.lower() for name in CONTENT_FIELDS} | {"order": "order_"}
+    fields = ", ".join(f"`{source}` AS `{name}`" for name, source in sources.items())
+    event_date = times.second_text(F.col("eventdate"))
+    return rows.withColumn("content", F.expr(f"struct({fields})").withField("eventDate", event_date))
 
 
 def specimen_objects(rows: DataFrame, stamp: LoadStamp) -> DataFrame:

@@ -18,7 +18,7 @@ def split_objects(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def split_documents(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pairs with a readable document, given its ``doc_id``, and the others, given a ``reason``."""
+    """``split_objects`` for the documents, whose id is given as ``doc_id``."""
     identified = with_computed(pairs, "doc_id", documents.document_id(F.col("es")))
     return _split(identified, "doc_id", "unreadable_document")
 
@@ -34,11 +34,12 @@ def last_written(pairs: DataFrame, key: str) -> DataFrame:
 
 
 def to_cells(readable: DataFrame, regions: int) -> DataFrame:
-    """Each readable object under its proper key, in the form that ``write_cells`` takes."""
-    salted = readable.withColumn("salt", keys.salt(F.col("id"), regions))
+    """Turn ``id`` and ``co`` into the ``salt``, ``row_key`` and ``cell_value`` of a cell."""
     row_key = keys.salted_key(F.col("salt"), F.col("id"), keys.salt_width(regions))
-    return salted.select(
-        "salt", row_key.alias("row_key"), F.col("co").alias("cell_value"), "write_order"
+    return (
+        readable.withColumn("salt", keys.salt(F.col("id"), regions))
+        .withColumns({"row_key": row_key, "cell_value": F.col("co")})
+        .drop("id", "co")
     )
 
 

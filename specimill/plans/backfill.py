@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from specimill import files
 from specimill.functions import keys
 from specimill.model import DEFAULT_MODULUS, LoadStamp
-from specimill.operators import comparison, pairing, staged
+from specimill.operators import comparison, pairing, specimens, staged
 from specimill.operators.changes import as_changes
 from specimill.plans import loading
 from specimill.scratch import materialize
 from specimill.sources.cells import write_cells
-from specimill.sources.pairs import read_pairs, write_pairs
+from specimill.sources.pairs import write_pairs
 from specimill.sources.quarantine import Quarantine
 from specimill.sources.stores import ObjectStore, SearchIndex
 from specimill.sources.tables import read_table
 
+_PAIR_SCHEMA = "id string, co string, es string"
+
 
 @dataclass(frozen=True)
 class BackfillConfig:
@@ -46,11 +48,12 @@ class Backfill:
     def __init__(self, spark: SparkSession, config: BackfillConfig):
         keys.check_modulus(config.salt_modulus)
         self._spark, self._config = spark, config
+        self.quarantine = Quarantine(f"{config.work_folder}/quarantine", config.strict)
         self._progress = files.StateFile(spark, f"{config.work_folder}/progress")
         targets = {name: value for name, value in asdict(config).items() if name != "strict"}
         if not self._progress.version:
             self._progress.save(config=targets, loaded_salts=[])
-        if self._progress.value["config"] != targets:
+        if self._progress["config"] != targets:
             raise ValueError(f"{config.work_folder} belongs to a backfill with other settings")
 
     def run(self, stamp: LoadStamp) -> None:
@@ -61,20 +64,21 @@ class Backfill:
 
     def write_pairs(self, stamp: LoadStamp) -> None:
         """Stage the source. This is the only stage that reads it, or that uses ``stamp``."""
-        if "pairs" not in self._progress.value:
+        if "pairs" not in self._progress:
             config, folder = self._config, self._attempt_folder("pairs")
             occurrences = read_table(self._spark, config.source_database, "occurrences")
-            quarantine = Quarantine(f"{config.work_folder}/quarantine", config.strict)
-            loading.generate_pairs(occurrences, folder, quarantine, stamp, current_only=True)
+            self.quarantine.set_aside("specimens", specimens.keyless_specimens(occurrences))
+            pairs = specimens.specimen_pairs(specimens.current_specimens(occurrences), stamp)
+            pairs.write.parquet(folder)
             self._progress.save(pairs=folder)
 
     def pairs(self) -> DataFrame:
-        """The staged pairs: one per id, all readable."""
-        return read_pairs(self._spark, self._progress.value["pairs"])
+        """The staged pairs, one per ``id``. Having that column, no later stage parses any JSON."""
+        return self._spark.read.schema(_PAIR_SCHEMA).parquet(self._progress["pairs"])
 
     def load_store(self, salts: Collection[int] | None = None) -> None:
         """Load the given salts, by default all, unless they are loaded already."""
-        loaded = set(self._progress.value["loaded_salts"])
+        loaded = set(self._progress["loaded_salts"])
         pending = set(range(self._config.salt_modulus) if salts is None else salts) - loaded
         if pending:
             cells = self._cell_folder()
@@ -85,25 +89,23 @@ class Backfill:
 
     def load_index(self) -> None:
         """Index the staged documents. Their ids are distinct, so this needs no shuffle."""
-        if "indexed" not in self._progress.value:
-            documents, _ = staged.split_documents(self.pairs())
+        if "indexed" not in self._progress:
+            documents = self.pairs().select("id", "es").toDF("doc_id", "doc_json")
             self._prepare_targets()
-            index = SearchIndex(self._spark, self._config.index)
-            index.put(documents.withColumnRenamed("es", "doc_json"))
+            SearchIndex(self._spark, self._config.index).put(documents)
             self._progress.save(indexed=True)
 
     def _cell_folder(self) -> str:
-        if "cells" not in self._progress.value:
+        if "cells" not in self._progress:
             regions, folder = self._config.salt_modulus, self._attempt_folder("cells")
-            objects, _ = staged.split_objects(self.pairs())
-            write_cells(staged.to_cells(objects, regions), folder, regions, one_per_key=True)
+            write_cells(staged.to_cells(self.pairs().select("id", "co"), regions), folder, regions)
             self._progress.save(cells=folder)
-        return self._progress.value["cells"]
+        return self._progress["cells"]
 
     def _prepare_targets(self) -> None:
         """Empty both tables once, and only when there is something to load in their place."""
         config = self._config
-        if config.recreate and "recreated" not in self._progress.value:
+        if config.recreate and "recreated" not in self._progress:
             ObjectStore.create(self._spark, config.store, config.salt_modulus, replace=True)
             SearchIndex.create(self._spark, config.index, replace=True)
             self._progress.save(recreated=True)

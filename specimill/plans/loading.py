@@ -32,15 +32,11 @@ def generate_pairs(
     quarantine: Quarantine,
     stamp: LoadStamp,
     file_format: str = "parquet",
-    current_only: bool = False,
 ) -> None:
-    """Stage a pair for every specimen row, or with ``current_only`` for every current specimen."""
+    """Stage a pair for every specimen row, in one pass without a shuffle."""
     files.require_absent(occurrences.sparkSession, target)
     quarantine.set_aside("specimens", specimens.keyless_specimens(occurrences))
-    if current_only:
-        rows = specimens.current_specimens(occurrences)
-    else:
-        rows = specimens.specimen_rows(use_all_cores(occurrences))
+    rows = use_all_cores(specimens.specimen_rows(occurrences))
     write_pairs(specimens.specimen_pairs(rows, stamp), target, file_format)
 
 
@@ -106,8 +102,10 @@ def generate_cells(
     files.require_absent(pairs.sparkSession, target)
     readable, unreadable = staged.split_objects(pairs)
     quarantine.set_aside("pairs", unreadable)
-    chosen = staged.last_written(readable, "id") if one_per_key else readable
-    write_cells(staged.to_cells(chosen, regions), target, regions, one_per_key, file_per_salt)
+    chosen = readable.select("id", "co", "write_order")
+    if one_per_key:
+        chosen = staged.last_written(chosen, "id").drop("write_order")
+    write_cells(staged.to_cells(chosen, regions), target, regions, file_per_salt)
 
 
 def bulk_load(
@@ -126,6 +124,6 @@ def bulk_load(
             f"The cells are salted for {found.regions} regions, but the store has {store.modulus}"
         )
     cells = found.cells if salts is None else found.cells.where(F.col("salt").isin(*salts))
-    if not found.one_per_key:
+    if "write_order" in cells.columns:
         cells = staged.last_written(cells, "row_key")
     return store.put(cells.withColumnRenamed("cell_value", "object_json"), compact)

@@ -39,17 +39,17 @@ def create_and_index(
     quarantine: Quarantine,
     indexed_at: int,
 ) -> DataFrame:
-    """Serve the creates among ``requests`` and index the new objects. Returns the outcomes.
+    """Serve the creates among ``requests`` and index the new objects, which it returns.
 
     The documents also go to ``bulk_folder`` as bulk actions. The store changes last: until then
     a rerun finds the same ids free and writes the same documents.
     """
     files.require_absent(store.spark, bulk_folder)
-    outcomes, changes = _serve(requests.where(F.col("verb") == "create"), store, quarantine)
+    _, changes = _serve(requests.where(F.col("verb") == "create"), store, quarantine)
     created = materialize(changes)
     write_bulk_actions(index.put(indexing.build_documents(created, indexed_at)), bulk_folder)
     store.put(created)
-    return outcomes
+    return created
 
 
 def upsert(requests: DataFrame, store: ObjectStore) -> DataFrame:

@@ -19,8 +19,8 @@ def specimen_content_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def specimen_search_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per value in each current specimen's search document."""
-    pairs = specimens.specimen_pairs(_current_specimens(spark, data_dir), LOAD, LATER.time_ms)
-    return indexing.document_values(pairs, "id", "es")
+    typed = specimens.specimen_objects(_current_specimens(spark, data_dir), LOAD)
+    return pairing.search_fields(typed, LATER.time_ms)
 
 
 def specimen_media_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,34 +7,28 @@ from pyspark.sql import functions as F
 
 from specimill.functions import keys
 from specimill.functions.columns import first_match
-from specimill.operators import comparison, lookups, staged
-from specimill.operators.parsing import with_document_summary, with_object_summary
+from specimill.operators import comparison, staged
+from specimill.operators.parsing import with_document_details, with_object_details
 from specimill.plans import backfill, loading
 from specimill.queries.workspace import LATER, LOAD, MODULUS, Workspace
-from specimill.scratch import materialize
 from specimill.sources.bulk_actions import read_bulk_actions
-from specimill.sources.cells import read_cells
+from specimill.sources.cells import CELL_COLUMNS, read_cells
 from specimill.sources.pairs import read_pairs
 from specimill.sources.stores import ObjectStore, SearchIndex
 
+_AS_STORED = {"scientific_name": "stored_name", "modified_on": "stored_modified_on"}
+
 
 def generate_object_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every specimen row as an object and its search document; one row per written pair."""
     work = Workspace(spark, data_dir)
     loading.generate_pairs(work.table("occurrences"), work.path("pairs"), work.quarantine, LOAD)
-    pairs = read_pairs(spark, work.path("pairs"))
-    return with_document_summary(
-        with_object_summary(pairs, "co", event_date="eventDate"), "es"
-    ).select(
-        "id",
-        "co",
-        "es",
-        "scientific_name",
-        "event_date",
-        "txn_id",
-        "content_fields",
-        "document_fields",
-        "document_chars",
+
+    of_object = ["scientific_name", "event_date", "txn_id", "content_fields"]
+    of_document = ["document_fields", "document_chars"]
+    pairs = with_object_details(read_pairs(spark, work.path("pairs")), "id", *of_object, text="co")
+    return with_document_details(pairs, *of_document, text="es").select(
+        "id", "co", "es", *of_object, *of_document
     )
 
 
@@ -77,7 +71,7 @@ def generate_cell_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staged objects as salted, sorted cell files; one row per cell in the files."""
     work = Workspace(spark, data_dir)
     loading.generate_cells(work.pairs(), MODULUS, work.path("cells"), work.quarantine)
-    return read_cells(spark, work.path("cells")).cells.drop("write_order")
+    return read_cells(spark, work.path("cells")).cells.select("salt", *CELL_COLUMNS)
 
 
 def preview_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,16 +92,10 @@ def bulk_load_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_load_outcome(
     after: DataFrame, before: DataFrame, written: DataFrame, key: str
 ) -> DataFrame:
-    touched = written.select(key, F.lit(True).alias("touched"))
     existed = before.select(key, F.lit(True).alias("existed"))
-    outcome = first_match(
-        (F.isnull("touched"), "kept"), (F.isnull("existed"), "added"), otherwise="replaced"
-    )
-    return (
-        after.join(touched, key, "left")
-        .join(existed, key, "left")
-        .select(*after.columns, outcome.alias("outcome"))
-    )
+    outcome = first_match((F.isnull("existed"), "added"), otherwise="replaced")
+    touched = written.select(key).join(existed, key, "left").select(key, outcome.alias("outcome"))
+    return after.join(touched, key, "left").fillna("kept", "outcome")
 
 
 def backfill_store_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,18 +105,11 @@ def backfill_store_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
         work.database, work.path("store"), work.path("index"), work.path("work"), recreate=True
     )
     backfill.Backfill(spark, config).run(LOAD)
+
+    of_object = ["scientific_name", "modified_on", "txn_id", "content_fields"]
+    of_document = ["indexed_name", "indexed_modified_on", "document_fields"]
     store, index = ObjectStore(spark, config.store), SearchIndex(spark, config.index)
-    return _side_by_side(store.read(), index.read()).select(
-        "id",
-        "row_key",
-        "stored_name",
-        "stored_modified_on",
-        "txn_id",
-        "content_fields",
-        "indexed_name",
-        "indexed_modified_on",
-        "document_fields",
-    )
+    return _side_by_side(store.read(), of_object, index.read(), of_document)
 
 
 def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,27 +128,24 @@ def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = backfill.Backfill(spark, config)
     restarted.run(LATER)
 
-    loaded, _ = staged.split_objects(restarted.pairs())
-    ids = loaded.select(F.col("id").alias("doc_id"), keys.row_key(F.col("id"), MODULUS).alias("row_key"))
-    ids = materialize(ids)
-    stored = lookups.rows_at(ObjectStore(spark, config.store).read(), ids)
-    indexed = SearchIndex(spark, config.index).read().join(ids, "doc_id", "left_semi")
-    return _side_by_side(stored, indexed).select(
-        "id",
-        "row_key",
-        "stored_modified_on",
-        "txn_id",
-        "stored_name",
-        "indexed_modified_on",
-        "indexed_name",
+    loaded = restarted.pairs().withColumns(
+        {"doc_id": F.col("id"), "row_key": keys.row_key(F.col("id"), MODULUS)}
+    )
+    return _side_by_side(
+        ObjectStore(spark, config.store).read(only=loaded),
+        ["modified_on", "txn_id", "scientific_name"],
+        SearchIndex(spark, config.index).read(only=loaded),
+        ["indexed_modified_on", "indexed_name"],
     )
 
 
-def _side_by_side(store: DataFrame, index: DataFrame) -> DataFrame:
-    stored = with_object_summary(store).withColumnsRenamed(
-        {"scientific_name": "stored_name", "modified_on": "stored_modified_on"}
-    )
-    return stored.join(with_document_summary(index).withColumnRenamed("doc_id", "id"), "id", "full")
+def _side_by_side(
+    store: DataFrame, of_object: list[str], index: DataFrame, of_document: list[str]
+) -> DataFrame:
+    stored = with_object_details(store, "id", *of_object)
+    indexed = with_document_details(index, *of_document).withColumnRenamed("doc_id", "id")
+    both = stored.join(indexed, "id", "full")
+    return both.select("id", "row_key", *of_object, *of_document).withColumnsRenamed(_AS_STORED)
 
 
 def incremental_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,20 +154,11 @@ def incremental_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = backfill.incremental_backfill(
         work.table("occurrences"), work.store, work.path("for_index"), LOAD
     )
-    row_key = keys.row_key(F.col("id"), MODULUS)
-    stored = with_object_summary(work.store.scan()).drop("id")
+    details = ["created_on", "modified_on", "txn_id", "scientific_name", "content_fields"]
     return (
-        outcomes.withColumn("row_key", row_key)
-        .join(stored, "row_key", "left")
-        .select(
-            "id",
-            "outcome",
-            "created_on",
-            "modified_on",
-            "txn_id",
-            "scientific_name",
-            "content_fields",
-        )
+        outcomes.withColumn("row_key", keys.row_key(F.col("id"), MODULUS))
+        .join(with_object_details(work.store.scan(), *details), "row_key", "left")
+        .select("id", "outcome", *details)
     )
 
 

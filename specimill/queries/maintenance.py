@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from specimill.functions import keys
 from specimill.model import IMPORT_PREFIX, MAX_NAME_LENGTH, SPECIMEN_PREFIX
 from specimill.operators import indexing, repairs, validation
-from specimill.operators.parsing import with_document_summary, with_object_summary
+from specimill.operators.parsing import with_document_details, with_object_details
 from specimill.plans import maintenance
 from specimill.queries.workspace import LATER, MODULUS, Workspace
 from specimill.sources.stores import SearchIndex
@@ -43,7 +43,7 @@ def migrate_id_prefix(spark: SparkSession, data_dir: str, prefix: str = "specime
         work.store, [SPECIMEN_PREFIX, IMPORT_PREFIX], prefix, work.path("id_mapping")
     )
     final_key = F.when(F.col("outcome") == "moved", F.col("new_key")).otherwise(F.col("old_key"))
-    stored = with_object_summary(work.store.read(), content_id="id")
+    stored = with_object_details(work.store.read(), "id", "content_id", "txn_id")
     return (
         stored.withColumnRenamed("id", "stored_id")
         .join(mapping.withColumn("row_key", final_key), "row_key")
@@ -68,9 +68,8 @@ def repair_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the index in line with the store; each id's outcome and what the index holds for it."""
     work = Workspace(spark, data_dir)
     outcomes = maintenance.repair_index(work.store, work.index, LATER.time_ms)
-    return outcomes.join(with_document_summary(work.index.scan()), "doc_id", "left").select(
-        "doc_id", "outcome", "dtindexed", "objmodified", "indexed_name"
-    )
+    indexed = with_document_details(work.index.scan(), "dtindexed", "objmodified", "indexed_name")
+    return outcomes.join(indexed.drop("doc_json"), "doc_id", "left")
 
 
 def reindex_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,15 +77,8 @@ def reindex_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     index = SearchIndex.create(spark, work.path("new_index"))
     maintenance.reindex(work.store, index, work.quarantine, LATER.time_ms)
-    return with_document_summary(index.read()).select(
-        "doc_id",
-        "doc_json",
-        "document_fields",
-        "document_chars",
-        "catch_all_values",
-        "sort_name",
-        "objmodified",
-    )
+    sizes = ["document_fields", "document_chars", "catch_all_values"]
+    return with_document_details(index.read(), *sizes, "sort_name", "objmodified")
 
 
 def validate_stored_objects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specimill.operators import lookups, replay
-from specimill.operators.parsing import with_document_summary, with_object_summary
+from specimill.operators.parsing import with_document_details, with_object_details
 from specimill.plans import requests
 from specimill.queries.workspace import LATER, MODULUS, Workspace
 from specimill.scratch import materialize
@@ -14,8 +14,8 @@ from specimill.scratch import materialize
 _ANSWER = ["request_id", "object_id", "outcome", "message"]
 
 
-def _requests(work: Workspace, verb: str) -> DataFrame:
-    return work.table("store_requests").where(F.col("verb") == verb)
+def _requests(work: Workspace, *verbs: str) -> DataFrame:
+    return work.table("store_requests").where(F.col("verb").isin(*verbs))
 
 
 def list_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,15 +32,8 @@ def get_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer of the store, as it is, to each logged get."""
     work = Workspace(spark, data_dir)
     gets = _requests(work, "get").select("request_id", "object_id").distinct()
-    return lookups.get_many(work.table("object_store"), gets, MODULUS).select(
-        "request_id",
-        "object_id",
-        "outcome",
-        "object_json",
-        "object_type",
-        "txn_id",
-        "scientific_name",
-    )
+    details = ["object_type", "txn_id", "scientific_name"]
+    return lookups.get_many(work.table("object_store"), gets, MODULUS, *details)
 
 
 def objects_exist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,18 +46,18 @@ def create_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the logged creates; each one's answer and, if it succeeded, the row it stored."""
     work = Workspace(spark, data_dir)
     outcomes = requests.apply_requests(_requests(work, "create"), work.store, work.quarantine)
-    return _answers_with(outcomes, _rows_written(outcomes, work.store.read()), "row_key", "object_json")
+    stored = _rows_written(outcomes, work.store.read())
+    return _answers_with(outcomes, stored, "row_key", "object_json")
 
 
 def update_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the logged updates; each one's answer and, if it survives, what the store holds."""
     work = Workspace(spark, data_dir)
     outcomes = requests.apply_requests(_requests(work, "update"), work.store, work.quarantine)
-    stored = with_object_summary(_rows_written(outcomes, work.store.read()))
-    details = ["survives", "txn_id", "scientific_name", "content_fields", "payload_count"]
-    return _answers_with(outcomes, stored.withColumn("survives", F.lit(True)), *details).fillna(
-        False, "survives"
-    )
+    details = ["txn_id", "scientific_name", "content_fields", "payload_count"]
+    survivors = _rows_written(outcomes, work.store.read()).withColumn("survives", F.lit(True))
+    stored = with_object_details(survivors, *details)
+    return _answers_with(outcomes, stored, "survives", *details).fillna(False, "survives")
 
 
 def delete_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +65,9 @@ def delete_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     before = work.store.read()
     outcomes = requests.apply_requests(_requests(work, "delete"), work.store, work.quarantine)
-    removed = with_object_summary(_rows_written(outcomes, before))
-    return _answers_with(outcomes, removed, "row_key", "txn_id").withColumnRenamed(
-        "txn_id", "removed_txn_id"
-    )
+    removed = with_object_details(_rows_written(outcomes, before), "txn_id")
+    answers = _answers_with(outcomes, removed, "row_key", "txn_id")
+    return answers.withColumnRenamed("txn_id", "removed_txn_id")
 
 
 def _rows_written(outcomes: DataFrame, store: DataFrame) -> DataFrame:
@@ -92,23 +84,12 @@ def upsert_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     before = work.store.read()
     puts = requests.upsert(work.table("store_requests"), work.store).drop("object_json")
-    previous = with_object_summary(lookups.rows_at(before, puts)).select(
+    previous = with_object_details(lookups.rows_at(before, puts), "txn_id").select(
         "row_key", F.lit("replaced").alias("outcome"), F.col("txn_id").alias("previous_txn_id")
     )
-    return (
-        work.store.read()
-        .join(puts, "row_key")
-        .join(previous, "row_key", "left")
-        .fillna("inserted", "outcome")
-        .select(
-            "object_id",
-            "request_id",
-            "puts",
-            "outcome",
-            "previous_txn_id",
-            "row_key",
-            "object_json",
-        )
+    outcomes = puts.join(previous, "row_key", "left").fillna("inserted", "outcome")
+    return outcomes.join(work.store.read(), "row_key").select(
+        "object_id", "request_id", "puts", "outcome", "previous_txn_id", "row_key", "object_json"
     )
 
 
@@ -116,31 +97,23 @@ def create_and_index_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the logged creates and index their objects; each new id as both tables hold it."""
     work = Workspace(spark, data_dir)
     known = work.index.read().select("doc_id", F.lit(True).alias("replaced_document"))
-    outcomes = requests.create_and_index(
+    created = requests.create_and_index(
         work.table("store_requests"),
         work.store,
         work.index,
         work.path("actions"),
         work.quarantine,
         LATER.time_ms,
-    )
-    created = outcomes.where(F.col("outcome") == "created").withColumnRenamed("object_id", "doc_id")
-    indexed = with_document_summary(work.index.read().join(created, "doc_id", "left_semi"))
+    ).select(F.col("object_id").alias("doc_id"), "request_id", "row_key")
+
+    details = ["document_fields", "indexed_name", "objmodified"]
     return (
-        work.store.read()
-        .join(created, "row_key")
-        .join(indexed, "doc_id")
+        with_document_details(work.index.read().join(created, "doc_id"), *details)
         .join(known, "doc_id", "left")
-        .select(
-            F.col("doc_id").alias("id"),
-            "request_id",
-            "row_key",
-            "object_json",
-            "document_fields",
-            "indexed_name",
-            "objmodified",
-            F.isnotnull("replaced_document").alias("replaced_document"),
-        )
+        .join(work.store.read(), "row_key")
+        .select(*created.columns, "object_json", *details, "replaced_document")
+        .fillna(False, "replaced_document")
+        .withColumnRenamed("doc_id", "id")
     )
 
 
@@ -150,10 +123,11 @@ def apply_store_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = requests.apply_requests(
         work.table("store_requests"), work.store, work.quarantine, compact=True
     )
+    details = ["txn_id", "scientific_name", "payload_count"]
     return (
-        with_object_summary(work.store.scan())
+        with_object_details(work.store.read(), *details)
         .join(replay.last_writes(outcomes), "row_key", "left")
-        .select("row_key", "request_id", "object_json", "txn_id", "scientific_name", "payload_count")
+        .select("row_key", "request_id", "object_json", *details)
     )
 
 
@@ -169,6 +143,5 @@ def store_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def object_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that each written id has gone through, although the store keeps only one."""
     work = Workspace(spark, data_dir)
-    log, store = work.table("store_requests"), work.table("object_store")
-    writes = log.where(F.col("verb").isin(*replay.WRITE_VERBS))
+    writes, store = _requests(work, *replay.WRITE_VERBS), work.table("object_store")
     return replay.version_history(materialize(replay.serve(writes, store, MODULUS)), writes, store)

@@ -1,13 +1,11 @@
-"""Trial runs of the streams: each works off one of the folder's tables and reports the end state."""
+"""Trial runs of the streams: each works off one table of the folder and reports the end state."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specimill.functions import keys
-from specimill.operators import lookups
-from specimill.operators.parsing import with_document_summary, with_object_summary
+from specimill.operators.parsing import with_document_details, with_object_details
 from specimill.queries.workspace import LATER, MODULUS, Workspace
 from specimill.sources.keyed_table import KeyedTable
 from specimill.sources.pairs import read_pairs
@@ -25,9 +23,11 @@ def stream_object_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     feed, target = _feed(work, "occurrences"), work.path("pairs")
     specimens.stream_pairs(spark, feed, target, work.quarantine).awaitTermination()
-    return with_document_summary(with_object_summary(read_pairs(spark, target), "co"), "es").select(
-        "id", "txn_id", "scientific_name", "content_fields", "objmodified", "document_fields"
-    )
+
+    of_object = ["id", "txn_id", "scientific_name", "content_fields"]
+    of_document = ["objmodified", "document_fields"]
+    pairs = with_object_details(read_pairs(spark, target), *of_object, text="co")
+    return with_document_details(pairs, *of_document, text="es").select(*of_object, *of_document)
 
 
 def stream_specimens_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +35,8 @@ def stream_specimens_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     path = ObjectStore.create(spark, work.path("new_store"), MODULUS).path
     specimens.stream_to_store(spark, _feed(work, "occurrences"), path).awaitTermination()
-    return with_object_summary(ObjectStore(spark, path).read()).select(
-        "row_key", "id", "modified_on", "txn_id", "scientific_name", "content_fields"
-    )
+    details = ["id", "modified_on", "txn_id", "scientific_name", "content_fields"]
+    return with_object_details(ObjectStore(spark, path).read(), *details).drop("object_json")
 
 
 def stream_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,22 +57,14 @@ def stream_store_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     stream.awaitTermination()
 
     written = requests.written_ids(spark, feed).read().withColumnRenamed("object_id", "doc_id")
-    written = written.withColumn("row_key", keys.row_key(F.col("doc_id"), MODULUS))
-    stored = with_object_summary(lookups.rows_at(ObjectStore(spark, store).read(), written))
-    indexed = with_document_summary(SearchIndex(spark, index).read().join(written, "doc_id", "semi"))
+    stored = with_object_details(ObjectStore(spark, store).read(only=written), "txn_id")
+    indexed = with_document_details(SearchIndex(spark, index).read(only=written), "indexed_name")
     return (
         written.join(stored.withColumn("in_store", F.lit(True)), "row_key", "left")
         .join(indexed.withColumn("in_index", F.lit(True)), "doc_id", "left")
         .fillna(False, ["in_store", "in_index"])
-        .select(
-            F.col("doc_id").alias("id"),
-            "request_id",
-            "writes",
-            "in_store",
-            "in_index",
-            "txn_id",
-            "indexed_name",
-        )
+        .select("doc_id", "request_id", "writes", "in_store", "in_index", "txn_id", "indexed_name")
+        .withColumnRenamed("doc_id", "id")
     )
 
 

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from specimill.files import unique_child
+from specimill import files
+
+_tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -18,7 +23,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="specimill-"))
         root = context.getCheckpointDir()
-    return unique_child(f"{root.rstrip('/')}/specimill-{context.applicationId}", label)
+    return files.unique_child(f"{root.rstrip('/')}/specimill-{context.applicationId}", label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,5 +35,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder)
+    _tables_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that ``materialize`` has made inside, and nothing else.
+
+    Wrap a whole job or stream batch in this; DataFrames made inside must not be used afterwards.
+    """
+    made_here: list[str] = []
+    token = _tables_in_scope.set(made_here)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for folder in made_here:
+            system, location = files.locate(spark, folder)
+            system.delete(location, True)

@@ -10,12 +10,40 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A row can hold hundreds of kilobytes of JSON, so the default of 4096 rows a batch is too many.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # JSON takes a third of the space that it does with the default codec, at the same speed.
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.hadoop.parquet.compression.codec.zstd.level": "1",
+    # One job owns the session. Without isolation, all its stream batches share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# Parsing JSON makes short-lived garbage, which the throughput collector handles best.
+_LOCAL_JVM_OPTIONS = [
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:MetaspaceSize=256m",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-Xmn2g",
+]
+
 
 def session_builder(app_name: str = "specimill") -> SparkSession.Builder:
     """A session builder with the recommended settings; master and resources are left open."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+def local_session_builder(cores: int, memory_gb: int = 8) -> SparkSession.Builder:
+    """``session_builder`` for a single machine."""
+    return (
+        session_builder()
+        .master(f"local[{cores}]")
+        .config("spark.driver.memory", f"{memory_gb}g")
+        .config("spark.driver.extraJavaOptions", " ".join(_LOCAL_JVM_OPTIONS))
+        .config("spark.sql.shuffle.partitions", cores)
+        .config("spark.ui.showConsoleProgress", False)
+    )

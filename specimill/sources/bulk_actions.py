@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from specimill.functions import json_text
@@ -35,15 +35,22 @@ def write_bulk_actions(
 def read_bulk_actions(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id``, ``action_line`` and ``doc_json`` for each action in the files.
 
-    Each file is read as one text, as the service would receive it; the writer bounds its size.
+    Lines are paired within their file, whose length the writer has bounded.
     """
-    requests = spark.read.text(folder, wholetext=True)
-    actions = requests.select(
-        F.explode(F.regexp_extract_all("value", F.lit(r"([^\n]*\n[^\n]*)\n"))).alias("both_lines")
+    lines = spark.read.text(folder, lineSep="\n").select(
+        F.col("value").alias("action_line"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("position"),
     )
-    action_line = F.substring_index("both_lines", "\n", 1)
-    return actions.select(
-        F.from_json(action_line, "index struct<_id:string>")["index"]["_id"].alias("doc_id"),
-        action_line.alias("action_line"),
-        F.substring_index("both_lines", "\n", -1).alias("doc_json"),
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start", "position")
+    following = {
+        "line_no": F.row_number().over(in_file),
+        "doc_json": F.lead("action_line").over(in_file),
+    }
+    doc_id = F.from_json("action_line", "index struct<_id:string>")["index"]["_id"]
+    return (
+        lines.withColumns(following)
+        .where(F.col("line_no") % 2 == 1)
+        .select(doc_id.alias("doc_id"), "action_line", "doc_json")
     )

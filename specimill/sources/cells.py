@@ -14,23 +14,23 @@ from specimill import files
 COLUMN_FAMILY = "m"
 QUALIFIER = "m"
 
-_BYTE_COLUMNS = ("row_key", "column_family", "qualifier", "cell_value")
+CELL_COLUMNS = ("row_key", "column_family", "qualifier", "cell_value")
+
 _LAYOUT_FILE = "_layout.json"
 
 
 @dataclass(frozen=True)
 class CellFiles:
-    """A finished folder of cell files."""
+    """A finished folder of cell files, for a store with ``regions`` salts."""
 
     cells: DataFrame
     regions: int
-    one_per_key: bool
 
 
-def write_cells(
-    cells: DataFrame, folder: str, regions: int, one_per_key: bool, file_per_salt: bool = False
-) -> None:
-    """Write ``salt``, ``row_key``, ``cell_value`` and ``write_order`` rows to a new folder.
+def write_cells(cells: DataFrame, folder: str, regions: int, file_per_salt: bool = False) -> None:
+    """Write ``salt``, ``row_key`` and ``cell_value`` rows to a new folder.
+
+    Rows that may share a key also need a ``write_order``, by which a load picks the last.
 
     Every file holds one salt, sorted by key bytes, and no two files' key ranges overlap. Salts
     are cut into as many ranges as the data calls for, so that three regions do not mean three
@@ -39,15 +39,18 @@ def write_cells(
     if file_per_salt:
         ranges = cells.repartitionById(regions, "salt")
     else:
-        ranges = cells.repartitionByRange("salt", "row_key")
-    complete = ranges.sortWithinPartitions("salt", "row_key").withColumns(
-        {"column_family": F.lit(COLUMN_FAMILY), "qualifier": F.lit(QUALIFIER)}
+        ranges = cells.repartitionByRange("row_key")
+    stored = ranges.withColumns(
+        {
+            "row_key": F.col("row_key").cast("binary"),
+            "column_family": F.lit(COLUMN_FAMILY.encode()),
+            "qualifier": F.lit(QUALIFIER.encode()),
+            "cell_value": F.col("cell_value").cast("binary"),
+        }
     )
-    stored = complete.select(
-        *(F.col(name).cast("binary") for name in _BYTE_COLUMNS), "write_order", "salt"
-    )
-    stored.write.mode("errorifexists").partitionBy("salt").parquet(folder)
-    layout = {"regions": regions, "one_per_key": one_per_key, "schema": stored.schema.jsonValue()}
+    writer = stored.sortWithinPartitions("salt", "row_key").write
+    writer.mode("errorifexists").partitionBy("salt").parquet(folder)
+    layout = {"regions": regions, "schema": stored.schema.jsonValue()}
     files.write_json(cells.sparkSession, f"{folder}/{_LAYOUT_FILE}", layout)
 
 
@@ -57,7 +60,5 @@ def read_cells(spark: SparkSession, folder: str) -> CellFiles:
         raise FileNotFoundError(f"{folder} holds no finished cell files")
     layout = files.read_json(spark, f"{folder}/{_LAYOUT_FILE}")
     stored = spark.read.schema(StructType.fromJson(layout["schema"])).parquet(folder)
-    cells = stored.select(
-        "salt", *(F.col(name).cast("string") for name in _BYTE_COLUMNS), "write_order"
-    )
-    return CellFiles(cells, layout["regions"], layout["one_per_key"])
+    as_text = {name: F.col(name).cast("string") for name in CELL_COLUMNS}
+    return CellFiles(stored.withColumns(as_text), layout["regions"])

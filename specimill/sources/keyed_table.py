@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from specimill import files
-from specimill.operators.changes import REMOVED
+from specimill.operators.changes import REMOVED, apply_changes
 from specimill.operators.grouping import first_per_key
 from specimill.sources.tables import use_all_cores
 
-# Reading slows down with every folder of changes, so this many are folded into one. They go
-# into the base instead once they amount to this share of it.
-_MAX_CHANGE_FOLDERS = 16
+# Every read pays for the pending changes. They go into a new base once they are both large and
+# a good share of it, and until then they are gathered into one folder when there are many.
+_CHANGE_BYTES_TO_COMPACT = 64 * 1024 * 1024
 _CHANGE_SHARE_TO_COMPACT = 0.25
+_MAX_CHANGE_FOLDERS = 16
 
 
 class KeyedTable:
@@ -30,12 +31,12 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, files.qualified(spark, path)
-        self._state = self._state_file(spark, path)
+        self._state = _state_file(spark, path)
         if not self._state.version:
             raise FileNotFoundError(f"There is no table at {path}")
-        self.schema = StructType.fromDDL(self._state.value["schema"])
-        self.keys: list[str] = self._state.value["keys"]
-        self.properties: dict[str, Any] = self._state.value["properties"]
+        self.schema = StructType.fromDDL(self._state["schema"])
+        self.keys: list[str] = self._state["keys"]
+        self.properties: dict[str, Any] = self._state["properties"]
 
     @classmethod
     def define(
@@ -53,37 +54,33 @@ class KeyedTable:
         It is empty unless ``initial_rows`` names Parquet data, which is then read where it lies
         and never changed.
         """
-        state = cls._state_file(spark, path)
+        state = _state_file(spark, path)
         if state.version and not replace:
             raise FileExistsError(f"There is already a table at {path}")
-        base = files.qualified(spark, initial_rows) if initial_rows else None
-        state.save(schema=schema, keys=list(keys), properties=properties, base=base, changes=[])
+        contents = _without_changes(spark, initial_rows)
+        state.save(schema=schema, keys=list(keys), properties=properties, **contents)
         return cls(spark, path)
 
-    @classmethod
-    def exists(cls, spark: SparkSession, path: str) -> bool:
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
         """Whether a table has been created at ``path``."""
-        return cls._state_file(spark, path).version > 0
-
-    def branch(self, path: str) -> Self:
-        """A new table that starts with this one's rows, without copying them."""
-        files.require_absent(self.spark, f"{path}/data")
-        self._state_file(self.spark, path).save(**self._state.value)
-        return type(self)(self.spark, path)
+        return _state_file(spark, path).version > 0
 
     def folders_in_use(self) -> list[str]:
-        """The folders that make up the current rows."""
-        base = self._state.value["base"]
-        return ([base] if base else []) + self._state.value["changes"]
-
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not show in the returned DataFrame."""
-        folder = self._state.value["base"]
-        if folder:
-            base = self.spark.read.schema(self.schema).parquet(folder, recursiveFileLookup=True)
-        else:
-            base = self._padded(self.spark.range(0).select()).limit(0)
-        return self._apply(base, self._changes()) if self._state.value["changes"] else base
+        """The folders that make up the current rows. Older ones are left to the table's owner."""
+        return [folder for folder in (self._state["base"], *self._state["changes"]) if folder]
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose keys are in ``only``. Later writes do not show in them.
+
+        ``only`` is applied to each folder before they are merged, so that a small batch of keys
+        costs a scan, and no shuffle, of the table.
+        """
+        wanted = None if only is None else only.select(*self.keys).distinct()
+        rows = self._narrowed(self._base(), wanted)
+        if self._state["changes"]:
+            rows = apply_changes(rows, self._latest_changes(wanted), self.keys)
+        return rows
 
     def scan(self) -> DataFrame:
         """``read`` for jobs that go on to parse every row."""
@@ -104,72 +101,78 @@ class KeyedTable:
         Returns the changes, read from their own files if they have any.
         """
         changes = changes.select(*self.schema.names, REMOVED)
-        if compact:
-            self.rewrite(self._apply(self.read(), changes))
+        if compact or not self.folders_in_use():
+            self.rewrite(apply_changes(self.read(), changes, self.keys), sort=compact)
             return changes
-        folders = [*self._state.value["changes"], self._write_changes(changes)]
-        self._state.save(changes=folders)
-        if len(folders) >= _MAX_CHANGE_FOLDERS:
-            self._fold_changes()
-        return self._read_changes(folders[-1])
+        folder = self._add_changes(changes, after=self._state["changes"])
+        limit = max(_CHANGE_BYTES_TO_COMPACT, _CHANGE_SHARE_TO_COMPACT * self._state["base_bytes"])
+        if sum(self._state["changes"].values()) >= limit:
+            self.compact()
+        elif len(self._state["changes"]) >= _MAX_CHANGE_FOLDERS:
+            self._add_changes(self._latest_changes(), after={})
+        return self._read_changes(folder)
 
     def rewrite(self, rows: DataFrame, sort: bool = True) -> None:
         """Replace all rows by ``rows``, as sorted files whose key ranges do not overlap.
 
-        Without ``sort`` the rows are written as they come, which saves the shuffle.
+        Without ``sort`` the ranges may overlap, which saves the shuffle.
         """
         folder = files.unique_child(f"{self.path}/data", "base")
         rows = rows.select(*self.schema.names)
-        if sort:
-            self._write_base(rows.repartitionByRange(*self.keys), folder)
-        else:
-            rows.write.parquet(folder)
-        self._state.save(base=folder, changes=[])
+        self._write_files(rows.repartitionByRange(*self.keys) if sort else rows, folder)
+        self._state.save(**_without_changes(self.spark, folder))
 
     def compact(self) -> None:
         """Fold all changes into a new base."""
         self.rewrite(self.read())
 
-    @staticmethod
-    def _state_file(spark: SparkSession, path: str) -> files.StateFile:
-        return files.StateFile(spark, f"{path}/versions")
-
-    def _padded(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with nulls for the table's columns that they lack."""
-        missing = [field for field in self.schema if field.name not in rows.columns]
-        return rows.withColumns({it.name: F.lit(None).cast(it.dataType) for it in missing})
-
-    def _read_changes(self, folder: str) -> DataFrame:
-        schema = StructType([*self.schema, StructField(REMOVED, BooleanType())])
-        return self.spark.read.schema(schema).parquet(folder)
+    def _base(self) -> DataFrame:
+        if not self._state["base"]:
+            return self._padded(self.spark.range(0).select()).limit(0)
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(self._state["base"], recursiveFileLookup=True)
 
-    def _changes(self) -> DataFrame:
-        """The latest change of each key."""
+    def _latest_changes(self, wanted: DataFrame | None = None) -> DataFrame:
         parts = [
             self._read_changes(folder).withColumn("_order", F.lit(order))
-            for order, folder in enumerate(self._state.value["changes"])
+            for order, folder in enumerate(self._state["changes"])
         ]
-        changes = reduce(DataFrame.unionByName, parts)
+        changes = self._narrowed(reduce(DataFrame.unionByName, parts), wanted)
         if len(parts) > 1:
             changes = first_per_key(changes, self.keys, F.desc("_order"))
         return changes.drop("_order")
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(changes.where(~F.col(REMOVED)).drop(REMOVED))
-
-    def _write_base(self, key_ranges: DataFrame, folder: str) -> None:
-        key_ranges.sortWithinPartitions(*self.keys).write.parquet(folder)
+    def _read_changes(self, folder: str) -> DataFrame:
+        schema = StructType([*self.schema, StructField(REMOVED, BooleanType())])
+        return self.spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
 
-    def _write_changes(self, changes: DataFrame) -> str:
+    def _add_changes(self, changes: DataFrame, after: dict[str, int]) -> str:
+        """Write a folder of changes, and list it with its size behind the folders ``after``."""
         folder = files.unique_child(f"{self.path}/data", "changes")
-        changes.sortWithinPartitions(*self.keys).write.parquet(folder)
+        self._write_files(changes, folder)
+        self._state.save(changes={**after, folder: files.size_in_bytes(self.spark, folder)})
         return folder
 
-    def _fold_changes(self) -> None:
-        sizes = {path: files.size_in_bytes(self.spark, path) for path in self.folders_in_use()}
-        base_size = sizes.pop(self._state.value["base"], 0)
-        if sum(sizes.values()) >= _CHANGE_SHARE_TO_COMPACT * base_size:
-            self.compact()
-        else:
-            self._state.save(changes=[self._write_changes(self._changes())])
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        rows.sortWithinPartitions(*self.keys).write.parquet(folder)
+
+    def _narrowed(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
+        return rows if wanted is None else rows.join(wanted, self.keys, "left_semi")
+
+    def _padded(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with nulls for the table's columns that they lack."""
+        missing = [field for field in self.schema if field.name not in rows.columns]
+        return rows.withColumns({it.name: F.lit(None).cast(it.dataType) for it in missing})
+
+
+def _state_file(spark: SparkSession, path: str) -> files.StateFile:
+    return files.StateFile(spark, f"{path}/versions")
+
+
+def _without_changes(spark: SparkSession, base: str | None) -> dict[str, Any]:
+    """The state of a table that consists of the folder ``base``, or of nothing."""
+    return {
+        "base": files.qualified(spark, base) if base else None,
+        "base_bytes": files.size_in_bytes(spark, base) if base else 0,
+        "changes": {},
+    }

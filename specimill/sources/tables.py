@@ -6,8 +6,6 @@ for each table. Anything with a slash in it is taken for a folder.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from specimill import files
@@ -62,9 +60,7 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     that keep the cores busy as they are, which is any large input, are returned unchanged.
     """
     spark = rows.sparkSession
-    cores, paths = spark.sparkContext.defaultParallelism, rows.inputFiles()
-    if len(paths) >= cores:
-        return rows
-    size = sum(files.size_in_bytes(spark, unquote(path)) for path in paths)
+    cores = spark.sparkContext.defaultParallelism
+    size = sum(files.size_in_bytes(spark, path) for path in files.few_input_files(rows, cores))
     worthwhile = _MIN_BYTES_TO_SPREAD <= size <= cores * _MAX_BYTES_PER_CORE_TO_SPREAD
     return rows.repartition(cores) if worthwhile else rows

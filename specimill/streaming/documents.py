@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from specimill.functions import documents
 from specimill.operators.grouping import first_per_key
-from specimill.operators.parsing import with_document
+from specimill.operators.parsing import with_document_details
 from specimill.scratch import materialize
 from specimill.sources.keyed_table import KeyedTable
 from specimill.sources.quarantine import Quarantine
@@ -18,7 +17,7 @@ from specimill.streaming.runner import Feed
 
 def indexed_pairs(spark: SparkSession, feed: Feed) -> KeyedTable:
     """For each document that the stream has indexed, its time and the pair that it came from."""
-    schema = "doc_id string, modified_on bigint, pair_seq bigint"
+    schema = "doc_id string, indexed_modified_on bigint, pair_seq bigint"
     return feed.table(spark, "indexed_pairs", schema, ["doc_id"])
 
 
@@ -32,42 +31,36 @@ def stream_to_index(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(_dated(batch, "es").withColumnRenamed("own_id", "doc_id"))
+        dated = with_document_details(batch, "document_id", "indexed_modified_on", text="es")
+        arrived = materialize(dated.withColumnRenamed("document_id", "doc_id"))
         unreadable = arrived.where(F.isnull("doc_id")).select(*batch.columns)
         quarantine.set_aside_batch(
             "pairs", unreadable.withColumn("reason", F.lit("unreadable_document")), batch_id
         )
         index, origins = SearchIndex(spark, index_path), indexed_pairs(spark, feed)
-        readable = arrived.where(F.isnotnull("doc_id"))
-        winners = materialize(_winners(readable, index.read(), origins.read()))
+        winners = materialize(_winners(arrived.where(F.isnotnull("doc_id")), index, origins))
         index.put(winners)
         origins.put(winners)
 
     return feed.start(feed.read(spark, "object_pairs"), handle)
 
 
-def _dated(rows: DataFrame, text: str) -> DataFrame:
-    document = F.col("document")
-    return with_document(rows, text, [documents.MODIFIED_ON]).select(
-        *rows.columns,
-        documents.value_of(document, "id").alias("own_id"),
-        documents.modified_on(document).alias("modified_on"),
-    )
-
-
-def _winners(readable: DataFrame, index: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each id's best arrival, unless the index holds a better document. In a struct null is lowest."""
-    standing = F.struct("modified_on", "pair_seq")
-    contested = readable.select("doc_id").distinct()
-    held = _dated(index.join(contested, "doc_id", "left_semi"), "doc_json").alias("held")
+def _winners(readable: DataFrame, index: SearchIndex, origins: KeyedTable) -> DataFrame:
+    """Each id's best arrival, unless the index holds a better document."""
+    # In a struct, null compares as the lowest value.
+    standing = F.struct("indexed_modified_on", "pair_seq")
+    held = with_document_details(index.read(only=readable), "indexed_modified_on")
+    known = origins.read(only=readable).toDF("doc_id", "origin_time", "origin_seq")
     # An origin with another time is not that of the document which the index holds now.
-    same_document = F.expr("held.doc_id = origin.doc_id AND held.modified_on <=> origin.modified_on")
-    holders = held.join(
-        origins.join(contested, "doc_id", "left_semi").alias("origin"), same_document, "left"
-    ).select("held.doc_id", F.struct("held.modified_on", "origin.pair_seq").alias("to_beat"))
+    is_its_origin = F.col("origin_time").eqNullSafe(F.col("indexed_modified_on"))
+    holders = (
+        held.join(known, "doc_id", "left")
+        .withColumn("pair_seq", F.when(is_its_origin, F.col("origin_seq")))
+        .select("doc_id", standing.alias("to_beat"))
+    )
     return (
         first_per_key(readable, ["doc_id"], standing.desc())
         .join(holders, "doc_id", "left")
         .where(F.isnull("to_beat") | (standing >= F.col("to_beat")))
-        .select("doc_id", F.col("es").alias("doc_json"), "modified_on", "pair_seq")
+        .select("doc_id", F.col("es").alias("doc_json"), "indexed_modified_on", "pair_seq")
     )

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from specimill.functions import keys, times
 from specimill.model import LoadStamp
-from specimill.operators import indexing, replay
+from specimill.operators import indexing, lookups, replay
 from specimill.operators.changes import as_changes
 from specimill.scratch import materialize
 from specimill.sources.keyed_table import KeyedTable
@@ -16,6 +16,9 @@ from specimill.sources.quarantine import Quarantine
 from specimill.sources.stores import ObjectStore, SearchIndex
 from specimill.streaming.runner import Feed, open_or_define
 
+_WRITTEN_SCHEMA = """
+    row_key string, object_id string, request_id bigint, writes bigint, was_present boolean,
+    batch_id bigint"""
 _RATE_KEYS = ["hour_start", "salt"]
 _RATE_SCHEMA = """
     hour_start timestamp_ntz, salt int, requests bigint, read_requests bigint,
@@ -23,9 +26,8 @@ _RATE_SCHEMA = """
 
 
 def written_ids(spark: SparkSession, feed: Feed) -> KeyedTable:
-    """For each id that the stream has written: its last successful request, and their number."""
-    schema = "object_id string, request_id bigint, writes bigint"
-    return feed.table(spark, "written_ids", schema, ["object_id"])
+    """The ``replay.last_writes`` of the stream so far, each with the batch that last changed it."""
+    return feed.table(spark, "written_ids", _WRITTEN_SCHEMA, ["row_key"])
 
 
 def stream_requests(
@@ -39,39 +41,54 @@ def stream_requests(
     """Keep store and index as if every request so far had been served in ``request_id`` order.
 
     A late request can change the outcome of all later ones for its id. So writes are kept in a
-    journal, and each batch serves the ids that it touches again, from the store as it was when
-    the stream first started. The stream has to be the only writer of those ids.
-    Documents are stamped ``indexed_at``, by default with the time of their batch.
+    journal, and each batch serves the ids that it touches again from the start. The stream has to
+    be the only writer of those ids. Documents are stamped ``indexed_at``, by default the clock.
     """
-    start_path, journal = f"{feed.state_folder}/initial_store", f"{feed.state_folder}/journal"
-    if not ObjectStore.exists(spark, start_path):
-        ObjectStore(spark, store_path).branch(start_path)
-    initial = ObjectStore(spark, start_path)
+    journal_folder = f"{feed.state_folder}/journal"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(replay.with_flaw(batch).withColumnRenamed("flaw", "reason"))
-        quarantine.set_aside_batch("requests", checked.where(F.isnotnull("reason")), batch_id)
-        writes = checked.where(F.isnull("reason") & F.col("verb").isin(*replay.WRITE_VERBS))
-        writes = writes.select("request_id", "verb", "object_id", "body")
-        writes.write.mode("append").parquet(journal)
-
-        touched = writes.select("object_id").distinct()
-        history = spark.read.schema(writes.schema).parquet(journal).join(touched, "object_id", "semi")
-        vetted = history.withColumn("flaw", F.lit(None).cast("string"))
-        outcomes = replay.serve_checked(vetted, initial.read(), initial.modulus)
-        changes = materialize(replay.store_changes(replay.last_writes(outcomes), history))
-
-        ObjectStore(spark, store_path).merge(changes)
-        now = LoadStamp.now().time_ms if indexed_at is None else indexed_at
-        SearchIndex(spark, index_path).merge(_index_changes(changes, now))
-        written_ids(spark, feed).put(changes)
+        checked = materialize(replay.with_flaw(batch))
+        ill_formed = checked.where(F.isnotnull("flaw")).withColumnRenamed("flaw", "reason")
+        quarantine.set_aside_batch("requests", ill_formed, batch_id)
+        writes = checked.where(F.isnull("flaw") & F.col("verb").isin(*replay.WRITE_VERBS))
+        writes.write.mode("append").parquet(journal_folder)
+        journal = spark.read.schema(writes.schema).parquet(journal_folder)
+
+        # The new outcomes are noted first: they tell a replay what the store held before.
+        store, written = ObjectStore(spark, store_path), written_ids(spark, feed)
+        news = _changed_outcomes(writes, journal, store, written)
+        written.put(news.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        due = written.read().where(F.col("batch_id") == batch_id)
+
+        (earliest,) = due.agg(F.min("request_id")).first()
+        if earliest is not None:
+            bodies = journal.where(F.col("request_id") >= earliest)
+            changes = store.merge(replay.store_changes(due, bodies))
+            now = LoadStamp.now().time_ms if indexed_at is None else indexed_at
+            SearchIndex(spark, index_path).merge(_index_changes(changes, now))
 
     return feed.start(feed.read(spark, "store_requests"), handle)
 
 
+def _changed_outcomes(
+    writes: DataFrame, journal: DataFrame, store: ObjectStore, written: KeyedTable
+) -> DataFrame:
+    """Serve all requests for the ids in ``writes``; the last writes that differ from ``written``."""
+    ids = writes.select("object_id").distinct()
+    touched = ids.withColumn("row_key", keys.row_key(F.col("object_id"), store.modulus))
+    known = written.read(only=touched)
+    never_written = lookups.filled_rows(store.read(only=touched)).join(known, "row_key", "anti")
+    filled_at_start = never_written.select("row_key").union(
+        known.where("was_present").select("row_key")
+    )
+    history = journal.join(ids, "object_id", "semi")
+    outcomes = replay.serve_checked(history, filled_at_start, store.modulus)
+    return replay.last_writes(outcomes).join(known, ["row_key", "request_id", "writes"], "anti")
+
+
 def _index_changes(store_changes: DataFrame, indexed_at: int) -> DataFrame:
     built = indexing.build_documents(store_changes.where(~F.col("removed")), indexed_at)
-    gone = store_changes.where("removed").select(F.col("object_id").alias("doc_id"))
+    gone = store_changes.where("removed").select(keys.id_from_key(F.col("row_key")).alias("doc_id"))
     return as_changes(built, gone)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from specimill import files
 from specimill.operators.grouping import first_per_key
+from specimill.scratch import scratch_scope
 from specimill.sources.keyed_table import KeyedTable
 from specimill.sources.tables import SCHEMAS
 
@@ -39,9 +40,14 @@ class Feed:
 
     def start(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Pass each batch of ``rows`` to ``handle``, going on where an earlier run stopped."""
+
+        def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                handle(batch, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(handle)
+            rows.writeStream.foreachBatch(handle_and_tidy_up)
             .option("checkpointLocation", f"{self.state_folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -63,7 +69,8 @@ class Feed:
         if files.exists(spark, ledger):
             lowest, highest = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
             listed = spark.read.schema(batch.select(*keys, stamp).schema).parquet(ledger)
-            seen = listed.where(F.col(keys[0]).between(lowest, highest) & (listed.batch_id < batch_id))
+            in_range = F.col(keys[0]).between(lowest, highest)
+            seen = listed.where(in_range & (F.col("batch_id") < batch_id))
             fresh = fresh.join(seen, list(keys), "left_anti")
         fresh.select(*keys, stamp).write.mode("append").parquet(ledger)
         return fresh

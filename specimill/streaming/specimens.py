@@ -42,10 +42,10 @@ def stream_to_store(spark: SparkSession, feed: Feed, store_path: str) -> Streami
 
     def handle(batch: DataFrame, _: int) -> None:
         versions = feed.table(spark, "versions", "id string, newest timestamp_ntz", ["id"])
-        arrived = batch.select(specimens.specimen_id().alias("id")).distinct()
+        arrived = batch.select(specimens.specimen_id().alias("id"))
         newer = (
-            specimens.current_rows(batch)
-            .join(versions.read().join(arrived, "id", "left_semi"), "id", "left")
+            specimens.current_rows(batch, "id")
+            .join(versions.read(only=arrived), "id", "left")
             .where("newest IS NULL OR lastinterpreted > newest")
         )
         typed = specimens.specimen_objects(newer, specimens.stamp_of_version())
