@@ -5,5 +5,6 @@
 * ``sources``: reading and writing tables, staged files, archives, the store and the index.
 * ``plans``: batch jobs, which connect sources and operators.
 * ``streaming``: the continuous counterparts of the batch jobs.
+* ``commands``: the entry point of each job, which ``cli`` offers on the command line.
 * ``queries``: reports and trial runs over a folder of the standard tables.
 """

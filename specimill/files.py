@@ -9,7 +9,7 @@ from collections.abc import Callable
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def unique_child(folder: str, label: str) -> str:
@@ -69,6 +69,15 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def read_config[Config](spark: SparkSession, path: str, config_class: type[Config]) -> Config:
+    """The JSON object in a file as a dataclass. Unknown or missing settings are an error."""
+    settings = read_json(spark, path)
+    try:
+        return config_class(**settings)
+    except TypeError as error:
+        raise ValueError(f"{path} is not a valid configuration: {error}") from error
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small JSON file that appears whole or not at all. Fails if it exists."""
 

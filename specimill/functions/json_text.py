@@ -88,11 +88,6 @@ def object_of(members: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
 
 
-def array_of(elements: Column) -> Column:
-    """The JSON array made of an array of JSON texts, skipping nulls."""
-    return F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]"))
-
-
 def double_text(number: Column) -> Column:
     """A double with the fewest digits that read back equal, as in ``5.0`` or ``5.0E-4``.
 

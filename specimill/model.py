@@ -16,6 +16,7 @@ SPECIMEN_BASIS = "PRESERVED_SPECIMEN"
 NAME_FIELD = "scientificName"
 DATASET_FIELD = "datasetKey"
 MEDIA_FIELD = "ext_multimedia"
+LINK_FIELD = "target"
 
 MAX_NAME_LENGTH = 512
 DEFAULT_MODULUS = 3
@@ -34,7 +35,7 @@ class LoadStamp:
     user: str = "admin"
 
     @classmethod
-    def now(cls) -> LoadStamp:
-        """The current time, with the same instant in microseconds as transaction id."""
-        micros = time.time_ns() // 1000
-        return cls(micros // 1000, micros)
+    def at(cls, time_ms: int | None = None, txn_id: int | None = None) -> LoadStamp:
+        """A stamp for that time, or for now. The transaction id defaults to it in microseconds."""
+        time_ms = time.time_ns() // 1_000_000 if time_ms is None else time_ms
+        return cls(time_ms, time_ms * 1000 if txn_id is None else txn_id)

@@ -47,7 +47,7 @@ def key_split_points(ids: DataFrame, modulus: int, ranges: int) -> DataFrame:
 
 def size_quantiles(pairs: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Percentiles of the UTF-8 sizes of ``co`` and of ``es``. The hundredth is exact."""
-    sizes = pairs.select(*(F.octet_length(name).cast("bigint").alias(name) for name in ("co", "es")))
+    sizes = pairs.selectExpr("bigint(octet_length(co)) AS co", "bigint(octet_length(es)) AS es")
     shares = [percent / 100 for percent in percents]
     summary = (
         sizes.unpivot([], None, "pair_column", "size")

@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges into whichever of itself and its neighbours draws the lowest lot, which shrinks any
     graph by a constant share. The lots are hashes, so a repeated task draws the same.
     """
-    merges = []
+    merges: list[DataFrame] = []
     edges = materialize(edges.where("left != right"))
     while not edges.isEmpty():
         merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
@@ -37,9 +37,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lots = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("holder")) for end in edges.columns]
-    offers = edges.select(F.explode(F.array("left", "right")).alias("node"), F.least(*lots).alias("best"))
-    return offers.groupBy("node").agg(F.min_by("best.holder", "best.lot").alias("leader"))
+    lots = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("holder"))
+        for end in ("left", "right")
+    ]
+    return (
+        edges.withColumn("best", F.least(*lots))
+        .select("best", F.explode(F.array("left", "right")).alias("node"))
+        .groupBy("node")
+        .agg(F.min_by("best.holder", "best.lot").alias("leader"))
+    )
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

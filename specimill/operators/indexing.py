@@ -81,7 +81,7 @@ def reconcile(store: DataFrame, index: DataFrame, modulus: int) -> DataFrame:
 
 
 def plan_index_repair(store: DataFrame, index: DataFrame, modulus: int) -> DataFrame:
-    """Per ``doc_id``, its object's ``row_key`` and an ``outcome``: added, removed, kept or rebuilt."""
+    """Per ``doc_id``, its ``row_key`` and an ``outcome``: added, removed, kept or rebuilt."""
     status = F.col("status")
     same_time = F.col("indexed_time_text").eqNullSafe(F.col("stored_modified_on").cast("string"))
     outcome = first_match(

@@ -79,7 +79,7 @@ def _with_endings(names: DataFrame) -> DataFrame:
 
 
 def accuracy(predictions: DataFrame) -> dict[str, float | None]:
-    """The number of test names, the share predicted rightly, and that share for a constant guess."""
+    """The number of test names, the share predicted rightly, and that of a constant guess."""
     trained = predictions.where("name_set = 'train'")
     commonest = trained.agg(F.mode("kingdom", deterministic=True)).first()[0]
     kingdom = F.col("kingdom")

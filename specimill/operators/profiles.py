@@ -31,9 +31,10 @@ def keys_by_modulus(ids: DataFrame, moduli: Sequence[int]) -> DataFrame:
     A loader that does not pad its salts puts objects out of reach wherever the two keys differ.
     """
     identifier, salt = F.col("object_id"), F.col("salt")
-    hashed = ids.select(identifier).dropna().distinct().withColumn("hash", keys.text_hash(identifier))
+    distinct = ids.select(identifier).dropna().distinct()
     return (
-        hashed.select("*", _each_modulus(moduli))
+        distinct.withColumn("hash", keys.text_hash(identifier))
+        .select("*", _each_modulus(moduli))
         .withColumn("salt", F.col("hash") % F.col("modulus"))
         .select(
             identifier,
@@ -47,7 +48,7 @@ def keys_by_modulus(ids: DataFrame, moduli: Sequence[int]) -> DataFrame:
 
 
 def key_parts(store: DataFrame, strict: bool = False) -> DataFrame:
-    """Each ``row_key`` as ``salt`` and ``id``. A bad salt gives a ``message``, or fails if strict."""
+    """Each ``row_key`` as ``salt`` and ``id``. A bad salt gives a ``message`` unless strict."""
     key = F.col("row_key")
     parts = store.select(
         key, keys.salt_from_key(key, strict).alias("salt"), keys.id_from_key(key).alias("id")

@@ -31,6 +31,7 @@ CONTENT_FIELDS = """
     eventDate recordNumber fieldNumber occurrenceID otherCatalogNumbers institutionCode
     collectionCode catalogNumber recordedBy ext_multimedia
 """.split()
+SOURCE_COLUMNS = ["order_" if name == "order" else name.lower() for name in CONTENT_FIELDS]
 
 
 def is_specimen() -> Column:
@@ -70,10 +71,10 @@ def current_specimens(occurrences: DataFrame, key: str = "recordid") -> DataFram
 
 def with_content(rows: DataFrame) -> DataFrame:
     """Add the ``content`` struct to occurrence rows."""
-    sources = {name: name.lower() for name in CONTENT_FIELDS} | {"order": "order_"}
-    fields = ", ".join(f"`{source}` AS `{name}`" for name, source in sources.items())
+    fields = [f"`{source}` AS `{name}`" for source, name in zip(SOURCE_COLUMNS, CONTENT_FIELDS)]
+    selected = F.expr(f"struct({', '.join(fields)})")
     event_date = times.second_text(F.col("eventdate"))
-    return rows.withColumn("content", F.expr(f"struct({fields})").withField("eventDate", event_date))
+    return rows.withColumn("content", selected.withField("eventDate", event_date))
 
 
 def specimen_objects(rows: DataFrame, stamp: LoadStamp) -> DataFrame:

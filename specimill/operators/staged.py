@@ -10,6 +10,9 @@ from specimill.functions.columns import first_match
 from specimill.operators.grouping import first_per_key
 from specimill.operators.parsing import with_computed, with_document, with_object
 
+# A key that is not among this many commonest has too small a share to hold a job up.
+_MAX_CROWDED_KEYS = 10_000
+
 
 def split_objects(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The pairs with a readable object, given its ``id``, and the others, given a ``reason``."""
@@ -33,6 +36,18 @@ def last_written(pairs: DataFrame, key: str) -> DataFrame:
     return first_per_key(pairs, [key], F.desc("write_order"))
 
 
+def crowded_keys(pairs: DataFrame, regions: int, copies: int) -> list[str]:
+    """The row keys of the ids that are staged about ``copies`` times or more, commonest first.
+
+    Only a sample is parsed, in which such an id shows up a hundred times.
+    """
+    share = min(1.0, 100 / copies)
+    sample, _ = split_objects(pairs.sample(share, seed=0))
+    crowded = sample.groupBy("id").count().where(F.col("count") >= share * copies)
+    top = crowded.orderBy(F.desc("count")).limit(_MAX_CROWDED_KEYS)
+    return [key for (key,) in top.select(keys.row_key(F.col("id"), regions)).collect()]
+
+
 def to_cells(readable: DataFrame, regions: int) -> DataFrame:
     """Turn ``id`` and ``co`` into the ``salt``, ``row_key`` and ``cell_value`` of a cell."""
     row_key = keys.salted_key(F.col("salt"), F.col("id"), keys.salt_width(regions))

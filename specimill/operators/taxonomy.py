@@ -41,7 +41,7 @@ def comparable_name(name: Column) -> Column:
 
 
 def match_names(named: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """Add to rows with a ``scientific_name`` its number of ``candidates`` and the best ``taxonkey``.
+    """Add to each ``scientific_name`` its number of ``candidates`` and the best ``taxonkey``.
 
     Candidates are the taxa of the current rows with that name. The one with the most such rows is
     the best, the smallest key on a tie.

@@ -12,7 +12,7 @@ from specimill.functions import json_text, tagged_json
 from specimill.functions.columns import first_match
 from specimill.functions.json_schema import SchemaRules
 from specimill.functions.nested import nesting_depth
-from specimill.model import DATASET_FIELD, NAME_FIELD, OCCURRENCE_TYPE
+from specimill.model import DATASET_FIELD, LINK_FIELD, NAME_FIELD, OCCURRENCE_TYPE
 from specimill.operators import lookups
 from specimill.operators.parsing import content_field, with_computed, with_object
 
@@ -91,21 +91,36 @@ def schema_violations(store: DataFrame, type_schemas: DataFrame) -> DataFrame:
     )
     by_type = [F.when(object_type == name, rules.violations(name, content)) for name in schemas]
     unchecked = F.struct(F.lit("").alias("pointer"), _unchecked_reason().alias("keyword"))
-    return parsed.withColumn("type_name", F.when(object_type.isin(list(schemas)), object_type)).select(
+    type_name = F.when(object_type.isin(list(schemas)), object_type)
+    return parsed.withColumn("type_name", type_name).select(
         "row_key",
         object_type.alias("object_type"),
         F.inline(F.coalesce(*by_type, F.array(unchecked))),
     )
 
 
+def dangling_links(store: DataFrame, modulus: int, field: str = LINK_FIELD) -> DataFrame:
+    """``id``, ``object_type`` and ``missing_id`` of sound objects whose link leads nowhere.
+
+    Annotations and loans name their specimen in ``field``, and the store does not keep that
+    specimen from being deleted, withdrawn or given a new id.
+    """
+    links = lookups.sound_objects(store, modulus, "type", "content").select(
+        "id", F.col("object.type").alias("object_type"), content_field(field).alias("missing_id")
+    )
+    present = lookups.present_ids(store, modulus).toDF("missing_id")
+    dangling = links.where(F.isnotnull("missing_id")).join(present, "missing_id", "left_anti")
+    return dangling.select(*links.columns)
+
+
 def name_limit_impact(store: DataFrame, modulus: int, limit: int, new_limit: int) -> DataFrame:
-    """Per dataset, the occurrence objects that are invalid now and those a lower limit would add."""
+    """Per dataset, the occurrences that are invalid now and those that a lower limit would add."""
     name = json_text.variant_string(F.col("object.content")[NAME_FIELD])
     length = F.col("name_length")
     return (
         lookups.sound_objects(store, modulus, "type", "content")
         .where(F.col("object.type") == OCCURRENCE_TYPE)
-        .select(content_field(DATASET_FIELD).alias("dataset_key"), F.length(name).alias("name_length"))
+        .withColumns({"dataset_key": content_field(DATASET_FIELD), "name_length": F.length(name)})
         .groupBy("dataset_key")
         .agg(
             F.count("*").alias("objects"),

@@ -16,7 +16,7 @@ from specimill.operators.changes import as_changes
 from specimill.plans import loading
 from specimill.scratch import materialize
 from specimill.sources.cells import write_cells
-from specimill.sources.pairs import write_pairs
+from specimill.sources.pairs import read_pairs, write_pairs
 from specimill.sources.quarantine import Quarantine
 from specimill.sources.stores import ObjectStore, SearchIndex
 from specimill.sources.tables import read_table
@@ -136,3 +136,10 @@ def incremental_backfill(
     row_key = keys.row_key(F.col("id"), store.modulus)
     store.merge(as_changes(texts, deleted).withColumn("row_key", row_key))
     return changes.select("id", "outcome")
+
+
+def index_increment(folder: str, index: SearchIndex) -> None:
+    """Pass on to the index, as one change, what ``incremental_backfill`` has left in ``folder``."""
+    documents, _ = staged.split_documents(read_pairs(index.spark, f"{folder}/pairs"))
+    deleted = index.spark.read.schema("id string").parquet(f"{folder}/deleted_ids").toDF("doc_id")
+    index.merge(as_changes(documents.withColumnRenamed("es", "doc_json"), deleted))

@@ -20,10 +20,12 @@ from specimill.sources.bulk_actions import write_bulk_actions
 from specimill.sources.cells import read_cells, write_cells
 from specimill.sources.pairs import write_pairs
 from specimill.sources.quarantine import Quarantine
+from specimill.sources.search_service import SearchService, send_documents
 from specimill.sources.stores import ObjectStore, SearchIndex
 from specimill.sources.tables import use_all_cores
 
 INDEX_WRITERS = 80
+COPIES_PER_FILE = 10_000
 
 
 def generate_pairs(
@@ -45,6 +47,7 @@ def generate_valid_pairs(
     target: str,
     quarantine: Quarantine,
     stamp: LoadStamp,
+    file_format: str = "parquet",
     max_name_length: int = MAX_NAME_LENGTH,
 ) -> DataFrame:
     """Stage the specimen rows that have a key and a valid name. Returns all with their outcome."""
@@ -52,7 +55,8 @@ def generate_valid_pairs(
     screened = specimens.screen_specimens(occurrences, max_name_length)
     valid = F.col("outcome") == "valid"
     quarantine.set_aside("specimens", screened.where(~valid).withColumnRenamed("outcome", "reason"))
-    write_pairs(specimens.specimen_pairs(use_all_cores(screened.where(valid)), stamp), target)
+    rows = use_all_cores(screened.where(valid))
+    write_pairs(specimens.specimen_pairs(rows, stamp), target, file_format)
     return screened
 
 
@@ -71,10 +75,24 @@ def index_pairs(
     pairs: DataFrame, index: SearchIndex, quarantine: Quarantine, writers: int = INDEX_WRITERS
 ) -> DataFrame:
     """Index each staged document under its own id; the last one wins. Returns what was written."""
+    return index.put(_last_documents(pairs, quarantine, writers))
+
+
+def send_pairs(
+    pairs: DataFrame, service: SearchService, quarantine: Quarantine, writers: int = INDEX_WRITERS
+) -> None:
+    """``index_pairs`` for an index in a search service. What that refuses is set aside."""
+    documents = _last_documents(pairs, quarantine, writers)
+    quarantine.set_aside("documents", send_documents(documents, service))
+
+
+def _last_documents(pairs: DataFrame, quarantine: Quarantine, writers: int) -> DataFrame:
+    if writers <= 0:
+        raise ValueError(f"There must be at least one writer, not {writers}")
     readable, unreadable = staged.split_documents(pairs)
     quarantine.set_aside("pairs", unreadable)
     latest = staged.last_written(readable, "doc_id").withColumnRenamed("es", "doc_json")
-    return index.put(latest.repartition(writers, "doc_id"))
+    return latest.repartition(writers, "doc_id")
 
 
 def export_bulk_actions(pairs: DataFrame, target: str, quarantine: Quarantine) -> None:
@@ -92,20 +110,23 @@ def generate_cells(
     quarantine: Quarantine,
     one_per_key: bool = False,
     file_per_salt: bool = False,
+    copies_per_file: int = COPIES_PER_FILE,
 ) -> None:
     """Write the staged objects as cell files for a store with ``regions`` salts.
 
-    All cells of one key have to lie in one file. If an id may be staged very often, ask for
-    ``one_per_key``: it keeps only the cell that a load would keep.
+    An id that is staged over ``copies_per_file`` times is spread over several files. With
+    ``one_per_key`` only the cell that a load would keep is written in the first place.
     """
     keys.check_modulus(regions)
     files.require_absent(pairs.sparkSession, target)
     readable, unreadable = staged.split_objects(pairs)
     quarantine.set_aside("pairs", unreadable)
-    chosen = readable.select("id", "co", "write_order")
+    objects = readable.select("id", "co", "write_order")
     if one_per_key:
-        chosen = staged.last_written(chosen, "id").drop("write_order")
-    write_cells(staged.to_cells(chosen, regions), target, regions, file_per_salt)
+        objects, crowded = staged.last_written(objects, "id").drop("write_order"), []
+    else:
+        crowded = staged.crowded_keys(pairs, regions, copies_per_file)
+    write_cells(staged.to_cells(objects, regions), target, regions, file_per_salt, crowded)
 
 
 def bulk_load(

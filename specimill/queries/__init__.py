@@ -1,8 +1,8 @@
 """Reports and trial runs over a folder of the standard tables.
 
 Every function takes a session and that folder, and returns a DataFrame. Those that run a job run
-it in earnest, but on branches of the folder's store and index that live in the scratch area, and
-report on what they read back from there. The folder itself is never changed.
+it in earnest, but whatever it writes, also to the store and the index, goes to the scratch area,
+and they report on what they read back from there. The folder itself is never changed.
 
 The statements in ``sql`` say in DuckDB's SQL what many of these return; the tests compare the two.
 """

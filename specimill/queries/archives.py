@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specimill import commands
 from specimill.model import DATASET_FIELD, MEDIA_FIELD, NAME_FIELD, OCCURRENCE_TYPE
 from specimill.operators import archives, taxonomy
 from specimill.operators.parsing import with_object
@@ -16,10 +17,14 @@ from specimill.sources.archive_files import read_archives
 def import_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a minimal object for each core record of the archives; every record's outcome."""
     work = Workspace(spark, data_dir)
-    config = imports.ImportConfig(
-        work.database, work.store.path, OCCURRENCE_TYPE, work.quarantine.folder, layout="tables"
+    config = work.config(
+        archives=work.database,
+        layout="tables",
+        store=work.store.path,
+        object_type=OCCURRENCE_TYPE,
+        quarantine=work.quarantine.folder,
     )
-    return imports.import_archives(spark, config).select(
+    return commands.import_archives(spark, config=config).select(
         "archive_id", "line_no", "id", "scientific_name", "outcome", "row_key", "message"
     )
 

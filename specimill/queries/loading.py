@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specimill import commands
 from specimill.functions import keys
 from specimill.functions.columns import first_match
 from specimill.operators import comparison, staged
@@ -22,8 +23,13 @@ _AS_STORED = {"scientific_name": "stored_name", "modified_on": "stored_modified_
 def generate_object_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every specimen row as an object and its search document; one row per written pair."""
     work = Workspace(spark, data_dir)
-    loading.generate_pairs(work.table("occurrences"), work.path("pairs"), work.quarantine, LOAD)
-
+    commands.generate_pairs(
+        spark,
+        source_database=work.database,
+        target_folder=work.path("pairs"),
+        time_ms=LOAD.time_ms,
+        txn_id=LOAD.txn_id,
+    )
     of_object = ["scientific_name", "event_date", "txn_id", "content_fields"]
     of_document = ["document_fields", "document_chars"]
     pairs = with_object_details(read_pairs(spark, work.path("pairs")), "id", *of_object, text="co")
@@ -55,23 +61,25 @@ def check_pair_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_pair_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the staged documents; every row of the resulting index, and what happened to it."""
     work = Workspace(spark, data_dir)
-    before = work.index.read()
-    written = loading.index_pairs(work.pairs(), work.index, work.quarantine)
+    pairs, before = work.table_path("object_pairs"), work.index.read()
+    written = commands.index_pairs(spark, source_folder=pairs, index=work.index.path)
     return _with_load_outcome(work.index.read(), before, written, "doc_id")
 
 
 def bulk_action_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staged documents as bulk-action text; one row per action in the files."""
     work = Workspace(spark, data_dir)
-    loading.export_bulk_actions(work.pairs(), work.path("actions"), work.quarantine)
-    return read_bulk_actions(spark, work.path("actions"))
+    pairs, actions = work.table_path("object_pairs"), work.path("actions")
+    commands.write_bulk_actions(spark, source_folder=pairs, output_folder=actions)
+    return read_bulk_actions(spark, actions)
 
 
 def generate_cell_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staged objects as salted, sorted cell files; one row per cell in the files."""
     work = Workspace(spark, data_dir)
-    loading.generate_cells(work.pairs(), MODULUS, work.path("cells"), work.quarantine)
-    return read_cells(spark, work.path("cells")).cells.select("salt", *CELL_COLUMNS)
+    pairs, cells = work.table_path("object_pairs"), work.path("cells")
+    commands.generate_cells(spark, source_folder=pairs, regions=MODULUS, output_folder=cells)
+    return read_cells(spark, cells).cells.select("salt", *CELL_COLUMNS)
 
 
 def preview_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +93,7 @@ def bulk_load_store(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     cells, before = work.path("cells"), work.store.read()
     loading.generate_cells(work.pairs(), MODULUS, cells, work.quarantine, one_per_key=True)
-    written = loading.bulk_load(cells, work.store)
+    written = commands.bulk_load(spark, cell_folder=cells, store=work.store.path)
     return _with_load_outcome(work.store.read(), before, written, "row_key")
 
 
@@ -101,15 +109,21 @@ def _with_load_outcome(
 def backfill_store_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all current specimens into a new store and index; each id as both tables hold it."""
     work = Workspace(spark, data_dir)
-    config = backfill.BackfillConfig(
-        work.database, work.path("store"), work.path("index"), work.path("work"), recreate=True
+    config = work.config(
+        source_database=work.database,
+        store=work.path("new_store"),
+        index=work.path("new_index"),
+        work_folder=work.path("work"),
+        salt_modulus=MODULUS,
+        recreate=True,
+    )
+    commands.run_backfill(spark, config=config, time_ms=LOAD.time_ms, txn_id=LOAD.txn_id)
+    return _side_by_side(
+        ObjectStore(spark, work.path("new_store")).read(),
+        ["scientific_name", "modified_on", "txn_id", "content_fields"],
+        SearchIndex(spark, work.path("new_index")).read(),
+        ["indexed_name", "indexed_modified_on", "document_fields"],
     )
-    backfill.Backfill(spark, config).run(LOAD)
-
-    of_object = ["scientific_name", "modified_on", "txn_id", "content_fields"]
-    of_document = ["indexed_name", "indexed_modified_on", "document_fields"]
-    store, index = ObjectStore(spark, config.store), SearchIndex(spark, config.index)
-    return _side_by_side(store.read(), of_object, index.read(), of_document)
 
 
 def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +146,9 @@ def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         {"doc_id": F.col("id"), "row_key": keys.row_key(F.col("id"), MODULUS)}
     )
     return _side_by_side(
-        ObjectStore(spark, config.store).read(only=loaded),
+        work.store.read(only=loaded),
         ["modified_on", "txn_id", "scientific_name"],
-        SearchIndex(spark, config.index).read(only=loaded),
+        work.index.read(only=loaded),
         ["indexed_modified_on", "indexed_name"],
     )
 
@@ -162,6 +176,16 @@ def incremental_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def index_backfill_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run an incremental backfill and pass it on to the index; every row of the resulting index."""
+    work = Workspace(spark, data_dir)
+    increment = work.path("for_index")
+    backfill.incremental_backfill(work.table("occurrences"), work.store, increment, LOAD)
+    backfill.index_increment(increment, work.index)
+    indexed = with_document_details(work.index.read(), "indexed_modified_on", "indexed_name")
+    return indexed.drop("doc_json")
+
+
 def content_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field by field, how stored specimen objects differ from their current source records."""
     work = Workspace(spark, data_dir)

@@ -93,6 +93,11 @@ def validate_full_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.schema_violations(work.scan("object_store"), work.table("type_schemas"))
 
 
+def find_dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annotations, loans and other objects whose target is not in the store."""
+    return validation.dangling_links(Workspace(spark, data_dir).scan("object_store"), MODULUS)
+
+
 def schema_change_impact(spark: SparkSession, data_dir: str, new_limit: int = 128) -> DataFrame:
     """Per dataset, how many stored objects a lower limit on name length would make invalid."""
     store = Workspace(spark, data_dir).scan("object_store")

@@ -9,7 +9,7 @@ from specimill.operators.parsing import with_document_details, with_object_detai
 from specimill.queries.workspace import LATER, MODULUS, Workspace
 from specimill.sources.keyed_table import KeyedTable
 from specimill.sources.pairs import read_pairs
-from specimill.sources.stores import ObjectStore, SearchIndex
+from specimill.sources.stores import ObjectStore
 from specimill.streaming import documents, requests, specimens
 from specimill.streaming.runner import Feed
 
@@ -45,7 +45,7 @@ def stream_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, path = _feed(work, "object_pairs"), work.index.path
     documents.stream_to_index(spark, feed, path, work.quarantine).awaitTermination()
     origins = documents.indexed_pairs(spark, feed).read()
-    final = SearchIndex(spark, path).read().join(origins, "doc_id", "left")
+    final = work.index.read().join(origins, "doc_id", "left")
     return final.select("doc_id", "pair_seq", "doc_json")
 
 
@@ -57,8 +57,8 @@ def stream_store_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     stream.awaitTermination()
 
     written = requests.written_ids(spark, feed).read().withColumnRenamed("object_id", "doc_id")
-    stored = with_object_details(ObjectStore(spark, store).read(only=written), "txn_id")
-    indexed = with_document_details(SearchIndex(spark, index).read(only=written), "indexed_name")
+    stored = with_object_details(work.store.read(only=written), "txn_id")
+    indexed = with_document_details(work.index.read(only=written), "indexed_name")
     return (
         written.join(stored.withColumn("in_store", F.lit(True)), "row_key", "left")
         .join(indexed.withColumn("in_index", F.lit(True)), "doc_id", "left")

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from specimill import files
 from specimill.model import DEFAULT_MODULUS, LoadStamp
 from specimill.scratch import scratch_folder
 from specimill.sources.pairs import read_pairs
@@ -47,6 +48,11 @@ class Workspace:
         """A path in this run's scratch area."""
         return f"{self._folder}/{name}"
 
+    def config(self, **settings: object) -> str:
+        """Write a job's JSON configuration, and return its path."""
+        files.write_json(self.spark, self.path("config.json"), settings)
+        return self.path("config.json")
+
     @cached_property
     def _folder(self) -> str:
         return scratch_folder(self.spark, "trial")
@@ -56,14 +62,18 @@ class Workspace:
         """Where this run sets rows aside."""
         return Quarantine(self.path("quarantine"))
 
-    @cached_property
+    @property
     def store(self) -> ObjectStore:
-        """A writable store that starts as the folder's."""
-        rows = self.table_path("object_store")
-        return ObjectStore.create(self.spark, self.path("store"), MODULUS, initial_rows=rows)
+        """A writable store that started as the folder's, with all that has been written to it."""
+        path, rows = self.path("store"), self.table_path("object_store")
+        if ObjectStore.exists(self.spark, path):
+            return ObjectStore(self.spark, path)
+        return ObjectStore.create(self.spark, path, MODULUS, initial_rows=rows)
 
-    @cached_property
+    @property
     def index(self) -> SearchIndex:
-        """A writable index that starts as the folder's."""
-        rows = self.table_path("search_index")
-        return SearchIndex.create(self.spark, self.path("index"), initial_rows=rows)
+        """The same for the folder's index."""
+        path, rows = self.path("index"), self.table_path("search_index")
+        if SearchIndex.exists(self.spark, path):
+            return SearchIndex(self.spark, path)
+        return SearchIndex.create(self.spark, path, initial_rows=rows)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from specimill.functions import json_text
@@ -15,6 +15,16 @@ _ACTION_END = "}}"
 ACTIONS_PER_FILE = 10_000
 
 
+def index_action(doc_id: Column, doc_json: Column) -> Column:
+    """The two lines that index a document, without the last line feed."""
+    return F.concat(
+        F.lit(_ACTION_START),
+        json_text.quoted(doc_id),
+        F.lit(_ACTION_END + "\n"),
+        on_one_line(doc_json),
+    )
+
+
 def write_bulk_actions(
     documents: DataFrame, folder: str, actions_per_file: int = ACTIONS_PER_FILE
 ) -> None:
@@ -22,14 +32,8 @@ def write_bulk_actions(
 
     Both lines of an action are one record to Spark, so no file boundary can part them.
     """
-    both_lines = F.concat(
-        F.lit(_ACTION_START),
-        json_text.quoted(F.col("doc_id")),
-        F.lit(_ACTION_END + "\n"),
-        on_one_line(F.col("doc_json")),
-    )
-    writer = documents.select(both_lines).write.option("maxRecordsPerFile", actions_per_file)
-    writer.text(folder, lineSep="\n")
+    actions = documents.select(index_action(F.col("doc_id"), F.col("doc_json")))
+    actions.write.option("maxRecordsPerFile", actions_per_file).text(folder, lineSep="\n")
 
 
 def read_bulk_actions(spark: SparkSession, folder: str) -> DataFrame:

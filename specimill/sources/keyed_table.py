@@ -101,8 +101,11 @@ class KeyedTable:
         Returns the changes, read from their own files if they have any.
         """
         changes = changes.select(*self.schema.names, REMOVED)
-        if compact or not self.folders_in_use():
-            self.rewrite(apply_changes(self.read(), changes, self.keys), sort=compact)
+        if not self.folders_in_use():
+            self.rewrite(changes.where(~F.col(REMOVED)), sort=compact)
+            return changes
+        if compact:
+            self.rewrite(apply_changes(self.read(), changes, self.keys))
             return changes
         folder = self._add_changes(changes, after=self._state["changes"])
         limit = max(_CHANGE_BYTES_TO_COMPACT, _CHANGE_SHARE_TO_COMPACT * self._state["base_bytes"])
@@ -119,7 +122,9 @@ class KeyedTable:
         """
         folder = files.unique_child(f"{self.path}/data", "base")
         rows = rows.select(*self.schema.names)
-        self._write_files(rows.repartitionByRange(*self.keys) if sort else rows, folder)
+        if sort:
+            rows = rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+        self._write_files(rows, folder)
         self._state.save(**_without_changes(self.spark, folder))
 
     def compact(self) -> None:
@@ -154,7 +159,7 @@ class KeyedTable:
         return folder
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
-        rows.sortWithinPartitions(*self.keys).write.parquet(folder)
+        rows.write.parquet(folder)
 
     def _narrowed(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
         return rows if wanted is None else rows.join(wanted, self.keys, "left_semi")

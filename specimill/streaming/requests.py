@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from specimill.functions import keys, times
 from specimill.model import LoadStamp
 from specimill.operators import indexing, lookups, replay
-from specimill.operators.changes import as_changes
+from specimill.operators.changes import REMOVED, as_changes
 from specimill.scratch import materialize
 from specimill.sources.keyed_table import KeyedTable
 from specimill.sources.quarantine import Quarantine
@@ -64,8 +64,8 @@ def stream_requests(
         if earliest is not None:
             bodies = journal.where(F.col("request_id") >= earliest)
             changes = store.merge(replay.store_changes(due, bodies))
-            now = LoadStamp.now().time_ms if indexed_at is None else indexed_at
-            SearchIndex(spark, index_path).merge(_index_changes(changes, now))
+            documents = _index_changes(changes, LoadStamp.at(indexed_at).time_ms)
+            SearchIndex(spark, index_path).merge(documents)
 
     return feed.start(feed.read(spark, "store_requests"), handle)
 
@@ -73,7 +73,7 @@ def stream_requests(
 def _changed_outcomes(
     writes: DataFrame, journal: DataFrame, store: ObjectStore, written: KeyedTable
 ) -> DataFrame:
-    """Serve all requests for the ids in ``writes``; the last writes that differ from ``written``."""
+    """Serve all requests for the ids in ``writes``; the last writes that ``written`` lacks."""
     ids = writes.select("object_id").distinct()
     touched = ids.withColumn("row_key", keys.row_key(F.col("object_id"), store.modulus))
     known = written.read(only=touched)
@@ -87,8 +87,8 @@ def _changed_outcomes(
 
 
 def _index_changes(store_changes: DataFrame, indexed_at: int) -> DataFrame:
-    built = indexing.build_documents(store_changes.where(~F.col("removed")), indexed_at)
-    gone = store_changes.where("removed").select(keys.id_from_key(F.col("row_key")).alias("doc_id"))
+    built = indexing.build_documents(store_changes.where(~F.col(REMOVED)), indexed_at)
+    gone = store_changes.where(REMOVED).select(keys.id_from_key(F.col("row_key")).alias("doc_id"))
     return as_changes(built, gone)
 
 

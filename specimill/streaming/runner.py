@@ -6,13 +6,12 @@ import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from specimill import files
 from specimill.operators.grouping import first_per_key
-from specimill.scratch import scratch_scope
+from specimill.scratch import materialize, scratch_scope
 from specimill.sources.keyed_table import KeyedTable
 from specimill.sources.tables import SCHEMAS
 
@@ -63,17 +62,18 @@ class Feed:
         Keys are listed with the batch that brought them, so a replay gets the same answer. The
         first key column should grow with time: only the batch's range of it is looked up.
         """
-        spark, ledger = batch.sparkSession, f"{self.state_folder}/arrivals"
-        fresh = first_per_key(batch, keys)
-        stamp = F.lit(batch_id).cast("bigint").alias("batch_id")
-        if files.exists(spark, ledger):
-            lowest, highest = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
-            listed = spark.read.schema(batch.select(*keys, stamp).schema).parquet(ledger)
-            in_range = F.col(keys[0]).between(lowest, highest)
-            seen = listed.where(in_range & (F.col("batch_id") < batch_id))
-            fresh = fresh.join(seen, list(keys), "left_anti")
-        fresh.select(*keys, stamp).write.mode("append").parquet(ledger)
-        return fresh
+        stamp = F.lit(batch_id).cast("bigint")
+        arrived = materialize(batch.select(*keys).distinct().withColumn("batch_id", stamp))
+        ledger = self.table(batch.sparkSession, "arrivals", arrived.schema.toDDL(), keys)
+        seen = ledger.read().where(_within_range_of(arrived, keys[0]) & (F.col("batch_id") < stamp))
+        ledger.put(arrived.join(seen, list(keys), "left_anti"))
+        return first_per_key(batch, keys).join(seen, list(keys), "left_anti")
+
+
+def _within_range_of(rows: DataFrame, name: str) -> Column:
+    # The bounds travel as text, since a Python datetime would take on a time zone.
+    bounds = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+    return F.col(name).between(*(F.lit(bound).cast(rows.schema[name].dataType) for bound in bounds))
 
 
 def open_or_define(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> KeyedTable:

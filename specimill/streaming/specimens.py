@@ -9,11 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from specimill import files
 from specimill.functions import keys
 from specimill.operators import pairing, specimens
+from specimill.operators.changes import REMOVED
+from specimill.scratch import materialize
 from specimill.sources.pairs import write_pairs
 from specimill.sources.quarantine import Quarantine
 from specimill.sources.stores import ObjectStore
 from specimill.streaming.runner import Feed
 
+_VERSION_SCHEMA = "row_key string, lastinterpreted timestamp_ntz"
+
 
 def stream_pairs(
     spark: SparkSession, feed: Feed, target: str, quarantine: Quarantine
@@ -41,21 +45,25 @@ def stream_to_store(spark: SparkSession, feed: Feed, store_path: str) -> Streami
     modulus = ObjectStore(spark, store_path).modulus
 
     def handle(batch: DataFrame, _: int) -> None:
-        versions = feed.table(spark, "versions", "id string, newest timestamp_ntz", ["id"])
-        arrived = batch.select(specimens.specimen_id().alias("id"))
-        newer = (
-            specimens.current_rows(batch, "id")
-            .join(versions.read(only=arrived), "id", "left")
-            .where("newest IS NULL OR lastinterpreted > newest")
-        )
-        typed = specimens.specimen_objects(newer, specimens.stamp_of_version())
-        ObjectStore(spark, store_path).merge(
-            typed.select(
-                keys.row_key(F.col("id"), modulus).alias("row_key"),
-                F.when(specimens.is_specimen(), pairing.object_json(typed)).alias("object_json"),
-                (~specimens.is_specimen()).alias("removed"),
-            )
+        arrived = materialize(_latest_changes(batch, modulus))
+        versions = feed.table(spark, "versions", _VERSION_SCHEMA, ["row_key"])
+        known = versions.read(only=arrived).withColumnRenamed("lastinterpreted", "newest")
+        newer = arrived.join(known, "row_key", "left").where(
+            "newest IS NULL OR lastinterpreted > newest"
         )
-        versions.put(newer.withColumn("newest", F.col("lastinterpreted")))
+        ObjectStore(spark, store_path).merge(newer)
+        versions.put(newer)
+
+    rows = feed.read(spark, "occurrences").select(*specimens.SOURCE_COLUMNS, "lastinterpreted")
+    return feed.start(rows, handle)
+
 
-    return feed.start(feed.read(spark, "occurrences").where(F.isnotnull("recordid")), handle)
+def _latest_changes(rows: DataFrame, modulus: int) -> DataFrame:
+    """What the newest of each record's ``rows`` would do to the store."""
+    typed = specimens.specimen_objects(specimens.current_rows(rows), specimens.stamp_of_version())
+    return typed.select(
+        keys.row_key(F.col("id"), modulus).alias("row_key"),
+        F.when(specimens.is_specimen(), pairing.object_json(typed)).alias("object_json"),
+        (~specimens.is_specimen()).alias(REMOVED),
+        "lastinterpreted",
+    )

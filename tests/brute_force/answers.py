@@ -103,8 +103,9 @@ def _media(row):
 def specimen_media_items(t):
     for row in t.current_specimens:
         for number, item in enumerate(_media(row) or [], start=1):
-            members = [item.get(it) for it in ("type", "format", "identifier", "creator", "license")]
-            yield f"{PREFIX}{row.recordid}", number, *(it if is_string(it) else None for it in members)
+            members = map(item.get, ("type", "format", "identifier", "creator", "license"))
+            strings = [member if is_string(member) else None for member in members]
+            yield f"{PREFIX}{row.recordid}", number, *strings
 
 
 def leaves(node, pointer=""):
@@ -222,6 +223,16 @@ def incremental_backfill(t):
         )
 
 
+def index_backfill_increment(t):
+    index = {doc_id: t.documents.get(doc_id) for doc_id in t.index}
+    for identifier, outcome, *_ in incremental_backfill(t):
+        if outcome == "deleted":
+            index.pop(identifier, None)
+        elif outcome != "unchanged":
+            index[identifier] = document_of(t.current_objects[identifier], LOAD_TIME)
+    return [(key, indexed_time(doc), value(doc, "/scientificName")) for key, doc in index.items()]
+
+
 def content_field_changes(t):
     for identifier in t.sound.keys() & t.current_objects.keys():
         old, new = fields(t.sound[identifier]), fields(t.current_objects[identifier])
@@ -274,8 +285,10 @@ def serve(t, verb=None):
         elif step.outcome == "created":
             store[step.key], writers[step.key] = request.body, request.request_id
         elif step.outcome == "updated":
-            members = read_object(request.body).items()
-            kept = {k: v for k, v in members if k != "payloadsToDelete" and (k, v) != ("payloads", [])}
+            kept = read_object(request.body)
+            kept.pop("payloadsToDelete", None)
+            if kept.get("payloads") == []:
+                del kept["payloads"]
             store[step.key], writers[step.key] = canonical(kept), request.request_id
     return SimpleNamespace(steps=steps, store=store, writers=writers)
 
@@ -349,7 +362,8 @@ def object_version_history(t):
             (step.request_id, None if step.verb == "delete" else step.body) for step in steps
         ]
         endings = [(step.request_id, step.verb) for step in steps] + [(None, None)]
-        versions = [(*start, *end) for start, end in zip(beginnings, endings) if start[1] is not None]
+        spans = [(*beginning, *ending) for beginning, ending in zip(beginnings, endings)]
+        versions = [span for span in spans if span[1] is not None]
         for number, (writer, text, *ending) in enumerate(versions, start=1):
             obj = read_object(text)
             yield identifier, number, writer, *ending, stamp(obj, "txnId"), name_of(obj)
@@ -516,7 +530,8 @@ def _violations(t, standard):
             yield key, object_type, "required", name
         for name, rules in schemas[object_type].get("properties", {}).items():
             member = content.get(name)
-            if name in content and {str: "string", Number: "number"}.get(type(member)) != rules["type"]:
+            kind = {str: "string", Number: "number"}.get(type(member))
+            if name in content and kind != rules["type"]:
                 yield key, object_type, "type", name
             if is_string(member) and len(member) > int(rules.get("maxLength", len(member))):
                 yield key, object_type, "max_length", name
@@ -531,6 +546,13 @@ def validate_full_json_schema(t):
         yield key, object_type, f"/{name}" if name else "", rule.replace("max_length", "maxLength")
 
 
+def find_dangling_links(t):
+    for identifier, obj in t.sound.items():
+        target = fields(obj).get("target")
+        if target is not None and t.held(target) is None:
+            yield identifier, obj.get("type"), target
+
+
 def schema_change_impact(t):
     occurrences = [obj for obj in t.sound.values() if obj.get("type") == "Occurrence"]
     for dataset, own in grouped(occurrences, lambda obj: fields(obj).get("datasetKey")).items():
@@ -581,7 +603,7 @@ def match_archive_names(t):
     def plain(name):
         return " ".join(filter(None, (name or "").lower().split(" ")))
 
-    keyed = [row for row in t.current_rows if row.taxonkey is not None and plain(row.scientificname)]
+    keyed = [it for it in t.current_rows if it.taxonkey is not None and plain(it.scientificname)]
     by_name = grouped(keyed, lambda row: plain(row.scientificname))
     for record in t.records():
         if (name := record.terms.get("scientificName")) is not None:
@@ -608,8 +630,8 @@ def export_public_objects(t):
 def _field_searches(t):
     for search in t.saved_searches:
         if search.field_name != "internal.all" and search.search_text is not None:
-            everything = t.documents.items()
-            yield search, [it for it in everything if search.search_text in values(it[1], search.field_name)]
+            name, text = search.field_name, search.search_text
+            yield search, [hit for hit in t.documents.items() if text in values(hit[1], name)]
 
 
 def search_field_pages(t):
@@ -736,7 +758,8 @@ def stream_store_requests(t):
 
 def stream_request_rates(t):
     def slot(request):
-        return request.requested_at.replace(minute=0, second=0, microsecond=0), salt(request.object_id)
+        hour = request.requested_at.replace(minute=0, second=0, microsecond=0)
+        return hour, salt(request.object_id)
 
     counted = [it for it in t.requests if None not in (it.requested_at, it.object_id)]
     for hour_and_salt, own in grouped(counted, slot).items():
@@ -779,4 +802,5 @@ def resolve_accepted_taxa(t):
         while pointers.get(at, at) != at and at not in visited:
             visited.add(at)
             at = pointers[at]
-        yield taxon, len(rows), *((None, None, True) if at in visited else (at, len(visited), False))
+        end = (None, None) if at in visited else (at, len(visited))
+        yield taxon, len(rows), *end, at in visited

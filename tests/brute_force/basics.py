@@ -47,7 +47,8 @@ def canonical(value):
     """A JSON value as text that ignores member order, escapes and the order of the catch-all."""
     if isinstance(value, dict):
         members = {k: sorted(v) if k == "internal.all" else v for k, v in value.items()}
-        return "{" + ",".join(f"{json.dumps(k)}:{canonical(members[k])}" for k in sorted(value)) + "}"
+        spelled = (f"{json.dumps(name)}:{canonical(members[name])}" for name in sorted(value))
+        return "{" + ",".join(spelled) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(canonical, value)) + "]"
     return str(value) if isinstance(value, Number) else json.dumps(value)

@@ -28,7 +28,8 @@ def approx_object_size_quantiles(t, rows):
         assert [row.pct for row in own] == ([50, 90, 99, 100] if sizes else [])
         for row in own:
             wanted, slack = row.pct * len(sizes) / 100, 0.001 * len(sizes) + 1
-            first, last = bisect_left(sizes, row.size_bytes) + 1, bisect_right(sizes, row.size_bytes)
+            first = bisect_left(sizes, row.size_bytes) + 1
+            last = bisect_right(sizes, row.size_bytes)
             assert row.value_count == len(sizes)
             assert first <= last and first - slack <= wanted <= last + slack
             assert row.pct < 100 or row.size_bytes == sizes[-1]

@@ -12,23 +12,22 @@ def assert_same_rows(actual, expected):
 
     def bag(rows):
         return Counter(
-            tuple(f"{cell:.9e}" if isinstance(cell, float) else cell for cell in row) for row in rows
+            tuple(f"{it:.9e}" if isinstance(it, float) else it for it in row) for row in rows
         )
 
     got, wanted = bag(actual), bag(expected)
     surplus, missing = (sorted(it.elements(), key=repr) for it in (got - wanted, wanted - got))
     assert not surplus and not missing, (
-        f"{len(surplus)} surplus rows, like {surplus[:2]}; {len(missing)} missing, like {missing[:2]}"
+        f"{len(surplus)} surplus, like {surplus[:2]}; {len(missing)} missing, like {missing[:2]}"
     )
 
 
-def assert_right(name, result, tables):
-    """``result`` is what the query ``name`` should return for ``tables``."""
-    rows = result.collect()
+def assert_right(name, columns, rows, tables):
+    """``rows`` are what the query ``name`` should return for ``tables``."""
     if hasattr(bounds, name):
         getattr(bounds, name)(tables, rows)
         return
-    free = [column in answers.JSON_COLUMNS.get(name, ()) for column in result.columns]
+    free = [column in answers.JSON_COLUMNS.get(name, ()) for column in columns]
     actual = (
         [answers.in_canonical_form(cell) if is_free else cell for cell, is_free in zip(row, free)]
         for row in rows

@@ -136,7 +136,7 @@ def _occurrences(dice):
     choices = {
         "basisofrecord": ["PRESERVED_SPECIMEN"] * 9 + ["preserved_specimen", "FOSSIL", None],
         "datasetkey": DATASETS[:-3],
-        "scientificname": [*TEXTS, None],
+        "scientificname": [*TEXTS, None, None, None],
         "recordedby": [*TEXTS, None],
         "order_": ["Pinales", None],
         "kingdom": ["Plantae", "Fungi", "", None],
@@ -176,17 +176,20 @@ def _object_text(dice, identifier):
     content = [(name, dice.choice(JSON_VALUES)) for name in names if dice.random() < 0.7]
     content.append(("datasetKey", dice.choice([*map(json.dumps, DATASETS), "7", "7.0", None])))
     content.append(("id", dice.choice([json.dumps(identifier), '"other"', "4", None])))
+    content.append(("target", dice.choice([json.dumps(dice.choice(IDS)), "1.50", None])))
     times = ["0", "-1", "1000", "2000", "1615689000500", "null", None]
     metadata = [(name, dice.choice(times)) for name in ("createdOn", "modifiedOn", "txnId")]
     metadata += [(name, dice.choice(['"kim"', None])) for name in ("createdBy", "modifiedBy")]
     types = ['"Occurrence"'] * 6 + ['"Note é/x"', '"Secret"', '"occurrence"', '""', "null", None]
+    payloads = ["[ ]", '[{"name":"a","size":1.0},{}]', "null", '"[]"', None]
+    id_text = json.dumps(identifier, ensure_ascii=dice.random() < 0.5)
     return braces(
         [
-            (dice.choice(["id", "\\u0069d"]), json.dumps(identifier, ensure_ascii=dice.random() < 0.5)),
+            (dice.choice(["id", "\\u0069d"]), id_text),
             ("type", dice.choice(types)),
             ("content", dice.choice([braces(content)] * 12 + ["{}", '"text"', '[{"a":1}]', None])),
             ("metadata", dice.choice([braces(metadata)] * 8 + ["null", "[1]", None])),
-            ("payloads", dice.choice(["[ ]", '[{"name":"a","size":1.0},{}]', "null", '"[]"', None])),
+            ("payloads", dice.choice(payloads)),
             ("payloadsToDelete", dice.choice(['["a"]', "[]", None, None])),
         ]
     )
