@@ -1,4 +1,4 @@
-"""Per-group operations that hold up when one group has a large share of all rows."""
+"""Grouping, ranking and joining that hold up when one key has a large share of all rows."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from specimill.scratch import materialize
 
 _LANES_PER_CORE = 4
+_MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
@@ -63,3 +64,12 @@ def with_lane(rows: DataFrame, spread_by: str) -> DataFrame:
     """
     lanes = rows.sparkSession.sparkContext.defaultParallelism * _LANES_PER_CORE
     return rows.withColumn("lane", F.pmod(F.xxhash64(spread_by), lanes))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast if it measures small, and else leave it to a shuffle.
+
+    Meant for the tables of types and searches, a few of whose keys match nearly every row.
+    """
+    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(rows) if (size or 0) <= _MAX_BROADCAST_BYTES else rows

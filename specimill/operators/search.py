@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specimill.functions import documents
-from specimill.operators.grouping import rank_within
+from specimill.operators.grouping import broadcast_if_small, rank_within
 from specimill.operators.parsing import with_computed, with_document
 from specimill.scratch import materialize
 
@@ -31,7 +31,7 @@ def _field_hits(searches: DataFrame, index: DataFrame, shown_field: Column) -> D
         with_document(index, "doc_json", names if few else None)
         .select("doc_id", "document", F.explode("document").alias("field_name", "texts"))
         .withColumn("search_text", F.explode(F.array_distinct("texts")))
-        .join(asked, ["field_name", "search_text"])
+        .join(broadcast_if_small(asked), ["field_name", "search_text"])
         .select(
             "search_id",
             "doc_id",
@@ -56,10 +56,10 @@ def field_pages(searches: DataFrame, index: DataFrame) -> DataFrame:
         (skipped + size).alias("last_hit"),
     )
     twin = F.concat(F.lit(documents.SORT_PREFIX), "sort_field")
-    hits = materialize(_field_hits(searches, index, twin).join(pages, "search_id"))
+    hits = _field_hits(searches, index, twin).join(broadcast_if_small(pages), "search_id")
     value, descending = F.col("value"), F.col("descending")
     ranked = rank_within(
-        hits,
+        materialize(hits),
         "search_id",
         F.when(descending, value).desc_nulls_last(),
         F.when(~descending, value).asc_nulls_last(),
@@ -107,7 +107,7 @@ def free_text_hits(searches: DataFrame, index: DataFrame, top: int = 10) -> Data
     # Sums of doubles depend on their order, so near-ties are settled by the id instead.
     ranking = Window.partitionBy("search_id").orderBy(F.round("score", 6).desc(), "doc_id")
     return (
-        postings.join(materialize(weights), "word")
+        postings.join(broadcast_if_small(materialize(weights)), "word")
         .groupBy("search_id", "doc_id")
         .agg(F.sum(gain).alias("score"))
         .select("search_id", F.row_number().over(ranking).alias("hit_no"), "doc_id", "score")
@@ -122,12 +122,12 @@ def _postings(index: DataFrame, sought: DataFrame) -> DataFrame:
     """
     readable = with_document(index, "doc_json", [documents.CATCH_ALL]).dropna(subset="document")
     text = F.concat_ws(" ", F.col("document")[documents.CATCH_ALL])
-    empty_word = index.sparkSession.range(1).select(F.lit(""))
+    empty_word = index.sparkSession.range(1, numPartitions=1).select(F.lit(""))
     return (
         with_computed(readable, "words", words(text))
         .withColumn("length", F.size("words"))
         .select("doc_id", "length", F.explode(F.array_append("words", "")).alias("word"))
-        .join(sought.union(empty_word), "word", "left_semi")
+        .join(broadcast_if_small(sought.union(empty_word)), "word", "left_semi")
         .groupBy("doc_id", "length", "word")
         .agg(F.count("*").alias("repeats"))
     )

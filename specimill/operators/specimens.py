@@ -65,8 +65,13 @@ def current_rows(occurrences: DataFrame, key: str = "recordid") -> DataFrame:
 
 
 def current_specimens(occurrences: DataFrame, key: str = "recordid") -> DataFrame:
-    """The current rows that are specimens. A record that has stopped being one is left out."""
-    return current_rows(occurrences, key).where(is_specimen())
+    """The current rows that are specimens. A record that has stopped being one is left out.
+
+    Other rows matter only for what they supersede, so just their key and time are shuffled.
+    """
+    others = occurrences.where(~is_specimen()).select("recordid", "lastinterpreted")
+    rows = occurrences.where(is_specimen()).unionByName(others, allowMissingColumns=True)
+    return current_rows(rows, key).where(is_specimen())
 
 
 def with_content(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from specimill.functions.json_schema import SchemaRules
 from specimill.functions.nested import nesting_depth
 from specimill.model import DATASET_FIELD, LINK_FIELD, NAME_FIELD, OCCURRENCE_TYPE
 from specimill.operators import lookups
+from specimill.operators.grouping import broadcast_if_small
 from specimill.operators.parsing import content_field, with_computed, with_object
 
 MAX_REGISTERED_TYPES = 1000
@@ -61,7 +62,7 @@ def flat_violations(store: DataFrame, type_schemas: DataFrame) -> DataFrame:
     )
     return (
         with_object(lookups.filled_rows(store), "object_json", "type", "content")
-        .join(schemas, F.col("object.type") == F.col("type_name"), "left")
+        .join(broadcast_if_small(schemas), F.col("object.type") == F.col("type_name"), "left")
         .select("row_key", F.inline(findings))
         .where(F.isnotnull("rule"))
     )

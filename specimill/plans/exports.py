@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from specimill.functions.columns import on_one_line
 from specimill.model import DATASET_FIELD, OCCURRENCE_TYPE
 from specimill.operators import lookups
+from specimill.operators.grouping import broadcast_if_small
 from specimill.operators.parsing import content_field
 from specimill.sources.archive_files import write_archives
 from specimill.sources.stores import ObjectStore
@@ -24,7 +25,7 @@ def export_public(store: ObjectStore, type_schemas: DataFrame, target: str) -> N
     object_type = F.col("object.type")
     (
         lookups.sound_objects(store.scan(), store.modulus, "type")
-        .join(public_types, object_type == F.col("type_name"), "left_semi")
+        .join(broadcast_if_small(public_types), object_type == F.col("type_name"), "left_semi")
         .select(F.url_encode(object_type).alias("type"), on_one_line(F.col("object_json")))
         .write.partitionBy("type")
         .text(target, lineSep="\n")

@@ -10,13 +10,15 @@ from specimill.operators.prefilter import BLOCK_SCHEMA, IdFilter
 from specimill.sources.stores import ObjectStore
 
 _SETTINGS_FILE = "_filter.json"
+_BLOCKS_PER_FILE = 100_000
 
 
 def write_id_filter(store: ObjectStore, target: str) -> None:
     """Summarise the ids that are present in the store in a little over two bytes each."""
     rows = store.read()
     built = IdFilter.build(lookups.present_ids(rows, store.modulus), "id", rows.count())
-    built.blocks.write.mode("errorifexists").parquet(target)
+    file_count = 1 + built.block_count // _BLOCKS_PER_FILE
+    built.blocks.coalesce(file_count).write.mode("errorifexists").parquet(target)
     files.write_json(store.spark, f"{target}/{_SETTINGS_FILE}", {"block_count": built.block_count})
 
 

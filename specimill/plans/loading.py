@@ -66,7 +66,8 @@ def generate_trial_pairs(
     """Stage a repeatable sample of every dataset, to try a load on. Returns the sample."""
     files.require_absent(occurrences.sparkSession, target)
     sample = materialize(specimens.sample_by_dataset(occurrences, one_in, seed))
-    drawn = specimens.current_specimens(occurrences.join(sample, "recordid", "left_semi"))
+    # Grouping by another key than the join's leaves Spark free to split a record's many copies.
+    drawn = specimens.current_specimens(occurrences.join(sample, "recordid", "left_semi"), "id")
     write_pairs(specimens.specimen_pairs(drawn, stamp), target)
     return sample
 

@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 
 from specimill.sources.tables import SCHEMAS, use_all_cores
 
-# Formats that store column names. Avro needs Spark's separate avro package.
-PAIR_FORMATS = ("parquet", "orc", "json", "avro")
+# Formats that store column names. Spark has Avro built in, but knows it by its short name only
+# if a further package is installed.
+PAIR_FORMATS = {
+    "parquet": "parquet",
+    "orc": "orc",
+    "json": "json",
+    "avro": "org.apache.spark.sql.avro.AvroFileFormat",
+}
 
 
 def write_pairs(pairs: DataFrame, folder: str, file_format: str = "parquet") -> None:
     """Write the two columns to a folder that must not exist yet."""
-    if file_format not in PAIR_FORMATS:
-        raise ValueError(f"Pairs are written as one of {PAIR_FORMATS}, not as {file_format!r}")
-    pairs.select("co", "es").write.format(file_format).mode("errorifexists").save(folder)
+    pairs.select("co", "es").write.format(_source(file_format)).mode("errorifexists").save(folder)
 
 
 def read_pairs(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
@@ -28,7 +32,7 @@ def read_pairs(spark: SparkSession, folder: str, file_format: str = "parquet") -
     Files without a ``pair_seq`` are ordered by path, and their pairs by position, so that all
     readers agree on which pair of an id is the last.
     """
-    reader = spark.read.format(file_format).schema(SCHEMAS["object_pairs"])
+    reader = spark.read.format(_source(file_format)).schema(SCHEMAS["object_pairs"])
     place = F.struct(
         "_metadata.file_path",
         "_metadata.file_block_start",
@@ -37,3 +41,9 @@ def read_pairs(spark: SparkSession, folder: str, file_format: str = "parquet") -
     order = F.struct("pair_seq", F.when(F.isnull("pair_seq"), place).alias("place"))
     pairs = reader.load(folder, recursiveFileLookup=True).withColumn("write_order", order)
     return use_all_cores(pairs)
+
+
+def _source(file_format: str) -> str:
+    if file_format not in PAIR_FORMATS:
+        raise ValueError(f"Pair files are one of {', '.join(PAIR_FORMATS)}, not {file_format!r}")
+    return PAIR_FORMATS[file_format]

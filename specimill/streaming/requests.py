@@ -50,7 +50,8 @@ def stream_requests(
         checked = materialize(replay.with_flaw(batch))
         ill_formed = checked.where(F.isnotnull("flaw")).withColumnRenamed("flaw", "reason")
         quarantine.set_aside_batch("requests", ill_formed, batch_id)
-        writes = checked.where(F.isnull("flaw") & F.col("verb").isin(*replay.WRITE_VERBS))
+        is_write = F.isnull("flaw") & F.col("verb").isin(*replay.WRITE_VERBS)
+        writes = checked.where(is_write).select("request_id", "verb", "object_id", "flaw", "body")
         writes.write.mode("append").parquet(journal_folder)
         journal = spark.read.schema(writes.schema).parquet(journal_folder)
 
@@ -75,13 +76,13 @@ def _changed_outcomes(
 ) -> DataFrame:
     """Serve all requests for the ids in ``writes``; the last writes that ``written`` lacks."""
     ids = writes.select("object_id").distinct()
-    touched = ids.withColumn("row_key", keys.row_key(F.col("object_id"), store.modulus))
+    touched = materialize(ids.withColumn("row_key", keys.row_key(ids.object_id, store.modulus)))
     known = written.read(only=touched)
     never_written = lookups.filled_rows(store.read(only=touched)).join(known, "row_key", "anti")
     filled_at_start = never_written.select("row_key").union(
         known.where("was_present").select("row_key")
     )
-    history = journal.join(ids, "object_id", "semi")
+    history = materialize(journal.drop("body").join(touched, "object_id", "semi"))
     outcomes = replay.serve_checked(history, filled_at_start, store.modulus)
     return replay.last_writes(outcomes).join(known, ["row_key", "request_id", "writes"], "anti")
 
