@@ -8,8 +8,10 @@ name or ``$id`` of another registered schema in front if it points there.
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
@@ -32,6 +34,10 @@ _MAX_EXPANDED_LINKS = 500
 _NO_VIOLATIONS = "CAST(array() AS array<struct<pointer:string,keyword:string>>)"
 
 
+class SchemaError(ValueError):
+    """A schema cannot be applied."""
+
+
 @dataclass(frozen=True)
 class _Place:
     """A value under test, and how the checks got to it."""
@@ -52,27 +58,36 @@ class _Place:
 
 
 class SchemaRules:
-    """The schemas registered by name.
+    """The schemas whose texts are registered by name.
 
     A recursive schema is unrolled as deep as the data goes; only then is ``data_depth`` called.
     """
 
-    def __init__(self, schemas: dict[str, Schema], data_depth: Callable[[], int]):
-        with_id = {it["$id"]: it for it in schemas.values() if isinstance(it, dict) and "$id" in it}
-        self._schemas = {**with_id, **schemas}
+    def __init__(self, texts: dict[str, str], data_depth: Callable[[], int]):
+        by_name = {}
+        for name, text in texts.items():
+            with suppress(json.JSONDecodeError):
+                by_name[name] = json.loads(text)
+        by_id = {str(it["$id"]): it for it in by_name.values() if _has_id(it)}
+        self._schemas: dict[str, Schema] = by_id | by_name
         self._data_depth = data_depth
         self._expanded_links = 0
 
     def violations(self, name: str, node: Column) -> Column:
         """The ``pointer`` and ``keyword`` of each rule of the named schema that a node breaks."""
+        if name not in self._schemas:
+            raise SchemaError(f"Schema {name!r} is not valid JSON")
         self._expanded_links = 0
-        return F.array_distinct(self._check(self._schemas[name], _Place(node, F.lit(""), name)))
+        try:
+            return F.array_distinct(self._check(self._schemas[name], _Place(node, F.lit(""), name)))
+        except (AttributeError, TypeError) as error:
+            raise SchemaError(f"Schema {name!r} has a keyword of the wrong shape") from error
 
     def _check(self, schema: Schema, at: _Place, applied_by: str = "not") -> Column:
         if isinstance(schema, bool):
             return _together([at.fails(applied_by, F.lit(not schema))])
         if unsupported := _UNSUPPORTED & schema.keys():
-            raise ValueError(f"Schema {at.root!r} uses unsupported keywords {sorted(unsupported)}")
+            raise SchemaError(f"Schema {at.root!r} uses unsupported keywords {sorted(unsupported)}")
         return _together(
             [
                 *_value_rules(schema, at),
@@ -185,23 +200,27 @@ class SchemaRules:
         root = root or at.root
         address = f"{root}#{pointer}"
         if (address, at.depth) in at.links:
-            raise ValueError(f"$ref {link!r} in schema {at.root!r} leads back to itself")
+            raise SchemaError(f"$ref {link!r} in schema {at.root!r} leads back to itself")
         if address in dict(at.links) and at.depth > self._data_depth():
             return
         self._expanded_links += 1
         if self._expanded_links > _MAX_EXPANDED_LINKS:
-            raise ValueError(f"Schema {at.root!r} expands $ref over {_MAX_EXPANDED_LINKS} times")
+            raise SchemaError(f"Schema {at.root!r} expands $ref over {_MAX_EXPANDED_LINKS} times")
         try:
             target = self._schemas[root]
             for step in unquote(pointer).removeprefix("/").split("/") if pointer else []:
                 name = step.replace("~1", "/").replace("~0", "~")
                 target = target[int(name) if isinstance(target, list) else name]
         except (LookupError, TypeError, ValueError) as error:
-            raise ValueError(f"$ref {link!r} in schema {at.root!r} leads nowhere") from error
+            raise SchemaError(f"$ref {link!r} in schema {at.root!r} leads nowhere") from error
         followed = replace(at, root=root, links=(*at.links, (address, at.depth)))
         yield self._check(target, followed, "$ref")
 
 
+def _has_id(schema: Any) -> bool:
+    return isinstance(schema, dict) and "$id" in schema
+
+
 def _value_rules(schema: dict, at: _Place) -> Iterator[Column]:
     if "type" in schema:
         kinds = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]

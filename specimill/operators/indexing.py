@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specimill.functions import documents, objects, tagged_json
+from specimill.functions import documents, keys, objects, tagged_json
 from specimill.functions.columns import first_match
 from specimill.functions.nested import nested_pointers
 from specimill.operators import lookups
+from specimill.operators.changes import REMOVED, as_changes
 from specimill.operators.parsing import with_document, with_object
 
 DOCUMENT_SOURCES = ("type", "metadata")
@@ -39,6 +40,13 @@ def documents_of_parsed(parsed: DataFrame, indexed_at: int, nested: bool = False
     return parsed.select(identifier.alias("doc_id"), document.alias("doc_json"))
 
 
+def index_changes(store_changes: DataFrame, indexed_at: int) -> DataFrame:
+    """The changes that keep an index in step with the given changes to its store."""
+    doc_id = keys.id_from_key(F.col("row_key")).alias("doc_id")
+    built = build_documents(store_changes.where(~F.col(REMOVED)), indexed_at)
+    return as_changes(built, store_changes.where(REMOVED).select(doc_id))
+
+
 def reconcile(store: DataFrame, index: DataFrame, modulus: int) -> DataFrame:
     """The ``status`` of every id that has a sound object or an index row.
 

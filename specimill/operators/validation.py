@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+import logging
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from specimill.functions import json_text, tagged_json
 from specimill.functions.columns import first_match
-from specimill.functions.json_schema import SchemaRules
+from specimill.functions.json_schema import SchemaError, SchemaRules
 from specimill.functions.nested import nesting_depth
 from specimill.model import DATASET_FIELD, LINK_FIELD, NAME_FIELD, OCCURRENCE_TYPE
 from specimill.operators import lookups
 from specimill.operators.grouping import broadcast_if_small
 from specimill.operators.parsing import content_field, with_computed, with_object
 
-MAX_REGISTERED_TYPES = 1000
+MAX_TYPES = 1000
 
+_LOG = logging.getLogger(__name__)
 _FLAT_SCHEMA = "required array<string>, properties map<string,struct<type:string,maxLength:bigint>>"
 
 
@@ -49,13 +50,14 @@ def flat_violations(store: DataFrame, type_schemas: DataFrame) -> DataFrame:
 
     required = F.coalesce(F.array_distinct("schema.required"), F.array())
     properties = F.coalesce(F.map_entries("schema.properties"), F.array())
-    findings = F.when(
-        _unchecked_reason().isNotNull(), F.array(violation(_unchecked_reason(), F.lit("")))
-    ).otherwise(
-        F.concat(
-            F.transform(required, check_required),
-            F.flatten(F.transform(properties, check_property)),
-        )
+    unchecked = first_match(
+        (F.isnull("object"), "unreadable"), (F.isnull("type_name"), "unknown_type")
+    )
+    breaches = F.concat(
+        F.transform(required, check_required), F.flatten(F.transform(properties, check_property))
+    )
+    findings = F.when(unchecked.isNull(), breaches).otherwise(
+        F.array(violation(unchecked, F.lit("")))
     )
     schemas = type_schemas.select(
         "type_name", F.from_json("schema_json", _FLAT_SCHEMA).alias("schema")
@@ -68,35 +70,40 @@ def flat_violations(store: DataFrame, type_schemas: DataFrame) -> DataFrame:
     )
 
 
-def _unchecked_reason() -> Column:
-    return first_match((F.isnull("object"), "unreadable"), (F.isnull("type_name"), "unknown_type"))
-
-
 def schema_violations(store: DataFrame, type_schemas: DataFrame) -> DataFrame:
     """``row_key``, ``object_type``, ``pointer`` and ``keyword`` of each breach of a JSON schema.
 
     Every schema becomes one column expression, so the store is checked in one pass without a
-    shuffle. An object that cannot be checked gets the keyword unreadable or unknown_type.
+    shuffle. An object that cannot be checked gets the keyword unreadable, unknown_type or
+    unusable_schema; what is wrong with such a schema is logged.
     """
-    registered = type_schemas.select("type_name", "schema_json").take(MAX_REGISTERED_TYPES + 1)
-    if len(registered) > MAX_REGISTERED_TYPES:
-        raise ValueError(f"Validate at most {MAX_REGISTERED_TYPES} types in one run")
-    schemas = {row.type_name: json.loads(row.schema_json) for row in registered}
+    registered = dict(type_schemas.select("type_name", "schema_json").take(MAX_TYPES + 1))
+    if len(registered) > MAX_TYPES:
+        raise ValueError(f"Validate at most {MAX_TYPES} types in one run")
 
     object_type, content = F.col("object.type"), F.col("content")
     node = tagged_json.members(tagged_json.tag(F.col("object_json")))["content"]
     typed = with_object(lookups.filled_rows(store), "object_json", "type")
     parsed = with_computed(typed, "content", F.when(F.isnotnull("object"), node))
-    rules = SchemaRules(
-        schemas, data_depth=cache(lambda: parsed.agg(F.max(nesting_depth(content))).first()[0] or 0)
-    )
-    by_type = [F.when(object_type == name, rules.violations(name, content)) for name in schemas]
-    unchecked = F.struct(F.lit("").alias("pointer"), _unchecked_reason().alias("keyword"))
-    type_name = F.when(object_type.isin(list(schemas)), object_type)
-    return parsed.withColumn("type_name", type_name).select(
-        "row_key",
-        object_type.alias("object_type"),
-        F.inline(F.coalesce(*by_type, F.array(unchecked))),
+
+    @cache
+    def data_depth() -> int:
+        return parsed.agg(F.max(nesting_depth(content))).first()[0] or 0
+
+    def unchecked(reason: Column) -> Column:
+        return F.array(F.struct(F.lit("").alias("pointer"), reason.alias("keyword")))
+
+    def violations(type_name: str) -> Column:
+        try:
+            return SchemaRules(registered, data_depth).violations(type_name, content)
+        except SchemaError as error:
+            _LOG.warning("Objects of type %r are not validated: %s", type_name, error)
+            return unchecked(F.lit("unusable_schema"))
+
+    by_type = [F.when(object_type == name, violations(name)) for name in registered]
+    others = unchecked(F.when(F.isnull("object"), "unreadable").otherwise("unknown_type"))
+    return parsed.select(
+        "row_key", object_type.alias("object_type"), F.inline(F.coalesce(*by_type, others))
     )
 
 

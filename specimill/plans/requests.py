@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from specimill import files
 from specimill.operators import indexing, replay
+from specimill.operators.changes import REMOVED
 from specimill.scratch import materialize
 from specimill.sources.bulk_actions import write_bulk_actions
 from specimill.sources.quarantine import Quarantine
@@ -31,25 +32,28 @@ def apply_requests(
     return outcomes
 
 
-def create_and_index(
+def apply_and_index(
     requests: DataFrame,
     store: ObjectStore,
     index: SearchIndex,
-    bulk_folder: str,
     quarantine: Quarantine,
     indexed_at: int,
+    bulk_folder: str | None = None,
 ) -> DataFrame:
-    """Serve the creates among ``requests`` and index the new objects, which it returns.
+    """``apply_requests`` that keeps the index in step. Returns the outcomes.
 
-    The documents also go to ``bulk_folder`` as bulk actions. The store changes last: until then
-    a rerun finds the same ids free and writes the same documents.
+    New documents also go to ``bulk_folder``, if given, as bulk actions. The store changes last:
+    until then a rerun comes to the same outcomes and writes the same documents.
     """
-    files.require_absent(store.spark, bulk_folder)
-    _, changes = _serve(requests.where(F.col("verb") == "create"), store, quarantine)
-    created = materialize(changes)
-    write_bulk_actions(index.put(indexing.build_documents(created, indexed_at)), bulk_folder)
-    store.put(created)
-    return created
+    if bulk_folder:
+        files.require_absent(store.spark, bulk_folder)
+    outcomes, changes = _serve(requests, store, quarantine)
+    changes = materialize(changes)
+    documents = index.merge(indexing.index_changes(changes, indexed_at))
+    if bulk_folder:
+        write_bulk_actions(documents.where(~F.col(REMOVED)), bulk_folder)
+    store.merge(changes)
+    return outcomes
 
 
 def upsert(requests: DataFrame, store: ObjectStore) -> DataFrame:

@@ -97,14 +97,13 @@ def create_and_index_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the logged creates and index their objects; each new id as both tables hold it."""
     work = Workspace(spark, data_dir)
     known = work.index.read().select("doc_id", F.lit(True).alias("replaced_document"))
-    created = requests.create_and_index(
-        work.table("store_requests"),
-        work.store,
-        work.index,
-        work.path("actions"),
-        work.quarantine,
-        LATER.time_ms,
-    ).select(F.col("object_id").alias("doc_id"), "request_id", "row_key")
+    creates, actions = _requests(work, "create"), work.path("actions")
+    outcomes = requests.apply_and_index(
+        creates, work.store, work.index, work.quarantine, LATER.time_ms, bulk_folder=actions
+    )
+    created = outcomes.where(F.col("outcome") == "created").select(
+        F.col("object_id").alias("doc_id"), "request_id", "row_key"
+    )
 
     details = ["document_fields", "indexed_name", "objmodified"]
     return (

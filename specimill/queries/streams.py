@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specimill.operators import replay
 from specimill.operators.parsing import with_document_details, with_object_details
 from specimill.queries.workspace import LATER, MODULUS, Workspace
 from specimill.sources.keyed_table import KeyedTable
@@ -56,7 +57,8 @@ def stream_store_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = requests.stream_requests(spark, feed, store, index, work.quarantine, LATER.time_ms)
     stream.awaitTermination()
 
-    written = requests.written_ids(spark, feed).read().withColumnRenamed("object_id", "doc_id")
+    journal = requests.served_writes(spark, feed).read()
+    written = replay.last_writes(journal).withColumnRenamed("object_id", "doc_id")
     stored = with_object_details(work.store.read(only=written), "txn_id")
     indexed = with_document_details(work.index.read(only=written), "indexed_name")
     return (

@@ -9,25 +9,23 @@ from pyspark.sql.streaming import StreamingQuery
 from specimill.functions import keys, times
 from specimill.model import LoadStamp
 from specimill.operators import indexing, lookups, replay
-from specimill.operators.changes import REMOVED, as_changes
 from specimill.scratch import materialize
 from specimill.sources.keyed_table import KeyedTable
 from specimill.sources.quarantine import Quarantine
 from specimill.sources.stores import ObjectStore, SearchIndex
 from specimill.streaming.runner import Feed, open_or_define
 
-_WRITTEN_SCHEMA = """
-    row_key string, object_id string, request_id bigint, writes bigint, was_present boolean,
-    batch_id bigint"""
+_JOURNAL_SCHEMA = "request_id bigint, verb string, object_id string, row_key string, outcome string"
+_BODY_SCHEMA = "request_id bigint, verb string, body string"
 _RATE_KEYS = ["hour_start", "salt"]
 _RATE_SCHEMA = """
     hour_start timestamp_ntz, salt int, requests bigint, read_requests bigint,
     write_requests bigint, late_requests bigint, last_batch bigint"""
 
 
-def written_ids(spark: SparkSession, feed: Feed) -> KeyedTable:
-    """The ``replay.last_writes`` of the stream so far, each with the batch that last changed it."""
-    return feed.table(spark, "written_ids", _WRITTEN_SCHEMA, ["row_key"])
+def served_writes(spark: SparkSession, feed: Feed) -> KeyedTable:
+    """The journal: the ``outcome`` of every well-formed create, update and delete so far."""
+    return feed.table(spark, "journal", _JOURNAL_SCHEMA, ["request_id"])
 
 
 def stream_requests(
@@ -40,57 +38,53 @@ def stream_requests(
 ) -> StreamingQuery:
     """Keep store and index as if every request so far had been served in ``request_id`` order.
 
-    A late request can change the outcome of all later ones for its id. So writes are kept in a
-    journal, and each batch serves the ids that it touches again from the start. The stream has to
-    be the only writer of those ids. Documents are stamped ``indexed_at``, by default the clock.
+    A late request can change the outcome of all later ones for its id. So each batch serves the
+    ids that it touches again, from its own earliest request on: its work grows with how late it
+    is, and not with the stream's age. The stream has to be the only writer of those ids.
+    Documents are stamped ``indexed_at``, by default with the time of their batch.
     """
-    journal_folder = f"{feed.state_folder}/journal"
+    body_folder = f"{feed.state_folder}/bodies"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = materialize(replay.with_flaw(batch))
         ill_formed = checked.where(F.isnotnull("flaw")).withColumnRenamed("flaw", "reason")
         quarantine.set_aside_batch("requests", ill_formed, batch_id)
-        is_write = F.isnull("flaw") & F.col("verb").isin(*replay.WRITE_VERBS)
-        writes = checked.where(is_write).select("request_id", "verb", "object_id", "flaw", "body")
-        writes.write.mode("append").parquet(journal_folder)
-        journal = spark.read.schema(writes.schema).parquet(journal_folder)
-
-        # The new outcomes are noted first: they tell a replay what the store held before.
-        store, written = ObjectStore(spark, store_path), written_ids(spark, feed)
-        news = _changed_outcomes(writes, journal, store, written)
-        written.put(news.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        due = written.read().where(F.col("batch_id") == batch_id)
-
-        (earliest,) = due.agg(F.min("request_id")).first()
-        if earliest is not None:
-            bodies = journal.where(F.col("request_id") >= earliest)
-            changes = store.merge(replay.store_changes(due, bodies))
-            documents = _index_changes(changes, LoadStamp.at(indexed_at).time_ms)
-            SearchIndex(spark, index_path).merge(documents)
+
+        writes = checked.where(F.isnull("flaw") & F.col("verb").isin(*replay.WRITE_VERBS))
+        (earliest,) = writes.agg(F.min("request_id")).first()
+        if earliest is None:
+            return
+        since_earliest = F.col("request_id") >= earliest
+        replay.once_each(writes).write.mode("append").parquet(body_folder)
+        bodies = spark.read.schema(_BODY_SCHEMA).parquet(body_folder).where(since_earliest)
+
+        # The journal changes first, since it tells a replay what the store held before.
+        store, journal = ObjectStore(spark, store_path), served_writes(spark, feed)
+        outcomes = materialize(_serve_again(writes, journal.read().where(since_earliest), store))
+        journal.put(outcomes)
+
+        last = materialize(replay.last_writes(outcomes))
+        changes = store.merge(replay.store_changes(last, bodies.join(last, "request_id", "semi")))
+        documents = indexing.index_changes(changes, LoadStamp.at(indexed_at).time_ms)
+        SearchIndex(spark, index_path).merge(documents)
 
     return feed.start(feed.read(spark, "store_requests"), handle)
 
 
-def _changed_outcomes(
-    writes: DataFrame, journal: DataFrame, store: ObjectStore, written: KeyedTable
-) -> DataFrame:
-    """Serve all requests for the ids in ``writes``; the last writes that ``written`` lacks."""
+def _serve_again(writes: DataFrame, later: DataFrame, store: ObjectStore) -> DataFrame:
+    """The outcomes of ``writes``, and anew of those ``later`` requests that have one of their ids.
+
+    An id starts as its first later request found it or, without one, as the store has it.
+    """
     ids = writes.select("object_id").distinct()
     touched = materialize(ids.withColumn("row_key", keys.row_key(ids.object_id, store.modulus)))
-    known = written.read(only=touched)
-    never_written = lookups.filled_rows(store.read(only=touched)).join(known, "row_key", "anti")
-    filled_at_start = never_written.select("row_key").union(
-        known.where("was_present").select("row_key")
-    )
-    history = materialize(journal.drop("body").join(touched, "object_id", "semi"))
-    outcomes = replay.serve_checked(history, filled_at_start, store.modulus)
-    return replay.last_writes(outcomes).join(known, ["row_key", "request_id", "writes"], "anti")
-
-
-def _index_changes(store_changes: DataFrame, indexed_at: int) -> DataFrame:
-    built = indexing.build_documents(store_changes.where(~F.col(REMOVED)), indexed_at)
-    gone = store_changes.where(REMOVED).select(keys.id_from_key(F.col("row_key")).alias("doc_id"))
-    return as_changes(built, gone)
+    again = materialize(later.join(touched, "row_key", "semi"))
+    met_object = F.col("outcome").isin("conflict", "updated", "deleted")
+    found = again.groupBy("row_key").agg(F.min_by(met_object, "request_id").alias("filled"))
+    stored = lookups.filled_rows(store.read(only=touched)).select("row_key")
+    filled_at_start = stored.join(found, "row_key", "full").where("filled IS NOT FALSE")
+    all_writes = writes.unionByName(again, allowMissingColumns=True)
+    return replay.serve_checked(all_writes, filled_at_start, store.modulus)
 
 
 def stream_rates(spark: SparkSession, feed: Feed, target: str, modulus: int) -> StreamingQuery:

@@ -12,7 +12,7 @@ from specimill.sources.keyed_table import KeyedTable
 from specimill.sources.pairs import read_pairs
 from specimill.sources.stores import ObjectStore, SearchIndex
 from tests.brute_force.basics import LOAD_TIME, PREFIX, key_of
-from tests.helpers import as_dict, local_path
+from tests.helpers import as_dict, local_path, parquet_files
 
 
 @pytest.fixture
@@ -128,6 +128,35 @@ def test_command_finishes_its_folder_and_leaves_no_scratch(spark, work, run, tmp
     assert set(scratch.glob("*/rows-*")) == before
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "preview-load --source-folder {data}object_pairs.parquet --store STORE",
+        "run-searches --source-database {data} --index INDEX",
+        "curate --source-database {data}",
+    ],
+)
+def test_report_command_fills_a_folder_per_report(work, run, tmp_path, line):
+    line = line.replace("STORE", work.store.path).replace("INDEX", work.index.path)
+    run(line + " --output-folder {out}/reports")
+    folders = list((tmp_path / "reports").iterdir())
+    assert len(folders) >= 3 and all(map(parquet_files, folders))
+
+
+def test_requests_reach_store_and_index(spark, run, tmp_path):
+    tables = "--source-database {data} --store {out}/store"
+    run(
+        "create-store --store {out}/store",
+        "create-index --index {out}/index",
+        "apply-requests --index {out}/index --output-folder {out}/outcomes " + tables,
+    )
+    stored = as_dict(ObjectStore(spark, f"{tmp_path}/store").read())
+    indexed = as_dict(SearchIndex(spark, f"{tmp_path}/index").read())
+    assert stored and stored.keys() == set(map(key_of, indexed))
+    run("upsert " + tables)
+    assert as_dict(ObjectStore(spark, f"{tmp_path}/store").read()).keys() > stored.keys()
+
+
 def test_streams_can_be_chained(spark, work, run, write_config, tmp_path):
     sources = {
         "pairs": work.table_path("occurrences"),

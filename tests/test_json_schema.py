@@ -5,16 +5,14 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
-from specimill.functions.json_schema import SchemaRules
 from specimill.operators import validation
 
 TREE = {"required": ["name"], "properties": {"parts": {"items": {"$ref": "#"}}}}
 CASES = {
     "kinds": (
         {"items": {"type": ["integer", "null"]}},
-        {'[1, 2.0, null, 1e2]': [], '[1.5, "1", true]': ["/0 type", "/1 type", "/2 type"]},
+        {"[1, 2.0, null, 1e2]": [], '[1.5, "1", true]': ["/0 type", "/1 type", "/2 type"]},
     ),
     "strings": (
         {"items": {"minLength": 2, "maxLength": 3, "pattern": "^[A-Z𝒜]+$"}},
@@ -107,14 +105,20 @@ def test_violations_name_the_place_and_the_keyword(spark, case):
     assert found == expected
 
 
-@pytest.mark.parametrize(
-    ("schema", "message"),
-    [
-        ({"$ref": "#"}, "leads back to itself"),
-        ({"$ref": "#/$defs/none"}, "leads nowhere"),
-        ({"unevaluatedProperties": False}, "unsupported keywords"),
-    ],
-)
-def test_schema_that_cannot_be_applied_is_refused(spark, schema, message):
-    with pytest.raises(ValueError, match=message):
-        SchemaRules({"T": schema}, data_depth=lambda: 1).violations("T", F.col("content"))
+def test_unusable_schema_is_reported_and_stops_no_other_type(spark, caplog):
+    flaws = {
+        '{"$ref": "#"}': "leads back to itself",
+        '{"$ref": "#/$defs/none"}': "leads nowhere",
+        '{"unevaluatedProperties": false}': "unsupported keywords",
+        '{"required": true}': "wrong shape",
+        '{"type": "obj': "not valid JSON",
+    }
+    registered = [(f"T{number}", it) for number, it in enumerate(['{"type": "array"}', *flaws])]
+    stored = [(name, f'{{"id":"a","type":"{name}","content":{{}}}}') for name, _ in registered]
+    violations = validation.schema_violations(
+        spark.createDataFrame(stored, ["row_key", "object_json"]),
+        spark.createDataFrame(registered, ["type_name", "schema_json"]),
+    )
+    keywords = [row.keyword for row in sorted(violations.collect())]
+    assert keywords == ["type", *["unusable_schema"] * len(flaws)]
+    assert all(message in caplog.text for message in flaws.values())

@@ -62,12 +62,16 @@ def test_putting_a_batch_again_leaves_the_same_store(work, odd):
         assert as_dict(work.store.read()) == expected
 
 
-def test_new_documents_go_to_the_index_and_to_bulk_text_alike(spark, work, odd):
+def test_index_follows_every_write_and_bulk_text_has_the_new_documents(spark, work, odd):
     log, bulk = work.table("store_requests"), work.path("bulk")
-    created = requests.create_and_index(log, work.store, work.index, bulk, work.quarantine, 0)
+    requests.apply_and_index(log, work.store, work.index, work.quarantine, 0, bulk_folder=bulk)
+    assert canonical_texts(as_dict(work.store.read())) == canonical_texts(answers.serve(odd).store)
+
+    ends_stored = {row[0]: row[3] for row in answers.stream_store_requests(odd)}
     actions = as_dict(read_bulk_actions(spark, bulk).drop("action_line"))
-    assert actions.keys() == {row.object_id for row in created.collect()} != set()
-    assert as_dict(work.index.read()) == odd.index | actions
+    assert actions.keys() == set(filter(ends_stored.get, ends_stored)) != ends_stored.keys()
+    untouched = {doc_id: text for doc_id, text in odd.index.items() if doc_id not in ends_stored}
+    assert as_dict(work.index.read()) == untouched | actions
 
 
 @pytest.mark.parametrize("stored_at_first", [False, True])

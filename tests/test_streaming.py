@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import random
 from contextlib import suppress
@@ -10,17 +11,25 @@ from dataclasses import dataclass
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from specimill.queries.workspace import LATER
+from specimill.operators import replay
+from specimill.queries.workspace import LATER, Workspace
 from specimill.sources.keyed_table import KeyedTable
 from specimill.sources.pairs import read_pairs
 from specimill.sources.stores import ObjectStore, SearchIndex
 from specimill.streaming import documents, requests, specimens
 from specimill.streaming.runner import Feed
 from tests.brute_force import answers
-from tests.brute_force.basics import canonical, document_of, key_of, read_document, read_object
+from tests.brute_force.basics import (
+    Tables,
+    canonical,
+    document_of,
+    key_of,
+    read_document,
+    read_object,
+)
 from tests.brute_force.compare import assert_same_rows
 from tests.helpers import as_dict
-from tests.odd_tables import write_rows
+from tests.odd_tables import write_rows, write_tables
 
 
 @dataclass(frozen=True)
@@ -95,9 +104,9 @@ def start_requests(work, feed):
     return requests.stream_requests(work.spark, feed, store, index, work.quarantine, LATER.time_ms)
 
 
-def assert_served_in_order(work, odd):
-    store, index = answers.serve(odd).store, dict(odd.index)
-    for identifier, *_ in answers.stream_store_requests(odd):
+def assert_served_in_order(work, tables):
+    store, index = answers.serve(tables).store, dict(tables.index)
+    for identifier, *_ in answers.stream_store_requests(tables):
         index.pop(identifier, None)
         if obj := read_object(store.get(key_of(identifier))):
             index[identifier] = canonical(document_of(obj, LATER.time_ms))
@@ -111,12 +120,33 @@ def assert_served_in_order(work, odd):
 def test_late_requests_end_as_if_served_in_order(spark, work, odd, feed, deliver):
     deliver("store_requests", lambda: start_requests(work, feed))
     assert_served_in_order(work, odd)
-    written = requests.written_ids(spark, feed).read().select("object_id", "request_id", "writes")
+    written = replay.last_writes(requests.served_writes(spark, feed).read()).drop("row_key")
     assert_same_rows(written.collect(), (row[:3] for row in answers.stream_store_requests(odd)))
     ill_formed = sum(not answers.well_formed(request) for request in odd.store_requests)
     assert work.quarantine.read(spark, "requests").count() == ill_formed
 
 
+def test_one_late_request_is_fitted_into_any_short_history(spark, tmp_path):
+    histories = itertools.product([False, True], *[["create", "update", "delete"]] * 4)
+    log, stored = [], []
+    for number, (stored_at_first, *verbs) in enumerate(histories):
+        identifier = f"id{number}"
+        stored += [{"row_key": key_of(identifier), "object_json": "{}"}] * stored_at_first
+        for turn, verb in enumerate(verbs):
+            body = json.dumps({"id": identifier, "content": {"turn": turn}})
+            request = {"verb": verb, "object_id": identifier, "body": body}
+            log.append(request | {"request_id": 1000 * turn + number})
+    tables = Tables(write_tables(tmp_path / "tables", store_requests=log, object_store=stored))
+    work = Workspace(spark, tables.folder)
+
+    feed = Feed(str(tmp_path / "arriving"), str(tmp_path / "state"))
+    for late in (False, True):
+        batch = [request for request in log if (request["request_id"] // 1000 == 1) == late]
+        write_rows(tmp_path / "arriving" / f"{late}.parquet", "store_requests", batch)
+        start_requests(work, feed).awaitTermination()
+    assert_served_in_order(work, tables)
+
+
 def test_stream_lost_between_store_and_index_catches_up(work, odd, monkeypatch):
     feed = Feed(work.table_path("store_requests"), work.path("state"))
     with monkeypatch.context() as patch, suppress(StreamingQueryException):
