@@ -82,6 +82,11 @@ def parse_object(text: Column, *members: str) -> Column:
     return let(parsed, if_readable)
 
 
+def content_node(text: Column) -> Column:
+    """A readable object's whole content, of any shape, as a node of ``tagged_json``."""
+    return F.from_json(tagged_json.tag(text), "content string")["content"]
+
+
 def field_texts(text: Column) -> Column:
     """The texts of a readable object's content fields, as a map by field name."""
     nodes = F.from_json(tagged_json.tag(text), "content map<string,string>")["content"]

@@ -5,45 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specimill.functions import documents, keys, objects, tagged_json
+from specimill.functions import documents, keys, objects
 from specimill.functions.columns import first_match
 from specimill.functions.nested import nested_pointers
 from specimill.operators import lookups
 from specimill.operators.changes import REMOVED, as_changes
 from specimill.operators.parsing import with_document, with_object
 
-DOCUMENT_SOURCES = ("type", "metadata")
+_DOCUMENT_SOURCES = ("type", "metadata")
 
 
-def build_documents(rows: DataFrame, indexed_at: int, nested: bool = False) -> DataFrame:
-    """``doc_id`` and ``doc_json`` for rows whose ``object_json`` is readable.
+def with_search_document(rows: DataFrame, indexed_at: int, nested: bool = False) -> DataFrame:
+    """Add ``doc_id`` and ``doc_json`` to rows whose ``object_json`` is readable.
 
     By default a document holds the object's content fields. With ``nested`` it also holds
     booleans and everything inside lists and inner objects.
     """
-    parsed = with_object(rows, "object_json", *DOCUMENT_SOURCES)
-    return documents_of_parsed(parsed, indexed_at, nested)
+    return _from_parsed(with_object(rows, "object_json", *_DOCUMENT_SOURCES), indexed_at, nested)
 
 
-def documents_of_parsed(parsed: DataFrame, indexed_at: int, nested: bool = False) -> DataFrame:
-    """``build_documents`` for rows whose ``object`` already holds the ``DOCUMENT_SOURCES``."""
-    text = F.col("object_json")
+def store_documents(
+    store: DataFrame, modulus: int, indexed_at: int, nested: bool = False
+) -> DataFrame:
+    """``with_search_document`` for the sound rows of a store."""
+    sound = lookups.sound_objects(store, modulus, *_DOCUMENT_SOURCES)
+    return _from_parsed(sound, indexed_at, nested)
+
+
+def _from_parsed(parsed: DataFrame, indexed_at: int, nested: bool) -> DataFrame:
+    text, identifier = F.col("object_json"), F.col("object.id")
     if nested:
-        pointers = nested_pointers(tagged_json.members(tagged_json.tag(text))["content"])
+        pointers = nested_pointers(objects.content_node(text))
     else:
         pointers = documents.flat_pointers(objects.field_texts(text))
-    identifier = F.col("object.id")
     system = documents.system_fields(
         identifier, F.col("object.type"), F.col("object.metadata"), indexed_at
     )
     document = F.to_json(documents.document_map(pointers, system))
-    return parsed.select(identifier.alias("doc_id"), document.alias("doc_json"))
+    return parsed.withColumns({"doc_id": identifier, "doc_json": document}).drop("object")
 
 
 def index_changes(store_changes: DataFrame, indexed_at: int) -> DataFrame:
     """The changes that keep an index in step with the given changes to its store."""
     doc_id = keys.id_from_key(F.col("row_key")).alias("doc_id")
-    built = build_documents(store_changes.where(~F.col(REMOVED)), indexed_at)
+    built = with_search_document(store_changes.where(~F.col(REMOVED)), indexed_at)
     return as_changes(built, store_changes.where(REMOVED).select(doc_id))
 
 

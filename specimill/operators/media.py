@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from specimill.functions import json_text, objects
 from specimill.functions.columns import let
 from specimill.model import MEDIA_FIELD, LoadStamp
-from specimill.operators import pairing, specimens
+from specimill.operators import indexing, pairing, specimens
 
 # The members of a media item that are reported, and their column names.
 _ITEM_COLUMNS = {
@@ -42,8 +42,8 @@ def media_items(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def structured_objects(rows: DataFrame, stamp: LoadStamp) -> DataFrame:
-    """``id`` and ``object_json`` for specimen rows, with content that is no longer flat.
+def structured_pairs(rows: DataFrame, stamp: LoadStamp) -> DataFrame:
+    """``specimens.specimen_pairs`` with a content that is no longer flat.
 
     Beside the usual fields it has the list ``issues``, the flag ``hasCoordinates`` and, in place
     of a valid media text, the list ``media``, which makes licences and formats searchable.
@@ -63,4 +63,6 @@ def structured_objects(rows: DataFrame, stamp: LoadStamp) -> DataFrame:
     opening = F.coalesce(F.concat(F.lit('{"media":'), "media", F.lit(",")), F.lit("{"))
     content_json = F.concat(opening, F.substr(pairing.content_json(typed), F.lit(2)))
     text = objects.envelope(F.col("id"), F.col("type"), content_json, F.col("metadata"))
-    return typed.select("id", text.alias("object_json"))
+    texts = typed.select("id", text.alias("object_json"))
+    pairs = indexing.with_search_document(texts, stamp.time_ms, nested=True)
+    return pairs.select("id", "object_json", "doc_json").toDF("id", "co", "es")

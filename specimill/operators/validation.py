@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specimill.functions import json_text, tagged_json
+from specimill.functions import json_text, objects
 from specimill.functions.columns import first_match
 from specimill.functions.json_schema import SchemaError, SchemaRules
 from specimill.functions.nested import nesting_depth
@@ -82,7 +82,7 @@ def schema_violations(store: DataFrame, type_schemas: DataFrame) -> DataFrame:
         raise ValueError(f"Validate at most {MAX_TYPES} types in one run")
 
     object_type, content = F.col("object.type"), F.col("content")
-    node = tagged_json.members(tagged_json.tag(F.col("object_json")))["content"]
+    node = objects.content_node(F.col("object_json"))
     typed = with_object(lookups.filled_rows(store), "object_json", "type")
     parsed = with_computed(typed, "content", F.when(F.isnotnull("object"), node))
 

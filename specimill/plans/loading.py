@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from specimill import files
 from specimill.functions import keys
 from specimill.model import MAX_NAME_LENGTH, LoadStamp
-from specimill.operators import specimens, staged
+from specimill.operators import media, specimens, staged
 from specimill.scratch import materialize
 from specimill.sources.bulk_actions import write_bulk_actions
 from specimill.sources.cells import read_cells, write_cells
@@ -34,30 +34,27 @@ def generate_pairs(
     quarantine: Quarantine,
     stamp: LoadStamp,
     file_format: str = "parquet",
+    validate: bool = False,
+    max_name_length: int = MAX_NAME_LENGTH,
+    nested: bool = False,
 ) -> None:
-    """Stage a pair for every specimen row, in one pass without a shuffle."""
-    files.require_absent(occurrences.sparkSession, target)
-    quarantine.set_aside("specimens", specimens.keyless_specimens(occurrences))
-    rows = use_all_cores(specimens.specimen_rows(occurrences))
-    write_pairs(specimens.specimen_pairs(rows, stamp), target, file_format)
-
+    """Stage a pair for every specimen row that has a key, in one pass without a shuffle.
 
-def generate_valid_pairs(
-    occurrences: DataFrame,
-    target: str,
-    quarantine: Quarantine,
-    stamp: LoadStamp,
-    file_format: str = "parquet",
-    max_name_length: int = MAX_NAME_LENGTH,
-) -> DataFrame:
-    """Stage the specimen rows that have a key and a valid name. Returns all with their outcome."""
+    With ``validate`` a row also needs a name of ``max_name_length`` characters at most. All other
+    specimen rows are set aside whole. For ``nested`` see ``media.structured_pairs``.
+    """
     files.require_absent(occurrences.sparkSession, target)
-    screened = specimens.screen_specimens(occurrences, max_name_length)
-    valid = F.col("outcome") == "valid"
-    quarantine.set_aside("specimens", screened.where(~valid).withColumnRenamed("outcome", "reason"))
-    rows = use_all_cores(screened.where(valid))
-    write_pairs(specimens.specimen_pairs(rows, stamp), target, file_format)
-    return screened
+    if validate:
+        screened = specimens.screen_specimens(occurrences, max_name_length)
+        valid = F.col("outcome") == "valid"
+        rows = screened.where(valid)
+        rejected = screened.where(~valid).withColumnRenamed("outcome", "reason")
+    else:
+        rows = specimens.specimen_rows(occurrences)
+        rejected = specimens.keyless_specimens(occurrences)
+    quarantine.set_aside("specimens", rejected)
+    to_pairs = media.structured_pairs if nested else specimens.specimen_pairs
+    write_pairs(to_pairs(use_all_cores(rows), stamp), target, file_format)
 
 
 def generate_trial_pairs(

@@ -26,15 +26,14 @@ def reindex(
     """Replace all that the index holds by a new document for each sound object."""
     rows = store.scan()
     quarantine.set_aside("store_rows", repairs.unsound_rows(rows, store.modulus))
-    sound = lookups.sound_objects(rows, store.modulus, *indexing.DOCUMENT_SOURCES)
-    index.rewrite(indexing.documents_of_parsed(sound, indexed_at, nested), sort=False)
+    index.rewrite(indexing.store_documents(rows, store.modulus, indexed_at, nested), sort=False)
 
 
 def repair_index(store: ObjectStore, index: SearchIndex, indexed_at: int) -> DataFrame:
     """Rebuild only the documents that have drifted, and remove orphans. Returns each outcome."""
     plan = materialize(indexing.plan_index_repair(store.scan(), index.scan(), store.modulus))
     stale = plan.where(F.col("outcome").isin("added", "rebuilt"))
-    rebuilt = indexing.build_documents(lookups.rows_at(store.scan(), stale), indexed_at)
+    rebuilt = indexing.with_search_document(lookups.rows_at(store.scan(), stale), indexed_at)
     orphans = plan.where(F.col("outcome") == "removed").select("doc_id")
     index.merge(as_changes(rebuilt, orphans))
     return plan.select("doc_id", "outcome")

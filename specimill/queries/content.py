@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from specimill.operators import indexing, media, pairing, specimens
+from specimill.operators import media, pairing, specimens
 from specimill.queries.workspace import LATER, LOAD, Workspace
 
 
@@ -33,5 +33,5 @@ def flatten_nested_content(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Lists and inner objects become fields like ``/media/_/license`` and ``/issues/_``.
     """
-    objects = media.structured_objects(_current_specimens(spark, data_dir), LOAD)
-    return indexing.build_documents(objects, LOAD.time_ms, nested=True)
+    pairs = media.structured_pairs(_current_specimens(spark, data_dir), LOAD)
+    return pairs.select("id", "es").toDF("doc_id", "doc_json")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from specimill import commands
 from specimill.functions import keys
 from specimill.functions.columns import first_match
-from specimill.operators import comparison, staged
+from specimill.operators import comparison, specimens, staged
 from specimill.operators.parsing import with_document_details, with_object_details
 from specimill.plans import backfill, loading
 from specimill.queries.workspace import LATER, LOAD, MODULUS, Workspace
@@ -41,9 +41,9 @@ def generate_object_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the specimen rows that pass the key and name rules; the outcome of every row."""
     work = Workspace(spark, data_dir)
-    screened = loading.generate_valid_pairs(
-        work.table("occurrences"), work.path("pairs"), work.quarantine, LOAD
-    )
+    occurrences = work.table("occurrences")
+    loading.generate_pairs(occurrences, work.path("pairs"), work.quarantine, LOAD, validate=True)
+    screened = specimens.screen_specimens(occurrences)
     return screened.select("recordid", "lastinterpreted", "datasetkey", "name_length", "outcome")
 
 

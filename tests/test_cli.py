@@ -112,7 +112,7 @@ def test_backfill_and_upkeep_leave_nothing_for_the_audit(spark, odd, run, write_
     "line",
     [
         "sample-pairs --source-database {data} --target-folder",
-        "generate-pairs --validate --source-database {data} --target-folder",
+        "generate-pairs --validate --nested --source-database {data} --target-folder",
         "write-bulk-actions --source-folder {data}object_pairs.parquet --output-folder",
         "apply-requests --source-database {data} --store STORE --output-folder",
         "write-id-filter --store STORE --output-folder",

@@ -67,7 +67,8 @@ def test_a_specimen_becomes_this_object_and_this_document(spark):
 
 def test_document_built_from_stored_text_equals_the_staged_one(work):
     pairs = specimens.specimen_pairs(specimens.current_specimens(work.table("occurrences")), STAMP)
-    rebuilt = indexing.build_documents(pairs.withColumnRenamed("co", "object_json"), STAMP.time_ms)
+    stored = pairs.withColumnRenamed("co", "object_json")
+    rebuilt = indexing.with_search_document(stored, STAMP.time_ms).select("doc_id", "doc_json")
     staged, from_text = (
         {key: in_canonical_form(text) for key, text in as_dict(rows).items()}
         for rows in (pairs.select("id", "es"), rebuilt)
@@ -83,7 +84,8 @@ def test_nested_content_is_flattened_to_any_depth(spark):
         '[1,{"a":false}]',
     ]
     texts = [(f'{{"id":"{number}","content":{it}}}',) for number, it in enumerate(contents)]
-    built = indexing.build_documents(spark.createDataFrame(texts, ["object_json"]), 0, nested=True)
+    stored = spark.createDataFrame(texts, ["object_json"])
+    built = indexing.with_search_document(stored, 0, nested=True).select("doc_id", "doc_json")
     pointers = [
         {name: found for name, found in json.loads(text).items() if name.startswith("/")}
         for _, text in sorted(built.collect())
