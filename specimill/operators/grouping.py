@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from specimill.scratch import materialize
 
+# Up to this rank, Spark by default applies a limit on a window before the shuffle too.
+LEADING_ROWS = 1000
+
+_SHARES_PER_GROUP = 256
 _LANES_PER_CORE = 4
 _MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
@@ -57,6 +61,20 @@ def rank_within(rows: DataFrame, group: str, *order: Column | str) -> DataFrame:
     )
 
 
+def leading_candidates(rows: DataFrame, group: str, *order: Column | str) -> DataFrame:
+    """Few rows, among which each group's first ``LEADING_ROWS`` are sure to be.
+
+    Spark applies the limit before the shuffle, and a group's input partitions go to many tasks.
+    """
+    place = F.row_number().over(Window.partitionBy(group, "_share").orderBy(*order))
+    return (
+        rows.withColumn("_share", F.spark_partition_id() % _SHARES_PER_GROUP)
+        .withColumn("_place", place)
+        .where(F.col("_place") <= LEADING_ROWS)
+        .drop("_share", "_place")
+    )
+
+
 def with_lane(rows: DataFrame, spread_by: str) -> DataFrame:
     """Deal the rows into a few lanes per core, numbered in column ``lane``.
 

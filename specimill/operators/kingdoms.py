@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +16,13 @@ from specimill.functions import keys
 from specimill.operators import specimens
 
 _TEST_SHARE_ONE_IN = 5
-_FEATURE_SLOTS = 2**15
 _ENDING_LENGTHS = [2, 3, 4, 5]
 
+# Every task holds the model, which has a weight per slot and kingdom: 16 MB at most. Biology
+# knows under ten kingdoms, so labels beyond the commonest are misspellings and never predicted.
+_FEATURE_SLOTS = 2**15
+_MAX_KINGDOMS = 64
+
 
 def labelled_names(occurrences: DataFrame) -> DataFrame:
     """Each distinct name with its commonest ``kingdom`` and its ``name_set``.
@@ -55,14 +59,15 @@ def name_features(name: Column) -> Column:
 
 def train(names: DataFrame) -> PipelineModel | None:
     """Learn from ``scientificname`` and ``kingdom``; there is no model without any row."""
-    if names.isEmpty():
+    commonest = names.groupBy("kingdom").count().orderBy(F.desc("count"), "kingdom")
+    labels = [row.kingdom for row in commonest.take(_MAX_KINGDOMS)]
+    if not labels:
         return None
-    labels = StringIndexer(inputCol="kingdom", outputCol="_label", stringOrderType="alphabetAsc")
-    indexer = labels.fit(names)
+    indexer = StringIndexerModel.from_labels(labels, "kingdom", "_label", handleInvalid="skip")
     stages = [
         HashingTF(inputCol="_endings", outputCol="_features", numFeatures=_FEATURE_SLOTS),
         NaiveBayes(featuresCol="_features", labelCol="_label", smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_kingdom", labels=indexer.labels),
+        IndexToString(inputCol="prediction", outputCol="predicted_kingdom", labels=labels),
     ]
     return Pipeline(stages=stages).fit(_with_endings(indexer.transform(names)))
 

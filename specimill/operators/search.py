@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specimill.functions import documents
-from specimill.operators.grouping import broadcast_if_small, rank_within
+from specimill.operators.grouping import (
+    LEADING_ROWS,
+    broadcast_if_small,
+    leading_candidates,
+    rank_within,
+)
 from specimill.operators.parsing import with_computed, with_document
 from specimill.scratch import materialize
 
@@ -19,24 +24,29 @@ BM25_B = 0.75
 _MAX_FIELDS_PARSED_BY_NAME = 100
 
 
-def _field_hits(searches: DataFrame, index: DataFrame, shown_field: Column) -> DataFrame:
-    """``search_id``, ``doc_id`` and the value of ``shown_field`` for each exact match."""
-    asked = searches.where(F.col("field_name") != documents.CATCH_ALL).select(
-        "search_id", "field_name", "search_text", shown_field.alias("shown_field")
+def _field_searches(searches: DataFrame, shown_field: Column, *more: Column) -> DataFrame:
+    """The searches of a single field, each with the field whose value its hits are to show."""
+    return searches.where(F.col("field_name") != documents.CATCH_ALL).select(
+        "search_id", "field_name", "search_text", shown_field.alias("shown_field"), *more
     )
+
+
+def _parsed_for(asked: DataFrame, index: DataFrame) -> DataFrame:
+    """``doc_id`` and ``document``, with only the fields that are used unless those are many."""
     used = asked.select(F.explode(F.array("field_name", "shown_field"))).dropna().distinct()
     names = sorted(row[0] for row in used.take(_MAX_FIELDS_PARSED_BY_NAME + 1))
     few = len(names) <= _MAX_FIELDS_PARSED_BY_NAME
+    return with_document(index, "doc_json", names if few else None).select("doc_id", "document")
+
+
+def _hits(asked: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Each search beside the ``doc_id`` and shown ``value`` of each of its exact matches."""
     return (
-        with_document(index, "doc_json", names if few else None)
-        .select("doc_id", "document", F.explode("document").alias("field_name", "texts"))
+        parsed.select("*", F.explode("document").alias("field_name", "texts"))
         .withColumn("search_text", F.explode(F.array_distinct("texts")))
         .join(broadcast_if_small(asked), ["field_name", "search_text"])
-        .select(
-            "search_id",
-            "doc_id",
-            documents.value_of(F.col("document"), F.col("shown_field")).alias("value"),
-        )
+        .withColumn("value", documents.value_of(F.col("document"), F.col("shown_field")))
+        .drop("document", "texts", "field_name", "search_text", "shown_field")
     )
 
 
@@ -44,41 +54,38 @@ def field_pages(searches: DataFrame, index: DataFrame) -> DataFrame:
     """The requested page of each field search, with ``hit_no`` from 1 and its ``total_hits``.
 
     Hits are ordered by the sort twin of ``sort_field`` as text, nulls last, then by ``doc_id``.
-    The ranking is distributed, so neither a search that matches everything nor a deep page
-    gathers its hits in one task.
+    For an early page only the leading hits are shuffled. For a deep page all are, and they are
+    ranked in blocks, so that no search gathers its hits in one task.
     """
     size = F.coalesce("page_size", F.lit(DEFAULT_PAGE_SIZE)).cast("bigint")
     skipped = F.coalesce("page_num", F.lit(0)) * size
-    pages = searches.select(
-        "search_id",
+    asked = _field_searches(
+        searches,
+        F.concat(F.lit(documents.SORT_PREFIX), "sort_field"),
         F.col("sort_desc").eqNullSafe(True).alias("descending"),
         (skipped + 1).alias("first_hit"),
         (skipped + size).alias("last_hit"),
     )
-    twin = F.concat(F.lit(documents.SORT_PREFIX), "sort_field")
-    hits = _field_hits(searches, index, twin).join(broadcast_if_small(pages), "search_id")
-    value, descending = F.col("value"), F.col("descending")
-    ranked = rank_within(
-        materialize(hits),
-        "search_id",
-        F.when(descending, value).desc_nulls_last(),
-        F.when(~descending, value).asc_nulls_last(),
-        "doc_id",
-    )
-    return ranked.where("rank BETWEEN first_hit AND last_hit").select(
-        "search_id",
-        F.col("rank").alias("hit_no"),
-        "doc_id",
-        value.alias("sort_value"),
-        F.col("group_size").alias("total_hits"),
+    hits = _hits(asked, materialize(_parsed_for(asked, index)))
+    totals = hits.groupBy("search_id").agg(F.count("*").alias("total_hits"))
+
+    value, is_early = F.col("value"), F.col("last_hit") <= LEADING_ROWS
+    order = [F.when(F.col("descending"), value).desc_nulls_last(), value.asc_nulls_last(), "doc_id"]
+    leading = leading_candidates(hits.where(is_early), "search_id", *order)
+    return (
+        rank_within(leading.unionByName(hits.where(~is_early)), "search_id", *order)
+        .where("rank BETWEEN first_hit AND last_hit")
+        .select("search_id", F.col("rank").alias("hit_no"), "doc_id", value.alias("sort_value"))
+        .join(totals, "search_id")
     )
 
 
 def facet_counts(searches: DataFrame, index: DataFrame) -> DataFrame:
     """The number of ``hits`` of each field search per value of its ``facet_field``."""
-    hits = _field_hits(searches.dropna(subset="facet_field"), index, F.col("facet_field"))
+    asked = _field_searches(searches.dropna(subset="facet_field"), F.col("facet_field"))
     return (
-        hits.where(F.isnotnull("value"))
+        _hits(asked, _parsed_for(asked, index))
+        .where(F.isnotnull("value"))
         .groupBy("search_id", F.col("value").alias("facet_value"))
         .agg(F.count("*").alias("hits"))
     )
