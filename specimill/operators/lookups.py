@@ -51,7 +51,7 @@ def get_many(store: DataFrame, requests: DataFrame, modulus: int, *details: str)
     The ``outcome`` is ``found``, ``unreadable`` or ``absent``. An object is fetched and parsed
     once for each lane that asks for it, however often it is asked for.
     """
-    keyed = requests.withColumn("row_key", keys.row_key(F.col("object_id"), modulus))
+    keyed = with_computed(requests, "row_key", keys.row_key(F.col("object_id"), modulus))
     asked = with_lane(keyed, spread_by="request_id")
     fetched = filled_rows(store).join(asked.select("row_key", "lane").distinct(), "row_key")
     outcome = first_match(

@@ -43,8 +43,9 @@ _DOCUMENT_FIELDS = {
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value that later filters and joins depend on.
 
-    Spark pushes a filter below a projection by copying the projected expression into it, so the
-    value would be computed again for every use. It does not push filters below a generator.
+    Spark pushes a filter or a semi-join below a projection by copying the projected expression
+    into it, so the value would be computed again for every use, and its inputs shuffled in its
+    place. It does not do that to the output of a generator.
     """
     return rows.withColumn(name, F.explode_outer(F.array(value)))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specimill.functions import documents, keys, objects
@@ -12,7 +12,7 @@ from specimill.functions.columns import first_match
 from specimill.model import DATASET_FIELD
 from specimill.operators import lookups
 from specimill.operators.changes import as_changes
-from specimill.operators.parsing import content_field, with_document, with_object
+from specimill.operators.parsing import content_field, with_computed, with_document, with_object
 from specimill.scratch import materialize
 
 
@@ -135,13 +135,17 @@ def migration_changes(store: DataFrame, plan: DataFrame) -> DataFrame:
 
 def withdrawn_entries(occurrences: DataFrame, store: DataFrame, index: DataFrame) -> DataFrame:
     """``target``, ``entry_key`` and ``dataset_key`` of rows whose dataset has left the source."""
+
+    def entries_of(target: str, rows: DataFrame, key: str, dataset: Column) -> DataFrame:
+        return with_computed(rows, "dataset_key", dataset).select(
+            F.lit(target).alias("target"), F.col(key).alias("entry_key"), "dataset_key"
+        )
+
     pointer = documents.POINTER_PREFIX + DATASET_FIELD
-    stored = with_object(store, "object_json", "content").select(
-        F.lit("store"), "row_key", content_field(DATASET_FIELD)
-    )
-    indexed = with_document(index, "doc_json", [pointer]).select(
-        F.lit("index"), "doc_id", documents.value_of(F.col("document"), pointer)
+    stored = with_object(store, "object_json", "content")
+    indexed = with_document(index, "doc_json", [pointer])
+    entries = entries_of("store", stored, "row_key", content_field(DATASET_FIELD)).union(
+        entries_of("index", indexed, "doc_id", documents.value_of(F.col("document"), pointer))
     )
-    entries = stored.union(indexed).toDF("target", "entry_key", "dataset_key").dropna()
     live = materialize(occurrences.select(F.col("datasetkey").alias("dataset_key")).distinct())
-    return entries.join(live, "dataset_key", "left_anti").select(*entries.columns)
+    return entries.dropna().join(live, "dataset_key", "left_anti").select(*entries.columns)

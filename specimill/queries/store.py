@@ -10,6 +10,7 @@ from specimill.operators.parsing import with_document_details, with_object_detai
 from specimill.plans import requests
 from specimill.queries.workspace import LATER, MODULUS, Workspace
 from specimill.scratch import materialize
+from specimill.sources.stores import ObjectStore
 
 _ANSWER = ["request_id", "object_id", "outcome", "message"]
 
@@ -46,7 +47,7 @@ def create_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the logged creates; each one's answer and, if it succeeded, the row it stored."""
     work = Workspace(spark, data_dir)
     outcomes = requests.apply_requests(_requests(work, "create"), work.store, work.quarantine)
-    stored = _rows_written(outcomes, work.store.read())
+    stored = _rows_written(outcomes, work.store)
     return _answers_with(outcomes, stored, "row_key", "object_json")
 
 
@@ -55,7 +56,7 @@ def update_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     outcomes = requests.apply_requests(_requests(work, "update"), work.store, work.quarantine)
     details = ["txn_id", "scientific_name", "content_fields", "payload_count"]
-    survivors = _rows_written(outcomes, work.store.read()).withColumn("survives", F.lit(True))
+    survivors = _rows_written(outcomes, work.store).withColumn("survives", F.lit(True))
     stored = with_object_details(survivors, *details)
     return _answers_with(outcomes, stored, "survives", *details).fillna(False, "survives")
 
@@ -63,16 +64,17 @@ def update_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the logged deletes; each one's answer and, if it succeeded, what it removed."""
     work = Workspace(spark, data_dir)
-    before = work.store.read()
+    before = work.store
     outcomes = requests.apply_requests(_requests(work, "delete"), work.store, work.quarantine)
     removed = with_object_details(_rows_written(outcomes, before), "txn_id")
     answers = _answers_with(outcomes, removed, "row_key", "txn_id")
     return answers.withColumnRenamed("txn_id", "removed_txn_id")
 
 
-def _rows_written(outcomes: DataFrame, store: DataFrame) -> DataFrame:
+def _rows_written(outcomes: DataFrame, store: ObjectStore) -> DataFrame:
     """The rows of ``store`` that the requests wrote to, each with the last such ``request_id``."""
-    return store.join(replay.last_writes(outcomes).select("row_key", "request_id"), "row_key")
+    written = replay.last_writes(outcomes).select("row_key", "request_id")
+    return store.read(only=written).join(written, "row_key")
 
 
 def _answers_with(outcomes: DataFrame, rows: DataFrame, *details: str) -> DataFrame:
@@ -88,7 +90,7 @@ def upsert_objects(spark: SparkSession, data_dir: str) -> DataFrame:
         "row_key", F.lit("replaced").alias("outcome"), F.col("txn_id").alias("previous_txn_id")
     )
     outcomes = puts.join(previous, "row_key", "left").fillna("inserted", "outcome")
-    return outcomes.join(work.store.read(), "row_key").select(
+    return outcomes.join(work.store.read(only=puts), "row_key").select(
         "object_id", "request_id", "puts", "outcome", "previous_txn_id", "row_key", "object_json"
     )
 
@@ -107,9 +109,9 @@ def create_and_index_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
     details = ["document_fields", "indexed_name", "objmodified"]
     return (
-        with_document_details(work.index.read().join(created, "doc_id"), *details)
+        with_document_details(work.index.read(only=created).join(created, "doc_id"), *details)
         .join(known, "doc_id", "left")
-        .join(work.store.read(), "row_key")
+        .join(work.store.read(only=created), "row_key")
         .select(*created.columns, "object_json", *details, "replaced_document")
         .fillna(False, "replaced_document")
         .withColumnRenamed("doc_id", "id")

@@ -6,7 +6,17 @@ import re
 
 import pytest
 
-from specimill.operators import comparison, lookups, replay, specimens, staged
+from specimill.operators import (
+    comparison,
+    grouping,
+    indexing,
+    lookups,
+    repairs,
+    replay,
+    specimens,
+    staged,
+    validation,
+)
 from specimill.queries.workspace import LOAD, Workspace
 
 
@@ -60,8 +70,32 @@ def test_versions_are_thinned_before_the_shuffle_that_later_joins_reuse(large, p
     assert count(plan, "Exchange") == len(tables) + 1
 
 
-def test_requests_are_served_without_shuffling_any_json(large, plan_of):
-    plan = plan_of(replay.serve(large.table("store_requests"), large.table("object_store"), 3))
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda table: replay.serve(table("store_requests"), table("object_store"), 3),
+        lambda table: indexing.reconcile(table("object_store"), table("search_index"), 3),
+        lambda table: validation.dangling_links(table("object_store"), 3),
+        lambda table: repairs.withdrawn_entries(
+            table("occurrences"), table("object_store"), table("search_index")
+        ),
+    ],
+    ids=["serve", "reconcile", "dangling_links", "withdrawn_entries"],
+)
+def test_comparisons_shuffle_no_json(large, plan_of, build):
+    plan = plan_of(build(large.table))
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
-    assert shuffled and not any("body" in it or "object_json" in it for it in shuffled)
+    assert shuffled and not re.search(r"\b(body|object_json|doc_json)#", " ".join(shuffled))
     assert "SinglePartition" not in plan
+
+
+def test_leading_rows_are_picked_before_the_shuffle(large, plan_of):
+    plan = plan_of(grouping.leading_candidates(large.table("store_requests"), "verb", "request_id"))
+    assert f"row_number(), {grouping.LEADING_ROWS}, Partial" in plan
+
+
+def test_lookup_table_is_broadcast_only_while_it_is_small(large, plan_of, monkeypatch):
+    tables = large.table("object_store"), large.table("type_schemas")
+    assert count(plan_of(validation.flat_violations(*tables)), "BroadcastExchange") == 1
+    monkeypatch.setattr(grouping, "_MAX_BROADCAST_BYTES", 10)
+    assert count(plan_of(validation.flat_violations(*tables)), "BroadcastExchange") == 0
