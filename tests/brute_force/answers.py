@@ -604,10 +604,12 @@ def match_archive_names(t):
         return " ".join(filter(None, (name or "").lower().split(" ")))
 
     keyed = [it for it in t.current_rows if it.taxonkey is not None and plain(it.scientificname)]
-    by_name = grouped(keyed, lambda row: plain(row.scientificname))
+    votes_by_name = defaultdict(Counter)
+    for row in keyed:
+        votes_by_name[plain(row.scientificname)][row.taxonkey] += 1
     for record in t.records():
         if (name := record.terms.get("scientificName")) is not None:
-            votes = Counter(row.taxonkey for row in by_name[plain(name)])
+            votes = votes_by_name[plain(name)]
             best = max(sorted(votes), key=votes.get, default=None)
             yield record.archive_id, record.line_no, name, len(votes), best
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import json
 import uuid
 from urllib.error import HTTPError
@@ -10,7 +11,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from specimill.plans import loading
-from specimill.sources.search_service import SearchService, send_documents
+from specimill.sources.search_service import SearchService, post, send_documents
 from tests.brute_force.basics import one_line, read_document
 from tests.helpers import as_dict
 
@@ -41,6 +42,16 @@ def documents(spark, *ids):
     return spark.createDataFrame([(it, "{}") for it in ids], ["doc_id", "doc_json"]).coalesce(1)
 
 
+def test_request_is_a_post_of_newline_delimited_json(monkeypatch):
+    def urlopen(request, timeout):
+        seen = [request.get_method(), request.full_url, request.get_header("Content-type")]
+        return io.BytesIO(json.dumps({"seen": [*seen, request.data.decode()]}).encode())
+
+    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+    url = "http://up.example/specimens/_bulk"
+    assert post(url, b"{}\n") == {"seen": ["POST", url, "application/x-ndjson", "{}\n"]}
+
+
 def test_last_document_of_each_id_is_sent_once_in_bounded_requests(work, odd, tmp_path):
     service = stand_in(tmp_path, request_bytes=6000)
     loading.send_pairs(work.pairs(), service, work.quarantine, writers=3)
