@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Sequence
 
@@ -16,6 +17,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. An unknown or missing option ends the program before Spark is started."""
     options = vars(build_parser().parse_args(arguments))
     name = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = session_builder(f"specimill {name}").getOrCreate()
     with scratch_scope(spark):
         COMMANDS[name](spark, **options)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable
@@ -11,6 +12,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+_LOG = logging.getLogger(__name__)
+
 
 def unique_child(folder: str, label: str) -> str:
     """A path in ``folder`` that nobody else uses."""
@@ -132,6 +135,7 @@ class StateFile:
         entries = {**self._entries, **changes}
         write_json(self._spark, self._path(self.version + 1), entries)
         self.version, self._entries = self.version + 1, entries
+        _LOG.info("Saved %s with new %s", self._path(self.version), ", ".join(changes))
 
     def _path(self, version: int) -> str:
         return f"{self._folder}/{version:010d}.json"

@@ -11,6 +11,9 @@ from pyspark.sql import Column
 SPECIMEN_PREFIX = "20.5000.123.TEST"
 IMPORT_PREFIX = "test"
 
+# The Spark setting with which an installation gives loaded records a prefix of its own.
+PREFIX_SETTING = "spark.specimill.idPrefix"
+
 OCCURRENCE_TYPE = "Occurrence"
 SPECIMEN_BASIS = "PRESERVED_SPECIMEN"
 NAME_FIELD = "scientificName"

@@ -9,13 +9,10 @@ from pyspark.sql import functions as F
 
 from specimill.functions import keys, objects
 from specimill.functions.columns import first_match
-from specimill.model import SPECIMEN_PREFIX, LoadStamp
+from specimill.model import LoadStamp
 from specimill.operators import lookups, pairing, specimens, staged
 from specimill.operators.parsing import with_object
 
-# Ids that a load has minted. Others under the same prefix were made by hand and are left alone.
-_LOADED_ID = rf"\A{re.escape(SPECIMEN_PREFIX)}/-?[0-9]+\z"
-
 
 def _digest_of(text: str) -> Column:
     return objects.content_digest(objects.field_texts(F.col(text)))
@@ -30,7 +27,9 @@ def source_changes(
     of the stored object's creation.
     """
     source = specimens.specimen_objects(specimens.current_specimens(occurrences, "id"), stamp)
-    loaded = store.where(keys.id_from_key(F.col("row_key")).rlike(_LOADED_ID))
+    # Other ids under the same prefix were made by hand, and are left alone.
+    minted = rf"\A{re.escape(specimens.id_prefix(occurrences.sparkSession))}/-?[0-9]+\z"
+    loaded = store.where(keys.id_from_key(F.col("row_key")).rlike(minted))
     stored = lookups.sound_objects(loaded, modulus, "metadata").select(
         "id", F.col("object.metadata").alias("stored"), _digest_of("object_json").alias("digest")
     )

@@ -6,7 +6,7 @@ is its most recently interpreted one, and a *current specimen* is a current row
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specimill.functions import keys, objects, times
@@ -14,6 +14,7 @@ from specimill.functions.columns import first_match
 from specimill.model import (
     MAX_NAME_LENGTH,
     OCCURRENCE_TYPE,
+    PREFIX_SETTING,
     SPECIMEN_BASIS,
     SPECIMEN_PREFIX,
     LoadStamp,
@@ -39,9 +40,14 @@ def is_specimen() -> Column:
     return F.col("basisofrecord").eqNullSafe(SPECIMEN_BASIS)
 
 
-def specimen_id() -> Column:
-    """The id of an occurrence row's object."""
-    return keys.mint_id(SPECIMEN_PREFIX, F.col("recordid"))
+def id_prefix(spark: SparkSession) -> str:
+    """The prefix of all specimen ids, which is the same for every job of an installation."""
+    return spark.conf.get(PREFIX_SETTING, SPECIMEN_PREFIX)
+
+
+def with_id(rows: DataFrame) -> DataFrame:
+    """Add the ``id`` of each occurrence row's object."""
+    return rows.withColumn("id", keys.mint_id(id_prefix(rows.sparkSession), F.col("recordid")))
 
 
 def specimen_rows(occurrences: DataFrame) -> DataFrame:
@@ -60,7 +66,7 @@ def current_rows(occurrences: DataFrame, key: str = "recordid") -> DataFrame:
 
     The rows are shuffled by ``key``; pass ``id`` if a join on that follows, to save its shuffle.
     """
-    keyed = occurrences.where(F.isnotnull("recordid")).withColumn("id", specimen_id())
+    keyed = with_id(occurrences.where(F.isnotnull("recordid")))
     return first_per_key(keyed, [key], F.desc("lastinterpreted"))
 
 
@@ -84,12 +90,8 @@ def with_content(rows: DataFrame) -> DataFrame:
 
 def specimen_objects(rows: DataFrame, stamp: LoadStamp) -> DataFrame:
     """Add the columns of a typed object to specimen rows."""
-    return with_content(rows).withColumns(
-        {
-            "id": specimen_id(),
-            "type": F.lit(OCCURRENCE_TYPE),
-            "metadata": objects.new_metadata(stamp),
-        }
+    return with_content(with_id(rows)).withColumns(
+        {"type": F.lit(OCCURRENCE_TYPE), "metadata": objects.new_metadata(stamp)}
     )
 
 
@@ -126,9 +128,5 @@ def sample_by_dataset(occurrences: DataFrame, one_in: int = 20, seed: int = 0) -
         raise ValueError(f"one_in must be positive, not {one_in}")
     specimens = current_specimens(occurrences).select("recordid", "datasetkey")
     ranked = rank_within(specimens, "datasetkey", F.xxhash64(F.lit(seed), "recordid"), "recordid")
-    return ranked.where((F.col("rank") - 1) * one_in < F.col("group_size")).select(
-        "recordid",
-        "datasetkey",
-        specimen_id().alias("id"),
-        F.col("group_size").alias("dataset_specimens"),
-    )
+    drawn = with_id(ranked.where((F.col("rank") - 1) * one_in < F.col("group_size")))
+    return drawn.selectExpr("recordid", "datasetkey", "id", "group_size AS dataset_specimens")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from specimill import files
 
+_LOG = logging.getLogger(__name__)
+
 
 class RejectedRowsError(RuntimeError):
     """A strict job met rows that it cannot use."""
@@ -40,7 +44,9 @@ class Quarantine:
 
     def _write(self, kind: str, rows: DataFrame, target: str) -> None:
         rows.write.parquet(target)
-        if self.strict:
-            example = rows.sparkSession.read.schema("reason string").parquet(target).first()
-            if example:
-                raise RejectedRowsError(f"Rejected {kind} ({example.reason}); see {target}")
+        if self.strict or _LOG.isEnabledFor(logging.INFO):
+            written = rows.sparkSession.read.schema("reason string").parquet(target)
+            count, example = written.agg(F.count("*"), F.min("reason")).first()
+            if count and self.strict:
+                raise RejectedRowsError(f"Rejected {count} {kind}, one for {example!r}: {target}")
+            _LOG.info("Set aside %d %s in %s", count, kind, self.folder)

@@ -15,6 +15,9 @@ from specimill.scratch import materialize, scratch_scope
 from specimill.sources.keyed_table import KeyedTable
 from specimill.sources.tables import SCHEMAS
 
+# By default Spark passes over a file that is a week older than the newest it has seen.
+_SOURCE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -30,7 +33,7 @@ class Feed:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, with the declared schema of one of the standard tables."""
-        reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+        reader = spark.readStream.schema(SCHEMAS[table]).options(**_SOURCE_OPTIONS)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # As a pattern, the path may name a single file as well as a folder.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import shlex
 
 import pytest
@@ -23,7 +24,8 @@ def run(spark, work, tmp_path):
         for line in lines:
             cli.main(shlex.split(line.format(data=work.database, out=tmp_path)))
 
-    return run
+    yield run
+    logging.getLogger("specimill").setLevel(logging.NOTSET)
 
 
 @pytest.fixture
@@ -59,7 +61,7 @@ def test_unknown_or_missing_settings_fail(run, write_config, settings):
         run("import-archives --config {out}/import.json")
 
 
-def test_load_in_stages_from_a_catalog_database(spark, work, odd, run, tmp_path, capsys):
+def test_load_in_stages_from_a_catalog_database(spark, work, odd, run, tmp_path, capsys, caplog):
     spark.sql("CREATE DATABASE museum")
     work.table("occurrences").write.saveAsTable("museum.occurrences")
     ids = {f"{PREFIX}{row.recordid}" for row in odd.specimen_rows if row.recordid is not None}
@@ -80,6 +82,8 @@ def test_load_in_stages_from_a_catalog_database(spark, work, odd, run, tmp_path,
         document = json.loads(indexed[identifier])
         assert [content.get("scientificName")] == document.get("/scientificName", [None])
     assert json.loads(capsys.readouterr().out)["metadata"]["txnId"] == 5000
+    keyless = sum(row.recordid is None for row in odd.specimen_rows)
+    assert f"Set aside {keyless} specimens in {tmp_path}/pairs-quarantine" in caplog.messages
 
 
 def test_backfill_and_upkeep_leave_nothing_for_the_audit(spark, odd, run, write_config, tmp_path):

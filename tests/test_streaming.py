@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import itertools
 import json
+import os
 import random
 from contextlib import suppress
 from dataclasses import dataclass
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -51,14 +53,17 @@ def feed(tmp_path):
 
 @pytest.fixture
 def deliver(tmp_path, odd):
-    """Deliver a table in three files of random rows, stopping the stream after the first."""
+    """Deliver a table in three ever older files of random rows, with a stop after the first."""
 
     def deliver(table, start):
         rows = [vars(row) for row in getattr(odd, table)]
         random.Random(2).shuffle(rows)
         for numbers in ([0], [1, 2]):
             for number in numbers:
-                write_rows(tmp_path / "arriving" / f"{number}.parquet", table, rows[number::3])
+                path = tmp_path / "arriving" / f"{number}.parquet"
+                write_rows(path, table, rows[number::3])
+                written_at = datetime(2022 - number, 1, 1).timestamp()
+                os.utime(path, (written_at, written_at))
             start().awaitTermination()
 
     return deliver
