@@ -59,32 +59,33 @@ def document_map(pointers: Column, system: dict[str, Column]) -> Column:
     """The whole document as a map, given its content as a map from pointer to list of texts."""
     values = F.map_from_arrays(F.lit(list(system)), F.array(*system.values()))
     known = F.map_filter(values, lambda _, value: value.isNotNull())
+    system_entries = F.map_entries(F.transform_values(known, lambda _, text: F.array(text)))
     constants = ", ".join(f"'{name}', array('{text}')" for name, text in CONSTANT_FIELDS.items())
 
-    def with_twins(fields: Column) -> Column:
-        shortened = F.transform_values(
-            fields, lambda _, texts: F.array(F.substring(texts[0], 1, SORT_KEY_LENGTH))
-        )
-        twins = F.transform_keys(shortened, lambda name, _: F.concat(F.lit(SORT_PREFIX), name))
-        return F.map_concat(fields, twins)
+    def with_twin(field: Column) -> Column:
+        shortened = F.array(F.substring(field["value"][0], 1, SORT_KEY_LENGTH))
+        return F.array(field, _entry(F.concat(F.lit(SORT_PREFIX), field["key"]), shortened))
 
     def assemble(content: Column) -> Column:
         stamps = F.array_compact(F.array(system[CREATED_ON], system[MODIFIED_ON]))
-        everything = F.concat(F.flatten(F.map_values(content)), stamps)
-        sortable = F.map_concat(content, F.transform_values(known, lambda _, text: F.array(text)))
-        return F.map_concat(
-            let(sortable, with_twins),
-            F.expr(f"map({constants})"),
-            F.map_filter(F.create_map(F.lit(CATCH_ALL), everything), lambda _, it: F.size(it) > 0),
+        catch_all = _entry(F.lit(CATCH_ALL), F.concat(F.flatten(F.map_values(content)), stamps))
+        return F.concat(
+            F.flatten(F.transform(F.concat(F.map_entries(content), system_entries), with_twin)),
+            F.map_entries(F.expr(f"map({constants})")),
+            F.filter(F.array(catch_all), lambda field: F.size(field["value"]) > 0),
         )
 
-    return let(pointers, assemble)
+    return F.map_from_entries(let(pointers, assemble))
+
+
+def _entry(name: Column, texts: Column) -> Column:
+    return F.struct(name.alias("key"), texts.alias("value"))
 
 
 def document_from_columns(names: Sequence[str]) -> Column:
     """Document text from string columns that are named after its pointers and system fields.
 
-    Gives the same document as ``document_map`` in half the time, as it builds no maps.
+    Gives the same document as ``document_map`` much faster, as it builds no maps.
     """
     fields = [f"array('{text}') AS {name}" for name, text in CONSTANT_FIELDS.items()]
     for name in names:

@@ -150,8 +150,8 @@ def change_id(text: Column, old_id: Column, new_id: Column) -> Column:
 
     def renamed_with_content(name: Column, node: Column) -> Column:
         content = tagged_json.object_node(F.transform_values(tagged_json.members(node), renamed))
-        is_content = (name == "content") & node.startswith("{")
-        return F.when(is_content, content).otherwise(renamed(name, node))
+        may_hold_id = (name == "content") & node.startswith("{") & node.contains('"id":')
+        return F.when(may_hold_id, content).otherwise(renamed(name, node))
 
     nodes = F.transform_values(tagged_json.members(tagged_json.tag(text)), renamed_with_content)
     return tagged_json.untag(tagged_json.object_node(nodes))

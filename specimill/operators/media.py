@@ -56,7 +56,7 @@ def structured_pairs(rows: DataFrame, stamp: LoadStamp) -> DataFrame:
         .withField("hasCoordinates", has_coordinates)
     )
     typed = (
-        specimens.specimen_objects(rows, stamp)
+        specimens.specimen_objects(specimens.with_id(rows), stamp)
         .withColumn("media", F.when(_items(F.col(MEDIA_FIELD)).isNotNull(), F.col(MEDIA_FIELD)))
         .withColumn("content", content)
     )

@@ -89,15 +89,15 @@ def with_content(rows: DataFrame) -> DataFrame:
 
 
 def specimen_objects(rows: DataFrame, stamp: LoadStamp) -> DataFrame:
-    """Add the columns of a typed object to specimen rows."""
-    return with_content(with_id(rows)).withColumns(
+    """Add the other columns of a typed object to specimen rows that have their ``id``."""
+    return with_content(rows).withColumns(
         {"type": F.lit(OCCURRENCE_TYPE), "metadata": objects.new_metadata(stamp)}
     )
 
 
 def specimen_pairs(rows: DataFrame, stamp: LoadStamp, indexed_at: int | None = None) -> DataFrame:
     """``id``, ``co`` and ``es`` for each specimen row."""
-    return to_pairs(specimen_objects(rows, stamp), indexed_at)
+    return to_pairs(specimen_objects(with_id(rows), stamp), indexed_at)
 
 
 def stamp_of_version() -> LoadStamp:

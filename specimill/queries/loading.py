@@ -17,8 +17,6 @@ from specimill.sources.cells import CELL_COLUMNS, read_cells
 from specimill.sources.pairs import read_pairs
 from specimill.sources.stores import ObjectStore, SearchIndex
 
-_AS_STORED = {"scientific_name": "stored_name", "modified_on": "stored_modified_on"}
-
 
 def generate_object_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every specimen row as an object and its search document; one row per written pair."""
@@ -118,12 +116,12 @@ def backfill_store_and_index(spark: SparkSession, data_dir: str) -> DataFrame:
         recreate=True,
     )
     commands.run_backfill(spark, config=config, time_ms=LOAD.time_ms, txn_id=LOAD.txn_id)
-    return _side_by_side(
-        ObjectStore(spark, work.path("new_store")).read(),
-        ["scientific_name", "modified_on", "txn_id", "content_fields"],
-        SearchIndex(spark, work.path("new_index")).read(),
-        ["indexed_name", "indexed_modified_on", "document_fields"],
-    )
+
+    of_object = ["scientific_name", "modified_on", "txn_id", "content_fields"]
+    of_document = ["indexed_name", "indexed_modified_on", "document_fields"]
+    stored = _stored(ObjectStore(spark, work.path("new_store")), *of_object)
+    indexed = _indexed(SearchIndex(spark, work.path("new_index")), *of_document)
+    return stored.join(indexed, "id", "full")
 
 
 def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,24 +140,22 @@ def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = backfill.Backfill(spark, config)
     restarted.run(LATER)
 
-    loaded = restarted.pairs().withColumns(
-        {"doc_id": F.col("id"), "row_key": keys.row_key(F.col("id"), MODULUS)}
-    )
-    return _side_by_side(
-        work.store.read(only=loaded),
-        ["modified_on", "txn_id", "scientific_name"],
-        work.index.read(only=loaded),
-        ["indexed_modified_on", "indexed_name"],
+    loaded = restarted.pairs().select("id", keys.row_key(F.col("id"), MODULUS).alias("row_key"))
+    stored = _stored(work.store, "modified_on", "txn_id", "scientific_name")
+    indexed = _indexed(work.index, "indexed_modified_on", "indexed_name")
+    return loaded.join(stored, ["id", "row_key"], "left").join(indexed, "id", "left")
+
+
+def _stored(store: ObjectStore, *details: str) -> DataFrame:
+    parsed = with_object_details(store.read(), "id", *details)
+    return parsed.select("id", "row_key", *details).withColumnsRenamed(
+        {"scientific_name": "stored_name", "modified_on": "stored_modified_on"}
     )
 
 
-def _side_by_side(
-    store: DataFrame, of_object: list[str], index: DataFrame, of_document: list[str]
-) -> DataFrame:
-    stored = with_object_details(store, "id", *of_object)
-    indexed = with_document_details(index, *of_document).withColumnRenamed("doc_id", "id")
-    both = stored.join(indexed, "id", "full")
-    return both.select("id", "row_key", *of_object, *of_document).withColumnsRenamed(_AS_STORED)
+def _indexed(index: SearchIndex, *details: str) -> DataFrame:
+    parsed = with_document_details(index.read(), *details)
+    return parsed.select(F.col("doc_id").alias("id"), *details)
 
 
 def incremental_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

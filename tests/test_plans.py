@@ -70,6 +70,12 @@ def test_versions_are_thinned_before_the_shuffle_that_later_joins_reuse(large, p
     assert count(plan, "Exchange") == len(tables) + 1
 
 
+def test_source_is_shuffled_once_to_be_compared_with_the_store(large, plan_of):
+    tables = large.table("occurrences"), large.table("object_store")
+    assert count(plan_of(comparison.source_changes(*tables, 3, LOAD)), "Exchange") == 2
+    assert count(plan_of(comparison.field_changes(*tables, 3)), "Exchange") == 2
+
+
 @pytest.mark.parametrize(
     "build",
     [
