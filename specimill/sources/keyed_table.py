@@ -124,7 +124,7 @@ class KeyedTable:
         rows = rows.select(*self.schema.names)
         if sort:
             rows = rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
-        self._write_files(rows, folder)
+        self._write_base(rows, folder)
         self._state.save(**_without_changes(self.spark, folder))
 
     def compact(self) -> None:
@@ -149,16 +149,16 @@ class KeyedTable:
 
     def _read_changes(self, folder: str) -> DataFrame:
         schema = StructType([*self.schema, StructField(REMOVED, BooleanType())])
-        return self.spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+        return self.spark.read.schema(schema).parquet(folder)
 
     def _add_changes(self, changes: DataFrame, after: dict[str, int]) -> str:
         """Write a folder of changes, and list it with its size behind the folders ``after``."""
         folder = files.unique_child(f"{self.path}/data", "changes")
-        self._write_files(changes, folder)
+        changes.write.parquet(folder)
         self._state.save(changes={**after, folder: files.size_in_bytes(self.spark, folder)})
         return folder
 
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
+    def _write_base(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
     def _narrowed(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:

@@ -43,7 +43,8 @@ class Quarantine:
         return spark.read.parquet(f"{self.folder}/{kind}", recursiveFileLookup=True)
 
     def _write(self, kind: str, rows: DataFrame, target: str) -> None:
-        rows.write.parquet(target)
+        # Rejects are few and scattered; left where they are, every task would write a tiny file.
+        rows.hint("rebalance").write.parquet(target)
         if self.strict or _LOG.isEnabledFor(logging.INFO):
             written = rows.sparkSession.read.schema("reason string").parquet(target)
             count, example = written.agg(F.count("*"), F.min("reason")).first()

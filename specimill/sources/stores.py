@@ -13,7 +13,7 @@ from specimill.sources.tables import SCHEMAS
 
 
 class ObjectStore(KeyedTable):
-    """``object_json`` by salted ``row_key``, in sorted files with a subfolder per region."""
+    """``object_json`` by salted ``row_key``. The base has a folder of sorted files per region."""
 
     @classmethod
     def create(
@@ -33,7 +33,7 @@ class ObjectStore(KeyedTable):
         """The number of salts. Every writer and reader of the store has to use the same."""
         return self.properties["modulus"]
 
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
+    def _write_base(self, rows: DataFrame, folder: str) -> None:
         placed = rows.withColumn("region", keys.region_of(rows.row_key, self.modulus))
         placed.sortWithinPartitions("region", "row_key").write.partitionBy("region").parquet(folder)
 

@@ -41,7 +41,7 @@ CLOCK_GAP = datetime(2021, 3, 14, 2, 30)
 TEXTS = [
     *("", " ", "Abies alba", " abies  ALBA ", "ABIES alba", "Picea abies", "123", "true", "null"),
     *('say "hi"', "back\\slash\\", "tab\there", "two\r\nlines", "nul\x00\x1f", "|pipe|", "a,b;c"),
-    *("é", "é", "İstanbul ΟΔΟΣ", "𝒜x", "Ｚ", " \x85", '{"id":5}', '":5,', "$1 \\0 %s"),
+    *("é", "e\u0301", "İstanbul ΟΔΟΣ", "𝒜x", "Ｚ", "\u2028\x85", '{"id":5}', '":5,', "$1 \\0 %s"),
     *("x" * 128, "x" * 129, "𝒜" * 512, "y" * 513, "𐐨" * 1030),
 ]
 IDS = [

@@ -1,4 +1,7 @@
-"""JSON Schema keywords. Each case maps JSON texts to the violations that they should give."""
+"""JSON Schema keywords. Each case maps JSON texts to the violations that they should give.
+
+All schemas, including the damaged ones, are made up for these tests.
+"""
 
 from __future__ import annotations
 

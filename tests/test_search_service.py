@@ -15,6 +15,7 @@ from specimill.sources.search_service import SearchService, post, send_documents
 from tests.brute_force.basics import one_line, read_document
 from tests.helpers import as_dict
 
+# These hosts are made up for the tests.
 NODES = ["http://down.example:9200", "http://up.example:9200/"]
 
 
