@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from specimill.functions import json_text, objects, tagged_json, times
-from tests.brute_force.basics import canonical, double_text, loads
-from tests.helpers import evaluate
+from specimill.operators.parsing import with_object
+from tests.brute_force.basics import canonical, double_text, fields, loads, read_object
+from tests.helpers import as_dict, evaluate
 from tests.odd_tables import DAMAGE, JSON_VALUES
 
 
@@ -23,6 +24,23 @@ def test_only_a_whole_object_with_a_string_id_is_readable(spark, members):
     assert ids == ["a", "a", *[None] * len(DAMAGE)]
 
 
+def test_every_one_character_edit_is_read_as_python_reads_it(spark):
+    text = r'{"id":"a\"1","content":{"n":-1.50e3,"s\\":":5,","l":[0,{"x":true}],"z":null},"t":7}'
+    edited = {
+        text[:place] + letter + text[place + removed :]
+        for place in range(len(text) + 1)
+        for removed in (0, 1)
+        for letter in ["", *"\"\\{}[]:,.-+0e|/' \t\n\x00\x0c\xa0\u2028𝒜"]
+    }
+    rows = with_object(spark.createDataFrame(sorted(edited), "string"), "value", "content")
+    read = F.struct(
+        "object.id", objects.field_texts(F.col("value")), objects.field_count(rows.object.content)
+    )
+    found = as_dict(rows.where(F.isnotnull("object")).select("value", read))
+    readable = {it: obj for it in edited if (obj := read_object(it))}
+    assert found == {it: (obj["id"], fields(obj), len(fields(obj))) for it, obj in readable.items()}
+
+
 def test_member_of_the_wrong_shape_leaves_the_others_readable(spark):
     text = '{"content":"text","metadata":{"txnId":"x","createdOn":5},"id":"a","payloads":{}}'
     (parsed,) = evaluate(
