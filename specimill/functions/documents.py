@@ -119,7 +119,7 @@ def parse_document(text: Column, names: Sequence[str] | None = None) -> Column:
 
 def _parse_all_fields(text: Column) -> Column:
     lists = json_text.last_member_wins(json_text.parse_whole(text, "map<string,array<string>>"))
-    any_members = json_text.last_member_wins(F.from_json(text, "map<string,variant>"))
+    any_members = json_text.last_member_wins(json_text.parse(text, "map<string,variant>"))
     as_lists = F.transform_values(any_members, lambda _, it: it.try_cast("array<string>"))
     second_look = F.when(document_id(text).isNotNull(), as_lists)
     return F.coalesce(let(lists, _IF_ID_IS_SURELY_TEXT), second_look)

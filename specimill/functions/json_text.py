@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from specimill.functions.columns import let
 
+# By default, a string of over twenty million characters counts as damage.
+_OPTIONS = {"maxStringLen": str(2**31 - 1)}
 _STRICT_OPTIONS = {
+    **_OPTIONS,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
@@ -41,6 +44,11 @@ _VARIANT_KINDS = """map(
     'VOI', 'null', 'BOO', 'boolean', 'OBJ', 'object', 'ARR', 'array')"""
 
 
+def parse(text: Column, schema: str) -> Column:
+    """``from_json`` for valid text, however long its strings are."""
+    return F.from_json(text, schema, _OPTIONS)
+
+
 def parse_whole(text: Column, data_type: str) -> Column:
     """The text as ``data_type``, or null unless all of it is one valid JSON value of that type.
 

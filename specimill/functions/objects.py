@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from specimill.functions import json_text, tagged_json
-from specimill.functions.columns import let
+from specimill.functions.columns import backticked, let
 from specimill.model import LoadStamp
 
 _MEMBER_TYPES = {
@@ -69,7 +69,7 @@ def parse_object(text: Column, *members: str) -> Column:
     parsed = json_text.parse_whole(text, f"struct<{declared}>")
     if members:
         # The strict parse also fails on a member of the wrong shape, so failures get a second look.
-        lenient = F.from_json(text, f"struct<{declared}>")
+        lenient = json_text.parse(text, f"struct<{declared}>")
         parsed = F.coalesce(parsed, F.when(object_id(text).isNotNull(), lenient))
 
     def if_readable(found: Column) -> Column:
@@ -84,12 +84,12 @@ def parse_object(text: Column, *members: str) -> Column:
 
 def content_node(text: Column) -> Column:
     """A readable object's whole content, of any shape, as a node of ``tagged_json``."""
-    return F.from_json(tagged_json.tag(text), "content string")["content"]
+    return json_text.parse(tagged_json.tag(text), "content string")["content"]
 
 
 def field_texts(text: Column) -> Column:
     """The texts of a readable object's content fields, as a map by field name."""
-    nodes = F.from_json(tagged_json.tag(text), "content map<string,string>")["content"]
+    nodes = json_text.parse(tagged_json.tag(text), "content map<string,string>")["content"]
     fields = F.map_filter(
         json_text.last_member_wins(nodes), lambda _, node: tagged_json.is_string_or_number(node)
     )
@@ -102,7 +102,8 @@ def field_text(text: Column, content: Column, name: str) -> Column:
 
     Only a number sends this back to the text, to see how it was written.
     """
-    node = F.from_json(tagged_json.tag(text), f"content struct<{name}:string>")["content"][name]
+    schema = f"content struct<{backticked(name)}:string>"
+    node = json_text.parse(tagged_json.tag(text), schema)["content"][name]
     is_number = json_text.variant_kind(content[name]) == "number"
     return F.coalesce(
         json_text.variant_string(content[name]),

@@ -56,13 +56,13 @@ def is_string_or_number(node: Column) -> Column:
 
 def members(node: Column) -> Column:
     """An object's nodes by member name; null for other kinds."""
-    parsed = F.from_json(node, "map<string,string>")
+    parsed = json_text.parse(node, "map<string,string>")
     return F.when(node.startswith("{"), json_text.last_member_wins(parsed))
 
 
 def elements(node: Column) -> Column:
     """An array's nodes; null for other kinds."""
-    return F.when(node.startswith("["), F.from_json(node, "array<string>"))
+    return F.when(node.startswith("["), json_text.parse(node, "array<string>"))
 
 
 def scalar_text(node: Column) -> Column:

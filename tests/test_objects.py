@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from specimill.functions import json_text, objects, tagged_json, times
-from specimill.operators.parsing import with_object
+from specimill.operators import indexing
+from specimill.operators.parsing import with_document, with_object
 from tests.brute_force.basics import canonical, double_text, fields, loads, read_object
 from tests.helpers import as_dict, evaluate
 from tests.odd_tables import DAMAGE, JSON_VALUES
@@ -68,6 +69,14 @@ def test_very_long_texts_are_read_whole(spark):
     assert texts == {name: str(value) for name, value in content.items()}
 
 
+def test_object_with_a_huge_string_is_readable_and_indexed_whole(spark):
+    text = F.concat(F.lit('{"id":"a","content":{"x":"'), F.repeat("y", 21_000_000), F.lit('"}}'))
+    stored = spark.createDataFrame([("y",)], ["y"]).select(text.alias("object_json"))
+    indexed = with_document(indexing.with_search_document(stored, indexed_at=0), "doc_json")
+    lengths = indexed.selectExpr("length(document['/x'][0])", "length(document['sort_/x'][0])")
+    assert lengths.collect() == [(21_000_000, 1024)]
+
+
 @pytest.mark.parametrize(
     ("members", "kept"),
     [
