@@ -83,12 +83,17 @@ def read_config[Config](spark: SparkSession, path: str, config_class: type[Confi
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small JSON file that appears whole or not at all. Fails if it exists."""
+    write_bytes(spark, path, json.dumps(value, indent=2).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that appears whole or not at all. Fails if it exists."""
 
     def write(pending: str) -> None:
         system, location = locate(spark, pending)
         stream = system.create(location, False)
         try:
-            stream.write(json.dumps(value, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
 

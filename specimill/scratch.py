@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from specimill import files
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
 
 
@@ -35,11 +37,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.mode("errorifexists").parquet(folder)
+    with _dropping_shuffle_files(spark):
+        rows.write.mode("errorifexists").parquet(folder)
     _tables_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of a write as soon as it ends: nothing reads them again."""
+    was_off = spark.conf.get(_DROP_SHUFFLE_FILES) == "false"
+    if was_off:
+        spark.conf.set(_DROP_SHUFFLE_FILES, True)
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_DROP_SHUFFLE_FILES, False)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the tables that ``materialize`` has made inside, and nothing else.
