@@ -1,15 +1,20 @@
 """JSON Schema rules as column expressions over the nodes of ``tagged_json``.
 
-The validation keywords of drafts 4 to 2020-12 are covered, except those in ``_UNSUPPORTED``, which
-are refused instead of being passed over. Annotations, ``format`` among them, assert nothing.
-Patterns are Java regular expressions. A ``$ref`` is ``#/a/pointer`` into the same schema, with the
-name or ``$id`` of another registered schema in front if it points there.
+The validation keywords of drafts 4 to 2020-12 are covered, except dynamic references, which are
+refused instead of being passed over. Annotations, ``format`` among them, assert nothing. A ``$ref``
+is ``#/a/pointer`` into the same schema, with the name or ``$id`` of another registered schema in
+front if it points there.
+
+A reference is written out in place unless it is recursive or much used. The targets of those are
+*tabled*: they are checked against every value of the text, the deepest first, and a reference looks
+up the result. So the expression grows with the schema only, and texts may be of any depth.
 """
 
 from __future__ import annotations
 
 import json
 import operator
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass, replace
@@ -22,16 +27,20 @@ from pyspark.sql import functions as F
 
 from specimill.functions import tagged_json
 from specimill.functions.columns import let
-from specimill.functions.nested import pointer_step
+from specimill.functions.nested import places_by_depth, pointer_step
+from specimill.functions.patterns import java_pattern
 
 Schema = dict[str, Any] | bool
 
-_UNSUPPORTED = {"unevaluatedProperties", "unevaluatedItems", "$dynamicRef", "$recursiveRef"}
+_UNSUPPORTED = {"$dynamicRef", "$recursiveRef"}
 _OBJECT_KEYWORDS = """required properties patternProperties additionalProperties propertyNames
-    minProperties maxProperties dependencies dependentRequired dependentSchemas""".split()
-_ARRAY_KEYWORDS = "items prefixItems minItems maxItems uniqueItems contains".split()
-_MAX_EXPANDED_LINKS = 500
-_NO_VIOLATIONS = "CAST(array() AS array<struct<pointer:string,keyword:string>>)"
+    minProperties maxProperties dependencies dependentRequired dependentSchemas
+    unevaluatedProperties""".split()
+_ARRAY_KEYWORDS = "items prefixItems minItems maxItems uniqueItems contains unevaluatedItems".split()
+_USES_BEFORE_TABLING = 8
+_VIOLATIONS = "array<struct<pointer:string,keyword:string>>"
+_NO_VIOLATIONS = f"CAST(array() AS {_VIOLATIONS})"
+_EMPTY_TABLE = f"CAST(map() AS map<string,map<string,{_VIOLATIONS}>>)"
 
 
 class SchemaError(ValueError):
@@ -40,11 +49,12 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class _Place:
-    """A value under test, and how the checks got to it."""
+    """A value under test, how the checks got to it, and the tabled results below it."""
 
     node: Column
     pointer: Column
     root: str
+    table: Column
     depth: int = 0
     links: tuple[tuple[str, int], ...] = ()
 
@@ -58,31 +68,51 @@ class _Place:
 
 
 class SchemaRules:
-    """The schemas whose texts are registered by name.
+    """The schemas whose texts are registered by name."""
 
-    A recursive schema is unrolled as deep as the data goes; only then is ``data_depth`` called.
-    """
-
-    def __init__(self, texts: dict[str, str], data_depth: Callable[[], int]):
+    def __init__(self, texts: dict[str, str]):
         by_name = {}
         for name, text in texts.items():
             with suppress(json.JSONDecodeError):
                 by_name[name] = json.loads(text)
         by_id = {str(it["$id"]): it for it in by_name.values() if _has_id(it)}
         self._schemas: dict[str, Schema] = by_id | by_name
-        self._data_depth = data_depth
-        self._expanded_links = 0
+        self._uses: Counter[str] = Counter()
+        self._tabled: list[str] = []
 
     def violations(self, name: str, node: Column) -> Column:
         """The ``pointer`` and ``keyword`` of each rule of the named schema that a node breaks."""
         if name not in self._schemas:
             raise SchemaError(f"Schema {name!r} is not valid JSON")
-        self._expanded_links = 0
+        self._uses, self._tabled = Counter(), []
+
+        def check_root(table: Column) -> Column:
+            at = _Place(node, F.lit(""), name, table, links=((f"{name}#", 0),))
+            return F.array_distinct(self._check(self._schemas[name], at))
+
         try:
-            return F.array_distinct(self._check(self._schemas[name], _Place(node, F.lit(""), name)))
+            found, planned = check_root(F.expr(_EMPTY_TABLE)), 0
+            while planned < len(self._tabled):
+                planned = len(self._tabled)
+                found = let(self._table_for(node, name), check_root)
+            return found
         except (AttributeError, TypeError) as error:
             raise SchemaError(f"Schema {name!r} has a keyword of the wrong shape") from error
 
+    def _table_for(self, node: Column, root: str) -> Column:
+        """By pointer and then by tabled address, the violations of each value inside the node."""
+
+        def add_level(table: Column, places: Column) -> Column:
+            def results(place: Column) -> Column:
+                at = _Place(place["node"], place["pointer"], root, table)
+                entries = ((F.lit(address), self._follow(address, at)) for address in self._tabled)
+                return F.create_map(*(part for entry in entries for part in entry))
+
+            found = F.map_from_arrays(places["pointer"], F.transform(places, results))
+            return F.map_concat(found, table)
+
+        return F.aggregate(F.reverse(places_by_depth(node)), F.expr(_EMPTY_TABLE), add_level)
+
     def _check(self, schema: Schema, at: _Place, applied_by: str = "not") -> Column:
         if isinstance(schema, bool):
             return _together([at.fails(applied_by, F.lit(not schema))])
@@ -123,10 +153,17 @@ class SchemaRules:
             return each(chosen, lambda name: self._check(inner, member(name), keyword))
 
         def matching(pattern: str) -> Callable[[Column], Column]:
-            return lambda name: name.rlike(pattern)
+            return lambda name: _matches(name, pattern)
 
         def undeclared(name: Column) -> Column:
-            return ~_any([name.isin(list(properties)), *map(name.rlike, patterns)])
+            return ~_is_declared(schema, name)
+
+        def unevaluated(name: Column) -> Column:
+            def covers(inner: dict, _: _Place) -> Column:
+                takes_all = inner.keys() & {"additionalProperties", "unevaluatedProperties"}
+                return F.lit(True) if takes_all else _is_declared(inner, name)
+
+            return ~self._is_evaluated(_without(schema, "unevaluatedProperties"), at, covers)
 
         properties, patterns = schema.get("properties", {}), schema.get("patternProperties", {})
         yield from _bounds(schema, at, F.size(members), "minProperties", "maxProperties")
@@ -137,8 +174,9 @@ class SchemaRules:
             yield F.when(F.map_contains_key(members, name), found)
         for pattern, inner in patterns.items():
             yield each_holds(matching(pattern), inner, "patternProperties")
-        if "additionalProperties" in schema:
-            yield each_holds(undeclared, schema["additionalProperties"], "additionalProperties")
+        rest = {"additionalProperties": undeclared, "unevaluatedProperties": unevaluated}
+        for keyword in filter(schema.__contains__, rest):
+            yield each_holds(rest[keyword], schema[keyword], keyword)
         if "propertyNames" in schema:
             yield each(
                 lambda name: ~self._holds(
@@ -152,20 +190,33 @@ class SchemaRules:
                 yield F.when(F.map_contains_key(members, name), self._check(inner, at, keyword))
 
     def _array_rules(self, schema: dict, at: _Place, elements: Column) -> Iterator[Column]:
-        older_style = isinstance(schema.get("items"), list)
-        leading = schema["items"] if older_style else schema.get("prefixItems", [])
-        rest = "additionalItems" if older_style else "items"
+        leading, rest = _item_keywords(schema)
 
         def check_rest(node: Column, position: Column) -> Column:
             found = self._check(schema[rest], at.below(position, node), rest)
             return _together([F.when(position >= len(leading), found)])
 
+        def check_unevaluated(node: Column, position: Column) -> Column:
+            def covers(inner: dict, there: _Place) -> Column:
+                first, others = _item_keywords(inner)
+                if inner.keys() & {others, "unevaluatedItems"}:
+                    return F.lit(True)
+                contained = self._holds(inner.get("contains", False), there.below(position, node))
+                return (position < len(first)) | contained
+
+            evaluated = self._is_evaluated(_without(schema, "unevaluatedItems"), at, covers)
+            element = at.below(position, node)
+            found = self._check(schema["unevaluatedItems"], element, "unevaluatedItems")
+            return _together([F.when(~evaluated, found)])
+
         yield from _bounds(schema, at, F.size(elements), "minItems", "maxItems")
         for position, inner in enumerate(leading):
             element = at.below(F.lit(position), F.get(elements, position))
             yield F.when(F.size(elements) > position, self._check(inner, element, "items"))
         if rest in schema:
             yield F.flatten(F.transform(elements, check_rest))
+        if "unevaluatedItems" in schema:
+            yield F.flatten(F.transform(elements, check_unevaluated))
         if schema.get("uniqueItems"):
             # Variants spell equal values alike, whatever the order of their members.
             values = F.try_parse_json(tagged_json.untag(at.node)).cast("array<variant>")
@@ -181,7 +232,7 @@ class SchemaRules:
 
     def _combined_rules(self, schema: dict, at: _Place) -> Iterator[Column]:
         if "$ref" in schema:
-            yield from self._follow(schema["$ref"], at)
+            yield self._follow(schema["$ref"], at)
         for inner in schema.get("allOf", []):
             yield self._check(inner, at, "allOf")
         if "anyOf" in schema:
@@ -195,17 +246,47 @@ class SchemaRules:
             then, otherwise = (self._check(schema.get(it, True), at, it) for it in ("then", "else"))
             yield F.when(self._holds(schema["if"], at), then).otherwise(otherwise)
 
-    def _follow(self, link: str, at: _Place) -> Iterator[Column]:
+    def _is_evaluated(
+        self, schema: Schema, at: _Place, covers: Callable[[dict, _Place], Column]
+    ) -> Column:
+        """Whether the schema ``covers`` a part of the value, or one that applies along with it."""
+        if isinstance(schema, bool):
+            return F.lit(False)
+
+        def by(inner: Schema, there: _Place = at) -> Column:
+            return self._is_evaluated(inner, there, covers)
+
+        ways = [covers(schema, at), *map(by, schema.get("allOf", []))]
+        if "$ref" in schema:
+            ways.append(by(*self._resolve(schema["$ref"], at)))
+        for inner in (*schema.get("anyOf", []), *schema.get("oneOf", [])):
+            ways.append(by(inner) & self._holds(inner, at))
+        for name, inner in schema.get("dependentSchemas", {}).items():
+            is_present = F.map_contains_key(tagged_json.members(at.node), name).eqNullSafe(True)
+            ways.append(by(inner) & is_present)
+        if "if" in schema:
+            then, otherwise = (by(schema.get(it, True)) for it in ("then", "else"))
+            holds = self._holds(schema["if"], at)
+            ways.append(F.when(holds, by(schema["if"]) | then).otherwise(otherwise))
+        return _any(ways)
+
+    def _follow(self, link: str, at: _Place) -> Column:
+        target, there = self._resolve(link, at)
+        address, _ = there.links[-1]
+        self._uses[address] += 1
+        if at.depth and address not in self._tabled:
+            if address in dict(at.links) or self._uses[address] > _USES_BEFORE_TABLING:
+                self._tabled.append(address)
+        if at.depth and address in self._tabled:
+            return at.table[at.pointer][address]
+        return self._check(target, there, "$ref")
+
+    def _resolve(self, link: str, at: _Place) -> tuple[Schema, _Place]:
         root, _, pointer = link.partition("#")
         root = root or at.root
         address = f"{root}#{pointer}"
         if (address, at.depth) in at.links:
             raise SchemaError(f"$ref {link!r} in schema {at.root!r} leads back to itself")
-        if address in dict(at.links) and at.depth > self._data_depth():
-            return
-        self._expanded_links += 1
-        if self._expanded_links > _MAX_EXPANDED_LINKS:
-            raise SchemaError(f"Schema {at.root!r} expands $ref over {_MAX_EXPANDED_LINKS} times")
         try:
             target = self._schemas[root]
             for step in unquote(pointer).removeprefix("/").split("/") if pointer else []:
@@ -213,14 +294,36 @@ class SchemaRules:
                 target = target[int(name) if isinstance(target, list) else name]
         except (LookupError, TypeError, ValueError) as error:
             raise SchemaError(f"$ref {link!r} in schema {at.root!r} leads nowhere") from error
-        followed = replace(at, root=root, links=(*at.links, (address, at.depth)))
-        yield self._check(target, followed, "$ref")
+        return target, replace(at, root=root, links=(*at.links, (address, at.depth)))
 
 
 def _has_id(schema: Any) -> bool:
     return isinstance(schema, dict) and "$id" in schema
 
 
+def _without(schema: dict, keyword: str) -> dict:
+    return {name: value for name, value in schema.items() if name != keyword}
+
+
+def _item_keywords(schema: dict) -> tuple[list[Schema], str]:
+    """The schemas of an array's first elements, and the keyword that holds that of the rest."""
+    if isinstance(schema.get("items"), list):
+        return schema["items"], "additionalItems"
+    return schema.get("prefixItems", []), "items"
+
+
+def _is_declared(schema: dict, name: Column) -> Column:
+    by_pattern = (_matches(name, pattern) for pattern in schema.get("patternProperties", {}))
+    return _any([name.isin(list(schema.get("properties", {}))), *by_pattern])
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    try:
+        return text.rlike(java_pattern(pattern))
+    except ValueError as error:
+        raise SchemaError(str(error)) from error
+
+
 def _value_rules(schema: dict, at: _Place) -> Iterator[Column]:
     if "type" in schema:
         kinds = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
@@ -241,7 +344,7 @@ def _string_rules(schema: dict, at: _Place) -> Iterator[Column]:
         text = F.when(tagged_json.kind(at.node) == "string", tagged_json.scalar_text(at.node))
         yield from _bounds(schema, at, F.length(text), "minLength", "maxLength")
         if "pattern" in schema:
-            yield at.fails("pattern", ~text.rlike(schema["pattern"]))
+            yield at.fails("pattern", ~_matches(text, schema["pattern"]))
 
 
 def _number_rules(schema: dict, at: _Place) -> Iterator[Column]:

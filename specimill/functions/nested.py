@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,18 +28,37 @@ def nested_pointers(content: Column) -> Column:
             containers = F.filter(places, lambda place: tagged_json.is_container(place["node"]))
             return _state(F.map_concat(state["found"], let(scalars, _by_pointer)), containers)
 
-        inside = F.flatten(F.transform(state["unopened"], _children))
+        inside = _inside(state["unopened"], lambda _: F.lit(ANY_ELEMENT))
         return F.when(F.size(state["unopened"]) > 0, let(inside, sort_out)).otherwise(state)
 
     def open_all(root: Column) -> Column:
-        # There cannot be more levels than opening brackets.
-        levels = F.sequence(F.lit(1), F.regexp_count(root, F.lit(r"[{\[]")))
         nothing = F.create_map().cast("map<string,array<string>>")
-        return F.aggregate(levels, _state(nothing, F.array(_place(F.lit(""), root))), open_level)
+        start = _state(nothing, F.array(_place(F.lit(""), root)))
+        return F.aggregate(_possible_levels(root), start, open_level)
 
     return let(F.coalesce(content, F.lit("{}")), open_all)["found"]
 
 
+def places_by_depth(node: Column) -> Column:
+    """For each level below the node, from the top: the ``pointer`` and ``node`` of its values."""
+
+    def add_level(levels: Column, _: Column) -> Column:
+        deepest = F.element_at(levels, -1)
+        below = F.array(_inside(deepest, lambda position: position.cast("string")))
+        return F.when(F.size(deepest) > 0, F.concat(levels, below)).otherwise(levels)
+
+    def open_all(root: Column) -> Column:
+        top = F.array(F.array(_place(F.lit(""), root).cast("struct<pointer:string,node:string>")))
+        return F.aggregate(_possible_levels(root), top, add_level)
+
+    return F.filter(let(F.coalesce(node, F.lit("{}")), open_all), lambda _, depth: depth > 0)
+
+
+def _possible_levels(root: Column) -> Column:
+    """There cannot be more levels than opening brackets."""
+    return F.sequence(F.lit(1), F.regexp_count(root, F.lit(r"[{\[]")))
+
+
 def _state(found: Column, unopened: Column) -> Column:
     return F.struct(found.alias("found"), unopened.alias("unopened"))
 
@@ -56,20 +77,23 @@ def _by_pointer(scalars: Column) -> Column:
     return let(F.transform(scalars["node"], tagged_json.scalar_text), as_map)
 
 
-def _children(place: Column) -> Column:
-    """The places directly inside a container."""
+def _inside(places: Column, element_step: Callable[[Column], Column]) -> Column:
+    """The places directly inside any of ``places``; ``element_step`` names a position in a list."""
 
-    def below(step: Column, node: Column) -> Column:
-        return _place(F.concat(place["pointer"], F.lit("/"), step), node)
+    def children(place: Column) -> Column:
+        def below(step: Column, node: Column) -> Column:
+            return _place(F.concat(place["pointer"], F.lit("/"), step), node)
 
-    in_object = F.transform(
-        F.map_entries(tagged_json.members(place["node"])),
-        lambda entry: below(pointer_step(entry["key"]), entry["value"]),
-    )
-    in_array = F.transform(
-        tagged_json.elements(place["node"]), lambda node: below(F.lit(ANY_ELEMENT), node)
-    )
-    return F.coalesce(in_object, in_array, F.array())
+        in_object = F.transform(
+            F.map_entries(tagged_json.members(place["node"])),
+            lambda entry: below(pointer_step(entry["key"]), entry["value"]),
+        )
+        in_array = F.transform(
+            tagged_json.elements(place["node"]), lambda node, at: below(element_step(at), node)
+        )
+        return F.coalesce(in_object, in_array, F.array())
+
+    return F.flatten(F.transform(places, children))
 
 
 def pointer_step(name: Column) -> Column:
@@ -79,15 +103,3 @@ def pointer_step(name: Column) -> Column:
 
 def _place(pointer: Column, node: Column) -> Column:
     return F.struct(pointer.alias("pointer"), node.alias("node"))
-
-
-def nesting_depth(node: Column) -> Column:
-    """How many containers the node's deepest value lies in; null for a scalar."""
-    brackets = F.regexp_replace(node, r'"(?:[^"\\]++|\\.)*+"|[^"{}\[\]]++', "")
-
-    def read_bracket(depths: Column, bracket: Column) -> Column:
-        depth = depths[0] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
-        return F.array(depth, F.greatest(depth, depths[1]))
-
-    deepest = F.aggregate(F.split(brackets, ""), F.lit([0, 0]), read_bracket)[1]
-    return F.when(tagged_json.is_container(node), deepest)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,13 @@ from pyspark.sql import functions as F
 REMOVED = "removed"
 
 
+class Rows(Protocol):
+    """The rows of a store or an index: a DataFrame, or a keyed table with changes pending."""
+
+    def transform(self, narrow: Callable[[DataFrame], DataFrame], /) -> DataFrame:
+        """Apply a function that works row by row and keeps the key column."""
+
+
 def as_changes(puts: DataFrame, removals: DataFrame) -> DataFrame:
     """Rows to put and keys to remove as one DataFrame, told apart by the column ``removed``."""
     return puts.withColumn(REMOVED, F.lit(False)).unionByName(

@@ -6,11 +6,12 @@ An id is *present* if the row at its proper key holds any text at all. A row, an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specimill.functions import keys
 from specimill.functions.columns import first_match
+from specimill.operators.changes import Rows
 from specimill.operators.grouping import with_lane
 from specimill.operators.parsing import with_computed, with_object, with_object_details
 
@@ -23,10 +24,11 @@ def filled_rows(store: DataFrame) -> DataFrame:
     return store.where(F.isnotnull("object_json"))
 
 
-def present_ids(store: DataFrame, modulus: int) -> DataFrame:
+def present_ids(store: Rows, modulus: int) -> DataFrame:
     """The ``id`` of everything that a lookup would find. No object is parsed for this."""
     identifier = keys.id_from_key(F.col("row_key"))
-    reachable = filled_rows(store).where(F.col("row_key") == keys.row_key(identifier, modulus))
+    filled = store.transform(lambda rows: filled_rows(rows).select("row_key"))
+    reachable = filled.where(F.col("row_key") == keys.row_key(identifier, modulus))
     return reachable.select(identifier.alias("id"))
 
 
@@ -95,3 +97,13 @@ def sound_objects(store: DataFrame, modulus: int, *members: str) -> DataFrame:
     """``id``, ``row_key``, ``object_json`` and parsed ``object`` of the sound rows."""
     sound = inspect_rows(store, modulus, *members).where("sound")
     return sound.select("object.id", "row_key", "object_json", "object")
+
+
+def sound_details(store: Rows, modulus: int, *members: str, **details: Column) -> DataFrame:
+    """``id``, ``row_key`` and ``details`` computed from ``sound_objects``, but not their texts."""
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        detailed = sound_objects(rows, modulus, *members).withColumns(details)
+        return detailed.select("id", "row_key", *details)
+
+    return store.transform(narrow)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from functools import cache
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +12,14 @@ from pyspark.sql import functions as F
 from specimill.functions import json_text, objects
 from specimill.functions.columns import first_match
 from specimill.functions.json_schema import SchemaError, SchemaRules
-from specimill.functions.nested import nesting_depth
 from specimill.model import DATASET_FIELD, LINK_FIELD, NAME_FIELD, OCCURRENCE_TYPE
 from specimill.operators import lookups
+from specimill.operators.changes import Rows
 from specimill.operators.grouping import broadcast_if_small
 from specimill.operators.parsing import content_field, with_computed, with_object
+from specimill.scratch import materialize
 
-MAX_TYPES = 1000
-
+_TYPES_PER_PLAN = 25
 _LOG = logging.getLogger(__name__)
 _FLAT_SCHEMA = "required array<string>, properties map<string,struct<type:string,maxLength:bigint>>"
 
@@ -70,55 +71,63 @@ def flat_violations(store: DataFrame, type_schemas: DataFrame) -> DataFrame:
     )
 
 
-def schema_violations(store: DataFrame, type_schemas: DataFrame) -> DataFrame:
+def schema_violations(store: Rows, type_schemas: DataFrame) -> DataFrame:
     """``row_key``, ``object_type``, ``pointer`` and ``keyword`` of each breach of a JSON schema.
 
-    Every schema becomes one column expression, so the store is checked in one pass without a
-    shuffle. An object that cannot be checked gets the keyword unreadable, unknown_type or
-    unusable_schema; what is wrong with such a schema is logged.
+    Every schema becomes one column expression, so the store is checked without a shuffle. An
+    object that cannot be checked gets the keyword unreadable, unknown_type or unusable_schema;
+    what is wrong with such a schema is logged. Where there are more types than one plan should
+    hold, contents are parsed into a table, and the types that occur are checked group by group.
     """
-    registered = dict(type_schemas.select("type_name", "schema_json").take(MAX_TYPES + 1))
-    if len(registered) > MAX_TYPES:
-        raise ValueError(f"Validate at most {MAX_TYPES} types in one run")
-
-    object_type, content = F.col("object.type"), F.col("content")
-    node = objects.content_node(F.col("object_json"))
-    typed = with_object(lookups.filled_rows(store), "object_json", "type")
-    parsed = with_computed(typed, "content", F.when(F.isnotnull("object"), node))
-
-    @cache
-    def data_depth() -> int:
-        return parsed.agg(F.max(nesting_depth(content))).first()[0] or 0
+    registered = dict(type_schemas.select("type_name", "schema_json").toLocalIterator())
+    rules, object_type = SchemaRules(registered), F.col("object_type")
+
+    def contents(rows: DataFrame) -> DataFrame:
+        node = F.when(F.isnotnull("object"), objects.content_node(F.col("object_json")))
+        typed = with_object(lookups.filled_rows(rows), "object_json", "type")
+        return with_computed(typed, "content", node).selectExpr(
+            "row_key", "object IS NULL AS unreadable", "object.type AS object_type", "content"
+        )
 
     def unchecked(reason: Column) -> Column:
         return F.array(F.struct(F.lit("").alias("pointer"), reason.alias("keyword")))
 
     def violations(type_name: str) -> Column:
         try:
-            return SchemaRules(registered, data_depth).violations(type_name, content)
+            found = rules.violations(type_name, F.col("content"))
         except SchemaError as error:
             _LOG.warning("Objects of type %r are not validated: %s", type_name, error)
-            return unchecked(F.lit("unusable_schema"))
+            found = unchecked(F.lit("unusable_schema"))
+        return F.when(object_type == type_name, found)
 
-    by_type = [F.when(object_type == name, violations(name)) for name in registered]
-    others = unchecked(F.when(F.isnull("object"), "unreadable").otherwise("unknown_type"))
-    return parsed.select(
-        "row_key", object_type.alias("object_type"), F.inline(F.coalesce(*by_type, others))
-    )
+    def report(rows: DataFrame, *findings: Column) -> DataFrame:
+        return rows.select("row_key", object_type, F.inline(F.coalesce(*findings)))
+
+    others = unchecked(F.when(F.col("unreadable"), "unreadable").otherwise("unknown_type"))
+    if len(registered) <= _TYPES_PER_PLAN:
+        by_type = [violations(name) for name in registered]
+        return store.transform(lambda rows: report(contents(rows), *by_type, others))
 
+    parsed = materialize(store.transform(contents).sortWithinPartitions(object_type))
+    names = broadcast_if_small(type_schemas.selectExpr("type_name AS object_type"))
+    in_use = parsed.select(object_type).distinct().join(names, "object_type", "left_semi").collect()
+    groups = batched(sorted(name for (name,) in in_use), _TYPES_PER_PLAN)
+    reports = (report(parsed.where(object_type.isin(*it)), *map(violations, it)) for it in groups)
+    unregistered = report(parsed.drop("content").join(names, "object_type", "left_anti"), others)
+    return reduce(DataFrame.union, map(materialize, reports), unregistered)
 
-def dangling_links(store: DataFrame, modulus: int, field: str = LINK_FIELD) -> DataFrame:
+
+def dangling_links(store: Rows, modulus: int, field: str = LINK_FIELD) -> DataFrame:
     """``id``, ``object_type`` and ``missing_id`` of sound objects whose link leads nowhere.
 
     Annotations and loans name their specimen in ``field``, and the store does not keep that
     specimen from being deleted, withdrawn or given a new id.
     """
-    links = lookups.sound_objects(store, modulus, "type", "content").select(
-        "id", F.col("object.type").alias("object_type"), content_field(field).alias("missing_id")
-    )
+    details = {"object_type": F.col("object.type"), "missing_id": content_field(field)}
+    links = lookups.sound_details(store, modulus, "type", "content", **details)
     present = lookups.present_ids(store, modulus).toDF("missing_id")
     dangling = links.where(F.isnotnull("missing_id")).join(present, "missing_id", "left_anti")
-    return dangling.select(*links.columns)
+    return dangling.select("id", *details)
 
 
 def name_limit_impact(store: DataFrame, modulus: int, limit: int, new_limit: int) -> DataFrame:

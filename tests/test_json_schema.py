@@ -12,6 +12,12 @@ import pytest
 from specimill.operators import validation
 
 TREE = {"required": ["name"], "properties": {"parts": {"items": {"$ref": "#"}}}}
+NODE = {"$ref": "#/$defs/node"}
+BRANCHES = {"type": "object", "properties": {"left": NODE, "right": NODE}}
+# Each step refers to the next twice, so that writing all references out would never end.
+LADDER = {
+    str(step): {"prefixItems": [{"$ref": f"#/$defs/{step + 1}"}] * 2} for step in range(14)
+} | {"14": {"type": "string"}}
 CASES = {
     "kinds": (
         {"items": {"type": ["integer", "null"]}},
@@ -90,6 +96,50 @@ CASES = {
             ],
         },
     ),
+    "branching recursion": (
+        {"$defs": {"node": BRANCHES}, **NODE},
+        {
+            '{"left":{},"right":' * 12 + "{}" + "}" * 12: [],
+            '{"left":{"right":' * 20 + "7" + "}}" * 20: ["/left/right" * 20 + " type"],
+        },
+    ),
+    "recursion through choices": (
+        {"oneOf": [{"type": "number"}, {"type": "array", "items": {"$ref": "#"}}]},
+        {"[1, [[2], [[3]]]]": [], '[1, [[2], [["3"]]]]': [" oneOf"], "[[null]]": [" oneOf"]},
+    ),
+    "much used links": (
+        {"$defs": LADDER, "$ref": "#/$defs/0"},
+        {"[" * 14 + '""' + "]" * 14: [], '["",' * 14 + "5" + "]" * 14: ["/1" * 14 + " type"]},
+    ),
+    "patterns that Java spells otherwise": (
+        {"prefixItems": [{"pattern": it} for it in ("^[^[]+$", "^[a&&b]{2}{$", r"^\s[^]$", "^a$")]},
+        {
+            r'["a]", "&b{", "\u00a0\n", "a"]': [],
+            r'["a[", "ab", "ab", "a\n"]': [f"/{position} pattern" for position in range(4)],
+        },
+    ),
+    "unevaluated members": (
+        {
+            "$defs": {"named": {"properties": {"name": True}}},
+            "$ref": "#/$defs/named",
+            "anyOf": [{"properties": {"year": {"type": "number"}}}, {"patternProperties": {"^x": {}}}],
+            "if": {"required": ["lat"], "properties": {"lat": True}},
+            "then": {"properties": {"lon": True}},
+            "unevaluatedProperties": False,
+        },
+        {
+            '{"name": 1, "year": 1, "x1": 1, "lat": 1, "lon": 1}': [],
+            '{"year": "1", "lon": 1}': ["/lon unevaluatedProperties", "/year unevaluatedProperties"],
+        },
+    ),
+    "unevaluated elements": (
+        {
+            "allOf": [{"prefixItems": [True]}],
+            "contains": {"const": 7},
+            "unevaluatedItems": {"type": "string"},
+        },
+        {'[1, 7, "a"]': [], "[1, 7, 2]": ["/2 type"]},
+    ),
 }
 
 
@@ -112,7 +162,8 @@ def test_unusable_schema_is_reported_and_stops_no_other_type(spark, caplog):
     flaws = {
         '{"$ref": "#"}': "leads back to itself",
         '{"$ref": "#/$defs/none"}': "leads nowhere",
-        '{"unevaluatedProperties": false}': "unsupported keywords",
+        '{"$dynamicRef": "#node"}': "unsupported keywords",
+        '{"patternProperties": {"(": true}}': "not a regular expression",
         '{"required": true}': "wrong shape",
         '{"type": "obj': "not valid JSON",
     }
@@ -125,3 +176,16 @@ def test_unusable_schema_is_reported_and_stops_no_other_type(spark, caplog):
     keywords = [row.keyword for row in sorted(violations.collect())]
     assert keywords == ["type", *["unusable_schema"] * len(flaws)]
     assert all(message in caplog.text for message in flaws.values())
+
+
+def test_any_number_of_types_is_validated(spark):
+    registered = [(f"T{number}", f'{{"maximum": {number}}}') for number in range(1001)]
+    in_use = [*range(0, 1001, 25), "unknown"]
+    stored = [(str(it), f'{{"id":"a","type":"T{it}","content":60}}') for it in in_use]
+    violations = validation.schema_violations(
+        spark.createDataFrame([*stored, ("cut", "{")], ["row_key", "object_json"]),
+        spark.createDataFrame(registered, ["type_name", "schema_json"]),
+    )
+    too_large = dict.fromkeys(["0", "25", "50"], "maximum")
+    found = {row.row_key: row.keyword for row in violations.collect()}
+    assert found == too_large | {"unknown": "unknown_type", "cut": "unreadable"}
