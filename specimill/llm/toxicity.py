@@ -1,24 +1,24 @@
 """Scoring texts for abuse: lexicon terms, however misspelled, weighed by the words around them.
 
 The lexicon is a seed list plus the words and stems that labelled documents show to be abusive.
-A word *hits* the term that ``lexicon`` finds nearest. Each term has, for each number of edits, a
-learned chance of making a text toxic by itself, and a text's score is the chance that any of its
-hits does. A hit that is quoted or reported counts for a fraction; one aimed at the reader, double.
+A word *hits* the terms that ``lexicon`` finds nearest to it. A hit that is quoted or reported has
+a fraction of the usual *force*, and one aimed at the reader has double. The score is a logistic
+function of the hits and the text's length, with a learned weight for each term and number of edits.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from specimill.llm.lexicon import LexiconAutomaton, Term
@@ -41,23 +41,30 @@ _WORD = re.compile(r"\$?[^\W_]+(?:[@$!*]+[^\W_]+)*")
 _OPENS_QUOTE = re.compile(r"[(\[]?[\"'“‘„«]")
 _CLOSES_QUOTE = re.compile(r"[\"'”’“»][.,;:!?)\]]{0,3}$")
 _QUOTE_WINDOW, _CUE_WINDOW = 12, 4
-_QUOTED_SHARE, _REPORTED_SHARE, _ADDRESSED_FORCE = 0.25, 0.5, 2.0
-
-_STEM_LETTERS = range(4, 11)
+_QUOTED_SHARE, _REPORTED_SHARE, _ADDRESSED_FORCE = 0.2, 0.5, 2.0
+
+_STEM_LETTERS = range(3, 11)
+_LONGEST_TERM = 40
+# A candidate's share of toxic uses lies at least this far on the way from the usual share to all.
+_LEAST_LEANING = 0.2
+# So many candidates may be expected to pass by luck alone; fitting gives them little weight.
+_LUCKY_TERMS = 150
 _MOST_EDITS = 2
-# Before any labels, by number of edits: the chance that a seed term makes a text toxic.
-_SEED_CHANCES = (0.8, 0.55, 0.4)
-_PRIOR_DOCUMENTS = 1.0
-_FITTING_ROUNDS = 200
+# Before any labels: the log odds of a text without hits, and what a seed term adds, by its edits.
+_PRIOR_BIAS = -4.0
+_SEED_WEIGHTS = (5.5, 4.0, 3.0)
+_PULL_TO_PRIOR = 0.1
+_FITTING_STEPS = 500
 
 _HIT = pa.struct(
     [("word", pa.string()), ("term", pa.int32()), ("edits", pa.int32()), ("force", pa.float64())]
 )
+_EVIDENCE = pa.struct([("length", pa.float64()), ("hits", pa.list_(_HIT))])
 _VERDICT = pa.struct([("score", pa.float64()), ("words", pa.list_(pa.string()))])
 
 
 class Hit(NamedTuple):
-    """A word of a text, its term by number, and the force of its most abusive context."""
+    """A word of a text, a term by number, and the force of all the word's uses together."""
 
     word: str
     term: int
@@ -67,46 +74,47 @@ class Hit(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Terms, the most telling first, their ``chances`` by edits, and words that are no misspelling.
+    """Terms, their ``weights`` by number of edits, and words that are no misspelling.
 
-    ``background`` is the chance that a text without hits is toxic.
+    A longer text holds more hits by accident, which a ``length_weight`` below zero makes up for.
     """
 
     terms: tuple[Term, ...]
-    chances: np.ndarray
-    background: float = 0.0
-    ordinary_words: frozenset[str] = field(default_factory=frozenset)
+    weights: np.ndarray
+    bias: float = _PRIOR_BIAS
+    length_weight: float = 0.0
+    ordinary_words: frozenset[str] = frozenset()
 
     @classmethod
     def of_seeds(cls, seeds: Sequence[str] = SEED_TERMS) -> ToxicityModel:
         """The model that needs no labels."""
-        chances = np.tile(_SEED_CHANCES, (len(seeds), 1))
-        return cls(tuple(_term(seed, is_stem=False) for seed in seeds), chances)
+        weights = np.tile(_SEED_WEIGHTS, (len(seeds), 1))
+        return cls(tuple(_term(seed, is_stem=False) for seed in seeds), weights)
 
-    def hits(self, text: str) -> list[Hit]:
-        """One hit for each distinct word of the text that is near a term."""
+    def evidence(self, text: str) -> tuple[float, list[Hit]]:
+        """The text's length on a log scale, and its hits. Repeats of a word count less and less."""
         tokens = text.lower().split()
         matches_of = self._matches_of
         matched = {token: found for token in set(tokens) if (found := matches_of(token))}
-        forces: dict[tuple[str, int, int], float] = {}
+        uses = defaultdict(list)
         for place in [at for at, token in enumerate(tokens) if token in matched] if matched else ():
             force = _force_in_context(tokens, place)
             for match in matched[tokens[place]]:
-                forces[match] = max(force, forces.get(match, 0.0))
-        return [Hit(*match, force) for match, force in forces.items()]
+                uses[match].append(force)
+        hits = [Hit(*match, max(it) * math.sqrt(len(it))) for match, it in uses.items()]
+        return math.log1p(len(tokens) / 100), hits
 
     def judge(self, text: str) -> tuple[float, list[str]]:
-        """The score of a text, and the words that add a tenth or more to it."""
-        harmless, words = 1 - self.background, []
-        for hit in self.hits(text):
-            chance = _in_context(self.chances[hit.term, hit.edits], hit.force)
-            harmless *= 1 - chance
-            if chance >= 0.1:
-                words.append(hit.word)
-        return float(1 - harmless), words
+        """The score of a text, and the words that at least double its odds."""
+        length, hits = self.evidence(text)
+        added: Counter[str] = Counter()
+        for hit in hits:
+            added[hit.word] += self.weights[hit.term, hit.edits] * hit.force
+        log_odds = self.bias + self.length_weight * length + added.total()
+        return float(_logistic(log_odds)), [word for word in added if added[word] >= math.log(2)]
 
     @cached_property
-    def _matches_of(self):
+    def _matches_of(self) -> Callable[[str], tuple[tuple[str, int, int], ...]]:
         automaton = LexiconAutomaton(self.terms)
 
         @lru_cache(maxsize=2**18)
@@ -114,9 +122,8 @@ class ToxicityModel:
             found = []
             for word in _words(token):
                 if fitting := automaton.lookup(word):
-                    edits, term = min((edits, term) for term, edits in fitting.items())
-                    if not (edits and word in self.ordinary_words):
-                        found.append((word, term, edits))
+                    least = 0 if word in self.ordinary_words else min(fitting.values())
+                    found += [(word, term, least) for term in fitting if fitting[term] == least]
             return tuple(found)
 
         return matches_of
@@ -132,7 +139,7 @@ def fit_toxicity(
     """Learn from the ``text`` of the documents whose ``doc_id`` has a label ``toxic`` of 0 or 1.
 
     The ``learned_terms`` most significant words and stems are taken from all those documents.
-    Their chances are fitted on a repeatable sample of at most ``sample_rows`` of them. Null labels
+    Their weights are fitted on a repeatable sample of at most ``sample_rows`` of them. Null labels
     and ids teach nothing, and an id with both labels is toxic. Without labels the seeds remain.
     """
     spark = docs.sparkSession
@@ -142,19 +149,19 @@ def fit_toxicity(
     prior = ToxicityModel.of_seeds(seeds)
     learned = [it for it in _telling_terms(labelled, learned_terms) if it not in prior.terms]
     unproven = np.zeros((len(learned), _MOST_EDITS + 1))
-    prior = ToxicityModel((*prior.terms, *learned), np.vstack([prior.chances, unproven]))
+    prior = ToxicityModel((*prior.terms, *learned), np.vstack([prior.weights, unproven]))
 
     shared = spark.sparkContext.broadcast(prior)
-    hits = per_text(spark, lambda text: shared.value.hits(text), pa.list_(_HIT))
-    examples = labelled.select(F.xxhash64("text").alias("lot"), "toxic", hits("text").alias("hits"))
-    sample = examples.distinct().orderBy("lot", "toxic").limit(sample_rows).collect()
-    return _fitted(prior, [(row.toxic, [Hit(*it) for it in row.hits]) for row in sample])
+    evidence = per_text(spark, lambda text: shared.value.evidence(text), _EVIDENCE)
+    examples = labelled.select(F.xxhash64("text").alias("lot"), "toxic", evidence("text").alias("it"))
+    sample = examples.distinct().orderBy("lot", "toxic").limit(sample_rows)
+    return _fitted(prior, sample.select("toxic", "it.*").collect())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` from 0 to 1 and the offending ``words`` for each row.
 
-    Only the whole ``text`` counts; if it is null or empty, the score is the model's background.
+    Only the whole ``text`` counts; if it is null or empty, the score is that of the bias.
     Repeated rows and rows without an id are answered like any other.
     """
     shared = docs.sparkSession.sparkContext.broadcast(replace(model))
@@ -192,12 +199,12 @@ def _is_quoted(tokens: list[str], place: int) -> bool:
     return False
 
 
-def _in_context(chance: float, force: float) -> float:
-    return chance * force if force <= 1 else 1 - (1 - chance) ** force
+def _logistic(log_odds: np.ndarray | float) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
 
 
 def _telling_terms(labelled: DataFrame, count: int) -> list[Term]:
-    """Words and stems that lean to toxic documents by more than luck would among so many."""
+    """The words and stems that lean most significantly to toxic documents, by a G-test."""
 
     def distinct_words(text: str) -> list[str]:
         return list({word for token in set(text.lower().split()) for word in _words(token)})
@@ -218,49 +225,59 @@ def _telling_terms(labelled: DataFrame, count: int) -> list[Term]:
     toxic, uses, usual = F.col("toxic"), F.col("uses"), toxic_uses / all_uses
     evidence = share_of_evidence(toxic, uses * usual)
     evidence += share_of_evidence(uses - toxic, uses * (1 - usual))
-    whole_word = F.col("cut") == 0
-    letters = F.when(whole_word, F.col("word")).otherwise(F.left("word", "cut"))
+    leans = toxic > uses * (usual + _LEAST_LEANING * (1 - usual))
     telling = (
         vocabulary.withColumn("cut", F.explode(F.lit([0, *_STEM_LETTERS])))
-        .where(F.when(whole_word, F.length("word") <= 40).otherwise(F.length("word") >= F.col("cut")))
-        .groupBy(letters.alias("letters"), (~whole_word).alias("is_stem"))
-        .agg(F.sum(toxic).alias("toxic"), F.sum(uses).alias("uses"), F.count_if(toxic > 0).alias("forms"))
-        .where(~F.col("is_stem") | (F.col("forms") > 1))
-        .where((toxic > uses * (1 + usual) / 2) & (evidence >= math.log(size) - 3))
+        .where(f"if(cut = 0, length(word) <= {_LONGEST_TERM}, length(word) >= cut)")
+        .selectExpr("if(cut = 0, word, left(word, cut)) AS letters", "cut > 0 AS is_stem", "*")
+        .groupBy("letters", "is_stem")
+        .agg(*map(F.expr, ["sum(toxic) toxic", "sum(uses) uses", "count_if(toxic > 0) forms"]))
+        .where("forms > 1 OR NOT is_stem")
+        .where(leans & (evidence >= math.log(max(size / _LUCKY_TERMS, 20))))
         .orderBy(evidence.desc(), "letters", "is_stem")
         .limit(count)
         .collect()
     )
-    telling.sort(key=lambda row: -row.toxic / (row.uses + 2))
     return [_term(row.letters, row.is_stem) for row in telling]
 
 
-def _fitted(prior: ToxicityModel, examples: list[tuple[int, list[Hit]]]) -> ToxicityModel:
-    """Fit the chances by expectation maximisation, which shares the blame for each toxic text.
+def _fitted(prior: ToxicityModel, examples: list[Row]) -> ToxicityModel:
+    """Logistic regression that is pulled to the prior, and in which no term makes a text milder.
 
-    A word that merely stands beside real abuse, as in copies of one text, ends up with none.
     A near miss that harmless texts use is an ordinary word. Those that only one text uses still
     take part in the fit, where they stand for the ordinary words that the sample lacks.
     """
-    harmless_uses = Counter(hit.word for toxic, hits in examples if not toxic for hit in hits)
-    uses = [
-        (text, hit.term * (_MOST_EDITS + 1) + hit.edits, min(hit.force, 1.0))
-        for text, (toxic, hits) in enumerate(examples)
-        for hit in hits
-        if not hit.edits or harmless_uses[hit.word] <= 1 - toxic
-    ]
-    text, feature, force = np.array(uses).reshape(-1, 3).T
+    harmless_uses = Counter(
+        word for row in examples if not row.toxic for word in {hit.word for hit in row.hits}
+    )
+    start = np.append(prior.weights, [0, prior.bias])
+    shortness, constant = len(start) - 2, len(start) - 1
+    entries = []
+    for number, row in enumerate(examples):
+        entries += [(number, shortness, -row.length), (number, constant, 1)]
+        entries += [
+            (number, hit.term * (_MOST_EDITS + 1) + hit.edits, hit.force)
+            for hit in row.hits
+            if not hit.edits or harmless_uses[hit.word] <= 1 - row.toxic
+        ]
+    text, feature, value = np.array(entries).reshape(-1, 3).T
     text, feature = text.astype(int), feature.astype(int)
-    is_toxic = np.array([toxic for toxic, _ in examples], float)
-    believed = prior.chances.ravel() * _PRIOR_DOCUMENTS
-    exposure = np.bincount(feature, force, believed.size) + _PRIOR_DOCUMENTS
-
-    chances, background = np.full(believed.size, 0.5), 0.01
-    for _ in range(_FITTING_ROUNDS):
-        acting = chances[feature] * force
-        spared = np.exp(np.bincount(text, np.log1p(-acting), len(examples))) * (1 - background)
-        blame = is_toxic / np.maximum(1 - spared, 1e-12)
-        chances = (np.bincount(feature, acting * blame[text], believed.size) + believed) / exposure
-        background *= float(blame.sum()) / (len(examples) + _PRIOR_DOCUMENTS)
-    chances = chances.reshape(prior.chances.shape)
-    return ToxicityModel(prior.terms, chances, background, frozenset(harmless_uses))
+    is_toxic = np.array([row.toxic for row in examples])
+
+    # Each weight has a step of its own, which grows while its slope keeps its sign (Rprop).
+    weights, steps, last_slope = start, np.full(len(start), 0.05), 0
+    for _ in range(_FITTING_STEPS):
+        errors = _logistic(np.bincount(text, weights[feature] * value, len(examples))) - is_toxic
+        slope = _PULL_TO_PRIOR * (weights - start)
+        slope += np.bincount(feature, errors[text] * value, len(start))
+        agreement = slope * last_slope
+        steps = np.clip(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1), 1e-6, 0.2)
+        last_slope = np.where(agreement < 0, 0, slope)
+        weights = weights - steps * np.sign(last_slope)
+        weights[:constant] = np.maximum(weights[:constant], 0)
+    # A seed that the labels say nothing about keeps the odds that it gives, whatever the bias.
+    untested_seeds = (start > 0) & (np.bincount(feature, minlength=len(start)) == 0)
+    weights[untested_seeds] += prior.bias - weights[constant]
+    by_term = weights[:shortness].reshape(prior.weights.shape)
+    ordinary = frozenset(harmless_uses)
+    return ToxicityModel(prior.terms, by_term, weights[constant], -weights[shortness], ordinary)

@@ -5,6 +5,7 @@ The insults and their misspellings are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
 
@@ -79,9 +80,11 @@ def test_odd_rows_without_any_labels(spark):
     rows = [(1, None), (2, ""), (3, "fine " * 200_000 + "moron"), (4, "idiot"), (4, "idiot")]
     docs = documents(spark, [*rows, (None, "kind words")])
     found = score_toxicity(docs, fit_toxicity(docs, frame(spark, [], LABELS))).collect()
-    assert unordered((it.doc_id, round(it.score, 9), it.words) for it in found) == unordered(
-        [(1, 0.0, []), (2, 0.0, []), (3, 0.8, ["moron"]), (None, 0.0, [])] + [(4, 0.8, ["idiot"])] * 2
-    )
+    low, high = (round(1 / (1 + math.exp(-log_odds)), 9) for log_odds in (-4, 1.5))
+    expected = [(1, low, []), (2, low, []), (3, high, ["moron"]), (None, low, [])]
+    expected += [(4, high, ["idiot"])] * 2
+    scored = [(row.doc_id, round(row.score, 9), row.words) for row in found]
+    assert unordered(scored) == unordered(expected)
 
 
 def test_no_documents(spark):
