@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from specimill.functions import json_text, times
+from specimill.functions import json_text, tagged_json, times
 from specimill.functions.columns import backticked, let
 
 # The naming rules and constant fields that the search service expects of every document.
@@ -118,9 +118,12 @@ def parse_document(text: Column, names: Sequence[str] | None = None) -> Column:
 
 
 def _parse_all_fields(text: Column) -> Column:
+    def as_list(_: Column, node: Column) -> Column:
+        listed = json_text.parse(tagged_json.untag(node), "array<string>")
+        return F.when(node.startswith("["), listed)
+
     lists = json_text.last_member_wins(json_text.parse_whole(text, "map<string,array<string>>"))
-    any_members = json_text.last_member_wins(json_text.parse(text, "map<string,variant>"))
-    as_lists = F.transform_values(any_members, lambda _, it: it.try_cast("array<string>"))
+    as_lists = F.transform_values(tagged_json.members(tagged_json.tag(text)), as_list)
     second_look = F.when(document_id(text).isNotNull(), as_lists)
     return F.coalesce(let(lists, _IF_ID_IS_SURELY_TEXT), second_look)
 
@@ -130,7 +133,7 @@ def _parse_fields(text: Column, wanted: list[str]) -> Column:
     # Spark resolves struct fields without regard to case, so they are addressed by position.
     slots = [f"slot{position}" for position in range(len(wanted))]
     by_position = ",".join(f"{slot}:variant" for slot in slots)
-    parsed = json_text.parse_whole(text, f"struct<{by_name}>").cast(f"struct<{by_position}>")
+    parsed = tagged_json.parse_outline(text, f"struct<{by_name}>").cast(f"struct<{by_position}>")
 
     def as_map(members: Column) -> Column:
         lists = F.array(*(members[slot].try_cast("array<string>") for slot in slots))
@@ -142,7 +145,7 @@ def _parse_fields(text: Column, wanted: list[str]) -> Column:
 
 def document_id(text: Column) -> Column:
     """The document's own id; null if, and only if, the text is not readable."""
-    return _first_string(json_text.parse_whole(text, "struct<id:variant>")["id"])
+    return _first_string(tagged_json.parse_outline(text, "struct<id:variant>")["id"])
 
 
 def _first_string(values: Column) -> Column:

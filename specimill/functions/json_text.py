@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from specimill.functions.columns import let
 
-# By default, a string of over twenty million characters counts as damage.
-_OPTIONS = {"maxStringLen": str(2**31 - 1)}
+_UNLIMITED = str(2**31 - 1)
 _STRICT_OPTIONS = {
-    **_OPTIONS,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
@@ -45,8 +43,18 @@ _VARIANT_KINDS = """map(
 
 
 def parse(text: Column, schema: str) -> Column:
-    """``from_json`` for valid text, however long its strings are."""
-    return F.from_json(text, schema, _OPTIONS)
+    """``from_json`` for valid text, however long its strings and numbers are."""
+    return F.from_json(text, schema, _without_limits(schema))
+
+
+def _without_limits(schema: str) -> dict[str, str]:
+    """By default the parser takes long strings, long numbers and deep nesting for damage.
+
+    Variants are built by recursion, so there the limit on nesting is what protects the stack.
+    ``tagged_json.parse_outline`` reads the texts that this refuses.
+    """
+    limits = ["maxStringLen", "maxNumLen", *([] if "variant" in schema else ["maxNestingDepth"])]
+    return dict.fromkeys(limits, _UNLIMITED)
 
 
 def parse_whole(text: Column, data_type: str) -> Column:
@@ -58,7 +66,8 @@ def parse_whole(text: Column, data_type: str) -> Column:
     """
     framed = F.concat(F.lit(_FRAME_START), text, F.lit(_FRAME_END))
     schema = f"{_FRAME} map<string, array<{data_type}>>, corrupt string"
-    return let(F.from_json(framed, schema, _STRICT_OPTIONS), _VALUE_IF_FRAME_INTACT)
+    parsed = F.from_json(framed, schema, _STRICT_OPTIONS | _without_limits(schema))
+    return let(parsed, _VALUE_IF_FRAME_INTACT)
 
 
 def variant_kind(value: Column) -> Column:

@@ -57,20 +57,17 @@ def envelope(
 
 def object_id(text: Column) -> Column:
     """The object's id; null if, and only if, the text is not readable."""
-    return let(json_text.parse_whole(text, "struct<id:variant>")["id"], json_text.variant_string)
+    return let(tagged_json.parse_outline(text, "struct<id:variant>")["id"], json_text.variant_string)
 
 
 def parse_object(text: Column, *members: str) -> Column:
     """A struct of ``id`` and the named top-level members; null if the text is not readable.
 
-    Members that are not asked for are skipped undecoded. One of the wrong shape is null.
+    Members that are not asked for are skipped undecoded. One of the wrong shape is null. Of a
+    list or object inside ``content`` only the kind can be relied on; ``content_node`` has it all.
     """
     declared = ",".join(["id:variant", *(f"{name}:{_MEMBER_TYPES[name]}" for name in members)])
-    parsed = json_text.parse_whole(text, f"struct<{declared}>")
-    if members:
-        # The strict parse also fails on a member of the wrong shape, so failures get a second look.
-        lenient = json_text.parse(text, f"struct<{declared}>")
-        parsed = F.coalesce(parsed, F.when(object_id(text).isNotNull(), lenient))
+    parsed = tagged_json.parse_outline(text, f"struct<{declared}>")
 
     def if_readable(found: Column) -> Column:
         identifier = json_text.variant_string(found["id"])
@@ -84,12 +81,16 @@ def parse_object(text: Column, *members: str) -> Column:
 
 def content_node(text: Column) -> Column:
     """A readable object's whole content, of any shape, as a node of ``tagged_json``."""
-    return json_text.parse(tagged_json.tag(text), "content string")["content"]
+    return tagged_json.members(tagged_json.tag(text))["content"]
 
 
 def field_texts(text: Column) -> Column:
     """The texts of a readable object's content fields, as a map by field name."""
-    nodes = json_text.parse(tagged_json.tag(text), "content map<string,string>")["content"]
+
+    def content_of(source: Column) -> Column:
+        return json_text.parse(tagged_json.tag(source), "content map<string,string>")["content"]
+
+    nodes = F.coalesce(content_of(text), content_of(tagged_json.outline(text)))
     fields = F.map_filter(
         json_text.last_member_wins(nodes), lambda _, node: tagged_json.is_string_or_number(node)
     )
@@ -142,17 +143,25 @@ def tidy_payloads(text: Column) -> Column:
     return F.when(may_have_payloads, tidied).otherwise(text)
 
 
-def change_id(text: Column, old_id: Column, new_id: Column) -> Column:
-    """A readable object under ``new_id``, also in its content if that repeats ``old_id``."""
+def change_id(text: Column, old_id: Column, new_id: Column, **new_strings: Column) -> Column:
+    """A readable object under ``new_id``, also in its content if that repeats ``old_id``.
+
+    The content members named in ``new_strings`` get those values, where they are not null.
+    """
 
     def renamed(name: Column, node: Column) -> Column:
         holds_old_id = (name == "id") & (node == tagged_json.string_node(old_id))
         return F.when(holds_old_id, tagged_json.string_node(new_id)).otherwise(node)
 
+    def edited(name: Column, node: Column) -> Column:
+        given = (F.when(name == it, tagged_json.string_node(new)) for it, new in new_strings.items())
+        return F.coalesce(*given, renamed(name, node))
+
     def renamed_with_content(name: Column, node: Column) -> Column:
-        content = tagged_json.object_node(F.transform_values(tagged_json.members(node), renamed))
-        may_hold_id = (name == "content") & node.startswith("{") & node.contains('"id":')
-        return F.when(may_hold_id, content).otherwise(renamed(name, node))
+        content = tagged_json.object_node(F.transform_values(tagged_json.members(node), edited))
+        has_edits = node.contains('"id"') | F.coalesce(*new_strings.values(), F.lit(None)).isNotNull()
+        is_content = (name == "content") & node.startswith("{")
+        return F.when(is_content & has_edits, content).otherwise(renamed(name, node))
 
     nodes = F.transform_values(tagged_json.members(tagged_json.tag(text)), renamed_with_content)
     return tagged_json.untag(tagged_json.object_node(nodes))

@@ -17,6 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from specimill.functions import json_text
+from specimill.functions.columns import let
 
 # Repetitions are possessive, so that matching takes linear time and no stack on long texts.
 _CHARACTERS = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
@@ -25,6 +26,21 @@ _NUMBER = r"-?\d[\d.eE+-]*+"
 _NEXT_VALUE = rf'\G((?:[^"\d-]++|{_NAME})*+)(?:"({_CHARACTERS})"|({_NUMBER}))'
 _NEXT_TAGGED_VALUE = rf'\G((?:[^"]++|{_NAME})*+)"(?:({_NUMBER})\|"|\|({_CHARACTERS})("))'
 
+_BRACKET_OR_RUN = r'(?s)[{}\[\]]|(?:"(?:[^"\\]++|\\.)*+"|[^"{}\[\]]++)++'
+# Each such piece with the number of containers that are open after it, summed in doubling strides.
+_WITH_DEPTHS = """pieces -> zip_with(pieces, aggregate(
+        transform(sequence(0, int(log2(size(pieces)))), power -> shiftleft(1, power)),
+        transform(pieces, piece -> int(piece IN ('{', '[')) - int(piece IN ('}', ']'))),
+        (sums, stride) -> transform(sums, (sum, at) -> sum + nvl(get(sums, at - stride), 0))),
+    (piece, depth) -> named_struct('text', piece, 'depth', depth - int(piece IN ('{', '['))))"""
+_IF_IN_TOP_TWO_LEVELS = "piece -> if(piece.depth <= 2, piece.text, '')"
+_INNER_CONTAINERS_AS_STRINGS = r"""piece -> CASE
+    WHEN piece.depth > 1
+        THEN regexp_replace(translate(piece.text, '\t\r\n', ''), r'["\\]', r'\\$0')
+    WHEN piece.depth = 1 AND piece.text IN ('{', '[') THEN concat('"', piece.text)
+    WHEN piece.depth = 1 AND piece.text IN ('}', ']') THEN concat(piece.text, '"')
+    ELSE piece.text END"""
+
 _KINDS = "map('|', 'string', '{', 'object', '[', 'array', 't', 'boolean', 'f', 'boolean')"
 
 
@@ -56,13 +72,25 @@ def is_string_or_number(node: Column) -> Column:
 
 def members(node: Column) -> Column:
     """An object's nodes by member name; null for other kinds."""
-    parsed = json_text.parse(node, "map<string,string>")
+    parsed = _split(node, "map<string,string>")
     return F.when(node.startswith("{"), json_text.last_member_wins(parsed))
 
 
 def elements(node: Column) -> Column:
     """An array's nodes; null for other kinds."""
-    return F.when(node.startswith("["), json_text.parse(node, "array<string>"))
+    return F.when(node.startswith("["), _split(node, "array<string>"))
+
+
+def _split(node: Column, data_type: str) -> Column:
+    """The parser cannot spell out a value that is over 1000 levels deep, but can read a string."""
+    quoted = _rewritten(node, _INNER_CONTAINERS_AS_STRINGS)
+    return F.coalesce(json_text.parse(node, data_type), json_text.parse(quoted, data_type))
+
+
+def _rewritten(text: Column, rule: str) -> Column:
+    """Rewrite each bracket, and each run between two, knowing how many containers it lies in."""
+    pieces = let(F.regexp_extract_all(text, F.lit(_BRACKET_OR_RUN), 0), _WITH_DEPTHS)
+    return F.array_join(F.call_function("transform", pieces, F.expr(rule)), "")
 
 
 def scalar_text(node: Column) -> Column:
@@ -86,3 +114,20 @@ def object_node(nodes: Column) -> Column:
         return json_text.member(entry["key"], spelled)
 
     return json_text.object_of(F.transform(F.map_entries(nodes), write))
+
+
+def outline(text: Column) -> Column:
+    """JSON text, tagged or not, with the containers below its top two levels emptied."""
+    return _rewritten(text, _IF_IN_TOP_TWO_LEVELS)
+
+
+def parse_outline(text: Column, data_type: str) -> Column:
+    """The top two levels of an object, or an array of them; null unless all of it is such JSON.
+
+    A member of the wrong shape is null. Variants can hold neither a repeated name nor very deep
+    nesting, so a text that fails to parse gets a second look at its ``outline``.
+    """
+    unread = "array<struct<_:string>>" if data_type.startswith("array") else "struct<_:string>"
+    is_valid = json_text.parse_whole(text, unread).isNotNull()
+    second_look = json_text.parse(outline(text), data_type)
+    return F.coalesce(json_text.parse_whole(text, data_type), F.when(is_valid, second_look))

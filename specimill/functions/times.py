@@ -11,15 +11,26 @@ from pyspark.sql import functions as F
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _REPRESENTABLE_MILLIS = 9 * 10**15
+# The calendar repeats every 400 years.
+_CYCLE_MILLIS = 146_097 * 86_400_000
 
 
 def second_text(millis: Column) -> Column:
-    """Epoch milliseconds, floored, as ``yyyy-MM-dd HH:mm:ss``; null if no timestamp holds them."""
+    """Epoch milliseconds, floored, as ``yyyy-MM-dd HH:mm:ss``. Years outside that have a sign.
+
+    From a time that no timestamp holds, whole cycles are taken out and then added to the year.
+    """
+    in_cycle = F.pmod(millis, _CYCLE_MILLIS)
+    cycles = F.rint((millis.cast("double") - in_cycle) / _CYCLE_MILLIS).cast("bigint")
+    year = F.format_string("%+d", F.year(_second(in_cycle)) + 400 * cycles)
+    far_off = F.concat(year, F.substr(_second(in_cycle).cast("string"), F.lit(5)))
+    is_near = millis.between(-_REPRESENTABLE_MILLIS, _REPRESENTABLE_MILLIS)
+    return F.when(is_near, _second(millis).cast("string")).otherwise(far_off)
+
+
+def _second(millis: Column) -> Column:
     seconds = ((millis - F.pmod(millis, 1000)) / 1000).cast("bigint")
-    return F.when(
-        millis.between(-_REPRESENTABLE_MILLIS, _REPRESENTABLE_MILLIS),
-        F.timestamp_add("SECOND", seconds, F.expr(_EPOCH)).cast("string"),
-    )
+    return F.timestamp_add("SECOND", seconds, F.expr(_EPOCH))
 
 
 def compact_text(millis: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specimill.functions import json_text, objects
+from specimill.functions import json_text, objects, tagged_json
 from specimill.functions.columns import let
 from specimill.model import MEDIA_FIELD, LoadStamp
 from specimill.operators import indexing, pairing, specimens
@@ -23,7 +23,7 @@ _ITEM_COLUMNS = {
 def _items(text: Column) -> Column:
     """The media items; null unless the whole text is a JSON array of objects."""
     members = ",".join(f"{name}:variant" for name in _ITEM_COLUMNS)
-    parsed = json_text.parse_whole(text, f"array<struct<{members}>>")
+    parsed = tagged_json.parse_outline(text, f"array<struct<{members}>>")
     return let(parsed, lambda items: F.when(F.forall(items, F.isnotnull), items))
 
 

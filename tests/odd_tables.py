@@ -54,6 +54,7 @@ JSON_VALUES = [
     *map(json.dumps, TEXTS),
     *("5", "-0", "5.0", "1.50", "5.0E-4", "1e3", "12345678901234567890123", "1E400"),
     *("null", "true", "[]", '[1.10,{"id":"x"}]', "{}", '{"payloadsToDelete":["a"],"payloads":[]}'),
+    *('{"k":1,"k":2}', "9" * 1001),
 ]
 DAMAGE = [
     lambda text: None,
@@ -81,7 +82,7 @@ MEDIA_TEXTS = [
     "[]",
     '[ {\n "type" : "StillImage", "format" : null, "identifier" : "a\\u003db", "size": 1.50 } ]',
     '[{"type":"Sound","creator":" x ","tags":[["deep"],true]},{"type":"Sound"},{},{"a/b~":5}]',
-    '[{"type":5,"license":{"url":"u"}}]',
+    '[{"type":5,"license":{"url":"u","url":"v"}}]',
     '[{"type":"Sound"},null]',
     '[{"type":"Sound"},"text"]',
     '[{"type":"Sound"}] x',

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from specimill.functions import json_text, objects, tagged_json, times
 from specimill.operators import indexing
-from specimill.operators.parsing import with_document, with_object
+from specimill.operators.parsing import with_document, with_object, with_object_details
 from tests.brute_force.basics import canonical, double_text, fields, loads, read_object
 from tests.helpers import as_dict, evaluate
 from tests.odd_tables import DAMAGE, JSON_VALUES
@@ -69,6 +69,27 @@ def test_very_long_texts_are_read_whole(spark):
     assert texts == {name: str(value) for name, value in content.items()}
 
 
+def test_long_numbers_deep_nesting_and_repeated_names_hide_nothing(spark):
+    def nested(depth):
+        return '[{"\\"]":' * depth + "1.50" + "}]" * depth
+
+    values = ["9" * 1001, '{"k":1,"k":2}', *(nested(depth) for depth in (550, 10_000))]
+    texts = [f'{{"content":{{"x":{it},"scientificName":"Abies"}},"id":"a"}}' for it in values]
+    stored = spark.createDataFrame(texts, "string").toDF("object_json")
+    details = with_object_details(stored, "id", "scientific_name", "content_fields")
+    assert details.drop("object_json").collect() == [("a", "Abies", 2), *[("a", "Abies", 1)] * 3]
+    assert evaluate(spark, objects.field_texts, texts)[1:] == [{"scientificName": "Abies"}] * 3
+
+    moved = evaluate(spark, lambda it: objects.change_id(it, F.lit("a"), F.lit("b")), texts)
+    assert moved == [text.replace('"a"', '"b"') for text in texts]
+    assert evaluate(spark, objects.object_id, [f'{{"id":{it}}}' for it in values]) == [None] * 4
+
+    documents = spark.createDataFrame([f'{{"x":{it},"id":["a"]}}' for it in values], "string")
+    for names in (None, []):
+        parsed = with_document(documents, "value", names)
+        assert parsed.selectExpr("document['id'][0]").collect() == [("a",)] * 4
+
+
 def test_object_with_a_huge_string_is_readable_and_indexed_whole(spark):
     text = F.concat(F.lit('{"id":"a","content":{"x":"'), F.repeat("y", 21_000_000), F.lit('"}}'))
     stored = spark.createDataFrame([("y",)], ["y"]).select(text.alias("object_json"))
@@ -113,14 +134,16 @@ def test_doubles_are_written_with_the_fewest_digits(spark):
 
 
 def test_times_are_floored_utc_and_gregorian(spark):
-    moments = [-1500, 1615689000999, -12219292800001]
+    moments = [-1500, 1615689000999, -12219292800001, -(2**63), None]
     assert evaluate(spark, times.second_text, moments, "bigint") == [
         "1969-12-31 23:59:58",
         "2021-03-14 02:30:00",
         "1582-10-14 23:59:59",
+        "-292275055-05-16 16:47:04",
+        None,
     ]
     assert evaluate(spark, times.compact_text, [-1, 1643375628829, 2**63 - 1], "bigint") == [
         "19691231235959999",
         "20220128131348829",
-        None,
+        "+2922789940817071255807",
     ]
