@@ -2,26 +2,21 @@
 
 Each branch of biology has its own habits in ending genus names and epithets and in citing
 authors. A naive Bayes model over word endings picks these up, and trains in a single pass.
+The model is a table that names are joined to, so it may know any number of endings and kingdoms.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specimill.functions import keys
 from specimill.operators import specimens
+from specimill.scratch import materialize
 
 _TEST_SHARE_ONE_IN = 5
 _ENDING_LENGTHS = [2, 3, 4, 5]
-
-# Every task holds the model, which has a weight per slot and kingdom: 16 MB at most. Biology
-# knows under ten kingdoms, so labels beyond the commonest are misspellings and never predicted.
-_FEATURE_SLOTS = 2**15
-_MAX_KINGDOMS = 64
+_SMOOTHING = 0.1
 
 
 def labelled_names(occurrences: DataFrame) -> DataFrame:
@@ -57,30 +52,47 @@ def name_features(name: Column) -> Column:
     return F.flatten(F.transform(words, endings))
 
 
-def train(names: DataFrame) -> PipelineModel | None:
-    """Learn from ``scientificname`` and ``kingdom``; there is no model without any row."""
-    commonest = names.groupBy("kingdom").count().orderBy(F.desc("count"), "kingdom")
-    labels = [row.kingdom for row in commonest.take(_MAX_KINGDOMS)]
-    if not labels:
-        return None
-    indexer = StringIndexerModel.from_labels(labels, "kingdom", "_label", handleInvalid="skip")
-    stages = [
-        HashingTF(inputCol="_endings", outputCol="_features", numFeatures=_FEATURE_SLOTS),
-        NaiveBayes(featuresCol="_features", labelCol="_label", smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_kingdom", labels=labels),
-    ]
-    return Pipeline(stages=stages).fit(_with_endings(indexer.transform(names)))
+def train(names: DataFrame) -> DataFrame:
+    """Learn from ``scientificname`` and ``kingdom``: a row for each ``ending`` of each kingdom.
+
+    Its ``weight`` is how much likelier it is there than an unseen ending, whose likelihood is the
+    kingdom's ``floor``. Like the kingdom's ``prior``, these are logarithms in whole millionths, so
+    that their sums do not depend on any order.
+    """
+
+    def log_of(value: Column) -> Column:
+        return F.round(F.log(value) * 1e6).cast("bigint")
+
+    endings = names.select("kingdom", F.explode(_endings()).alias("ending"))
+    counts = materialize(endings.groupBy("kingdom", "ending").count())
+    smoothed_total = F.sum("count") + _SMOOTHING * counts.select("ending").distinct().count()
+    floors = counts.groupBy("kingdom").agg(log_of(_SMOOTHING / smoothed_total).alias("floor"))
+    priors = names.groupBy("kingdom").agg(log_of(F.count("*")).alias("prior"))
+    weights = counts.withColumn("weight", log_of(F.col("count") / _SMOOTHING + 1)).drop("count")
+    return weights.join(floors.join(priors, "kingdom"), "kingdom")
 
 
-def predict(names: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add the ``predicted_kingdom`` of each ``scientificname``; null without a model."""
-    if model is None:
-        return names.withColumn("predicted_kingdom", F.lit(None).cast("string"))
-    return model.transform(_with_endings(names)).select(*names.columns, "predicted_kingdom")
+def predict(names: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the ``predicted_kingdom`` of each ``scientificname``; null if the model is empty.
+
+    It is the likeliest of the kingdoms that share an ending with the name, or else the commonest.
+    """
+    (commonest,) = model.agg(F.min(F.struct(-F.col("prior"), "kingdom"))["kingdom"]).first()
+    endings = names.select("scientificname").distinct().withColumn("endings", _endings())
+    best = (
+        endings.selectExpr("scientificname", "size(endings) AS size", "explode(endings) AS ending")
+        .join(model, "ending")
+        .groupBy("scientificname", "kingdom")
+        .agg(F.expr("sum(weight) + max(prior + size * floor)").alias("likelihood"))
+        .groupBy("scientificname")
+        .agg(F.min(F.struct(-F.col("likelihood"), "kingdom"))["kingdom"].alias("predicted_kingdom"))
+    )
+    predicted = F.coalesce("predicted_kingdom", F.lit(commonest)).alias("predicted_kingdom")
+    return names.join(best, "scientificname", "left").select(*names.columns, predicted)
 
 
-def _with_endings(names: DataFrame) -> DataFrame:
-    return names.withColumn("_endings", name_features(F.col("scientificname")))
+def _endings() -> Column:
+    return name_features(F.col("scientificname"))
 
 
 def accuracy(predictions: DataFrame) -> dict[str, float | None]:

@@ -12,15 +12,14 @@ from specimill.scratch import materialize
 def learn_kingdoms(occurrences: DataFrame, target: str) -> DataFrame:
     """Train on the source's names, and write ``model`` and ``accuracy.json`` into ``target``.
 
-    Returns every name with its prediction. ``PipelineModel.load`` reads the model back for
-    ``kingdoms.predict``.
+    Returns every name with its prediction. The model is a Parquet table for ``kingdoms.predict``.
     """
     spark = occurrences.sparkSession
     files.require_absent(spark, target)
     names = materialize(kingdoms.labelled_names(occurrences))
     model = kingdoms.train(names.where("name_set = 'train'"))
-    if model is not None:
-        model.save(f"{target}/model")
-    predictions = kingdoms.predict(names, model)
+    model.write.parquet(f"{target}/model")
+    saved = spark.read.schema(model.schema).parquet(f"{target}/model")
+    predictions = materialize(kingdoms.predict(names, saved))
     files.write_json(spark, f"{target}/accuracy.json", kingdoms.accuracy(predictions))
     return predictions
