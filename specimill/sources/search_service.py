@@ -3,27 +3,50 @@
 from __future__ import annotations
 
 import json
-import sys
 import time
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from http import HTTPStatus
+from typing import NamedTuple
 from urllib.error import HTTPError
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
+from specimill.shipping import ship_package
 from specimill.sources.bulk_actions import index_action
-from specimill.sources.task_files import rows_of
 
-# Tasks receive this module's code itself, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+DEFAULT_PORT = 9200
+DEFAULT_TRIES = 4
+ACCEPTED, POSTPONED, REFUSED = "accepted", "postponed", "refused"
 
 _TIMEOUT_SECONDS = 120
+_TRY_LATER = (None, HTTPStatus.TOO_MANY_REQUESTS, HTTPStatus.SERVICE_UNAVAILABLE)
+_OUTCOME = pa.schema(
+    [("tries", pa.int32()), ("outcome", pa.string()), ("status", pa.int32())]
+    + [("error_type", pa.string()), ("error_reason", pa.string())]
+)
+
+
+class Reply(NamedTuple):
+    """What the service said of one document. Without a status, no answer came back."""
+
+    status: int | None = None
+    error_type: str | None = None
+    error_reason: str | None = None
+
+    @property
+    def outcome(self) -> str:
+        """Whether the document is accepted, refused, or may be sent again."""
+        if self.status in _TRY_LATER:
+            return POSTPONED
+        return ACCEPTED if 200 <= self.status <= 299 else REFUSED
 
 
 def post(url: str, body: bytes) -> dict:
@@ -35,73 +58,99 @@ def post(url: str, body: bytes) -> dict:
 
 @dataclass(frozen=True)
 class SearchService:
-    """An index that any of the ``nodes``, such as ``http://search-1:9200``, can write to.
+    """An index that any of the ``nodes``, such as ``search-1`` or ``https://a:443``, can write to.
 
     Pass another ``transport`` than ``post`` for a service that asks for credentials.
     """
 
     nodes: Sequence[str]
     index: str
+    port: int = DEFAULT_PORT
+    tries: int = DEFAULT_TRIES
     request_bytes: int = 5 * 1024 * 1024
-    attempts: int = 6
-    first_pause_seconds: float = 1.0
+    first_pause_seconds: float = 2.0
     transport: Callable[[str, bytes], dict] = post
 
+    def __post_init__(self) -> None:
+        if not self.nodes or self.tries < 1:
+            raise ValueError("A search service needs at least one node and one try")
+
+    def ask(self, actions: list[bytes], try_no: int) -> list[Reply]:
+        """Send one request. Each further try waits longer, and goes to the next node.
+
+        A node that fails postpones all documents. A request that is wrong as a whole is an error.
+        """
+        time.sleep(self.first_pause_seconds * (2 ** (try_no - 1) - 1))
+        node = self.nodes[(TaskContext.get().partitionId() + try_no - 1) % len(self.nodes)]
+        try:
+            items = self.transport(self._bulk_url(node), b"".join(actions))["items"]
+        except OSError as error:
+            if isinstance(error, HTTPError) and error.code < 500 and error.code not in _TRY_LATER:
+                raise
+            return [Reply(None, type(error).__name__, str(error))] * len(actions)
+        answers = [(item["index"]["status"], item["index"].get("error", {})) for item in items]
+        return [Reply(status, error.get("type"), error.get("reason")) for status, error in answers]
+
+    def _bulk_url(self, node: str) -> str:
+        url = urlsplit(node.rstrip("/") if "://" in node else f"http://{node}")
+        address = url.netloc if url.port else f"{url.netloc}:{self.port}"
+        return f"{url.scheme}://{address}{url.path}/{quote(self.index, safe='')}/_bulk"
+
+
+def with_recorded_replies(documents: DataFrame, replies: DataFrame, tries: int) -> DataFrame:
+    """Let rows of ``pair_seq``, ``try_no`` and a reply stand in for the service, for a rehearsal."""
+    entries = F.collect_set(F.struct("try_no", F.struct(*Reply._fields).alias("reply")))
+    used = replies.where(F.col("try_no").between(1, tries))
+    return documents.join(used.groupBy("pair_seq").agg(entries.alias("recorded")), "pair_seq", "left")
+
 
 def send_documents(documents: DataFrame, service: SearchService) -> DataFrame:
-    """The documents that the service refuses, with its ``reason``. Computing them sends all.
+    """Rows of ``doc_id`` and ``doc_json``, with their ``tries``, ``outcome`` and last reply.
 
-    Each partition is one writer. Ids have to be distinct; a repeated task then does no harm.
+    Computing them sends them, and again those that are postponed. Each partition is one writer.
+    Rows that come ``with_recorded_replies`` get those, and nothing is sent.
     """
+    ship_package(documents.sparkSession)
+    kept = documents.drop("recorded").schema
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _requests(rows_of(batches), service.request_bytes):
-            if refused := list(_deliver(rows, service)):
-                yield pa.RecordBatch.from_pylist(refused)
+        for request in _requests(batches, service.request_bytes):
+            outcomes = pa.RecordBatch.from_pylist(_deliver(request, service), _OUTCOME)
+            columns = [*request.select(kept.names).columns, *outcomes.columns]
+            yield pa.record_batch(columns, [*kept.names, *_OUTCOME.names])
 
     action = F.concat(index_action(F.col("doc_id"), F.col("doc_json")), F.lit("\n"))
-    actions = documents.select("doc_id", action.cast("binary").alias("action"))
-    return actions.mapInArrow(send, "doc_id string, action binary, reason string")
+    actions = documents.withColumn("action", action.cast("binary"))
+    return actions.mapInArrow(send, StructType([*kept, *from_arrow_schema(_OUTCOME)]))
 
 
-def _requests(rows: Iterable[dict], limit: int) -> Iterator[list[dict]]:
+def _requests(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Runs of rows whose actions take ``limit`` bytes at most; a larger action goes alone."""
-    request, size = [], 0
-    for row in rows:
-        if request and size + len(row["action"]) > limit:
-            yield request
-            request, size = [], 0
-        request.append(row)
-        size += len(row["action"])
-    if request:
-        yield request
-
-
-def _deliver(rows: list[dict], service: SearchService) -> Iterator[dict]:
-    """Send until each row is taken or refused for good, trying the next node after each pause."""
-    first_node, failure = TaskContext.get().partitionId(), None
-    for attempt in range(service.attempts):
-        if attempt:
-            time.sleep(service.first_pause_seconds * 2 ** (attempt - 1))
-        node = service.nodes[(first_node + attempt) % len(service.nodes)]
-        url = f"{node.rstrip('/')}/{quote(service.index, safe='')}/_bulk"
-        try:
-            answer = service.transport(url, b"".join(row["action"] for row in rows))
-        except OSError as error:
-            if isinstance(error, HTTPError) and not _may_pass(error.code):
-                raise
-            failure = error
-            continue
-        sent, rows = rows, []
-        for row, item in zip(sent, answer["items"], strict=True):
-            if _may_pass(item["index"]["status"]):
-                rows.append(row)
-            elif "error" in item["index"]:
-                yield {**row, "reason": json.dumps(item["index"]["error"])}
-        if not rows:
-            return
-    raise ConnectionError(f"The search service did not take {len(rows)} documents") from failure
-
-
-def _may_pass(status: int) -> bool:
-    return status == HTTPStatus.TOO_MANY_REQUESTS or status >= HTTPStatus.INTERNAL_SERVER_ERROR
+    for batch in filter(len, batches):
+        start = size = 0
+        for place, action in enumerate(batch["action"]):
+            if place > start and size + len(action.as_buffer()) > limit:
+                yield batch[start:place]
+                start, size = place, 0
+            size += len(action.as_buffer())
+        yield batch[start:]
+
+
+def _deliver(request: pa.RecordBatch, service: SearchService) -> list[dict]:
+    outcomes, pending = [{}] * len(request), list(range(len(request)))
+    for try_no in range(1, service.tries + 1):
+        replies = _replies(request.take(pending), try_no, service)
+        for row, reply in zip(pending, replies, strict=True):
+            outcomes[row] = {"tries": try_no, "outcome": reply.outcome, **reply._asdict()}
+        if not (pending := [row for row in pending if outcomes[row]["outcome"] == POSTPONED]):
+            break
+    return outcomes
+
+
+def _replies(request: pa.RecordBatch, try_no: int, service: SearchService) -> list[Reply]:
+    if "recorded" not in request.schema.names:
+        return service.ask(request["action"].to_pylist(), try_no)
+    return [
+        next((Reply(**it["reply"]) for it in recorded or () if it["try_no"] == try_no), Reply())
+        for recorded in request["recorded"].to_pylist()
+    ]
