@@ -10,16 +10,16 @@ from collections.abc import Sequence
 
 from specimill.commands import COMMANDS
 from specimill.scratch import scratch_scope
-from specimill.session import session_builder
+from specimill.session import catalog_settings, session_builder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. An unknown or missing option ends the program before Spark is started."""
     options = vars(build_parser().parse_args(arguments))
-    name = options.pop("command")
+    name, catalog = options.pop("command"), catalog_settings(options.pop("metastore"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = session_builder(f"specimill {name}").getOrCreate()
+    spark = session_builder(f"specimill {name}").config(map=catalog).getOrCreate()
     with scratch_scope(spark):
         COMMANDS[name](spark, **options)
 
@@ -29,6 +29,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="specimill", description="Spark jobs for a specimen object store and its search index."
     )
+    parser.add_argument("--metastore", help="URIs of a Hive metastore other than the site's own")
     choices = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, function in COMMANDS.items():
         description = inspect.getdoc(function).replace("``", "")

@@ -109,11 +109,16 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
         raise FileExistsError(f"{path} was written by another job in the meantime")
 
 
+def batch_folder(folder: str, batch_id: int) -> str:
+    """Where ``publish_batch`` puts a batch."""
+    return f"{folder}/batch-{batch_id:010d}"
+
+
 def publish_batch(
     spark: SparkSession, folder: str, batch_id: int, write: Callable[[str], None]
 ) -> None:
     """Add a stream's batch to ``folder`` exactly once, however often the batch is replayed."""
-    path = f"{folder}/batch-{batch_id:010d}"
+    path = batch_folder(folder, batch_id)
     if not exists(spark, path):
         publish(spark, path, write)
 

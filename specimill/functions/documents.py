@@ -162,10 +162,14 @@ def modified_on(document: Column) -> Column:
     return value_of(document, MODIFIED_ON).try_cast("bigint")
 
 
+def indexed_pointers(document: Column) -> Column:
+    """The content that a fully parsed document holds, as a map from pointer to list of texts."""
+    return F.map_filter(document, lambda name, _: name.startswith(POINTER_PREFIX))
+
+
 def indexed_texts(document: Column) -> Column:
-    """The content that a fully parsed document holds, as a map of texts by content field name."""
-    pointers = F.map_filter(document, lambda name, _: name.startswith(POINTER_PREFIX))
-    values = F.transform_values(pointers, lambda _, texts: F.get(texts, 0))
+    """The same for flat content, as a map of texts by content field name."""
+    values = F.transform_values(indexed_pointers(document), lambda _, texts: F.get(texts, 0))
     return F.transform_keys(values, lambda name, _: F.substr(name, F.lit(2)))
 
 

@@ -11,6 +11,7 @@ from specimill.functions import keys, objects
 from specimill.functions.columns import first_match
 from specimill.model import LoadStamp
 from specimill.operators import lookups, pairing, specimens, staged
+from specimill.operators.changes import Rows
 from specimill.operators.parsing import with_object
 
 
@@ -19,7 +20,7 @@ def _digest_of(text: str) -> Column:
 
 
 def source_changes(
-    occurrences: DataFrame, store: DataFrame, modulus: int, stamp: LoadStamp
+    occurrences: DataFrame, store: Rows, modulus: int, stamp: LoadStamp
 ) -> DataFrame:
     """The ``outcome`` for each loaded or loadable ``id``: created, updated, deleted or unchanged.
 
@@ -29,9 +30,10 @@ def source_changes(
     source = specimens.specimen_objects(specimens.current_specimens(occurrences, "id"), stamp)
     # Other ids under the same prefix were made by hand, and are left alone.
     minted = rf"\A{re.escape(specimens.id_prefix(occurrences.sparkSession))}/-?[0-9]+\z"
-    loaded = store.where(keys.id_from_key(F.col("row_key")).rlike(minted))
-    stored = lookups.sound_objects(loaded, modulus, "metadata").select(
-        "id", F.col("object.metadata").alias("stored"), _digest_of("object_json").alias("digest")
+    is_loaded = keys.id_from_key(F.col("row_key")).rlike(minted)
+    details = {"stored": F.col("object.metadata"), "digest": _digest_of("object_json")}
+    stored = store.transform(
+        lambda rows: lookups.sound_details(rows.where(is_loaded), modulus, "metadata", **details)
     )
     outcome = first_match(
         (F.isnull("digest"), "created"),
@@ -78,7 +80,7 @@ def field_changes(occurrences: DataFrame, store: DataFrame, modulus: int) -> Dat
     )
 
 
-def load_effects(pairs: DataFrame, store: DataFrame, modulus: int) -> DataFrame:
+def load_effects(pairs: DataFrame, store: Rows, modulus: int) -> DataFrame:
     """The ``effect`` that loading each staged id would have, and whether it ``goes_back`` in time.
 
     Effects are new, replaces_damaged, same_content, loses_edit (someone has changed the stored
@@ -93,12 +95,15 @@ def load_effects(pairs: DataFrame, store: DataFrame, modulus: int) -> DataFrame:
         F.col("object.metadata.modifiedOn").alias("staged_time"),
         _digest_of("co").alias("staged_digest"),
     )
-    stored = with_object(lookups.filled_rows(store), "object_json", "metadata").select(
+    summary = (
         "row_key",
         F.col("object.id").eqNullSafe(keys.id_from_key(F.col("row_key"))).alias("intact"),
         "object.metadata",
         F.when(F.isnotnull("object"), _digest_of("object_json")).alias("digest"),
     )
+    stored = store.transform(
+        lambda rows: with_object(lookups.filled_rows(rows), "object_json", "metadata").select(*summary)
+    )
     stored_time = F.col("metadata.modifiedOn")
     effect = first_match(
         (F.isnull("intact"), "new"),

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specimill.functions import documents, keys, objects
 from specimill.functions.columns import first_match
 from specimill.functions.nested import nested_pointers
 from specimill.operators import lookups
-from specimill.operators.changes import REMOVED, as_changes
+from specimill.operators.changes import REMOVED, Rows, as_changes
 from specimill.operators.parsing import with_document, with_object
 
 _DOCUMENT_SOURCES = ("type", "metadata")
@@ -24,12 +24,14 @@ def with_search_document(rows: DataFrame, indexed_at: int, nested: bool = False)
     return _from_parsed(with_object(rows, "object_json", *_DOCUMENT_SOURCES), indexed_at, nested)
 
 
-def store_documents(
-    store: DataFrame, modulus: int, indexed_at: int, nested: bool = False
-) -> DataFrame:
-    """``with_search_document`` for the sound rows of a store."""
-    sound = lookups.sound_objects(store, modulus, *_DOCUMENT_SOURCES)
-    return _from_parsed(sound, indexed_at, nested)
+def store_documents(store: Rows, modulus: int, indexed_at: int, nested: bool = False) -> DataFrame:
+    """``row_key``, ``doc_id`` and ``doc_json`` for the sound rows of a store."""
+
+    def build(rows: DataFrame) -> DataFrame:
+        sound = lookups.sound_objects(rows, modulus, *_DOCUMENT_SOURCES)
+        return _from_parsed(sound, indexed_at, nested).select("row_key", "doc_id", "doc_json")
+
+    return store.transform(build)
 
 
 def _from_parsed(parsed: DataFrame, indexed_at: int, nested: bool) -> DataFrame:
@@ -45,32 +47,47 @@ def _from_parsed(parsed: DataFrame, indexed_at: int, nested: bool) -> DataFrame:
     return parsed.withColumns({"doc_id": identifier, "doc_json": document}).drop("object")
 
 
-def index_changes(store_changes: DataFrame, indexed_at: int) -> DataFrame:
+def index_changes(store_changes: DataFrame, indexed_at: int, nested: bool) -> DataFrame:
     """The changes that keep an index in step with the given changes to its store."""
     doc_id = keys.id_from_key(F.col("row_key")).alias("doc_id")
-    built = with_search_document(store_changes.where(~F.col(REMOVED)), indexed_at)
+    built = with_search_document(store_changes.where(~F.col(REMOVED)), indexed_at, nested)
     return as_changes(built, store_changes.where(REMOVED).select(doc_id))
 
 
-def reconcile(store: DataFrame, index: DataFrame, modulus: int) -> DataFrame:
+def stored_content(text: Column, nested: bool) -> Column:
+    """The map of an object's content that should equal the ``indexed_content`` of its document."""
+    return nested_pointers(objects.content_node(text)) if nested else objects.field_texts(text)
+
+
+def indexed_content(document: Column, nested: bool) -> Column:
+    """The content that a fully parsed document holds."""
+    return documents.indexed_pointers(document) if nested else documents.indexed_texts(document)
+
+
+def reconcile(store: Rows, index: Rows, modulus: int, nested: bool = False) -> DataFrame:
     """The ``status`` of every id that has a sound object or an index row.
 
     It is the first that applies of not_indexed, orphan, bad_document, index_behind, index_ahead,
     content_differs and in_sync. Both sides shrink to a time and a digest before they are joined.
     """
-    stored = lookups.sound_objects(store, modulus, "metadata").select(
-        "id",
-        "row_key",
-        F.col("object.metadata.modifiedOn").alias("stored_modified_on"),
-        objects.content_digest(objects.field_texts(F.col("object_json"))).alias("stored_digest"),
-    )
     document = F.col("document")
-    indexed = with_document(index, "doc_json").select(
-        F.col("doc_id").alias("id"),
-        documents.value_of(document, "id").eqNullSafe(F.col("doc_id")).alias("has_own_id"),
-        documents.modified_on(document).alias("indexed_modified_on"),
-        documents.value_of(document, documents.MODIFIED_ON).alias("indexed_time_text"),
-        objects.content_digest(documents.indexed_texts(document)).alias("indexed_digest"),
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return with_document(rows, "doc_json").select(
+            "doc_id",
+            documents.value_of(document, "id").eqNullSafe(F.col("doc_id")).alias("has_own_id"),
+            documents.modified_on(document).alias("indexed_modified_on"),
+            documents.value_of(document, documents.MODIFIED_ON).alias("indexed_time_text"),
+            objects.content_digest(indexed_content(document, nested)).alias("indexed_digest"),
+        )
+
+    indexed = index.transform(summarise).withColumnRenamed("doc_id", "id")
+    stored = lookups.sound_details(
+        store,
+        modulus,
+        "metadata",
+        stored_modified_on=F.col("object.metadata.modifiedOn"),
+        stored_digest=objects.content_digest(stored_content(F.col("object_json"), nested)),
     )
     # Inside an array, null compares as the lowest value instead of making the comparison null.
     stored_time, indexed_time = F.array("stored_modified_on"), F.array("indexed_modified_on")
@@ -93,7 +110,7 @@ def reconcile(store: DataFrame, index: DataFrame, modulus: int) -> DataFrame:
     )
 
 
-def plan_index_repair(store: DataFrame, index: DataFrame, modulus: int) -> DataFrame:
+def plan_index_repair(store: Rows, index: Rows, modulus: int, nested: bool) -> DataFrame:
     """Per ``doc_id``, its ``row_key`` and an ``outcome``: added, removed, kept or rebuilt."""
     status = F.col("status")
     same_time = F.col("indexed_time_text").eqNullSafe(F.col("stored_modified_on").cast("string"))
@@ -103,6 +120,6 @@ def plan_index_repair(store: DataFrame, index: DataFrame, modulus: int) -> DataF
         ((status == "in_sync") & same_time, "kept"),
         otherwise="rebuilt",
     )
-    return reconcile(store, index, modulus).select(
+    return reconcile(store, index, modulus, nested).select(
         F.col("id").alias("doc_id"), "row_key", outcome.alias("outcome")
     )

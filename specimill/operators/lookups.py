@@ -41,12 +41,6 @@ def rows_at(store: DataFrame, wanted: DataFrame) -> DataFrame:
     return filled_rows(store).join(wanted.select("row_key").distinct(), "row_key", "left_semi")
 
 
-def get_one(store: DataFrame, object_id: str, modulus: int) -> DataFrame:
-    """The row of one id, if it is present. The key is pushed down into the scan."""
-    key = store.sparkSession.range(1).select(keys.row_key(F.lit(object_id), modulus)).first()[0]
-    return filled_rows(store).where(F.col("row_key") == key)
-
-
 def get_many(store: DataFrame, requests: DataFrame, modulus: int, *details: str) -> DataFrame:
     """Answer ``request_id`` and ``object_id`` rows with the stored text and its named ``details``.
 

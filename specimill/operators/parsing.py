@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specimill.functions import documents, objects
-from specimill.model import NAME_FIELD
+from specimill.model import LINK_FIELD, NAME_FIELD
+from specimill.operators.changes import Rows
 
 # What reports can tell about an object: by column name, the member that holds it.
 _OBJECT_MEMBERS = {
@@ -22,6 +23,7 @@ _OBJECT_MEMBERS = {
     "scientific_name": f"content.{NAME_FIELD}",
     "event_date": "content.eventDate",
     "content_id": "content.id",
+    "target": f"content.{LINK_FIELD}",
     "content_fields": "content",
     "payload_count": "payloads",
 }
@@ -30,6 +32,7 @@ _OBJECT_MEMBERS = {
 _DOCUMENT_FIELDS = {
     "document_id": "id",
     "indexed_name": documents.POINTER_PREFIX + NAME_FIELD,
+    "indexed_target": documents.POINTER_PREFIX + LINK_FIELD,
     "sort_name": documents.SORT_PREFIX + documents.POINTER_PREFIX + NAME_FIELD,
     "objmodified": "objmodified",
     "dtindexed": "dtindexed",
@@ -107,3 +110,13 @@ def with_document_details(rows: DataFrame, *details: str, text: str = "doc_json"
     names = [_DOCUMENT_FIELDS[detail] for detail in details]
     parsed = with_document(rows, text, None if None in names else names)
     return parsed.withColumns({detail: read(detail) for detail in details}).drop("document")
+
+
+def object_details(store: Rows, *details: str) -> DataFrame:
+    """``row_key`` and the named details of every row of a store, without its text."""
+    return store.transform(lambda rows: with_object_details(rows, *details).drop("object_json"))
+
+
+def document_details(index: Rows, *details: str) -> DataFrame:
+    """``doc_id`` and the named details of every row of an index, without its text."""
+    return index.transform(lambda rows: with_document_details(rows, *details).drop("doc_json"))

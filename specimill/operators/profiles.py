@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from specimill.functions import documents, json_text, keys
 from specimill.operators import lookups, staged
+from specimill.operators.changes import Rows
 from specimill.operators.parsing import with_computed, with_document
 from specimill.scratch import materialize
 
@@ -58,7 +59,7 @@ def key_parts(store: DataFrame, strict: bool = False) -> DataFrame:
 
 def salt_balance(pairs: DataFrame, moduli: Sequence[int]) -> DataFrame:
     """Objects and bytes per salt for each store size. An even share has a ``load_ratio`` of 1."""
-    readable, _ = staged.split_objects(pairs)
+    readable = staged.with_object_id(pairs).where(F.isnotnull("id"))
     sizes = readable.select("id", "write_order", F.octet_length("co").alias("bytes"))
     used = (
         staged.last_written(sizes, "id")
@@ -80,20 +81,21 @@ def salt_balance(pairs: DataFrame, moduli: Sequence[int]) -> DataFrame:
     )
 
 
-def region_report(store: DataFrame, modulus: int) -> DataFrame:
+def region_report(store: Rows, modulus: int) -> DataFrame:
     """Rows, sound rows, bytes and key bounds of each key range of the store, empty ones too."""
+    measures = ["row_key", "sound", F.octet_length("object_json").alias("bytes")]
     used = (
-        lookups.inspect_rows(store, modulus)
+        store.transform(lambda rows: lookups.inspect_rows(rows, modulus).select(*measures))
         .groupBy(keys.region_of(F.col("row_key"), modulus).alias("region_no"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_if("sound").alias("sound_rows"),
-            F.sum(F.octet_length("object_json")).alias("object_bytes"),
+            F.sum("bytes").alias("object_bytes"),
             F.min("row_key").alias("first_key"),
             F.max("row_key").alias("last_key"),
         )
     )
-    regions = store.sparkSession.range(modulus + 1).selectExpr("int(id) AS region_no")
+    regions = used.sparkSession.range(modulus + 1).selectExpr("int(id) AS region_no")
     return regions.join(used, "region_no", "left").fillna(0)
 
 

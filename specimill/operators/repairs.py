@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from specimill.functions import documents, keys, objects
+from specimill.functions import documents, json_text, keys, objects
 from specimill.functions.columns import first_match
-from specimill.model import DATASET_FIELD
+from specimill.model import DATASET_FIELD, LINK_FIELD
 from specimill.operators import lookups
-from specimill.operators.changes import as_changes
+from specimill.operators.changes import Rows, as_changes
 from specimill.operators.parsing import content_field, with_computed, with_document, with_object
 from specimill.scratch import materialize
 
@@ -31,15 +31,20 @@ def with_problem(store: DataFrame, modulus: int) -> DataFrame:
     return inspected.withColumn("problem", F.when(~F.col("sound"), problem))
 
 
-def unsound_rows(store: DataFrame, modulus: int) -> DataFrame:
+def unsound_rows(store: Rows, modulus: int) -> DataFrame:
     """The rows that are not sound, whole, with their problem as ``reason``."""
-    unsound = with_problem(store, modulus).where(~F.col("sound"))
-    return unsound.select("row_key", "object_json", F.col("problem").alias("reason"))
 
+    def unsound(rows: DataFrame) -> DataFrame:
+        found = with_problem(rows, modulus).where(~F.col("sound"))
+        return found.select("row_key", "object_json", F.col("problem").alias("reason"))
 
-def audit_keys(store: DataFrame, modulus: int) -> DataFrame:
+    return store.transform(unsound)
+
+
+def audit_keys(store: Rows, modulus: int) -> DataFrame:
     """The ``problem`` of each row that is not sound, and whether its object ``has_sound_copy``."""
-    rows = materialize(with_problem(store, modulus).select("row_key", "problem", "proper_key"))
+    findings = ["row_key", "problem", "proper_key"]
+    rows = materialize(store.transform(lambda part: with_problem(part, modulus).select(*findings)))
     sound_keys = rows.where(F.isnull("problem")).select(F.col("row_key").alias("sound_key"))
     misplaced = rows.dropna(subset=["problem", "proper_key"])
     return (
@@ -49,17 +54,22 @@ def audit_keys(store: DataFrame, modulus: int) -> DataFrame:
     )
 
 
-def newest_copies(store: DataFrame, modulus: int) -> DataFrame:
+def newest_copies(store: Rows, modulus: int) -> DataFrame:
     """Per id: its proper ``row_key``, the ``source_key`` of the copy to keep, and its ``copies``.
 
     The latest modification wins, then the row that is already sound, then the smallest key.
     """
-    readable = lookups.inspect_rows(store, modulus, "metadata").where(F.isnotnull("object"))
     modified = F.col("object.metadata.modifiedOn")
     preference = F.struct(modified.isNull(), F.bitwise_not(modified), ~F.col("sound"), "row_key")
+
+    def copies(rows: DataFrame) -> DataFrame:
+        readable = lookups.inspect_rows(rows, modulus, "metadata").where(F.isnotnull("object"))
+        return readable.select("row_key", "proper_key", preference.alias("preference"))
+
     return (
-        readable.groupBy("proper_key")
-        .agg(F.min(preference)["row_key"].alias("source_key"), F.count("*").alias("copies"))
+        store.transform(copies)
+        .groupBy("proper_key")
+        .agg(F.min("preference")["row_key"].alias("source_key"), F.count("*").alias("copies"))
         .withColumnRenamed("proper_key", "row_key")
     )
 
@@ -85,14 +95,15 @@ def key_repairs(store: DataFrame, kept: DataFrame) -> DataFrame:
     return as_changes(moved, store.select("row_key").join(kept, "row_key", "left_anti"))
 
 
-def resalted(store: DataFrame, modulus: int, new_modulus: int) -> DataFrame:
-    """The sound rows, under their keys in a store with ``new_modulus`` salts."""
-    new_key = keys.row_key(F.col("id"), new_modulus)
-    return lookups.sound_objects(store, modulus).select(new_key.alias("row_key"), "object_json")
+def resalted(store: Rows, modulus: int, new_modulus: int) -> DataFrame:
+    """Each row with its ``new_key`` for ``new_modulus`` salts, and a ``reason`` if it is unsound."""
+    new_key = keys.row_key(F.col("object.id"), new_modulus).alias("new_key")
+    columns = ["row_key", "object_json", F.col("problem").alias("reason"), new_key]
+    return store.transform(lambda rows: with_problem(rows, modulus).select(*columns))
 
 
 def plan_migration(
-    store: DataFrame, modulus: int, old_prefixes: Sequence[str], new_prefix: str
+    store: Rows, modulus: int, old_prefixes: Sequence[str], new_prefix: str
 ) -> DataFrame:
     """Old and new id and key of each sound object under an old prefix, and its ``outcome``.
 
@@ -104,7 +115,7 @@ def plan_migration(
         for prefix in old_prefixes
     ]
     claims = (
-        lookups.sound_objects(store, modulus)
+        lookups.sound_details(store, modulus)
         .select(
             identifier.alias("old_id"),
             F.col("row_key").alias("old_key"),
@@ -123,29 +134,57 @@ def plan_migration(
     )
 
 
-def migration_changes(store: DataFrame, plan: DataFrame) -> DataFrame:
-    """The changes that carry out the moves of ``plan_migration``."""
-    moves = plan.where(F.col("outcome") == "moved").withColumnRenamed("old_key", "row_key")
-    text = objects.change_id(F.col("object_json"), F.col("old_id"), F.col("new_id"))
-    renamed = store.join(moves, "row_key").select(
-        F.col("new_key").alias("row_key"), text.alias("object_json")
+def plan_links(store: Rows, modulus: int, plan: DataFrame) -> DataFrame:
+    """``old_id``, ``old_key`` and ``old_target`` of each sound object that links to another.
+
+    ``new_target`` is the id that ``plan_migration`` moves its target to, or null if that stays.
+    """
+    target = json_text.variant_string(F.col("object.content")[LINK_FIELD])
+    links = lookups.sound_details(store, modulus, "content", old_target=target)
+    moves = _moves(plan).selectExpr("old_id AS old_target", "new_id AS new_target")
+    return (
+        links.where(F.isnotnull("old_target"))
+        .join(moves, "old_target", "left")
+        .selectExpr("id AS old_id", "row_key AS old_key", "old_target", "new_target")
     )
-    return as_changes(renamed, moves.select("row_key"))
 
 
-def withdrawn_entries(occurrences: DataFrame, store: DataFrame, index: DataFrame) -> DataFrame:
-    """``target``, ``entry_key`` and ``dataset_key`` of rows whose dataset has left the source."""
+def migration_changes(store: DataFrame, plan: DataFrame, links: DataFrame | None) -> DataFrame:
+    """The changes that carry out ``plan_migration`` and, if they are given, ``plan_links``."""
+    edits, new_strings = _moves(plan), {}
+    if links is not None:
+        edits = edits.join(links.where(F.isnotnull("new_target")), ["old_id", "old_key"], "full")
+        new_strings[LINK_FIELD] = F.col("new_target")
+    new_id = F.coalesce("new_id", "old_id")
+    text = objects.change_id(F.col("object_json"), F.col("old_id"), new_id, **new_strings)
+    edited = store.join(edits, F.col("row_key") == F.col("old_key")).select(
+        F.coalesce("new_key", "old_key").alias("row_key"), text.alias("object_json")
+    )
+    return as_changes(edited, _moves(plan).selectExpr("old_key AS row_key"))
+
+
+def _moves(plan: DataFrame) -> DataFrame:
+    return plan.where(F.col("outcome") == "moved")
 
-    def entries_of(target: str, rows: DataFrame, key: str, dataset: Column) -> DataFrame:
-        return with_computed(rows, "dataset_key", dataset).select(
-            F.lit(target).alias("target"), F.col(key).alias("entry_key"), "dataset_key"
-        )
 
+def withdrawn_entries(occurrences: DataFrame, store: Rows, index: Rows) -> DataFrame:
+    """``target``, ``entry_key`` and ``dataset_key`` of rows whose dataset has left the source."""
     pointer = documents.POINTER_PREFIX + DATASET_FIELD
-    stored = with_object(store, "object_json", "content")
-    indexed = with_document(index, "doc_json", [pointer])
-    entries = entries_of("store", stored, "row_key", content_field(DATASET_FIELD)).union(
-        entries_of("index", indexed, "doc_id", documents.value_of(F.col("document"), pointer))
+
+    def stored(rows: DataFrame) -> DataFrame:
+        parsed, dataset = with_object(rows, "object_json", "content"), content_field(DATASET_FIELD)
+        return with_computed(parsed, "dataset_key", dataset).select("row_key", "dataset_key")
+
+    def indexed(rows: DataFrame) -> DataFrame:
+        parsed = with_document(rows, "doc_json", [pointer])
+        dataset = documents.value_of(F.col("document"), pointer)
+        return with_computed(parsed, "dataset_key", dataset).select("doc_id", "dataset_key")
+
+    entries = (
+        store.transform(stored)
+        .select(F.lit("store"), "*")
+        .union(index.transform(indexed).select(F.lit("index"), "*"))
+        .toDF("target", "entry_key", "dataset_key")
     )
     live = materialize(occurrences.select(F.col("datasetkey").alias("dataset_key")).distinct())
     return entries.dropna().join(live, "dataset_key", "left_anti").select(*entries.columns)

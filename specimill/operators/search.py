@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specimill.functions import documents
+from specimill.operators.changes import Rows
 from specimill.operators.grouping import (
     LEADING_ROWS,
     broadcast_if_small,
@@ -31,12 +32,12 @@ def _field_searches(searches: DataFrame, shown_field: Column, *more: Column) ->
     )
 
 
-def _parsed_for(asked: DataFrame, index: DataFrame) -> DataFrame:
+def _parsed_for(asked: DataFrame, index: Rows) -> DataFrame:
     """``doc_id`` and ``document``, with only the fields that are used unless those are many."""
     used = asked.select(F.explode(F.array("field_name", "shown_field"))).dropna().distinct()
     names = sorted(row[0] for row in used.take(_MAX_FIELDS_PARSED_BY_NAME + 1))
-    few = len(names) <= _MAX_FIELDS_PARSED_BY_NAME
-    return with_document(index, "doc_json", names if few else None).select("doc_id", "document")
+    wanted = names if len(names) <= _MAX_FIELDS_PARSED_BY_NAME else None
+    return index.transform(lambda rows: with_document(rows, "doc_json", wanted).drop("doc_json"))
 
 
 def _hits(asked: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def _hits(asked: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def field_pages(searches: DataFrame, index: DataFrame) -> DataFrame:
+def field_pages(searches: DataFrame, index: Rows) -> DataFrame:
     """The requested page of each field search, with ``hit_no`` from 1 and its ``total_hits``.
 
     Hits are ordered by the sort twin of ``sort_field`` as text, nulls last, then by ``doc_id``.
@@ -80,7 +81,7 @@ def field_pages(searches: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def facet_counts(searches: DataFrame, index: DataFrame) -> DataFrame:
+def facet_counts(searches: DataFrame, index: Rows) -> DataFrame:
     """The number of ``hits`` of each field search per value of its ``facet_field``."""
     asked = _field_searches(searches.dropna(subset="facet_field"), F.col("facet_field"))
     return (
@@ -97,7 +98,7 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.array_join(runs, " ")), " "), "")
 
 
-def free_text_hits(searches: DataFrame, index: DataFrame, top: int = 10) -> DataFrame:
+def free_text_hits(searches: DataFrame, index: Rows, top: int = 10) -> DataFrame:
     """The ``top`` documents of each free-text search by BM25 ``score`` over the catch-all field."""
     sought = searches.where(F.col("field_name") == documents.CATCH_ALL).select(
         "search_id", F.explode(F.array_distinct(words(F.col("search_text")))).alias("word")
@@ -122,19 +123,26 @@ def free_text_hits(searches: DataFrame, index: DataFrame, top: int = 10) -> Data
     )
 
 
-def _postings(index: DataFrame, sought: DataFrame) -> DataFrame:
+def _postings(index: Rows, sought: DataFrame) -> DataFrame:
     """How often each readable document ``repeats`` each sought word, and its ``length`` in words.
 
     Every document also gets a posting for the empty word, from which the corpus is measured.
     """
-    readable = with_document(index, "doc_json", [documents.CATCH_ALL]).dropna(subset="document")
     text = F.concat_ws(" ", F.col("document")[documents.CATCH_ALL])
-    empty_word = index.sparkSession.range(1, numPartitions=1).select(F.lit(""))
+    empty_word = sought.sparkSession.range(1, numPartitions=1).select(F.lit(""))
+    wanted = broadcast_if_small(sought.union(empty_word))
+
+    def uses(rows: DataFrame) -> DataFrame:
+        readable = with_document(rows, "doc_json", [documents.CATCH_ALL]).dropna(subset="document")
+        return (
+            with_computed(readable, "words", words(text))
+            .withColumn("length", F.size("words"))
+            .select("doc_id", "length", F.explode(F.array_append("words", "")).alias("word"))
+            .join(wanted, "word", "left_semi")
+        )
+
     return (
-        with_computed(readable, "words", words(text))
-        .withColumn("length", F.size("words"))
-        .select("doc_id", "length", F.explode(F.array_append("words", "")).alias("word"))
-        .join(broadcast_if_small(sought.union(empty_word)), "word", "left_semi")
+        index.transform(uses)
         .groupBy("doc_id", "length", "word")
         .agg(F.count("*").alias("repeats"))
     )

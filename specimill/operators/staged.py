@@ -7,23 +7,39 @@ from pyspark.sql import functions as F
 
 from specimill.functions import documents, keys, objects
 from specimill.functions.columns import first_match
-from specimill.operators.grouping import first_per_key
+from specimill.operators import indexing
+from specimill.operators.grouping import broadcast_if_small, first_per_key
 from specimill.operators.parsing import with_computed, with_document, with_object
+from specimill.scratch import materialize
 
-# A key that is not among this many commonest has too small a share to hold a job up.
-_MAX_CROWDED_KEYS = 10_000
+# An id with more copies than this loses all but its last before any text is shuffled.
+_COPIES_WORTH_THINNING = 1000
 
 
-def split_objects(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pairs with a readable object, given its ``id``, and the others, given a ``reason``."""
+def with_object_id(pairs: DataFrame) -> DataFrame:
+    """Add the ``id`` of each object, null if it is unreadable. Only those pairs keep their ``es``."""
     identified = with_computed(pairs, "id", objects.object_id(F.col("co")))
-    return _split(identified, "id", "unreadable_object")
+    return identified.withColumn("es", F.when(F.isnull("id"), F.col("es")))
 
 
-def split_documents(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``split_objects`` for the documents, whose id is given as ``doc_id``."""
+def with_document_id(pairs: DataFrame) -> DataFrame:
+    """``with_object_id`` for the documents, whose id is given as ``doc_id``."""
     identified = with_computed(pairs, "doc_id", documents.document_id(F.col("es")))
-    return _split(identified, "doc_id", "unreadable_document")
+    return identified.withColumn("co", F.when(F.isnull("doc_id"), F.col("co")))
+
+
+def split_objects(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs with a readable object, given its ``id``, and the others, given a ``reason``.
+
+    The texts are parsed once, however often either part is used.
+    """
+    return _split(materialize(with_object_id(pairs)), "id", "unreadable_object")
+
+
+def split_documents(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``split_objects`` for the documents, which are given as ``doc_id`` and ``doc_json``."""
+    readable, rest = _split(materialize(with_document_id(pairs)), "doc_id", "unreadable_document")
+    return readable.drop("co").withColumnRenamed("es", "doc_json"), rest
 
 
 def _split(pairs: DataFrame, key: str, reason: str) -> tuple[DataFrame, DataFrame]:
@@ -36,16 +52,16 @@ def last_written(pairs: DataFrame, key: str) -> DataFrame:
     return first_per_key(pairs, [key], F.desc("write_order"))
 
 
-def crowded_keys(pairs: DataFrame, regions: int, copies: int) -> list[str]:
-    """The row keys of the ids that are staged about ``copies`` times or more, commonest first.
-
-    Only a sample is parsed, in which such an id shows up a hundred times.
-    """
-    share = min(1.0, 100 / copies)
-    sample, _ = split_objects(pairs.sample(share, seed=0))
-    crowded = sample.groupBy("id").count().where(F.col("count") >= share * copies)
-    top = crowded.orderBy(F.desc("count")).limit(_MAX_CROWDED_KEYS)
-    return [key for (key,) in top.select(keys.row_key(F.col("id"), regions)).collect()]
+def last_written_by_writer(pairs: DataFrame, key: str, writers: int) -> DataFrame:
+    """``last_written`` in ``writers`` partitions, through a single shuffle of the texts."""
+    crowded = materialize(
+        pairs.groupBy(key)
+        .agg(F.count("*").alias("copies"), F.max("write_order").alias("last"))
+        .where(F.col("copies") > _COPIES_WORTH_THINNING)
+    )
+    thinned = pairs.join(broadcast_if_small(crowded), key, "left")
+    thinned = thinned.where("last IS NULL OR write_order = last").select(*pairs.columns)
+    return last_written(thinned.repartition(writers, key), key)
 
 
 def to_cells(readable: DataFrame, regions: int) -> DataFrame:
@@ -58,7 +74,7 @@ def to_cells(readable: DataFrame, regions: int) -> DataFrame:
     )
 
 
-def pair_consistency(pairs: DataFrame) -> DataFrame:
+def pair_consistency(pairs: DataFrame, nested: bool = False) -> DataFrame:
     """For each pair, the first respect in which its halves disagree, or ``consistent``."""
     document = F.col("document")
     document_id = documents.value_of(document, "id")
@@ -67,8 +83,8 @@ def pair_consistency(pairs: DataFrame) -> DataFrame:
         documents.value_of(document, documents.CREATED_ON),
         documents.value_of(document, documents.MODIFIED_ON),
     )
-    stored_content = objects.in_name_order(objects.field_texts(F.col("co")))
-    indexed_content = objects.in_name_order(documents.indexed_texts(document))
+    stored_content = objects.in_name_order(indexing.stored_content(F.col("co"), nested))
+    indexed_content = objects.in_name_order(indexing.indexed_content(document, nested))
     status = first_match(
         (F.isnull("object"), "unreadable_object"),
         (document.isNull(), "unreadable_document"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,10 @@ _PAIR_SCHEMA = "id string, co string, es string"
 
 @dataclass(frozen=True)
 class BackfillConfig:
-    """Where a backfill reads and writes. Without ``recreate`` it loads over existing tables."""
+    """Where a backfill reads and writes. Without ``recreate`` it loads over existing tables.
+
+    With ``compact`` it ends by folding what it has loaded over them into their base, once.
+    """
 
     source_database: str
     store: str
@@ -34,6 +37,7 @@ class BackfillConfig:
     work_folder: str
     salt_modulus: int = DEFAULT_MODULUS
     recreate: bool = False
+    compact: bool = False
     strict: bool = False
 
 
@@ -50,7 +54,7 @@ class Backfill:
         self._spark, self._config = spark, config
         self.quarantine = Quarantine(f"{config.work_folder}/quarantine", config.strict)
         self._progress = files.StateFile(spark, f"{config.work_folder}/progress")
-        targets = {name: value for name, value in asdict(config).items() if name != "strict"}
+        targets = asdict(replace(config, compact=False, strict=False))
         if not self._progress.version:
             self._progress.save(config=targets, loaded_salts=[])
         if self._progress["config"] != targets:
@@ -61,6 +65,11 @@ class Backfill:
         self.write_pairs(stamp)
         self.load_store()
         self.load_index()
+        if self._config.compact:
+            spark, config = self._spark, self._config
+            for table in (ObjectStore(spark, config.store), SearchIndex(spark, config.index)):
+                if len(table.folders_in_use()) > 1:
+                    table.compact()
 
     def write_pairs(self, stamp: LoadStamp) -> None:
         """Stage the source. This is the only stage that reads it, or that uses ``stamp``."""
@@ -124,9 +133,7 @@ def incremental_backfill(
     Returns each ``id`` with its ``outcome``.
     """
     files.require_absent(store.spark, target)
-    changes = materialize(
-        comparison.source_changes(occurrences, store.scan(), store.modulus, stamp)
-    )
+    changes = materialize(comparison.source_changes(occurrences, store, store.modulus, stamp))
     written = changes.where(F.col("outcome").isin("created", "updated"))
     deleted = changes.where(F.col("outcome") == "deleted").select("id")
     write_pairs(pairing.to_pairs(written), f"{target}/pairs")
@@ -140,6 +147,6 @@ def incremental_backfill(
 
 def index_increment(folder: str, index: SearchIndex) -> None:
     """Pass on to the index, as one change, what ``incremental_backfill`` has left in ``folder``."""
-    documents, _ = staged.split_documents(read_pairs(index.spark, f"{folder}/pairs"))
+    documents = staged.with_document_id(read_pairs(index.spark, f"{folder}/pairs"))
     deleted = index.spark.read.schema("id string").parquet(f"{folder}/deleted_ids").toDF("doc_id")
     index.merge(as_changes(documents.withColumnRenamed("es", "doc_json"), deleted))

@@ -6,16 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from specimill.functions.columns import on_one_line
+from specimill.functions.columns import backticked, on_one_line
 from specimill.model import DATASET_FIELD, OCCURRENCE_TYPE
 from specimill.operators import lookups
 from specimill.operators.grouping import broadcast_if_small
 from specimill.operators.parsing import content_field
+from specimill.operators.typed_table import specimen_table
 from specimill.sources.archive_files import write_archives
 from specimill.sources.stores import ObjectStore
+from specimill.sources.tables import SCHEMAS, use_all_cores
 
 EVERYBODY = "public"
+SPECIMEN_TABLE = "specimens"
 ARCHIVE_TERMS = ("scientificName", "catalogNumber", "recordedBy", "eventDate")
 
 
@@ -24,7 +28,7 @@ def export_public(store: ObjectStore, type_schemas: DataFrame, target: str) -> N
     public_types = type_schemas.where(F.array_contains("default_acl_read", EVERYBODY))
     object_type = F.col("object.type")
     (
-        lookups.sound_objects(store.scan(), store.modulus, "type")
+        lookups.sound_objects(use_all_cores(store.read()), store.modulus, "type")
         .join(broadcast_if_small(public_types), object_type == F.col("type_name"), "left_semi")
         .select(F.url_encode(object_type).alias("type"), on_one_line(F.col("object_json")))
         .write.partitionBy("type")
@@ -38,10 +42,27 @@ def export_archives(store: ObjectStore, target: str, terms: Sequence[str] = ARCH
     A record has the object's id as its row id, then the dataset's key and the fields ``terms``.
     """
     columns = list(dict.fromkeys([DATASET_FIELD, *terms]))
+    fields = F.struct(*(content_field(name).alias(name) for name in columns))
+    details = {"fields": F.when(F.col("object.type") == OCCURRENCE_TYPE, fields)}
     records = (
-        lookups.sound_objects(store.scan(), store.modulus, "type", "content")
-        .where(F.col("object.type") == OCCURRENCE_TYPE)
-        .select(F.col("id").alias("row_id"), *(content_field(it).alias(it) for it in columns))
+        lookups.sound_details(store, store.modulus, "type", "content", **details)
+        .select(F.col("id").alias("row_id"), F.inline(F.array("fields")))
         .where(F.col(DATASET_FIELD) != "")
     )
     write_archives(records, target, DATASET_FIELD, OCCURRENCE_TYPE, columns)
+
+
+def publish_table(
+    store: ObjectStore, database: str, table: str = SPECIMEN_TABLE, location: str | None = None
+) -> DataFrame:
+    """Write the stored specimens as a new typed table of a catalog database, and return that.
+
+    The database is created if there is none yet, in the warehouse or at ``location``.
+    """
+    spark, name = store.spark, f"{backticked(database)}.{backticked(table)}"
+    place = "" if location is None else " LOCATION {location}"
+    statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER({database})" + place
+    spark.sql(statement, database=backticked(database), location=location)
+    rows = specimen_table(store, store.modulus, StructType.fromDDL(SCHEMAS["occurrences"]))
+    rows.write.format("parquet").mode("errorifexists").saveAsTable(name)
+    return spark.table(name)

@@ -20,12 +20,10 @@ from specimill.sources.bulk_actions import write_bulk_actions
 from specimill.sources.cells import read_cells, write_cells
 from specimill.sources.pairs import write_pairs
 from specimill.sources.quarantine import Quarantine
-from specimill.sources.search_service import SearchService, send_documents
 from specimill.sources.stores import ObjectStore, SearchIndex
 from specimill.sources.tables import use_all_cores
 
 INDEX_WRITERS = 80
-COPIES_PER_FILE = 10_000
 
 
 def generate_pairs(
@@ -54,7 +52,7 @@ def generate_pairs(
         rejected = specimens.keyless_specimens(occurrences)
     quarantine.set_aside("specimens", rejected)
     to_pairs = media.structured_pairs if nested else specimens.specimen_pairs
-    write_pairs(to_pairs(use_all_cores(rows), stamp), target, file_format)
+    write_pairs(to_pairs(use_all_cores(rows), stamp), target, file_format, nested)
 
 
 def generate_trial_pairs(
@@ -73,24 +71,23 @@ def index_pairs(
     pairs: DataFrame, index: SearchIndex, quarantine: Quarantine, writers: int = INDEX_WRITERS
 ) -> DataFrame:
     """Index each staged document under its own id; the last one wins. Returns what was written."""
-    return index.put(_last_documents(pairs, quarantine, writers))
+    return index.put(last_documents(pairs, quarantine, writers))
 
 
-def send_pairs(
-    pairs: DataFrame, service: SearchService, quarantine: Quarantine, writers: int = INDEX_WRITERS
-) -> None:
-    """``index_pairs`` for an index in a search service. What that refuses is set aside."""
-    documents = _last_documents(pairs, quarantine, writers)
-    quarantine.set_aside("documents", send_documents(documents, service))
+def last_documents(pairs: DataFrame, quarantine: Quarantine, writers: int) -> DataFrame:
+    """Each id's last document, in one partition per writer. Unreadable ones are set aside."""
+    return staged.last_written_by_writer(
+        readable_documents(pairs, quarantine, writers), "doc_id", writers
+    )
 
 
-def _last_documents(pairs: DataFrame, quarantine: Quarantine, writers: int) -> DataFrame:
+def readable_documents(pairs: DataFrame, quarantine: Quarantine, writers: int) -> DataFrame:
+    """The documents that ``writers`` are to index, after the others have been set aside."""
     if writers <= 0:
         raise ValueError(f"There must be at least one writer, not {writers}")
     readable, unreadable = staged.split_documents(pairs)
     quarantine.set_aside("pairs", unreadable)
-    latest = staged.last_written(readable, "doc_id").withColumnRenamed("es", "doc_json")
-    return latest.repartition(writers, "doc_id")
+    return readable
 
 
 def export_bulk_actions(pairs: DataFrame, target: str, quarantine: Quarantine) -> None:
@@ -98,7 +95,7 @@ def export_bulk_actions(pairs: DataFrame, target: str, quarantine: Quarantine) -
     files.require_absent(pairs.sparkSession, target)
     readable, unreadable = staged.split_documents(pairs)
     quarantine.set_aside("pairs", unreadable)
-    write_bulk_actions(readable.withColumnRenamed("es", "doc_json"), target)
+    write_bulk_actions(readable, target)
 
 
 def generate_cells(
@@ -108,12 +105,11 @@ def generate_cells(
     quarantine: Quarantine,
     one_per_key: bool = False,
     file_per_salt: bool = False,
-    copies_per_file: int = COPIES_PER_FILE,
 ) -> None:
     """Write the staged objects as cell files for a store with ``regions`` salts.
 
-    An id that is staged over ``copies_per_file`` times is spread over several files. With
-    ``one_per_key`` only the cell that a load would keep is written in the first place.
+    Key ranges do not overlap, so all copies of an id go to one writer. Where an id is staged very
+    often, use ``one_per_key``: only the cell that a load would keep is then shuffled and written.
     """
     keys.check_modulus(regions)
     files.require_absent(pairs.sparkSession, target)
@@ -121,10 +117,8 @@ def generate_cells(
     quarantine.set_aside("pairs", unreadable)
     objects = readable.select("id", "co", "write_order")
     if one_per_key:
-        objects, crowded = staged.last_written(objects, "id").drop("write_order"), []
-    else:
-        crowded = staged.crowded_keys(pairs, regions, copies_per_file)
-    write_cells(staged.to_cells(objects, regions), target, regions, file_per_salt, crowded)
+        objects = staged.last_written(objects, "id").drop("write_order")
+    write_cells(staged.to_cells(objects, regions), target, regions, file_per_salt)
 
 
 def bulk_load(

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from specimill import files
 from specimill.functions import keys
-from specimill.operators import indexing, lookups, repairs
+from specimill.operators import indexing, repairs
 from specimill.operators.changes import as_changes
 from specimill.scratch import materialize
 from specimill.sources.quarantine import Quarantine
 from specimill.sources.stores import ObjectStore, SearchIndex
+from specimill.sources.tables import use_all_cores
 
 
 def reindex(
@@ -23,17 +24,23 @@ def reindex(
     indexed_at: int,
     nested: bool = False,
 ) -> None:
-    """Replace all that the index holds by a new document for each sound object."""
-    rows = store.scan()
-    quarantine.set_aside("store_rows", repairs.unsound_rows(rows, store.modulus))
-    index.rewrite(indexing.store_documents(rows, store.modulus, indexed_at, nested), sort=False)
+    """Replace all that the index holds by a new document for each sound object.
+
+    ``nested`` turns a flat index into a nested one. A nested index stays nested.
+    """
+    quarantine.set_aside("store_rows", repairs.unsound_rows(store, store.modulus))
+    if nested:
+        index.set_properties(nested=True)
+    documents = indexing.store_documents(store, store.modulus, indexed_at, index.nested)
+    index.rewrite(documents, sort=False)
 
 
 def repair_index(store: ObjectStore, index: SearchIndex, indexed_at: int) -> DataFrame:
     """Rebuild only the documents that have drifted, and remove orphans. Returns each outcome."""
-    plan = materialize(indexing.plan_index_repair(store.scan(), index.scan(), store.modulus))
+    plan = materialize(indexing.plan_index_repair(store, index, store.modulus, index.nested))
     stale = plan.where(F.col("outcome").isin("added", "rebuilt"))
-    rebuilt = indexing.with_search_document(lookups.rows_at(store.scan(), stale), indexed_at)
+    objects = use_all_cores(store.read(only=stale))
+    rebuilt = indexing.with_search_document(objects, indexed_at, index.nested)
     orphans = plan.where(F.col("outcome") == "removed").select("doc_id")
     index.merge(as_changes(rebuilt, orphans))
     return plan.select("doc_id", "outcome")
@@ -43,10 +50,10 @@ def resalt(store: ObjectStore, target: str, modulus: int, quarantine: Quarantine
     """Copy the sound objects into a new store at ``target`` that has ``modulus`` salts."""
     keys.check_modulus(modulus)
     files.require_absent(store.spark, target)
-    rows = store.scan()
-    quarantine.set_aside("store_rows", repairs.unsound_rows(rows, store.modulus))
+    rows = materialize(repairs.resalted(store, store.modulus, modulus))
+    quarantine.set_aside("store_rows", rows.where(F.isnotnull("reason")).drop("new_key"))
     new_store = ObjectStore.create(store.spark, target, modulus)
-    new_store.rewrite(repairs.resalted(rows, store.modulus, modulus))
+    new_store.rewrite(rows.where(F.isnull("reason")).withColumn("row_key", F.col("new_key")))
     return new_store
 
 
@@ -55,7 +62,7 @@ def repair_keys(store: ObjectStore, quarantine: Quarantine) -> DataFrame:
 
     Only rows that move or go are written. Returns where each remaining row came from.
     """
-    kept = materialize(repairs.newest_copies(store.scan(), store.modulus))
+    kept = materialize(repairs.newest_copies(store, store.modulus))
     quarantine.set_aside("store_rows", repairs.discarded_copies(store.read(), kept))
     store.merge(repairs.key_repairs(store.read(), kept))
     return kept
@@ -65,16 +72,43 @@ def migrate_prefix(
     store: ObjectStore, old_prefixes: Sequence[str], new_prefix: str, mapping_folder: str
 ) -> DataFrame:
     """Move objects to ids under ``new_prefix``. Writes and returns the table of old and new ids."""
-    plan = repairs.plan_migration(store.scan(), store.modulus, old_prefixes, new_prefix)
-    plan.write.mode("errorifexists").parquet(mapping_folder)
-    mapping = store.spark.read.schema(plan.schema).parquet(mapping_folder)
-    store.merge(repairs.migration_changes(store.scan(), mapping))
+    mapping = _write_mapping(store, old_prefixes, new_prefix, mapping_folder)
+    store.merge(repairs.migration_changes(use_all_cores(store.read()), mapping, links=None))
     return mapping
 
 
+def migrate_with_links(
+    store: ObjectStore,
+    index: SearchIndex,
+    old_prefixes: Sequence[str],
+    new_prefix: str,
+    mapping_folder: str,
+    indexed_at: int,
+) -> tuple[DataFrame, DataFrame]:
+    """``migrate_prefix`` that points links at the new ids and brings the index along.
+
+    Returns the table of ids and that of ``repairs.plan_links``. Moves and links reach the store
+    as one change, so no link ever dangles, and last, so that a rerun finds the same work to do.
+    """
+    mapping = _write_mapping(store, old_prefixes, new_prefix, mapping_folder)
+    links = materialize(repairs.plan_links(store, store.modulus, mapping))
+    changes = materialize(repairs.migration_changes(use_all_cores(store.read()), mapping, links))
+    index.merge(indexing.index_changes(changes, indexed_at, index.nested))
+    store.merge(changes)
+    return mapping, links
+
+
+def _write_mapping(
+    store: ObjectStore, old_prefixes: Sequence[str], new_prefix: str, folder: str
+) -> DataFrame:
+    plan = repairs.plan_migration(store, store.modulus, old_prefixes, new_prefix)
+    plan.write.mode("errorifexists").parquet(folder)
+    return store.spark.read.schema(plan.schema).parquet(folder)
+
+
 def withdraw_datasets(occurrences: DataFrame, store: ObjectStore, index: SearchIndex) -> DataFrame:
     """Remove whatever belongs to datasets that have left the source. Returns what was removed."""
-    entries = materialize(repairs.withdrawn_entries(occurrences, store.scan(), index.scan()))
+    entries = materialize(repairs.withdrawn_entries(occurrences, store, index))
     for target, table in (("store", store), ("index", index)):
         table.remove(entries.where(F.col("target") == target).select("entry_key").toDF(*table.keys))
     return entries

@@ -24,24 +24,24 @@ from specimill.sources.stores import ObjectStore, SearchIndex
 def audit(store: ObjectStore, index: SearchIndex, type_schemas: DataFrame, target: str) -> None:
     """The health of each region, and whatever is wrong in the store or has drifted in the index."""
     files.require_absent(store.spark, target)
-    rows, modulus = store.scan(), store.modulus
+    modulus = store.modulus
     _write(
         target,
-        regions=profiles.region_report(rows, modulus),
-        row_keys=repairs.audit_keys(rows, modulus),
-        violations=validation.schema_violations(rows, type_schemas),
-        links=validation.dangling_links(rows, modulus),
-        drift=indexing.reconcile(rows, index.scan(), modulus).where("status != 'in_sync'"),
+        regions=profiles.region_report(store, modulus),
+        row_keys=repairs.audit_keys(store, modulus),
+        violations=validation.schema_violations(store, type_schemas),
+        links=validation.dangling_links(store, modulus),
+        drift=indexing.reconcile(store, index, modulus, index.nested).where("status != 'in_sync'"),
     )
 
 
-def preview_load(pairs: DataFrame, store: ObjectStore, target: str) -> None:
+def preview_load(pairs: DataFrame, store: ObjectStore, target: str, nested: bool = False) -> None:
     """What to know about staged pairs before they are loaded into ``store``."""
     files.require_absent(store.spark, target)
     _write(
         target,
-        inconsistent=staged.pair_consistency(pairs).where("status != 'consistent'"),
-        effects=comparison.load_effects(pairs, store.scan(), store.modulus),
+        inconsistent=staged.pair_consistency(pairs, nested).where("status != 'consistent'"),
+        effects=comparison.load_effects(pairs, store, store.modulus),
         salts=profiles.salt_balance(pairs, [store.modulus]),
         sizes=estimates.size_quantiles(pairs, percents=[50, 90, 99, 100]),
     )
@@ -50,12 +50,11 @@ def preview_load(pairs: DataFrame, store: ObjectStore, target: str) -> None:
 def run_searches(searches: DataFrame, index: SearchIndex, target: str) -> None:
     """The results of all saved searches."""
     files.require_absent(index.spark, target)
-    documents = index.scan()
     _write(
         target,
-        pages=search.field_pages(searches, documents),
-        facets=search.facet_counts(searches, documents),
-        free_text=search.free_text_hits(searches, documents),
+        pages=search.field_pages(searches, index),
+        facets=search.facet_counts(searches, index),
+        free_text=search.free_text_hits(searches, index),
     )
 
 

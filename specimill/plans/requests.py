@@ -49,7 +49,7 @@ def apply_and_index(
         files.require_absent(store.spark, bulk_folder)
     outcomes, changes = _serve(requests, store, quarantine)
     changes = materialize(changes)
-    documents = index.merge(indexing.index_changes(changes, indexed_at))
+    documents = index.merge(indexing.index_changes(changes, indexed_at, index.nested))
     if bulk_folder:
         write_bulk_actions(documents.where(~F.col(REMOVED)), bulk_folder)
     store.merge(changes)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,3 +78,10 @@ def export_public_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_object(lines, "value", "type").select(
         "object.id", F.col("object.type").alias("object_type"), F.col("value").alias("object_json")
     )
+
+
+def publish_specimen_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored specimens as a typed table in a new database; the rows of that table."""
+    work, database = Workspace(spark, data_dir), f"specimill_trial_{uuid.uuid4().hex}"
+    location = work.path("database")
+    return commands.publish_table(spark, store=work.store.path, database=database, location=location)

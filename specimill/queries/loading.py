@@ -9,7 +9,12 @@ from specimill import commands
 from specimill.functions import keys
 from specimill.functions.columns import first_match
 from specimill.operators import comparison, specimens, staged
-from specimill.operators.parsing import with_document_details, with_object_details
+from specimill.operators.parsing import (
+    document_details,
+    object_details,
+    with_document_details,
+    with_object_details,
+)
 from specimill.plans import backfill, loading
 from specimill.queries.workspace import LATER, LOAD, MODULUS, Workspace
 from specimill.sources.bulk_actions import read_bulk_actions
@@ -64,6 +69,27 @@ def index_pair_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_load_outcome(work.index.read(), before, written, "doc_id")
 
 
+def send_documents_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse sending the staged documents against recorded replies; what becomes of each pair."""
+    work = Workspace(spark, data_dir)
+    outcomes = commands.deliver_pairs(
+        spark,
+        source_folder=work.table_path("object_pairs"),
+        nodes=["search.invalid"],
+        index_name="specimens",
+        index=work.index.path,
+        output_folder=work.path("delivery"),
+        replies_database=work.database,
+    )
+    return (
+        work.table("object_pairs")
+        .select("pair_seq")
+        .join(outcomes.join(work.index.read(), "doc_id", "left"), "pair_seq", "left")
+        .fillna({"tries": 0, "outcome": "unreadable"})
+        .withColumnRenamed("doc_json", "indexed_json")
+    )
+
+
 def bulk_action_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staged documents as bulk-action text; one row per action in the files."""
     work = Workspace(spark, data_dir)
@@ -147,14 +173,14 @@ def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(store: ObjectStore, *details: str) -> DataFrame:
-    parsed = with_object_details(store.read(), "id", *details)
+    parsed = object_details(store, "id", *details)
     return parsed.select("id", "row_key", *details).withColumnsRenamed(
         {"scientific_name": "stored_name", "modified_on": "stored_modified_on"}
     )
 
 
 def _indexed(index: SearchIndex, *details: str) -> DataFrame:
-    parsed = with_document_details(index.read(), *details)
+    parsed = document_details(index, *details)
     return parsed.select(F.col("doc_id").alias("id"), *details)
 
 
@@ -167,7 +193,7 @@ def incremental_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     details = ["created_on", "modified_on", "txn_id", "scientific_name", "content_fields"]
     return (
         outcomes.withColumn("row_key", keys.row_key(F.col("id"), MODULUS))
-        .join(with_object_details(work.store.scan(), *details), "row_key", "left")
+        .join(object_details(work.store, *details), "row_key", "left")
         .select("id", "outcome", *details)
     )
 
@@ -178,8 +204,7 @@ def index_backfill_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     increment = work.path("for_index")
     backfill.incremental_backfill(work.table("occurrences"), work.store, increment, LOAD)
     backfill.index_increment(increment, work.index)
-    indexed = with_document_details(work.index.read(), "indexed_modified_on", "indexed_name")
-    return indexed.drop("doc_json")
+    return document_details(work.index, "indexed_modified_on", "indexed_name")
 
 
 def content_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specimill.functions import keys
+from specimill.functions.columns import first_match
 from specimill.model import IMPORT_PREFIX, MAX_NAME_LENGTH, SPECIMEN_PREFIX
-from specimill.operators import indexing, repairs, validation
-from specimill.operators.parsing import with_document_details, with_object_details
+from specimill.operators import indexing, lookups, repairs, validation
+from specimill.operators.parsing import document_details, object_details, with_document_details
 from specimill.plans import maintenance
 from specimill.queries.workspace import LATER, MODULUS, Workspace
 from specimill.sources.stores import SearchIndex
@@ -43,7 +44,7 @@ def migrate_id_prefix(spark: SparkSession, data_dir: str, prefix: str = "specime
         work.store, [SPECIMEN_PREFIX, IMPORT_PREFIX], prefix, work.path("id_mapping")
     )
     final_key = F.when(F.col("outcome") == "moved", F.col("new_key")).otherwise(F.col("old_key"))
-    stored = with_object_details(work.store.read(), "id", "content_id", "txn_id")
+    stored = object_details(work.store, "id", "content_id", "txn_id")
     return (
         stored.withColumnRenamed("id", "stored_id")
         .join(mapping.withColumn("row_key", final_key), "row_key")
@@ -51,6 +52,32 @@ def migrate_id_prefix(spark: SparkSession, data_dir: str, prefix: str = "specime
     )
 
 
+def rewrite_links_after_migration(
+    spark: SparkSession, data_dir: str, prefix: str = "specimens"
+) -> DataFrame:
+    """Migrate ids with their links and documents; each link as store and index then hold it."""
+    work, old_prefixes = Workspace(spark, data_dir), [SPECIMEN_PREFIX, IMPORT_PREFIX]
+    mapping, links = maintenance.migrate_with_links(
+        work.store, work.index, old_prefixes, prefix, work.path("id_mapping"), LATER.time_ms
+    )
+    moves = mapping.where(F.col("outcome") == "moved").select("old_id", "new_key")
+    present = lookups.present_ids(work.store, MODULUS).selectExpr("id AS target", "true AS present")
+    indexed = work.index.read().selectExpr("doc_id AS target", "true AS target_indexed")
+    outcome = first_match(
+        (F.isnotnull("new_target"), "rewritten"), (F.col("present"), "kept"), otherwise="dangling"
+    )
+    return (
+        links.join(moves, "old_id", "left")
+        .withColumn("row_key", F.coalesce("new_key", "old_key"))
+        .join(object_details(work.store, "id", "target"), "row_key")
+        .join(document_details(work.index, "indexed_target"), F.expr("id = doc_id"), "left")
+        .join(present, "target", "left")
+        .join(indexed, "target", "left")
+        .withColumns({"outcome": outcome, "target_indexed": F.isnotnull("target_indexed")})
+        .select("old_id", "old_target", "id", "target", "outcome", "indexed_target", "target_indexed")
+    )
+
+
 def withdraw_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the datasets that have left the source; one row per store or index row removed."""
     work = Workspace(spark, data_dir)
@@ -68,8 +95,8 @@ def repair_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the index in line with the store; each id's outcome and what the index holds for it."""
     work = Workspace(spark, data_dir)
     outcomes = maintenance.repair_index(work.store, work.index, LATER.time_ms)
-    indexed = with_document_details(work.index.scan(), "dtindexed", "objmodified", "indexed_name")
-    return outcomes.join(indexed.drop("doc_json"), "doc_id", "left")
+    indexed = document_details(work.index, "dtindexed", "objmodified", "indexed_name")
+    return outcomes.join(indexed, "doc_id", "left")
 
 
 def reindex_from_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specimill.operators import replay
-from specimill.operators.parsing import with_document_details, with_object_details
+from specimill.operators.parsing import object_details, with_document_details, with_object_details
 from specimill.queries.workspace import LATER, MODULUS, Workspace
 from specimill.sources.keyed_table import KeyedTable
 from specimill.sources.pairs import read_pairs
@@ -37,7 +37,7 @@ def stream_specimens_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     path = ObjectStore.create(spark, work.path("new_store"), MODULUS).path
     specimens.stream_to_store(spark, _feed(work, "occurrences"), path).awaitTermination()
     details = ["id", "modified_on", "txn_id", "scientific_name", "content_fields"]
-    return with_object_details(ObjectStore(spark, path).read(), *details).drop("object_json")
+    return object_details(ObjectStore(spark, path), *details)
 
 
 def stream_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 # Results do not depend on any of these; they only make the jobs faster or quieter.
@@ -37,6 +40,21 @@ def session_builder(app_name: str = "specimill") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+def catalog_settings(metastore: str | None = None) -> dict[str, str]:
+    """The settings by which database names reach a Hive metastore.
+
+    That is the one at the given URIs, or else the site's, if it has a ``hive-site.xml`` where Spark
+    looks for one. Without either there are no settings, and names are those of the session's own
+    catalog: Hive support would only set up a private database in the working folder.
+    """
+    hive = {"spark.sql.catalogImplementation": "hive"}
+    if metastore:
+        return hive | {"spark.hadoop.hive.metastore.uris": metastore}
+    places = {"SPARK_CONF_DIR": "", "HADOOP_CONF_DIR": "", "YARN_CONF_DIR": "", "SPARK_HOME": "conf"}
+    folders = [Path(os.environ[name], below) for name, below in places.items() if name in os.environ]
+    return hive if any((it / "hive-site.xml").is_file() for it in [Path(), *folders]) else {}
+
+
 def local_session_builder(cores: int, memory_gb: int = 8) -> SparkSession.Builder:
     """``session_builder`` for a single machine."""
     return (

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,27 +27,17 @@ class CellFiles:
     regions: int
 
 
-def write_cells(
-    cells: DataFrame,
-    folder: str,
-    regions: int,
-    file_per_salt: bool = False,
-    crowded_keys: Sequence[str] = (),
-) -> None:
+def write_cells(cells: DataFrame, folder: str, regions: int, file_per_salt: bool = False) -> None:
     """Write ``salt``, ``row_key`` and ``cell_value`` rows to a new folder.
 
     Rows that may share a key also need a ``write_order``, by which a load picks the last.
 
-    Every file holds one salt, sorted by key bytes, and no two files' key ranges overlap; they
-    only meet in one of the ``crowded_keys``, whose cells are too many for a single writer.
+    Every file holds one salt, sorted by key bytes, and no two files' key ranges overlap.
     Salts are cut into as many ranges as the data calls for, so that three regions do not mean
     three writers. ``file_per_salt`` turns that off, for stores with many small regions.
     """
     if file_per_salt:
         ranges = cells.repartitionById(regions, "salt")
-    elif crowded_keys:
-        share = F.when(F.col("row_key").isin(*crowded_keys), F.xxhash64("write_order"))
-        ranges = cells.repartitionByRange("row_key", share)
     else:
         ranges = cells.repartitionByRange("row_key")
     stored = ranges.withColumns(

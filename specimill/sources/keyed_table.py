@@ -2,28 +2,26 @@
 
 A table is a *base* folder plus the folders of changes made since. A state file names them, and
 saving it is what makes a write visible: a job that stops earlier leaves the table as it was.
+Changes stay pending until a job calls ``compact``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from specimill import files
 from specimill.operators.changes import REMOVED, apply_changes
 from specimill.operators.grouping import first_per_key
 from specimill.sources.tables import use_all_cores
 
-# Every read pays for the pending changes. They go into a new base once they are both large and
-# a good share of it, and until then they are gathered into one folder when there are many.
-_CHANGE_BYTES_TO_COMPACT = 64 * 1024 * 1024
-_CHANGE_SHARE_TO_COMPACT = 0.25
-_MAX_CHANGE_FOLDERS = 16
+# Each folder that is narrowed by itself adds a branch to the plan.
+_FOLDERS_NARROWED_SINGLY = 8
 
 
 class KeyedTable:
@@ -32,7 +30,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, files.qualified(spark, path)
         self._state = _state_file(spark, path)
-        if not self._state.version:
+        if not self.version:
             raise FileNotFoundError(f"There is no table at {path}")
         self.schema = StructType.fromDDL(self._state["schema"])
         self.keys: list[str] = self._state["keys"]
@@ -57,8 +55,8 @@ class KeyedTable:
         state = _state_file(spark, path)
         if state.version and not replace:
             raise FileExistsError(f"There is already a table at {path}")
-        contents = _without_changes(spark, initial_rows)
-        state.save(schema=schema, keys=list(keys), properties=properties, **contents)
+        base = files.qualified(spark, initial_rows) if initial_rows else None
+        state.save(schema=schema, keys=list(keys), properties=properties, base=base, changes=[])
         return cls(spark, path)
 
     @staticmethod
@@ -66,6 +64,17 @@ class KeyedTable:
         """Whether a table has been created at ``path``."""
         return _state_file(spark, path).version > 0
 
+    @property
+    def version(self) -> int:
+        """A number that every write raises."""
+        return self._state.version
+
+    def set_properties(self, **properties: Any) -> None:
+        """Record settings with the table, for all its later readers and writers."""
+        if self.properties | properties != self.properties:
+            self._state.save(properties=self.properties | properties)
+            self.properties = self._state["properties"]
+
     def folders_in_use(self) -> list[str]:
         """The folders that make up the current rows. Older ones are left to the table's owner."""
         return [folder for folder in (self._state["base"], *self._state["changes"]) if folder]
@@ -73,18 +82,30 @@ class KeyedTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those whose keys are in ``only``. Later writes do not show in them.
 
-        ``only`` is applied to each folder before they are merged, so that a small batch of keys
-        costs a scan, and no shuffle, of the table.
+        ``only`` is applied before base and changes are merged, so that a small batch of keys costs
+        a scan, and no shuffle, of the table.
         """
-        wanted = None if only is None else only.select(*self.keys).distinct()
-        rows = self._narrowed(self._base(), wanted)
-        if self._state["changes"]:
-            rows = apply_changes(rows, self._latest_changes(wanted), self.keys)
-        return rows
+        if only is None:
+            return self._merged(self._base())
+        wanted = only.select(*self.keys).distinct()
+        return self._merged(self._base(), lambda rows: rows.join(wanted, self.keys, "left_semi"))
 
-    def scan(self) -> DataFrame:
-        """``read`` for jobs that go on to parse every row."""
-        return use_all_cores(self.read())
+    def transform(self, narrow: Callable[[DataFrame], DataFrame], /) -> DataFrame:
+        """``narrow(read())`` for a function that works row by row and keeps the key columns.
+
+        It runs before base and changes are merged, so only its results are shuffled for that.
+        """
+        folders, layers = self._state["changes"], [self._base().withColumn(REMOVED, F.lit(False))]
+        older, newer = folders[:-_FOLDERS_NARROWED_SINGLY], folders[-_FOLDERS_NARROWED_SINGLY:]
+        layers += [self._changes(it) for it in (older, *([it] for it in newer)) if it]
+        live = (use_all_cores(it.where(~F.col(REMOVED)).select(self.schema.names)) for it in layers)
+        results = [narrow(rows) for rows in live]
+        if not folders:
+            return results[0]
+        changed = _stacked([layer.select(*self.keys) for layer in layers]).where("_layer > 0")
+        latest = changed.groupBy(*self.keys).agg(F.max("_layer").alias("_latest"))
+        current = _stacked(results).join(latest, self.keys, "left")
+        return current.where("_layer = coalesce(_latest, 0)").select(results[0].columns)
 
     def put(self, rows: DataFrame, compact: bool = False) -> DataFrame:
         """Add ``rows``, which have distinct keys, replacing whatever their keys held."""
@@ -103,17 +124,14 @@ class KeyedTable:
         changes = changes.select(*self.schema.names, REMOVED)
         if not self.folders_in_use():
             self.rewrite(changes.where(~F.col(REMOVED)), sort=compact)
-            return changes
-        if compact:
+        elif compact:
             self.rewrite(apply_changes(self.read(), changes, self.keys))
-            return changes
-        folder = self._add_changes(changes, after=self._state["changes"])
-        limit = max(_CHANGE_BYTES_TO_COMPACT, _CHANGE_SHARE_TO_COMPACT * self._state["base_bytes"])
-        if sum(self._state["changes"].values()) >= limit:
-            self.compact()
-        elif len(self._state["changes"]) >= _MAX_CHANGE_FOLDERS:
-            self._add_changes(self._latest_changes(), after={})
-        return self._read_changes(folder)
+        else:
+            folder = files.unique_child(f"{self.path}/data", "changes")
+            changes.withColumn("version", F.lit(self.version).cast("bigint")).write.parquet(folder)
+            self._state.save(changes=[*self._state["changes"], folder])
+            return self._changes([folder])
+        return changes
 
     def rewrite(self, rows: DataFrame, sort: bool = True) -> None:
         """Replace all rows by ``rows``, as sorted files whose key ranges do not overlap.
@@ -125,59 +143,49 @@ class KeyedTable:
         if sort:
             rows = rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
         self._write_base(rows, folder)
-        self._state.save(**_without_changes(self.spark, folder))
+        self._state.save(base=folder, changes=[])
 
     def compact(self) -> None:
         """Fold all changes into a new base."""
         self.rewrite(self.read())
 
+    def _merged(
+        self, base: DataFrame, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        rows, folders = choose(base.select(*self.schema.names)), self._state["changes"]
+        return apply_changes(rows, self._changes(folders, choose), self.keys) if folders else rows
+
     def _base(self) -> DataFrame:
-        if not self._state["base"]:
+        """The base's rows, with any columns that its folders are partitioned by."""
+        base = self._state["base"]
+        if not base:
             return self._padded(self.spark.range(0).select()).limit(0)
-        reader = self.spark.read.schema(self.schema)
-        return reader.parquet(self._state["base"], recursiveFileLookup=True)
-
-    def _latest_changes(self, wanted: DataFrame | None = None) -> DataFrame:
-        parts = [
-            self._read_changes(folder).withColumn("_order", F.lit(order))
-            for order, folder in enumerate(self._state["changes"])
-        ]
-        changes = self._narrowed(reduce(DataFrame.unionByName, parts), wanted)
-        if len(parts) > 1:
-            changes = first_per_key(changes, self.keys, F.desc("_order"))
-        return changes.drop("_order")
-
-    def _read_changes(self, folder: str) -> DataFrame:
-        schema = StructType([*self.schema, StructField(REMOVED, BooleanType())])
-        return self.spark.read.schema(schema).parquet(folder)
-
-    def _add_changes(self, changes: DataFrame, after: dict[str, int]) -> str:
-        """Write a folder of changes, and list it with its size behind the folders ``after``."""
-        folder = files.unique_child(f"{self.path}/data", "changes")
-        changes.write.parquet(folder)
-        self._state.save(changes={**after, folder: files.size_in_bytes(self.spark, folder)})
-        return folder
+        is_foreign = not base.startswith(f"{self.path}/")
+        return self.spark.read.schema(self.schema).parquet(base, recursiveFileLookup=is_foreign)
+
+    def _changes(
+        self, folders: list[str], choose: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The latest change of each key in these folders."""
+        schema = f"{self._state['schema']}, {REMOVED} boolean, version bigint"
+        changes = choose(self.spark.read.schema(schema).parquet(*folders))
+        if len(folders) > 1:
+            changes = first_per_key(changes, self.keys, F.desc("version"))
+        return changes.drop("version")
 
     def _write_base(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
-    def _narrowed(self, rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
-        return rows if wanted is None else rows.join(wanted, self.keys, "left_semi")
-
     def _padded(self, rows: DataFrame) -> DataFrame:
         """``rows`` with nulls for the table's columns that they lack."""
         missing = [field for field in self.schema if field.name not in rows.columns]
         return rows.withColumns({it.name: F.lit(None).cast(it.dataType) for it in missing})
 
 
-def _state_file(spark: SparkSession, path: str) -> files.StateFile:
-    return files.StateFile(spark, f"{path}/versions")
+def _stacked(layers: list[DataFrame]) -> DataFrame:
+    numbered = (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers))
+    return reduce(DataFrame.union, numbered)
 
 
-def _without_changes(spark: SparkSession, base: str | None) -> dict[str, Any]:
-    """The state of a table that consists of the folder ``base``, or of nothing."""
-    return {
-        "base": files.qualified(spark, base) if base else None,
-        "base_bytes": files.size_in_bytes(spark, base) if base else 0,
-        "changes": {},
-    }
+def _state_file(spark: SparkSession, path: str) -> files.StateFile:
+    return files.StateFile(spark, f"{path}/versions")

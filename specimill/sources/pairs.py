@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specimill import files
 from specimill.sources.tables import SCHEMAS, use_all_cores
 
 # Formats that store column names. Spark has Avro built in, but knows it by its short name only
@@ -19,11 +20,21 @@ PAIR_FORMATS = {
     "json": "json",
     "avro": "org.apache.spark.sql.avro.AvroFileFormat",
 }
+_NESTED_MARK = "_NESTED"
 
 
-def write_pairs(pairs: DataFrame, folder: str, file_format: str = "parquet") -> None:
-    """Write the two columns to a folder that must not exist yet."""
+def write_pairs(
+    pairs: DataFrame, folder: str, file_format: str = "parquet", nested: bool = False
+) -> None:
+    """Write the two columns to a folder that must not exist yet, noting if they are ``nested``."""
     pairs.select("co", "es").write.format(_source(file_format)).mode("errorifexists").save(folder)
+    if nested:
+        files.write_bytes(pairs.sparkSession, f"{folder}/{_NESTED_MARK}", b"")
+
+
+def holds_nested_pairs(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder's documents reach into the lists and inner objects of their content."""
+    return files.exists(spark, f"{folder}/{_NESTED_MARK}")
 
 
 def read_pairs(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from specimill.functions import keys
 from specimill.model import DEFAULT_MODULUS
@@ -33,6 +34,16 @@ class ObjectStore(KeyedTable):
         """The number of salts. Every writer and reader of the store has to use the same."""
         return self.properties["modulus"]
 
+    def get(self, object_id: str) -> DataFrame:
+        """The row of one id, if it is present. Only its region's files are asked for its key."""
+        key = keys.row_key(F.lit(object_id), self.modulus)
+        row_key, region = self.spark.range(1).select(key, keys.region_of(key, self.modulus)).first()
+        base = self._base()
+        if "region" in base.columns:
+            base = base.where(F.col("region") == region)
+        found = self._merged(base, lambda rows: rows.where(F.col("row_key") == row_key))
+        return found.where(F.isnotnull("object_json"))
+
     def _write_base(self, rows: DataFrame, folder: str) -> None:
         placed = rows.withColumn("region", keys.region_of(rows.row_key, self.modulus))
         placed.sortWithinPartitions("region", "row_key").write.partitionBy("region").parquet(folder)
@@ -47,3 +58,11 @@ class SearchIndex(KeyedTable):
     ) -> Self:
         """Create an index; see ``KeyedTable.define``."""
         return cls.define(spark, path, SCHEMAS["search_index"], ["doc_id"], initial_rows, replace)
+
+    @property
+    def nested(self) -> bool:
+        """Whether documents also hold what lies inside lists and inner objects of their content.
+
+        Every job that builds or compares documents for this index goes by that.
+        """
+        return self.properties.get("nested", False)

@@ -35,6 +35,8 @@ SCHEMAS = {
     "saved_searches": """
         search_id bigint, field_name string, search_text string, sort_field string,
         sort_desc boolean, page_num int, page_size int, facet_field string""",
+    "index_replies": """
+        pair_seq bigint, try_no bigint, status int, error_type string, error_reason string""",
 }
 
 _MIN_BYTES_TO_SPREAD = 256 * 1024

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from specimill.functions import objects
 from specimill.operators.grouping import first_per_key
-from specimill.operators.parsing import with_document_details
+from specimill.operators.parsing import document_details, with_document_details
 from specimill.scratch import materialize
 from specimill.sources.keyed_table import KeyedTable
 from specimill.sources.quarantine import Quarantine
 from specimill.sources.stores import SearchIndex
-from specimill.streaming.runner import Feed
+from specimill.streaming.runner import Feed, in_step
 
 
 def indexed_pairs(spark: SparkSession, feed: Feed) -> KeyedTable:
-    """For each document that the stream has indexed, its time and the pair that it came from."""
-    schema = "doc_id string, indexed_modified_on bigint, pair_seq bigint"
+    """The time of each document in the index and, if the stream put it there, which pair it was."""
+    schema = """doc_id string, indexed_modified_on bigint, pair_seq bigint,
+        tie_break struct<txn_id:bigint,digest:string>"""
     return feed.table(spark, "indexed_pairs", schema, ["doc_id"])
 
 
@@ -27,40 +29,53 @@ def stream_to_index(
     """Index arriving documents, but never over a newer one.
 
     The latest modification wins, and an unknown time is the earliest. On a tie a pair beats the
-    document that the index started with, and a greater ``pair_seq`` beats a smaller.
+    document that the index started with, and a greater ``pair_seq`` beats a smaller. Pairs without
+    that go by their object's ``txnId`` and then by a digest, so the order of arrival never matters.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         dated = with_document_details(batch, "document_id", "indexed_modified_on", text="es")
-        arrived = materialize(dated.withColumnRenamed("document_id", "doc_id"))
+        dated = dated.withColumnRenamed("document_id", "doc_id")
+        arrived = materialize(dated.withColumn("tie_break", _tie_break()))
         unreadable = arrived.where(F.isnull("doc_id")).select(*batch.columns)
         quarantine.set_aside_batch(
             "pairs", unreadable.withColumn("reason", F.lit("unreadable_document")), batch_id
         )
         index, origins = SearchIndex(spark, index_path), indexed_pairs(spark, feed)
-        winners = materialize(_winners(arrived.where(F.isnotnull("doc_id")), index, origins))
-        index.put(winners)
-        origins.put(winners)
+        with in_step(origins, index, lambda: _standings(index, origins)):
+            winners = materialize(_winners(arrived.where(F.isnotnull("doc_id")), origins))
+            index.put(winners)
+            origins.put(winners)
+            feed.tidy(batch_id, origins, targets=[index])
 
     return feed.start(feed.read(spark, "object_pairs"), handle)
 
 
-def _winners(readable: DataFrame, index: SearchIndex, origins: KeyedTable) -> DataFrame:
-    """Each id's best arrival, unless the index holds a better document."""
-    # In a struct, null compares as the lowest value.
-    standing = F.struct("indexed_modified_on", "pair_seq")
-    held = with_document_details(index.read(only=readable), "indexed_modified_on")
-    known = origins.read(only=readable).toDF("doc_id", "origin_time", "origin_seq")
-    # An origin with another time is not that of the document which the index holds now.
+def _tie_break() -> Column:
+    txn_id = objects.parse_object(F.col("co"), "metadata")["metadata"]["txnId"]
+    tie_break = F.struct(txn_id.alias("txn_id"), F.sha2("es", 256).alias("digest"))
+    return F.when(F.isnull("pair_seq"), tie_break)
+
+
+def _standings(index: SearchIndex, origins: KeyedTable) -> DataFrame:
+    """An origin with another time is not that of the document which the index holds now."""
+    known = origins.read().withColumnRenamed("indexed_modified_on", "origin_time")
     is_its_origin = F.col("origin_time").eqNullSafe(F.col("indexed_modified_on"))
-    holders = (
-        held.join(known, "doc_id", "left")
-        .withColumn("pair_seq", F.when(is_its_origin, F.col("origin_seq")))
-        .select("doc_id", standing.alias("to_beat"))
+    return (
+        document_details(index, "indexed_modified_on")
+        .join(known, "doc_id", "left")
+        .withColumns({it: F.when(is_its_origin, F.col(it)) for it in ("pair_seq", "tie_break")})
     )
+
+
+def _winners(readable: DataFrame, origins: KeyedTable) -> DataFrame:
+    """Each id's best arrival, unless the index holds a better document."""
+    # In a struct, null compares as the lowest value.
+    standing = F.struct("indexed_modified_on", "pair_seq", "tie_break")
+    holders = origins.read(only=readable).select("doc_id", standing.alias("to_beat"))
     return (
         first_per_key(readable, ["doc_id"], standing.desc())
         .join(holders, "doc_id", "left")
         .where(F.isnull("to_beat") | (standing >= F.col("to_beat")))
-        .select("doc_id", F.col("es").alias("doc_json"), "indexed_modified_on", "pair_seq")
+        .select(F.col("es").alias("doc_json"), *origins.schema.names)
     )

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from specimill import files
 from specimill.functions import keys, times
 from specimill.model import LoadStamp
 from specimill.operators import indexing, lookups, replay
@@ -13,10 +17,11 @@ from specimill.scratch import materialize
 from specimill.sources.keyed_table import KeyedTable
 from specimill.sources.quarantine import Quarantine
 from specimill.sources.stores import ObjectStore, SearchIndex
-from specimill.streaming.runner import Feed, open_or_define
+from specimill.streaming.runner import Feed, in_step, open_or_define
 
 _JOURNAL_SCHEMA = "request_id bigint, verb string, object_id string, row_key string, outcome string"
 _BODY_SCHEMA = "request_id bigint, verb string, body string"
+_HIGHEST_FILE = "_highest_request.json"
 _RATE_KEYS = ["hour_start", "salt"]
 _RATE_SCHEMA = """
     hour_start timestamp_ntz, salt int, requests bigint, read_requests bigint,
@@ -43,7 +48,7 @@ def stream_requests(
     is, and not with the stream's age. The stream has to be the only writer of those ids.
     Documents are stamped ``indexed_at``, by default with the time of their batch.
     """
-    body_folder = f"{feed.state_folder}/bodies"
+    log = _BodyLog(spark, f"{feed.state_folder}/bodies")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = materialize(replay.with_flaw(batch))
@@ -51,40 +56,75 @@ def stream_requests(
         quarantine.set_aside_batch("requests", ill_formed, batch_id)
 
         writes = checked.where(F.isnull("flaw") & F.col("verb").isin(*replay.WRITE_VERBS))
-        (earliest,) = writes.agg(F.min("request_id")).first()
+        earliest, highest = writes.agg(F.min("request_id"), F.max("request_id")).first()
         if earliest is None:
             return
-        since_earliest = F.col("request_id") >= earliest
-        replay.once_each(writes).write.mode("append").parquet(body_folder)
-        bodies = spark.read.schema(_BODY_SCHEMA).parquet(body_folder).where(since_earliest)
+        log.add(batch_id, replay.once_each(writes), highest)
+
+        store, index = ObjectStore(spark, store_path), SearchIndex(spark, index_path)
+        journal = served_writes(spark, feed)
+        filled = feed.table(spark, "filled_keys", "row_key string", ["row_key"])
+        with in_step(filled, store, lambda: lookups.filled_rows(store.read())):
+            # The journal changes first, since it tells a replay what the store held before.
+            later = journal.read().where(F.col("request_id") >= earliest)
+            outcomes = materialize(_serve_again(writes, later, filled, store.modulus))
+            journal.put(outcomes)
+
+            last = materialize(replay.last_writes(outcomes))
+            bodies = log.since(earliest, batch_id).join(last, "request_id", "semi")
+            changes = store.merge(replay.store_changes(last, bodies))
+            filled.merge(changes)
+            now = LoadStamp.at(indexed_at).time_ms
+            index.merge(indexing.index_changes(changes, now, index.nested))
+            feed.tidy(batch_id, journal, filled, targets=[store, index])
 
-        # The journal changes first, since it tells a replay what the store held before.
-        store, journal = ObjectStore(spark, store_path), served_writes(spark, feed)
-        outcomes = materialize(_serve_again(writes, journal.read().where(since_earliest), store))
-        journal.put(outcomes)
+    return feed.start(feed.read(spark, "store_requests"), handle)
 
-        last = materialize(replay.last_writes(outcomes))
-        changes = store.merge(replay.store_changes(last, bodies.join(last, "request_id", "semi")))
-        documents = indexing.index_changes(changes, LoadStamp.at(indexed_at).time_ms)
-        SearchIndex(spark, index_path).merge(documents)
 
-    return feed.start(feed.read(spark, "store_requests"), handle)
+class _BodyLog:
+    """The bodies of all writes, in a folder per batch: a late request can make any of them current.
+
+    A folder notes the highest request so far, so a batch looks back no further than it is late.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+
+    def add(self, batch_id: int, writes: DataFrame, highest: int) -> None:
+        def write(folder: str) -> None:
+            writes.select("request_id", "verb", "body").write.parquet(folder)
+            _, before = next(self._newest_first(batch_id - 1), (None, highest))
+            files.write_json(self._spark, f"{folder}/{_HIGHEST_FILE}", max(highest, before))
+
+        files.publish_batch(self._spark, self._folder, batch_id, write)
+
+    def since(self, earliest: int, batch_id: int) -> DataFrame:
+        reaching = takewhile(lambda it: it[1] >= earliest, self._newest_first(batch_id))
+        bodies = self._spark.read.schema(_BODY_SCHEMA).parquet(*(folder for folder, _ in reaching))
+        return bodies.where(F.col("request_id") >= earliest)
+
+    def _newest_first(self, batch_id: int) -> Iterator[tuple[str, int]]:
+        for folder in (files.batch_folder(self._folder, it) for it in range(batch_id, -1, -1)):
+            if files.exists(self._spark, folder):
+                yield folder, files.read_json(self._spark, f"{folder}/{_HIGHEST_FILE}")
 
 
-def _serve_again(writes: DataFrame, later: DataFrame, store: ObjectStore) -> DataFrame:
+def _serve_again(
+    writes: DataFrame, later: DataFrame, filled: KeyedTable, modulus: int
+) -> DataFrame:
     """The outcomes of ``writes``, and anew of those ``later`` requests that have one of their ids.
 
     An id starts as its first later request found it or, without one, as the store has it.
     """
     ids = writes.select("object_id").distinct()
-    touched = materialize(ids.withColumn("row_key", keys.row_key(ids.object_id, store.modulus)))
+    touched = materialize(ids.withColumn("row_key", keys.row_key(ids.object_id, modulus)))
     again = materialize(later.join(touched, "row_key", "semi"))
     met_object = F.col("outcome").isin("conflict", "updated", "deleted")
     found = again.groupBy("row_key").agg(F.min_by(met_object, "request_id").alias("filled"))
-    stored = lookups.filled_rows(store.read(only=touched)).select("row_key")
+    stored = filled.read(only=touched)
     filled_at_start = stored.join(found, "row_key", "full").where("filled IS NOT FALSE")
     all_writes = writes.unionByName(again, allowMissingColumns=True)
-    return replay.serve_checked(all_writes, filled_at_start, store.modulus)
+    return replay.serve_checked(all_writes, filled_at_start, modulus)
 
 
 def stream_rates(spark: SparkSession, feed: Feed, target: str, modulus: int) -> StreamingQuery:
@@ -118,6 +158,7 @@ def stream_rates(spark: SparkSession, feed: Feed, target: str, modulus: int) ->
             .where(~F.col("last_batch").eqNullSafe(batch_id))
             .withColumns({**totals, "last_batch": F.lit(batch_id).cast("bigint")})
         )
+        feed.tidy(batch_id, rates)
 
     requests = feed.read(spark, "store_requests").drop("caller", "body")
     return feed.start(requests.dropna(subset=["requested_at", "object_id"]), handle)

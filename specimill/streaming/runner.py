@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,12 +25,16 @@ class Feed:
     """Where a stream's files arrive, and where it keeps its checkpoint and its memory.
 
     Without an ``interval``, such as ``"1 minute"``, it works off what has arrived and then stops.
+    Each batch leaves pending changes in the tables that it writes. Every ``compact_every`` batches
+    the stream folds in those of its own tables and, with ``compact_targets``, of store and index.
     """
 
     source: str
     state_folder: str
     files_per_batch: int | None = None
     interval: str | None = None
+    compact_every: int = 100
+    compact_targets: bool = False
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, with the declared schema of one of the standard tables."""
@@ -59,6 +64,12 @@ class Feed:
         """One of the stream's own tables, which is empty at first."""
         return open_or_define(spark, f"{self.state_folder}/{name}", schema, keys)
 
+    def tidy(self, batch_id: int, *own: KeyedTable, targets: Sequence[KeyedTable] = ()) -> None:
+        """Compact the tables that a batch has written, if it is their turn."""
+        if (batch_id + 1) % self.compact_every == 0:
+            for table in [*own, *(targets if self.compact_targets else ())]:
+                table.compact()
+
     def first_arrivals(self, batch: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
         """One row for each key of the batch that no earlier batch had.
 
@@ -70,6 +81,7 @@ class Feed:
         ledger = self.table(batch.sparkSession, "arrivals", arrived.schema.toDDL(), keys)
         seen = ledger.read().where(_within_range_of(arrived, keys[0]) & (F.col("batch_id") < stamp))
         ledger.put(arrived.join(seen, list(keys), "left_anti"))
+        self.tidy(batch_id, ledger)
         return first_per_key(batch, keys).join(seen, list(keys), "left_anti")
 
 
@@ -84,3 +96,16 @@ def open_or_define(spark: SparkSession, path: str, schema: str, keys: Sequence[s
     if KeyedTable.exists(spark, path):
         return KeyedTable(spark, path)
     return KeyedTable.define(spark, path, schema, keys)
+
+
+@contextmanager
+def in_step(summary: KeyedTable, target: KeyedTable, rows: Callable[[], DataFrame]) -> Iterator[None]:
+    """Within this, a batch may consult a narrow ``summary`` of a wide table, and changes both.
+
+    The summary is built anew from ``rows`` only if the target has changed without it: at the first
+    batch, after another job's write, or after a batch that was lost between the two.
+    """
+    if summary.properties.get("follows") != target.version:
+        summary.rewrite(rows(), sort=False)
+    yield
+    summary.set_properties(follows=target.version)

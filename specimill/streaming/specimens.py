@@ -44,15 +44,17 @@ def stream_to_store(spark: SparkSession, feed: Feed, store_path: str) -> Streami
     """
     modulus = ObjectStore(spark, store_path).modulus
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(_latest_changes(batch, modulus))
         versions = feed.table(spark, "versions", _VERSION_SCHEMA, ["row_key"])
         known = versions.read(only=arrived).withColumnRenamed("lastinterpreted", "newest")
         newer = arrived.join(known, "row_key", "left").where(
             "newest IS NULL OR lastinterpreted > newest"
         )
-        ObjectStore(spark, store_path).merge(newer)
+        store = ObjectStore(spark, store_path)
+        store.merge(newer)
         versions.put(newer)
+        feed.tidy(batch_id, versions, targets=[store])
 
     rows = feed.read(spark, "occurrences").select(*specimens.SOURCE_COLUMNS, "lastinterpreted")
     return feed.start(rows, handle)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from datetime import timedelta
+from contextlib import suppress
+from datetime import datetime, timedelta
 from itertools import groupby
 from types import SimpleNamespace
 
 from tests.brute_force.basics import (
+    FIELD_NAMES,
     LATER_TIME,
     LOAD_TIME,
     LOAD_TXN,
@@ -144,6 +146,25 @@ def index_pair_documents(t):
     return _loaded_over(t.index, written)
 
 
+def send_documents_outcomes(t):
+    replies = {(it.pair_seq, it.try_no): tuple(vars(it).values())[2:] for it in t.index_replies}
+    index, rows = dict(t.index), []
+    for pair in t.pairs:
+        if not (doc := read_document(pair.es)):
+            rows.append((pair.pair_seq, None, 0, "unreadable", None, None, None))
+            continue
+        for tries in range(1, 5):
+            status, *error = replies.get((pair.pair_seq, tries), [None] * 3)
+            accepted = status in range(200, 300)
+            outcome = _first(accepted=accepted, postponed=status in (None, 429, 503), refused=True)
+            if outcome != "postponed":
+                break
+        if accepted:
+            index[doc["id"][0]] = pair.es
+        rows.append((pair.pair_seq, doc["id"][0], tries, outcome, status, *error))
+    return [(*row, index.get(row[1])) for row in rows]
+
+
 def bulk_load_store(t):
     return _loaded_over(t.store, {key_of(it): pair.co for it, pair in t.last_staged.items()})
 
@@ -464,6 +485,43 @@ def migrate_id_prefix(t):
             )
 
 
+def rewrite_links_after_migration(t):
+    moved = {old: new for old, new, outcome, *_ in migrate_id_prefix(t) if outcome == "moved"}
+    links = {it: part(obj, "content").get("target") for it, obj in t.sound.items()}
+    links = {holder: target for holder, target in links.items() if is_string(target)}
+    rebuilt = {moved.get(it, it) for it in t.sound if it in moved or links.get(it) in moved}
+    for holder, old_target in links.items():
+        identifier, target = moved.get(holder, holder), moved.get(old_target, old_target)
+        outcome = _first(rewritten=old_target in moved, kept=t.held(target) is not None, dangling=True)
+        indexed = target if identifier in rebuilt else value(t.documents.get(identifier), "/target")
+        is_indexed = target in rebuilt or target in t.index
+        yield holder, old_target, identifier, target, outcome, indexed, is_indexed
+
+
+def _typed(name, text):
+    """The value of a content field in its source column, or None if the text does not fit that."""
+    bits = 64 if name == "recordId" or name.endswith("Key") and name != "datasetKey" else 32
+    with suppress(ValueError):
+        if name == "eventDate":
+            moment = datetime.fromisoformat(text).replace(tzinfo=None, microsecond=0)
+            return micros(moment) // 1000 if moment.isoformat(" ") == text else None
+        if name.startswith("decimal"):
+            is_number = isinstance(loads(text), Number) and text == text.strip()
+            return float(text) if is_number and math.isfinite(float(text)) else None
+        if bits == 64 or name in ("year", "month", "day"):
+            fits = re.fullmatch("-?[0-9]+", text) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
+            return int(text) if fits else None
+        return text
+
+
+def publish_specimen_table(t):
+    for identifier, obj in t.sound.items():
+        if obj.get("type") == "Occurrence":
+            typed = {name: _typed(name, it) for name, it in fields(obj).items() if name in FIELD_NAMES}
+            unfit = list(typed.values()).count(None)
+            yield identifier, stamp(obj, "modifiedOn"), *map(typed.get, FIELD_NAMES), unfit
+
+
 def withdraw_datasets(t):
     entries = [("store", k, fields(read_object(v)).get("datasetKey")) for k, v in t.store.items()]
     entries += [("index", key, value(doc, "/datasetKey")) for key, doc in t.documents.items()]

@@ -130,6 +130,7 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
         archive_lines=lines,
         type_schemas=_type_schemas(),
         saved_searches=_searches(dice),
+        index_replies=_replies(dice),
     )
 
 
@@ -369,3 +370,18 @@ def _searches(dice):
         }
         for number, (name, text) in enumerate(sought + [("internal.all", text) for text in free])
     ]
+
+
+def _replies(dice):
+    rows = [
+        {
+            "pair_seq": seq,
+            "try_no": try_no,
+            "status": dice.choice([200, 299, 199, 300, 400, 500, *[429, 503, None] * 2]),
+            "error_type": dice.choice(["busy", None]),
+            "error_reason": dice.choice([*TEXTS, None]),
+        }
+        for seq in range(-50, 500)
+        for try_no in dice.sample(range(7), dice.choice([0, 5, 7, 7]))
+    ]
+    return rows + dice.sample(rows, 300)

@@ -9,6 +9,7 @@ import shlex
 import pytest
 
 from specimill import cli
+from specimill.session import catalog_settings
 from specimill.sources.keyed_table import KeyedTable
 from specimill.sources.pairs import read_pairs
 from specimill.sources.stores import ObjectStore, SearchIndex
@@ -112,6 +113,45 @@ def test_backfill_and_upkeep_leave_nothing_for_the_audit(spark, odd, run, write_
     assert spark.read.parquet(f"{tmp_path}/audit/regions").count() == 13
 
 
+def test_nested_index_stays_nested_through_upkeep(spark, run, tmp_path):
+    def documents():
+        return as_dict(SearchIndex(spark, f"{tmp_path}/index").read())
+
+    tables = "--store {out}/store --index {out}/index"
+    run(
+        "create-store --store {out}/store",
+        "create-index --index {out}/index",
+        "generate-pairs --nested --source-database {data} --target-folder {out}/pairs",
+        "index-pairs --source-folder {out}/pairs --index {out}/index --writers 2",
+        "generate-cells --source-folder {out}/pairs --regions 3 --output-folder {out}/cells",
+        "bulk-load --cell-folder {out}/cells --store {out}/store",
+        "audit --source-database {data} --output-folder {out}/audit " + tables,
+        "preview-load --source-folder {out}/pairs --store {out}/store --output-folder {out}/preview",
+    )
+    assert spark.read.parquet(f"{tmp_path}/audit/drift").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/preview/inconsistent").isEmpty()
+    loaded = documents()
+    run("repair-index " + tables)
+    assert documents() == loaded
+
+    run(f"migrate-prefix --old-prefixes {PREFIX[:-1]} --new-prefix p --output-folder {{out}}/ids {tables}")
+    with_media = [sum("/media/_/" in it for it in index.values()) for index in (loaded, documents())]
+    assert with_media[0] == with_media[1] > 0 and documents().keys().isdisjoint(loaded)
+
+
+def test_database_names_reach_a_metastore_only_where_one_is_configured(tmp_path, monkeypatch):
+    hive = {"spark.sql.catalogImplementation": "hive"}
+    monkeypatch.setenv("HADOOP_CONF_DIR", str(tmp_path))
+    assert catalog_settings() == {}
+    # This address is made up; nothing connects to it.
+    given = cli.build_parser().parse_args("--metastore thrift://hive.example get --store s --object-id a".split())
+    assert catalog_settings(given.metastore) == hive | {
+        "spark.hadoop.hive.metastore.uris": "thrift://hive.example"
+    }
+    (tmp_path / "hive-site.xml").write_text("<configuration/>")
+    assert catalog_settings() == hive
+
+
 @pytest.mark.parametrize(
     "line",
     [

@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from specimill.sources import keyed_table
 from specimill.sources.keyed_table import KeyedTable
 from specimill.sources.stores import ObjectStore
 from tests.helpers import as_dict, assert_sorted_and_disjoint, parquet_files
@@ -62,21 +61,21 @@ def test_second_of_two_concurrent_writers_fails(spark, table):
     assert reopened(table)[0] == "winner"
 
 
-def test_many_small_changes_are_gathered_without_touching_the_base(spark, table, monkeypatch):
-    monkeypatch.setattr(keyed_table, "_MAX_CHANGE_FOLDERS", 3)
-    (base,) = table.folders_in_use()
-    table.remove(spark.range(2))
-    table.put(rows(spark, range(1, 2), "second"))
-    table.put(rows(spark, range(3, 4), "third"))
-    assert table.folders_in_use()[:-1] == [base]
-    assert reopened(table) == {1: "second", 2: "first", 3: "third"}
-
+def test_changes_stay_pending_however_many_until_the_table_is_compacted(spark, table):
+    (base,), expected = table.folders_in_use(), reopened(table)
+    for step in range(10):
+        if step % 3:
+            table.put(rows(spark, range(step, step + 3), str(step)))
+            expected |= dict.fromkeys(range(step, step + 3), str(step))
+        else:
+            table.remove(spark.range(step, step + 2))
+            expected = {key: text for key, text in expected.items() if key not in (step, step + 1)}
+    assert table.folders_in_use()[0] == base and len(table.folders_in_use()) == 11
+    assert reopened(table) == as_dict(table.transform(lambda rows: rows)) == expected
+    assert table.transform(lambda rows: rows.where("text = 'first'")).isEmpty()
 
-def test_large_changes_go_into_a_new_base(spark, table, monkeypatch):
-    monkeypatch.setattr(keyed_table, "_CHANGE_BYTES_TO_COMPACT", 1)
-    table.remove(spark.range(3))
-    (base,) = table.folders_in_use()
-    assert [it.to_pylist() for it in parquet_files(base).values()] == [[{"id": 3, "text": "first"}]]
+    table.compact()
+    assert len(table.folders_in_use()) == 1 and reopened(table) == expected
 
 
 def test_table_is_neither_made_by_opening_nor_replaced_unasked(spark, tmp_path):

@@ -5,18 +5,24 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from specimill.functions import objects
 from specimill.operators import (
     comparison,
     grouping,
     indexing,
     lookups,
+    profiles,
     repairs,
     replay,
+    search,
     specimens,
     staged,
     validation,
 )
+from specimill.operators.parsing import document_details, object_details
+from specimill.plans import loading
 from specimill.queries.workspace import LOAD, Workspace
 
 
@@ -51,16 +57,28 @@ def test_listing_handles_reads_no_objects(large, plan_of):
     assert "ReadSchema: struct<row_key:string>" in plan
 
 
-def test_key_of_a_single_get_reaches_the_scan(large, plan_of):
-    plan = plan_of(lookups.get_one(large.store.read(), "a", modulus=3))
+def test_key_and_region_of_a_single_get_reach_the_scan(large, plan_of):
+    large.store.compact()
+    plan = plan_of(large.store.get("a"))
     assert re.search(r"PushedFilters: .*EqualTo\(row_key,1:a\)", plan)
+    assert re.search(r"PartitionFilters: .*\(region#\d+ = 1\)", plan)
 
 
 def test_cells_are_made_without_reading_documents_or_parsing_twice(large, plan_of):
-    readable, _ = staged.split_objects(large.pairs())
+    readable = staged.with_object_id(large.pairs())
     plan = plan_of(staged.to_cells(readable.select("id", "co", "write_order"), regions=3))
     assert "ReadSchema: struct<pair_seq:bigint,co:string>" in plan
-    assert plan.count("from_json") == 1
+    one_reading = plan_of(large.table("object_pairs").select(objects.object_id(F.col("co"))))
+    assert plan.count("from_json") == one_reading.count("from_json") > 0
+
+
+def test_split_pairs_are_not_parsed_again(large, plan_of):
+    assert not any("from_json" in plan_of(part) for part in staged.split_objects(large.pairs()))
+
+
+def test_documents_are_shuffled_once_for_their_writers(large, plan_of):
+    plan = plan_of(loading.last_documents(large.pairs(), large.quarantine, writers=7))
+    assert count(plan, "Exchange") == 1 and re.search(r"hashpartitioning\(doc_id#\d+, 7\)", plan)
 
 
 def test_versions_are_thinned_before_the_shuffle_that_later_joins_reuse(large, plan_of):
@@ -89,7 +107,31 @@ def test_source_is_shuffled_once_to_be_compared_with_the_store(large, plan_of):
     ids=["serve", "reconcile", "dangling_links", "withdrawn_entries"],
 )
 def test_comparisons_shuffle_no_json(large, plan_of, build):
-    plan = plan_of(build(large.table))
+    assert_shuffles_no_json(plan_of(build(large.table)))
+
+
+def test_reports_shuffle_no_json_while_changes_are_pending(large, plan_of):
+    store, index, source = large.store, large.index, large.table("occurrences")
+    for table in (store, index) * 2:
+        table.put(table.read().limit(3))
+    for report in (
+        object_details(store, "txn_id"),
+        document_details(index, "indexed_name"),
+        indexing.reconcile(store, index, 3),
+        comparison.source_changes(source, store, 3, LOAD),
+        comparison.load_effects(large.pairs(), store, 3),
+        profiles.region_report(store, 3),
+        repairs.newest_copies(store, 3),
+        repairs.plan_migration(store, 3, ["test"], "new"),
+        repairs.withdrawn_entries(source, store, index),
+        search.facet_counts(large.table("saved_searches"), index),
+        validation.dangling_links(store, 3),
+        validation.schema_violations(store, large.table("type_schemas")),
+    ):
+        assert_shuffles_no_json(plan_of(report))
+
+
+def assert_shuffles_no_json(plan):
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     assert shuffled and not re.search(r"\b(body|object_json|doc_json)#", " ".join(shuffled))
     assert "SinglePartition" not in plan

@@ -7,7 +7,6 @@ import random
 
 import pytest
 
-from specimill.operators import lookups
 from specimill.plans import requests
 from specimill.queries import store as store_queries
 from specimill.sources.bulk_actions import read_bulk_actions
@@ -49,7 +48,7 @@ def test_created_object_is_found_until_it_is_deleted(spark, work, strict):
         request = (1, verb, "new:𝒜", '{"id":"new:𝒜"}')
         batch = spark.createDataFrame([request], ["request_id", "verb", "object_id", "body"])
         requests.apply_requests(batch, work.store, strict)
-        return as_dict(lookups.get_one(work.store.read(), "new:𝒜", modulus=3))
+        return as_dict(work.store.get("new:𝒜"))
 
     assert serve("create") == {key_of("new:𝒜"): '{"id":"new:𝒜"}'}
     assert serve("delete") == {}

@@ -10,8 +10,10 @@ from urllib.error import HTTPError
 import pytest
 from pyspark.errors import PythonException
 
-from specimill.plans import loading
+from specimill.plans import sending
+from specimill.sources.pairs import read_pairs, write_pairs
 from specimill.sources.search_service import SearchService, post, send_documents
+from specimill.sources.stores import SearchIndex
 from tests.brute_force.basics import one_line, read_document
 from tests.helpers import as_dict
 
@@ -55,7 +57,7 @@ def test_request_is_a_post_of_newline_delimited_json(monkeypatch):
 
 def test_last_document_of_each_id_is_sent_once_in_bounded_requests(work, odd, tmp_path):
     service = stand_in(tmp_path, request_bytes=6000)
-    loading.send_pairs(work.pairs(), service, work.quarantine, writers=3)
+    sending.send_latest(work.pairs(), service, work.quarantine, writers=3)
 
     received = []
     for path in tmp_path.iterdir():
@@ -68,15 +70,45 @@ def test_last_document_of_each_id_is_sent_once_in_bounded_requests(work, odd, tm
 
 
 def test_only_postponed_documents_are_sent_again_and_refused_ones_returned(spark, tmp_path):
-    refused = send_documents(documents(spark, "good", "busy", "bad"), stand_in(tmp_path))
-    assert as_dict(refused.drop("action")) == {"bad": '{"type": "mapping"}'}
+    sent = send_documents(documents(spark, "good", "busy", "bad"), stand_in(tmp_path))
+    assert sent.drop("doc_json", "error_reason").collect() == [
+        ("good", 2, "accepted", 201, None),
+        ("busy", 4, "accepted", 201, None),
+        ("bad", 2, "refused", 400, "mapping"),
+    ]
     assert sorted(path.read_bytes().count(b"_id") for path in tmp_path.iterdir()) == [1, 3]
 
 
+def staged(work, *ids):
+    texts = [("{}", json.dumps({"id": [it], "copy": [str(at)]})) for at, it in enumerate(ids)]
+    write_pairs(work.spark.createDataFrame(texts, ["co", "es"]).coalesce(1), work.path("pairs"))
+    return read_pairs(work.spark, work.path("pairs"))
+
+
 @pytest.mark.parametrize(
     ("settings", "message"),
     [({"nodes": NODES[:1]}, "did not take 1 documents"), ({"index": "other"}, "no such index")],
 )
-def test_job_fails_if_documents_cannot_be_delivered(spark, tmp_path, settings, message):
-    with pytest.raises(PythonException, match=message):
-        send_documents(documents(spark, "good"), stand_in(tmp_path, **settings)).collect()
+def test_job_fails_if_documents_cannot_be_delivered(work, tmp_path, settings, message):
+    with pytest.raises((ConnectionError, PythonException), match=message):
+        sending.send_latest(staged(work, "good"), stand_in(tmp_path, **settings), work.quarantine, 1)
+
+
+def test_service_ends_with_the_last_copy_and_postponed_pairs_can_be_sent_later(spark, work, tmp_path):
+    service = stand_in(tmp_path, nodes=["up.example"], tries=1)
+    mirror = SearchIndex.create(spark, work.path("mirror"))
+
+    def send(pairs, run):
+        outcomes = sending.send_all(pairs, service, mirror, work.path(run), work.quarantine, 1)
+        return sorted(outcomes.select("doc_id", "outcome").collect())
+
+    first = send(staged(work, "a", "busy", "bad", "a"), "first")
+    assert first == [("a", "accepted"), ("a", "accepted"), ("bad", "refused"), ("busy", "postponed")]
+    last_request = max(tmp_path.iterdir(), key=lambda path: path.stat().st_mtime_ns).read_text()
+    assert as_dict(mirror.read()) == {"a": '{"id": ["a"], "copy": ["3"]}'}
+    assert last_request.splitlines()[1:] == ['{"id": ["a"], "copy": ["3"]}']
+    refused = spark.read.parquet(work.path("first/refused"))
+    assert as_dict(refused.select("doc_id", "error_type")) == {"bad": "mapping"}
+
+    assert send(read_pairs(spark, work.path("first/postponed")), "later") == [("busy", "accepted")]
+    assert as_dict(mirror.read()).keys() == {"a", "busy"}

@@ -48,7 +48,8 @@ class ReplayingFeed(Feed):
 
 @pytest.fixture
 def feed(tmp_path):
-    return ReplayingFeed(str(tmp_path / "arriving"), str(tmp_path / "state"), files_per_batch=1)
+    folders = str(tmp_path / "arriving"), str(tmp_path / "state")
+    return ReplayingFeed(*folders, files_per_batch=1, compact_every=2)
 
 
 @pytest.fixture
@@ -125,6 +126,7 @@ def assert_served_in_order(work, tables):
 def test_late_requests_end_as_if_served_in_order(spark, work, odd, feed, deliver):
     deliver("store_requests", lambda: start_requests(work, feed))
     assert_served_in_order(work, odd)
+    assert len(os.listdir(f"{feed.state_folder}/bodies")) == 3
     written = replay.last_writes(requests.served_writes(spark, feed).read()).drop("row_key")
     assert_same_rows(written.collect(), (row[:3] for row in answers.stream_store_requests(odd)))
     ill_formed = sum(not answers.well_formed(request) for request in odd.store_requests)
@@ -162,3 +164,36 @@ def test_stream_lost_between_store_and_index_catches_up(work, odd, monkeypatch):
 
     start_requests(work, feed).awaitTermination()
     assert_served_in_order(work, odd)
+
+
+def test_only_the_first_batch_reads_store_or_index(spark, work, odd, tmp_path, monkeypatch):
+    other = Workspace(spark, odd.folder)
+    starts = {
+        "store_requests": lambda feed: start_requests(work, feed),
+        "object_pairs": lambda it: documents.stream_to_index(spark, it, index, other.quarantine),
+    }
+    index = other.index.path
+    for number in range(2):
+        for table, start in starts.items():
+            rows = [vars(row) for row in getattr(odd, table)][number::2]
+            write_rows(tmp_path / table / f"{number}.parquet", table, rows)
+            start(Feed(str(tmp_path / table), str(tmp_path / "state" / table))).awaitTermination()
+        for wide in (ObjectStore, SearchIndex):
+            monkeypatch.setattr(wide, "_base", None)
+
+
+def test_unnumbered_pairs_of_one_millisecond_end_alike_in_any_order(spark, work, tmp_path):
+    def pair(txn_id, name):
+        document = {"id": ["a"], "metadata/modifiedOn": ["1"], "/name": [name]}
+        return {"co": json.dumps({"id": "a", "metadata": {"txnId": txn_id}}), "es": json.dumps(document)}
+
+    pairs, finals = [pair(1001, "early"), pair(1002, "late"), pair(1002, "as late")], set()
+    for name, arrivals in (("forward", pairs), ("backward", pairs[::-1])):
+        index = SearchIndex.create(spark, str(tmp_path / name / "index")).path
+        feed = Feed(str(tmp_path / name / "arriving"), str(tmp_path / name / "state"))
+        for number, some in enumerate([arrivals[:2], arrivals[2:]]):
+            write_rows(tmp_path / name / "arriving" / f"{number}.parquet", "object_pairs", some)
+            documents.stream_to_index(spark, feed, index, work.quarantine).awaitTermination()
+        finals.add(as_dict(SearchIndex(spark, index).read())["a"])
+    (final,) = finals
+    assert "late" in final
