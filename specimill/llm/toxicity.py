@@ -140,22 +140,27 @@ def fit_toxicity(
 
     The ``learned_terms`` most significant words and stems are taken from all those documents.
     Their weights are fitted on a repeatable sample of at most ``sample_rows`` of them. Null labels
-    and ids teach nothing, and an id with both labels is toxic. Without labels the seeds remain.
+    and ids teach nothing, an id with both labels is toxic, and copies of a text are fitted once.
+    Without labels the seeds remain.
     """
-    spark = docs.sparkSession
     verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = docs.select("doc_id", "text").join(broadcast_if_small(materialize(verdicts)), "doc_id")
+    verdicts = materialize(verdicts)
+
+    def with_texts(chosen: DataFrame) -> DataFrame:
+        return docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id")
 
     prior = ToxicityModel.of_seeds(seeds)
-    learned = [it for it in _telling_terms(labelled, learned_terms) if it not in prior.terms]
+    telling = _telling_terms(with_texts(verdicts), learned_terms)
+    learned = [term for term in telling if term not in prior.terms]
     unproven = np.zeros((len(learned), _MOST_EDITS + 1))
     prior = ToxicityModel((*prior.terms, *learned), np.vstack([prior.weights, unproven]))
 
-    shared = spark.sparkContext.broadcast(prior)
-    evidence = per_text(spark, lambda text: shared.value.evidence(text), _EVIDENCE)
-    examples = labelled.select(F.xxhash64("text").alias("lot"), "toxic", evidence("text").alias("it"))
-    sample = examples.distinct().orderBy("lot", "toxic").limit(sample_rows)
-    return _fitted(prior, sample.select("toxic", "it.*").collect())
+    lot = F.pmod(F.xxhash64("doc_id"), max(1, verdicts.count()))
+    sample = verdicts.where(lot < sample_rows).orderBy(lot, "doc_id").limit(sample_rows)
+    shared = docs.sparkSession.sparkContext.broadcast(prior)
+    evidence = per_text(docs.sparkSession, lambda text: shared.value.evidence(text), _EVIDENCE)
+    examples = with_texts(sample).select(F.xxhash64("text"), "toxic", evidence("text").alias("it"))
+    return _fitted(prior, sorted(examples.distinct().select("toxic", "it.*").collect()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
