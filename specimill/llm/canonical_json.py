@@ -30,7 +30,8 @@ def serialise(value: Any) -> str:
     """The canonical text of dictionaries, lists, strings, numbers, booleans and None."""
     if isinstance(value, dict):
         names = sorted(value, key=lambda name: name.encode("utf-16-be"))
-        return "{" + ",".join([f"{serialise(name)}:{serialise(value[name])}" for name in names]) + "}"
+        members = [f"{serialise(name)}:{serialise(value[name])}" for name in names]
+        return "{" + ",".join(members) + "}"
     if isinstance(value, list):
         return "[" + ",".join([serialise(element) for element in value]) + "]"
     if isinstance(value, float):

@@ -121,7 +121,7 @@ class _Matcher:
         for number, stretches in windows.items():
             item_id, item_text = self._items[number]
             item = _spaced_words(item_text).split()
-            tries = ((best_match(item, words[start:end]), start) for start, end in _merged(stretches))
+            tries = ((best_match(item, words[slice(*it)]), it[0]) for it in _merged(stretches))
             edits, end = min((edits, start + end) for (edits, end), start in tries)
             if edits <= self._budget(len(item)):
                 passage = words[max(0, end - len(item) - edits) : end]

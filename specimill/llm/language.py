@@ -62,7 +62,7 @@ def fit_languages(docs: DataFrame, dimensions: int = 2048) -> LanguageModel:
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, rows in batch.to_pandas().groupby("lang"):
-                sums = _bundle(rows["gram"].to_numpy(), rows["n"].to_numpy(), dimensions, np.float64)
+                sums = _bundle(rows["gram"].to_numpy(), rows["n"].to_numpy(), dimensions, float)
                 yield pa.record_batch({"lang": [lang], "sums": [sums.astype(np.int64)]})
 
     prototypes = (

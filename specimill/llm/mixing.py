@@ -115,7 +115,7 @@ def _draw(docs: DataFrame, mix: Mix) -> DataFrame:
         stretches.join(targets.withColumnRenamed("source", "name"), F.expr("source <=> name"))
         .withColumn("step", F.round(rate * _UNITS_PER_COPY).cast("long"))
         .withColumn("start", (offset + earlier * (F.col("step") % _UNITS_PER_COPY)))
-        .select(F.struct("source", "block").alias("stretch"), "source_size", "target", "step", "start")
+        .selectExpr("struct(source, block) AS stretch", "source_size", "target", "step", "start")
     )
 
     expected = F.when(F.col("size") > 0, F.col("step")).otherwise(0)

@@ -63,7 +63,7 @@ def nearest_neighbours(
     another id; if they are fewer than ``k``, all are returned.
 
     Rows without an id take no part, nor do vectors that are null, zero, or hold a null or a number
-    that is not finite. Repeated rows are separate candidates; queries that share an id share a list.
+    that is not finite. Repeated rows are separate candidates; queries of one id share a list.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -128,7 +128,7 @@ class _SortedLines:
     def nearest(self, ids: np.ndarray, points: np.ndarray, k: int) -> pa.Table:
         """The ``k`` nearest found for each query. All widen their windows in step."""
         centres = self._directions @ points.T
-        searches = [_Search(self._ids, self._points, *it, k) for it in zip(ids, points, strict=True)]
+        searches = [_Search(self._ids, self._points, *query, k) for query in zip(ids, points)]
         radii = self._first_radii(centres)
         starts = self._places(centres, "left")
         ends = starts.copy()
@@ -146,7 +146,7 @@ class _SortedLines:
 
     def _places(self, bounds: np.ndarray, side: str) -> np.ndarray:
         """For each query and line, where a bound falls in all lines laid end to end."""
-        places = [line.searchsorted(at, side) for line, at in zip(self._values, bounds, strict=True)]
+        places = [line.searchsorted(own, side) for line, own in zip(self._values, bounds)]
         return np.stack(places, axis=1) + np.arange(len(self._values)) * len(self._ids)
 
     def _first_radii(self, centres: np.ndarray) -> np.ndarray:
@@ -158,7 +158,9 @@ class _SortedLines:
 class _Search:
     """One query's progress through a shard: its collision counts, and the nearest verified."""
 
-    def __init__(self, ids: np.ndarray, points: np.ndarray, query_id: int, query: np.ndarray, k: int):
+    def __init__(
+        self, ids: np.ndarray, points: np.ndarray, query_id: int, query: np.ndarray, k: int
+    ):
         self._ids, self._points, self._query_id, self._query = ids, points, query_id, query
         self._unverified = ids != query_id
         self._wanted = min(k, int(self._unverified.sum()))

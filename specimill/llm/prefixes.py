@@ -58,7 +58,8 @@ class PrefixScheme:
             for power in range(needed.bit_length() - 1, size.bit_length()):
                 classes, k = self._classes_for(1 << power)
                 enough = classes * (k - 1) + 1
-                hashes, last = _combinations(frequent[: len(frequent) - needed + enough], classes, k)
+                prefix = frequent[: len(frequent) - needed + enough]
+                hashes, last = _combinations(prefix, classes, k)
                 signatures.append(hashes * MULTIPLIER + np.uint64(power))
                 overlaps.append(len(frequent) - np.maximum(0, last + 1 - enough))
 

@@ -46,7 +46,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: whether it holds benchmark items, how many, and the nearest of them."""
-    docs, items = tables.scan(spark, data_dir, "documents"), tables.read(spark, data_dir, "benchmark")
+    docs = tables.scan(spark, data_dir, "documents")
+    items = tables.read(spark, data_dir, "benchmark")
     nearest = F.get("matches", 0)
     return decontamination.find_benchmark_items(docs, items).select(
         "doc_id",
@@ -86,7 +87,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda it: it["kind"] == kind)).cast("long")
 
     def listed(spans: Column) -> Column:
-        written = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        written = F.transform(spans, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
         return F.array_join(written, ",")
 
     base = F.filter("spans", lambda it: it["rule"] < len(secret_scan.BASE_RULES))

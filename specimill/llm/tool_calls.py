@@ -74,7 +74,7 @@ def link_tool_calls(messages: DataFrame, tool_schemas: dict[str, str]) -> DataFr
             "turn": F.when(has_call, F.col("place.turn")).otherwise(F.col("turn")),
             "step": F.when(has_call, F.col("place.step") + 1).otherwise(0),
             "kind": F.lit("result"),
-            "problems": _listed(ambiguous, F.when(F.expr("coalesce(calls, 0) = 0"), "missing_call")),
+            "problems": _listed(ambiguous, F.when(F.expr("nvl(calls, 0) = 0"), "missing_call")),
             "json": to_json("call_id", "role", "text"),
         }
     )

@@ -31,7 +31,10 @@ class Query:
 
     def evaluate[Postings](self, postings: Callable[[str], Postings]) -> Postings:
         """Combine the trigrams' postings with ``&`` and ``|``. Not defined for ``ANY_TEXT``."""
-        found = (postings(it) if isinstance(it, str) else it.evaluate(postings) for it in self.parts)
+        found = (
+            postings(part) if isinstance(part, str) else part.evaluate(postings)
+            for part in self.parts
+        )
         return reduce(operator.and_ if self.needs_all else operator.or_, found)
 
     def trigrams(self) -> set[str]:

@@ -37,7 +37,7 @@ class Mining:
 
     A rule fits at least ``min_support`` of the blocked URLs and ``min_urls`` of them, and at least
     ``min_confidence`` of the labelled URLs that it fits are blocked. FP-growth lists every subset
-    of a frequent URL, so a URL proposes combinations of its ``proposed_tokens`` most telling tokens.
+    of a frequent URL, so a URL proposes combinations of its ``proposed_tokens`` most telling ones.
     Support and confidence are counted, and rules matched, on all tokens.
     """
 
@@ -49,7 +49,7 @@ class Mining:
 
 
 def listed_rules(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
-    """Rows of ``host``, ``path`` and ``verdict``, from verdicts by rules like ``example.org/es/``."""
+    """Rows of ``host``, ``path`` and ``verdict``, from rules written like ``example.org/es/``."""
     rows = [(*rule.partition("/"), verdict) for rule, verdict in verdicts.items()]
     literals = [F.struct(*map(F.lit, (host, slash + path, it))) for host, slash, path, it in rows]
     rules = F.array(*literals).cast("array<struct<host:string,path:string,verdict:string>>")
@@ -186,7 +186,7 @@ def _frequent_combinations(
     # FP-growth takes no weights, so a basket is repeated, a thousand at a time to spread a hot one.
     transactions = materialize(
         proposed.selectExpr("items", "blocked", "explode(sequence(0, blocked - 1, 1000)) AS done")
-        .repartition("items", "done")
+        .repartition(baskets.sparkSession.sparkContext.defaultParallelism)
         .selectExpr("explode(array_repeat(items, int(least(1000, blocked - done)))) AS items")
     )
     count = transactions.count()

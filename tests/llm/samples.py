@@ -52,3 +52,9 @@ def edited(seed, original, edits, vocabulary=5000):
 def unordered(rows):
     """Rows in a form that compares without regard to their order."""
     return sorted(repr(tuple(row)) for row in rows)
+
+
+def uses_python(rows):
+    """Whether the plan of a DataFrame runs Python in its tasks."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return any(name in plan for name in ("Python", "Arrow", "Pandas"))

@@ -17,7 +17,7 @@ ITEMS = pa.schema([("item_id", pa.int64()), ("text", pa.string())])
 
 
 def distances(pattern, text, anywhere=True):
-    """For each end in the text, the distance of the pattern to the best passage or to all before."""
+    """For each end in the text, the pattern's distance to the best passage or to all before."""
     row = [0 if anywhere else end for end in range(len(text) + 1)]
     for place, wanted in enumerate(pattern, 1):
         above, row = row, [place]
@@ -36,7 +36,7 @@ def test_bit_parallel_distance(pattern, text):
 @pytest.mark.parametrize("block_chars", [2**22, 150])
 def test_matches_agree_with_brute_force(spark, block_chars):
     chance = random.Random(3)
-    items = [words(seed, size, vocabulary=6) for seed, size in enumerate([4, 9, 10, 15, 23, 40, 70])]
+    items = [words(seed, size, 6) for seed, size in enumerate([4, 9, 10, 15, 23, 40, 70])]
     texts = []
     for seed in range(120):
         item = chance.choice(items[1:])
@@ -76,7 +76,8 @@ def test_odd_rows(spark):
 
 def test_empty_tables(spark):
     some = [(1, "some words")]
-    assert find_benchmark_items(documents(spark, some), frame(spark, [], ITEMS)).collect() == [(1, [])]
+    without_items = find_benchmark_items(documents(spark, some), frame(spark, [], ITEMS))
+    assert without_items.collect() == [(1, [])]
     assert find_benchmark_items(documents(spark, []), frame(spark, some, ITEMS)).collect() == []
 
 

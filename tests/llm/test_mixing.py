@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import random
-import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -12,7 +11,7 @@ import pytest
 from specimill.llm import queries
 from specimill.llm.mixing import Mix, apply_mix, plan_mix, weights_by_name
 from specimill.llm.queries import STANDARD_MIX
-from tests.llm.samples import documents, table_rows, unordered
+from tests.llm.samples import documents, table_rows, unordered, uses_python
 
 
 def standard_targets(sizes):
@@ -31,7 +30,7 @@ def standard_targets(sizes):
 
 
 def assert_standard_mix(plan, rows):
-    sized = [(doc_id, source, len((text or "").encode().split())) for doc_id, text, _, source in rows]
+    sized = [(it, source, len((text or "").encode().split())) for it, text, _, source in rows]
     assert unordered((row.doc_id, row.source, row.size) for row in plan) == unordered(sized)
     by_source = defaultdict(list)
     for row in plan:
@@ -39,7 +38,8 @@ def assert_standard_mix(plan, rows):
     sizes = {source: sum(row.size for row in own) for source, own in by_source.items()}
     for source, target in standard_targets(sizes).items():
         own, rate = by_source[source], target / max(1, sizes[source])
-        assert all((it.source_size, it.target) == (sizes[source], pytest.approx(target)) for it in own)
+        assert {it.source_size for it in own} == {sizes[source]}
+        assert all(it.target == pytest.approx(target) for it in own)
         assert {it.copies for it in own if it.size} <= {math.floor(rate), math.ceil(rate)}
         assert not any(it.copies for it in own if not it.size)
         assert abs(sum(it.size * it.copies for it in own) - target) <= max(it.size for it in own)
@@ -58,7 +58,7 @@ def test_plan_meets_its_targets_however_the_rows_are_partitioned(spark, scattere
     rows = odd_rows()
     plan = plan_mix(documents(scattered_spark, rows), STANDARD_MIX)
     assert_standard_mix(plan.collect(), rows)
-    assert not re.search("Python|Arrow|Pandas", plan._jdf.queryExecution().executedPlan().toString())
+    assert not uses_python(plan)
     again = plan_mix(documents(spark, rows[::-1]), STANDARD_MIX)
     assert unordered(again.collect()) == unordered(plan.collect())
 

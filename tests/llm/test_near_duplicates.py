@@ -20,7 +20,7 @@ from tests.llm.samples import documents, edited, unordered, words
 
 def brute_force(rows, width=5, percent=75):
     split = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [{tuple(it[at : at + width]) for at in range(max(1, len(it) - width + 1))} for it in split]
+    sets = [set(zip(*(it[at:] for at in range(width)))) or {tuple(it)} for it in split]
     sets = [it - {()} for it in sets]
     group = list(range(len(rows)))
     for (a, one), (b, other) in combinations(enumerate(sets), 2):

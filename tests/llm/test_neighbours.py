@@ -33,7 +33,8 @@ def recall(found, rows, k=10):
 @pytest.mark.parametrize("scale", [1e-12, 1e12])
 def test_recall_over_many_shards_and_blocks_at_any_scale(scattered_spark, scale):
     chance = np.random.default_rng(5)
-    clustered = chance.normal(size=(2000, 24)) + 9 * chance.normal(size=(7, 24))[np.arange(2000) % 7]
+    centres = 9 * chance.normal(size=(7, 24))
+    clustered = chance.normal(size=(2000, 24)) + centres[np.arange(2000) % 7]
     rows = list(enumerate((scale * clustered).astype(np.float32).tolist()))
     vectors = frame(scattered_spark, rows, VECTORS)
     search = CollisionSearch(shard_rows=700, block_queries=4)
@@ -55,7 +56,8 @@ def test_most_vectors_are_never_verified(monkeypatch):
 
 
 def test_ties_among_copies_go_to_the_smaller_ids(spark):
-    vectors = frame(spark, [(it, [1.0, 2.0] if it % 3 else [it, 0.5]) for it in range(600)], VECTORS)
+    rows = [(it, [1.0, 2.0] if it % 3 else [it, 0.5]) for it in range(600)]
+    vectors = frame(spark, rows, VECTORS)
     search = CollisionSearch(shard_rows=100)
     found = nearest_neighbours(vectors, vectors.where("vec_id = 2"), 3, search).collect()
     assert sorted(found) == [(2, 1, 1, 0), (2, 2, 4, 0), (2, 3, 5, 0)]

@@ -27,10 +27,12 @@ def measure():
 @pytest.mark.parametrize("common_pre_tokens", [0, 30, 200_000])
 def test_counts_agree_with_the_library(scattered_spark, tokenizer, measure, common_pre_tokens):
     chance = random.Random(4)
-    parts = [*" \t\n\r\x00\x1c\x85\xa0\u2028'!é中😀²٣", "  ", "'s", "'LL", "word", "12", "<|endoftext|>"]
+    parts = [*" \t\n\r\x00\x1c\x85\xa0\u2028'!é中😀²٣", "  "]
+    parts += ["'s", "'LL", "word", "12", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(400)]
     points = [*range(0x80, 0xD800), *range(0xE000, 0x33500)]
-    texts += ["".join(f"a{chr(it)}'s 1{chr(it)}" for it in chance.sample(points, 9)) for _ in range(400)]
+    rare = (map(chr, chance.sample(points, 9)) for _ in range(400))
+    texts += ["".join(f"a{it}'s 1{it}" for it in characters) for characters in rare]
     texts += [None, "", "<|endoftext", "x" * 20_000, " " * 3000, "many words, " * 50_000]
     docs = documents(scattered_spark, enumerate(texts))
     found = count_tokens(docs, tokenizer, common_pre_tokens).collect()
@@ -39,7 +41,7 @@ def test_counts_agree_with_the_library(scattered_spark, tokenizer, measure, comm
 
 def test_rows_that_share_an_id_are_added_up(spark, tokenizer):
     docs = documents(spark, [(1, "one two"), (1, "one two"), (None, "three"), (None, None)])
-    assert unordered(count_tokens(docs, tokenizer).collect()) == unordered([(1, 14, 4), (None, 5, 1)])
+    assert set(count_tokens(docs, tokenizer).collect()) == {(1, 14, 4), (None, 5, 1)}
 
 
 def test_no_documents(spark, tokenizer):

@@ -39,7 +39,7 @@ def test_automaton_finds_exactly_the_terms_within_budget(terms, looked_up):
 
 @pytest.mark.parametrize(
     "text",
-    ["What an IDIOT!", "such a m0r0n", "you idiiot", "you b*tch", "stupd,moronn", '"Hi" idiot "bye"'],
+    ["An IDIOT!", "such a m0r0n", "you idiiot", "you b*tch", "stupd,moronn", '"Hi" idiot "bye"'],
 )
 def test_abuse_is_caught_however_it_is_spelled(text):
     assert SEEDS.judge(text)[0] >= 0.7
@@ -99,6 +99,7 @@ def test_query_is_accurate_on_held_out_documents(spark, data_root):
     assert len(found) == len(table_rows(folder, "documents", "doc_id"))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in found)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in found)
-    tested = [(truth[it.doc_id], it.predicted) for it in found if it.held_out and it.doc_id in truth]
+    held_out = [row for row in found if row.held_out and row.doc_id in truth]
+    tested = [(truth[row.doc_id], row.predicted) for row in held_out]
     assert np.mean([predicted for toxic, predicted in tested if toxic]) >= 0.9
     assert np.mean([toxic for toxic, predicted in tested if predicted]) >= 0.9

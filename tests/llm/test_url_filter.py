@@ -33,7 +33,7 @@ def by_hand(url):
 def labelled_urls():
     chance = random.Random(8)
     for _ in range(600):
-        host, ending = chance.choice(["win", "news", "shop", "free"]), chance.choice(["a", "b", "c"])
+        host, ending = chance.choice(["win", "news", "shop", "free"]), chance.choice("abc")
         page = chance.choice(["cash", "home", "gift"])
         is_bad = host == "win" or (host, page) == ("free", "cash") or chance.random() < 0.1
         tokens = (f"host:{ending}", f"host:{host}", f"path:{page}")
@@ -88,6 +88,7 @@ def test_empty_tables(spark):
 def test_query(spark, corpus):
     pages = table_rows(corpus, "pages", "page_id", "url")
     found = queries.url_verdicts(spark, corpus).collect()
-    assert unordered(row[:4] for row in found) == unordered((at, *by_hand(url)) for at, url in pages)
+    expected = [(page_id, *by_hand(url)) for page_id, url in pages]
+    assert unordered(row[:4] for row in found) == unordered(expected)
     assert all(row.verdict == queries.URL_RULES[row.rule] for row in found if row.rule)
     assert {row.verdict for row in found if not row.rule} == {"allow", "block"}
