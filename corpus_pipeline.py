@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from specimill.llm import decontamination, language, mixing, near_duplicates, secret_scan, tables
 from specimill.llm.queries import STANDARD_MIX
-from specimill.scratch import materialize
+from specimill.scratch import scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,6 +52,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix made from the folder's documents, one row for each copy that it takes."""
     docs = tables.scan(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
