@@ -36,7 +36,8 @@ _UNSUPPORTED = {"$dynamicRef", "$recursiveRef"}
 _OBJECT_KEYWORDS = """required properties patternProperties additionalProperties propertyNames
     minProperties maxProperties dependencies dependentRequired dependentSchemas
     unevaluatedProperties""".split()
-_ARRAY_KEYWORDS = "items prefixItems minItems maxItems uniqueItems contains unevaluatedItems".split()
+_ARRAY_KEYWORDS = """items prefixItems minItems maxItems uniqueItems contains
+    unevaluatedItems""".split()
 _USES_BEFORE_TABLING = 8
 _VIOLATIONS = "array<struct<pointer:string,keyword:string>>"
 _NO_VIOLATIONS = f"CAST(array() AS {_VIOLATIONS})"

@@ -57,7 +57,8 @@ def envelope(
 
 def object_id(text: Column) -> Column:
     """The object's id; null if, and only if, the text is not readable."""
-    return let(tagged_json.parse_outline(text, "struct<id:variant>")["id"], json_text.variant_string)
+    parsed = tagged_json.parse_outline(text, "struct<id:variant>")
+    return let(parsed["id"], json_text.variant_string)
 
 
 def parse_object(text: Column, *members: str) -> Column:
@@ -154,12 +155,13 @@ def change_id(text: Column, old_id: Column, new_id: Column, **new_strings: Colum
         return F.when(holds_old_id, tagged_json.string_node(new_id)).otherwise(node)
 
     def edited(name: Column, node: Column) -> Column:
-        given = (F.when(name == it, tagged_json.string_node(new)) for it, new in new_strings.items())
+        given = (tagged_json.string_node(F.when(name == it, new_strings[it])) for it in new_strings)
         return F.coalesce(*given, renamed(name, node))
 
     def renamed_with_content(name: Column, node: Column) -> Column:
         content = tagged_json.object_node(F.transform_values(tagged_json.members(node), edited))
-        has_edits = node.contains('"id"') | F.coalesce(*new_strings.values(), F.lit(None)).isNotNull()
+        any_new = F.coalesce(*new_strings.values(), F.lit(None))
+        has_edits = node.contains('"id"') | any_new.isNotNull()
         is_content = (name == "content") & node.startswith("{")
         return F.when(is_content & has_edits, content).otherwise(renamed(name, node))
 

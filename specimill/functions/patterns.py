@@ -11,8 +11,8 @@ _PARTS = re.compile(r"(?s)\\[pPu]\{[^}]*\}|\\.|\[(?:\\.|[^\]\\])*\]|\{\d+(?:,\d*
 _CLASS_PARTS = re.compile(r"(?s)\\[pPu]\{[^}]*\}|\\.|[\[&]")
 # What Java lacks, or takes for something else: anywhere, outside a class, and inside one.
 _ANYWHERE = {
-    r"\s": r"[\s\p{Z}﻿]",
-    r"\S": r"[^\s\p{Z}﻿]",
+    r"\s": r"[\s\p{Z}\x{FEFF}]",
+    r"\S": r"[^\s\p{Z}\x{FEFF}]",
     r"\v": r"\x0B",
     r"\0": r"\x00",
 }

@@ -95,15 +95,6 @@ def load_effects(pairs: DataFrame, store: Rows, modulus: int) -> DataFrame:
         F.col("object.metadata.modifiedOn").alias("staged_time"),
         _digest_of("co").alias("staged_digest"),
     )
-    summary = (
-        "row_key",
-        F.col("object.id").eqNullSafe(keys.id_from_key(F.col("row_key"))).alias("intact"),
-        "object.metadata",
-        F.when(F.isnotnull("object"), _digest_of("object_json")).alias("digest"),
-    )
-    stored = store.transform(
-        lambda rows: with_object(lookups.filled_rows(rows), "object_json", "metadata").select(*summary)
-    )
     stored_time = F.col("metadata.modifiedOn")
     effect = first_match(
         (F.isnull("intact"), "new"),
@@ -115,11 +106,20 @@ def load_effects(pairs: DataFrame, store: Rows, modulus: int) -> DataFrame:
     goes_back = (F.col("intact") & (stored_time > F.col("staged_time"))).eqNullSafe(True)
     return (
         staged.last_written(candidates, "row_key")
-        .join(stored, "row_key", "left")
+        .join(store.transform(_summaries), "row_key", "left")
         .select("id", "pair_seq", effect.alias("effect"), goes_back.alias("goes_back"))
     )
 
 
+def _summaries(store: DataFrame) -> DataFrame:
+    return with_object(lookups.filled_rows(store), "object_json", "metadata").select(
+        "row_key",
+        F.col("object.id").eqNullSafe(keys.id_from_key(F.col("row_key"))).alias("intact"),
+        "object.metadata",
+        F.when(F.isnotnull("object"), _digest_of("object_json")).alias("digest"),
+    )
+
+
 def load_coverage(
     occurrences: DataFrame, store: DataFrame, index: DataFrame, modulus: int
 ) -> DataFrame:

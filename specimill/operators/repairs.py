@@ -96,7 +96,7 @@ def key_repairs(store: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def resalted(store: Rows, modulus: int, new_modulus: int) -> DataFrame:
-    """Each row with its ``new_key`` for ``new_modulus`` salts, and a ``reason`` if it is unsound."""
+    """Each row with its ``new_key`` for ``new_modulus`` salts and, if unsound, the ``reason``."""
     new_key = keys.row_key(F.col("object.id"), new_modulus).alias("new_key")
     columns = ["row_key", "object_json", F.col("problem").alias("reason"), new_key]
     return store.transform(lambda rows: with_problem(rows, modulus).select(*columns))

@@ -17,7 +17,7 @@ _COPIES_WORTH_THINNING = 1000
 
 
 def with_object_id(pairs: DataFrame) -> DataFrame:
-    """Add the ``id`` of each object, null if it is unreadable. Only those pairs keep their ``es``."""
+    """Add the ``id`` of each object, null if it is unreadable. Only those keep their ``es``."""
     identified = with_computed(pairs, "id", objects.object_id(F.col("co")))
     return identified.withColumn("es", F.when(F.isnull("id"), F.col("es")))
 

@@ -84,4 +84,5 @@ def publish_specimen_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored specimens as a typed table in a new database; the rows of that table."""
     work, database = Workspace(spark, data_dir), f"specimill_trial_{uuid.uuid4().hex}"
     location = work.path("database")
-    return commands.publish_table(spark, store=work.store.path, database=database, location=location)
+    store = work.store.path
+    return commands.publish_table(spark, store=store, database=database, location=location)

@@ -74,7 +74,7 @@ def rewrite_links_after_migration(
         .join(present, "target", "left")
         .join(indexed, "target", "left")
         .withColumns({"outcome": outcome, "target_indexed": F.isnotnull("target_indexed")})
-        .select("old_id", "old_target", "id", "target", "outcome", "indexed_target", "target_indexed")
+        .select("old_id old_target id target outcome indexed_target target_indexed".split())
     )
 
 

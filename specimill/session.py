@@ -50,8 +50,8 @@ def catalog_settings(metastore: str | None = None) -> dict[str, str]:
     hive = {"spark.sql.catalogImplementation": "hive"}
     if metastore:
         return hive | {"spark.hadoop.hive.metastore.uris": metastore}
-    places = {"SPARK_CONF_DIR": "", "HADOOP_CONF_DIR": "", "YARN_CONF_DIR": "", "SPARK_HOME": "conf"}
-    folders = [Path(os.environ[name], below) for name, below in places.items() if name in os.environ]
+    places = dict(SPARK_CONF_DIR="", HADOOP_CONF_DIR="", YARN_CONF_DIR="", SPARK_HOME="conf")
+    folders = [Path(os.environ[it], below) for it, below in places.items() if it in os.environ]
     return hive if any((it / "hive-site.xml").is_file() for it in [Path(), *folders]) else {}
 
 

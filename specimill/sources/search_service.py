@@ -98,10 +98,11 @@ class SearchService:
 
 
 def with_recorded_replies(documents: DataFrame, replies: DataFrame, tries: int) -> DataFrame:
-    """Let rows of ``pair_seq``, ``try_no`` and a reply stand in for the service, for a rehearsal."""
+    """Let rows of ``pair_seq``, ``try_no`` and a reply stand in for the service in a rehearsal."""
     entries = F.collect_set(F.struct("try_no", F.struct(*Reply._fields).alias("reply")))
     used = replies.where(F.col("try_no").between(1, tries))
-    return documents.join(used.groupBy("pair_seq").agg(entries.alias("recorded")), "pair_seq", "left")
+    recorded = used.groupBy("pair_seq").agg(entries.alias("recorded"))
+    return documents.join(recorded, "pair_seq", "left")
 
 
 def send_documents(documents: DataFrame, service: SearchService) -> DataFrame:

@@ -99,7 +99,9 @@ def open_or_define(spark: SparkSession, path: str, schema: str, keys: Sequence[s
 
 
 @contextmanager
-def in_step(summary: KeyedTable, target: KeyedTable, rows: Callable[[], DataFrame]) -> Iterator[None]:
+def in_step(
+    summary: KeyedTable, target: KeyedTable, rows: Callable[[], DataFrame]
+) -> Iterator[None]:
     """Within this, a batch may consult a narrow ``summary`` of a wide table, and changes both.
 
     The summary is built anew from ``rows`` only if the target has changed without it: at the first

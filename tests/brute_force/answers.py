@@ -492,7 +492,8 @@ def rewrite_links_after_migration(t):
     rebuilt = {moved.get(it, it) for it in t.sound if it in moved or links.get(it) in moved}
     for holder, old_target in links.items():
         identifier, target = moved.get(holder, holder), moved.get(old_target, old_target)
-        outcome = _first(rewritten=old_target in moved, kept=t.held(target) is not None, dangling=True)
+        is_present = t.held(target) is not None
+        outcome = _first(rewritten=old_target in moved, kept=is_present, dangling=True)
         indexed = target if identifier in rebuilt else value(t.documents.get(identifier), "/target")
         is_indexed = target in rebuilt or target in t.index
         yield holder, old_target, identifier, target, outcome, indexed, is_indexed
@@ -509,7 +510,7 @@ def _typed(name, text):
             is_number = isinstance(loads(text), Number) and text == text.strip()
             return float(text) if is_number and math.isfinite(float(text)) else None
         if bits == 64 or name in ("year", "month", "day"):
-            fits = re.fullmatch("-?[0-9]+", text) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
+            fits = re.fullmatch("-?[0-9]+", text) and -(2**bits) <= 2 * int(text) < 2**bits
             return int(text) if fits else None
         return text
 
@@ -517,7 +518,7 @@ def _typed(name, text):
 def publish_specimen_table(t):
     for identifier, obj in t.sound.items():
         if obj.get("type") == "Occurrence":
-            typed = {name: _typed(name, it) for name, it in fields(obj).items() if name in FIELD_NAMES}
+            typed = {it: _typed(it, text) for it, text in fields(obj).items() if it in FIELD_NAMES}
             unfit = list(typed.values()).count(None)
             yield identifier, stamp(obj, "modifiedOn"), *map(typed.get, FIELD_NAMES), unfit
 

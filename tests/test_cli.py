@@ -126,7 +126,8 @@ def test_nested_index_stays_nested_through_upkeep(spark, run, tmp_path):
         "generate-cells --source-folder {out}/pairs --regions 3 --output-folder {out}/cells",
         "bulk-load --cell-folder {out}/cells --store {out}/store",
         "audit --source-database {data} --output-folder {out}/audit " + tables,
-        "preview-load --source-folder {out}/pairs --store {out}/store --output-folder {out}/preview",
+        "preview-load --source-folder {out}/pairs --store {out}/store"
+        " --output-folder {out}/preview",
     )
     assert spark.read.parquet(f"{tmp_path}/audit/drift").isEmpty()
     assert spark.read.parquet(f"{tmp_path}/preview/inconsistent").isEmpty()
@@ -134,8 +135,9 @@ def test_nested_index_stays_nested_through_upkeep(spark, run, tmp_path):
     run("repair-index " + tables)
     assert documents() == loaded
 
-    run(f"migrate-prefix --old-prefixes {PREFIX[:-1]} --new-prefix p --output-folder {{out}}/ids {tables}")
-    with_media = [sum("/media/_/" in it for it in index.values()) for index in (loaded, documents())]
+    prefixes = f"--old-prefixes {PREFIX[:-1]} --new-prefix new"
+    run(f"migrate-prefix {prefixes} --output-folder {{out}}/mapping {tables}")
+    with_media = [sum("/media/_/" in it for it in rows.values()) for rows in (loaded, documents())]
     assert with_media[0] == with_media[1] > 0 and documents().keys().isdisjoint(loaded)
 
 
@@ -144,7 +146,8 @@ def test_database_names_reach_a_metastore_only_where_one_is_configured(tmp_path,
     monkeypatch.setenv("HADOOP_CONF_DIR", str(tmp_path))
     assert catalog_settings() == {}
     # This address is made up; nothing connects to it.
-    given = cli.build_parser().parse_args("--metastore thrift://hive.example get --store s --object-id a".split())
+    line = "--metastore thrift://hive.example publish-table --store s --database museum"
+    given = cli.build_parser().parse_args(line.split())
     assert catalog_settings(given.metastore) == hive | {
         "spark.hadoop.hive.metastore.uris": "thrift://hive.example"
     }

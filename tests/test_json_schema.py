@@ -122,14 +122,17 @@ CASES = {
         {
             "$defs": {"named": {"properties": {"name": True}}},
             "$ref": "#/$defs/named",
-            "anyOf": [{"properties": {"year": {"type": "number"}}}, {"patternProperties": {"^x": {}}}],
+            "anyOf": [
+                {"properties": {"year": {"type": "number"}}},
+                {"patternProperties": {"^x": {}}},
+            ],
             "if": {"required": ["lat"], "properties": {"lat": True}},
             "then": {"properties": {"lon": True}},
             "unevaluatedProperties": False,
         },
         {
             '{"name": 1, "year": 1, "x1": 1, "lat": 1, "lon": 1}': [],
-            '{"year": "1", "lon": 1}': ["/lon unevaluatedProperties", "/year unevaluatedProperties"],
+            '{"year": "1", "lon": 1}': [f"/{it} unevaluatedProperties" for it in ("lon", "year")],
         },
     ),
     "unevaluated elements": (

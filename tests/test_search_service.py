@@ -91,10 +91,10 @@ def staged(work, *ids):
 )
 def test_job_fails_if_documents_cannot_be_delivered(work, tmp_path, settings, message):
     with pytest.raises((ConnectionError, PythonException), match=message):
-        sending.send_latest(staged(work, "good"), stand_in(tmp_path, **settings), work.quarantine, 1)
+        sending.send_latest(staged(work, "good"), stand_in(tmp_path, **settings), work.quarantine)
 
 
-def test_service_ends_with_the_last_copy_and_postponed_pairs_can_be_sent_later(spark, work, tmp_path):
+def test_service_ends_with_the_last_copy_and_postponed_pairs_can_follow(spark, work, tmp_path):
     service = stand_in(tmp_path, nodes=["up.example"], tries=1)
     mirror = SearchIndex.create(spark, work.path("mirror"))
 
@@ -103,7 +103,7 @@ def test_service_ends_with_the_last_copy_and_postponed_pairs_can_be_sent_later(s
         return sorted(outcomes.select("doc_id", "outcome").collect())
 
     first = send(staged(work, "a", "busy", "bad", "a"), "first")
-    assert first == [("a", "accepted"), ("a", "accepted"), ("bad", "refused"), ("busy", "postponed")]
+    assert first == [*[("a", "accepted")] * 2, ("bad", "refused"), ("busy", "postponed")]
     last_request = max(tmp_path.iterdir(), key=lambda path: path.stat().st_mtime_ns).read_text()
     assert as_dict(mirror.read()) == {"a": '{"id": ["a"], "copy": ["3"]}'}
     assert last_request.splitlines()[1:] == ['{"id": ["a"], "copy": ["3"]}']

@@ -185,7 +185,8 @@ def test_only_the_first_batch_reads_store_or_index(spark, work, odd, tmp_path, m
 def test_unnumbered_pairs_of_one_millisecond_end_alike_in_any_order(spark, work, tmp_path):
     def pair(txn_id, name):
         document = {"id": ["a"], "metadata/modifiedOn": ["1"], "/name": [name]}
-        return {"co": json.dumps({"id": "a", "metadata": {"txnId": txn_id}}), "es": json.dumps(document)}
+        obj = {"id": "a", "metadata": {"txnId": txn_id}}
+        return {"co": json.dumps(obj), "es": json.dumps(document)}
 
     pairs, finals = [pair(1001, "early"), pair(1002, "late"), pair(1002, "as late")], set()
     for name, arrivals in (("forward", pairs), ("backward", pairs[::-1])):
