@@ -15,6 +15,7 @@ from specimill.llm import (
     tables,
     token_counts,
     toxicity,
+    toxicity_training,
     url_filter,
 )
 
@@ -35,7 +36,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, under a model of the labelled documents that are not held out."""
     docs = tables.scan(spark, data_dir, "documents")
     labels = tables.read(spark, data_dir, "labels").where(~tables.is_held_out())
-    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).select(
+    return toxicity.score_toxicity(docs, toxicity_training.fit_toxicity(docs, labels)).select(
         "doc_id",
         tables.is_held_out().alias("held_out"),
         "score",

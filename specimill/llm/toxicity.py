@@ -1,6 +1,6 @@
 """Scoring texts for abuse: lexicon terms, however misspelled, weighed by the words around them.
 
-The lexicon is a seed list plus the words and stems that labelled documents show to be abusive.
+The lexicon is a seed list plus the words and stems that ``toxicity_training`` finds abusive.
 A word *hits* the terms that ``lexicon`` finds nearest to it. A hit that is quoted or reported has
 a fraction of the usual *force*, and one aimed at the reader has double. The score is a logistic
 function of the hits and the text's length, with a learned weight for each term and number of edits.
@@ -18,13 +18,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from specimill.llm.lexicon import LexiconAutomaton, Term
 from specimill.llm.texts import per_text
-from specimill.operators.grouping import broadcast_if_small
-from specimill.scratch import materialize
 
 # Common English insults, which count even where no labels are to be had.
 SEED_TERMS = tuple(
@@ -43,23 +40,10 @@ _CLOSES_QUOTE = re.compile(r"[\"'”’“»][.,;:!?)\]]{0,3}$")
 _QUOTE_WINDOW, _CUE_WINDOW = 12, 4
 _QUOTED_SHARE, _REPORTED_SHARE, _ADDRESSED_FORCE = 0.2, 0.5, 2.0
 
-_STEM_LETTERS = range(3, 11)
-_LONGEST_TERM = 40
-# A candidate's share of toxic uses lies at least this far on the way from the usual share to all.
-_LEAST_LEANING = 0.2
-# So many candidates may be expected to pass by luck alone; fitting gives them little weight.
-_LUCKY_TERMS = 150
-_MOST_EDITS = 2
 # Before any labels: the log odds of a text without hits, and what a seed term adds, by its edits.
 _PRIOR_BIAS = -4.0
 _SEED_WEIGHTS = (5.5, 4.0, 3.0)
-_PULL_TO_PRIOR = 0.1
-_FITTING_STEPS = 500
 
-_HIT = pa.struct(
-    [("word", pa.string()), ("term", pa.int32()), ("edits", pa.int32()), ("force", pa.float64())]
-)
-_EVIDENCE = pa.struct([("length", pa.float64()), ("hits", pa.list_(_HIT))])
 _VERDICT = pa.struct([("score", pa.float64()), ("words", pa.list_(pa.string()))])
 
 
@@ -89,7 +73,7 @@ class ToxicityModel:
     def of_seeds(cls, seeds: Sequence[str] = SEED_TERMS) -> ToxicityModel:
         """The model that needs no labels."""
         weights = np.tile(_SEED_WEIGHTS, (len(seeds), 1))
-        return cls(tuple(_term(seed, is_stem=False) for seed in seeds), weights)
+        return cls(tuple(lexicon_term(seed, is_stem=False) for seed in seeds), weights)
 
     def evidence(self, text: str) -> tuple[float, list[Hit]]:
         """The text's length on a log scale, and its hits. Repeats of a word count less and less."""
@@ -111,7 +95,7 @@ class ToxicityModel:
         for hit in hits:
             added[hit.word] += self.weights[hit.term, hit.edits] * hit.force
         log_odds = self.bias + self.length_weight * length + added.total()
-        return float(_logistic(log_odds)), [word for word in added if added[word] >= math.log(2)]
+        return float(logistic(log_odds)), [word for word in added if added[word] >= math.log(2)]
 
     @cached_property
     def _matches_of(self) -> Callable[[str], tuple[tuple[str, int, int], ...]]:
@@ -120,7 +104,7 @@ class ToxicityModel:
         @lru_cache(maxsize=2**18)
         def matches_of(token: str) -> tuple[tuple[str, int, int], ...]:
             found = []
-            for word in _words(token):
+            for word in words_in(token):
                 if fitting := automaton.lookup(word):
                     least = 0 if word in self.ordinary_words else min(fitting.values())
                     found += [(word, term, least) for term in fitting if fitting[term] == least]
@@ -129,40 +113,6 @@ class ToxicityModel:
         return matches_of
 
 
-def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    seeds: Sequence[str] = SEED_TERMS,
-    learned_terms: int = 2_000,
-    sample_rows: int = 50_000,
-) -> ToxicityModel:
-    """Learn from the ``text`` of the documents whose ``doc_id`` has a label ``toxic`` of 0 or 1.
-
-    The ``learned_terms`` most significant words and stems are taken from all those documents.
-    Their weights are fitted on a repeatable sample of at most ``sample_rows`` of them. Null labels
-    and ids teach nothing, an id with both labels is toxic, and copies of a text are fitted once.
-    Without labels the seeds remain.
-    """
-    verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    verdicts = materialize(verdicts)
-
-    def with_texts(chosen: DataFrame) -> DataFrame:
-        return docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id")
-
-    prior = ToxicityModel.of_seeds(seeds)
-    telling = _telling_terms(with_texts(verdicts), learned_terms)
-    learned = [term for term in telling if term not in prior.terms]
-    unproven = np.zeros((len(learned), _MOST_EDITS + 1))
-    prior = ToxicityModel((*prior.terms, *learned), np.vstack([prior.weights, unproven]))
-
-    lot = F.pmod(F.xxhash64("doc_id"), max(1, verdicts.count()))
-    sample = verdicts.where(lot < sample_rows).orderBy(lot, "doc_id").limit(sample_rows)
-    shared = docs.sparkSession.sparkContext.broadcast(prior)
-    evidence = per_text(docs.sparkSession, lambda text: shared.value.evidence(text), _EVIDENCE)
-    examples = with_texts(sample).select(F.xxhash64("text"), "toxic", evidence("text").alias("it"))
-    return _fitted(prior, sorted(examples.distinct().select("toxic", "it.*").collect()))
-
-
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` from 0 to 1 and the offending ``words`` for each row.
 
@@ -174,13 +124,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", verdict("text").alias("it")).select("doc_id", "it.*")
 
 
-def _term(letters: str, is_stem: bool) -> Term:
+def lexicon_term(letters: str, is_stem: bool) -> Term:
     """Short terms lie near too many ordinary words to be allowed an edit, and stems more so."""
     edits = int(len(letters) >= 8) if is_stem else (len(letters) >= 5) + (len(letters) >= 9)
     return Term(letters, is_stem, edits)
 
 
-def _words(token: str) -> list[str]:
+def words_in(token: str) -> list[str]:
+    """The words between two spaces, without punctuation and with look-alike signs as letters."""
     if token.isalpha():
         return [token]
     return [it.translate(_LOOK_ALIKES) for it in _WORD.findall(token) if not it.isdigit()]
@@ -204,85 +155,6 @@ def _is_quoted(tokens: list[str], place: int) -> bool:
     return False
 
 
-def _logistic(log_odds: np.ndarray | float) -> np.ndarray:
+def logistic(log_odds: np.ndarray | float) -> np.ndarray:
+    """The chance that has these log odds."""
     return (1 + np.tanh(log_odds / 2)) / 2
-
-
-def _telling_terms(labelled: DataFrame, count: int) -> list[Term]:
-    """The words and stems that lean most significantly to toxic documents, by a G-test."""
-
-    def distinct_words(text: str) -> list[str]:
-        return list({word for token in set(text.lower().split()) for word in _words(token)})
-
-    def share_of_evidence(observed: Column, expected: Column) -> Column:
-        return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
-
-    words = per_text(labelled.sparkSession, distinct_words, pa.list_(pa.string()))
-    vocabulary = materialize(
-        labelled.select("toxic", F.explode_outer(words("text")).alias("word"))
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.count("word").alias("uses"))
-    )
-    size, toxic_uses, all_uses = vocabulary.agg(F.count("*"), F.sum("toxic"), F.sum("uses")).first()
-    if not toxic_uses or toxic_uses >= all_uses:
-        return []
-
-    toxic, uses, usual = F.col("toxic"), F.col("uses"), toxic_uses / all_uses
-    evidence = share_of_evidence(toxic, uses * usual)
-    evidence += share_of_evidence(uses - toxic, uses * (1 - usual))
-    leans = toxic > uses * (usual + _LEAST_LEANING * (1 - usual))
-    telling = (
-        vocabulary.withColumn("cut", F.explode(F.lit([0, *_STEM_LETTERS])))
-        .where(f"if(cut = 0, length(word) <= {_LONGEST_TERM}, length(word) >= cut)")
-        .selectExpr("if(cut = 0, word, left(word, cut)) AS letters", "cut > 0 AS is_stem", "*")
-        .groupBy("letters", "is_stem")
-        .agg(*map(F.expr, ["sum(toxic) toxic", "sum(uses) uses", "count_if(toxic > 0) forms"]))
-        .where("forms > 1 OR NOT is_stem")
-        .where(leans & (evidence >= math.log(max(size / _LUCKY_TERMS, 20))))
-        .orderBy(evidence.desc(), "letters", "is_stem")
-        .limit(count)
-        .collect()
-    )
-    return [_term(row.letters, row.is_stem) for row in telling]
-
-
-def _fitted(prior: ToxicityModel, examples: list[Row]) -> ToxicityModel:
-    """Logistic regression that is pulled to the prior, and in which no term makes a text milder.
-
-    A near miss that harmless texts use is an ordinary word. Those that only one text uses still
-    take part in the fit, where they stand for the ordinary words that the sample lacks.
-    """
-    harmless_uses = Counter(
-        word for row in examples if not row.toxic for word in {hit.word for hit in row.hits}
-    )
-    start = np.append(prior.weights, [0, prior.bias])
-    shortness, constant = len(start) - 2, len(start) - 1
-    entries = []
-    for number, row in enumerate(examples):
-        entries += [(number, shortness, -row.length), (number, constant, 1)]
-        entries += [
-            (number, hit.term * (_MOST_EDITS + 1) + hit.edits, hit.force)
-            for hit in row.hits
-            if not hit.edits or harmless_uses[hit.word] <= 1 - row.toxic
-        ]
-    text, feature, value = np.array(entries).reshape(-1, 3).T
-    text, feature = text.astype(int), feature.astype(int)
-    is_toxic = np.array([row.toxic for row in examples])
-
-    # Each weight has a step of its own, which grows while its slope keeps its sign (Rprop).
-    weights, steps, last_slope = start, np.full(len(start), 0.05), 0
-    for _ in range(_FITTING_STEPS):
-        errors = _logistic(np.bincount(text, weights[feature] * value, len(examples))) - is_toxic
-        slope = _PULL_TO_PRIOR * (weights - start)
-        slope += np.bincount(feature, errors[text] * value, len(start))
-        agreement = slope * last_slope
-        steps = np.clip(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1), 1e-6, 0.2)
-        last_slope = np.where(agreement < 0, 0, slope)
-        weights = weights - steps * np.sign(last_slope)
-        weights[:constant] = np.maximum(weights[:constant], 0)
-    # A seed that the labels say nothing about keeps the odds that it gives, whatever the bias.
-    untested_seeds = (start > 0) & (np.bincount(feature, minlength=len(start)) == 0)
-    weights[untested_seeds] += prior.bias - weights[constant]
-    by_term = weights[:shortness].reshape(prior.weights.shape)
-    ordinary = frozenset(harmless_uses)
-    return ToxicityModel(prior.terms, by_term, weights[constant], -weights[shortness], ordinary)

@@ -17,7 +17,8 @@ from hypothesis import strategies as st
 
 from specimill.llm import queries
 from specimill.llm.lexicon import LexiconAutomaton, Term
-from specimill.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from specimill.llm.toxicity import ToxicityModel, score_toxicity
+from specimill.llm.toxicity_training import fit_toxicity
 from tests.llm.samples import documents, frame, table_rows, unordered
 from tests.llm.test_decontamination import distances
 
