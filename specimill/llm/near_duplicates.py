@@ -123,20 +123,28 @@ def _pairs_with_centres(sets: DataFrame) -> DataFrame:
 
 
 def _pairs_across_components(sets: DataFrame) -> DataFrame:
-    """The smaller set of a pair must reach its own size, which few do that found no link yet."""
+    """Components meet as wholes first, by the bounds of their sets, and only then set by set.
+
+    The smaller set of a pair must reach its own size, which few do that have found no link yet.
+    """
     postings = _postings(sets, "component")
     is_contested = F.expr("min(component) != max(component) AND bool_or(size <= reach)")
     contested = postings.groupBy("signature").agg(is_contested.alias("open")).where("open")
     contested = materialize(contested.select("signature"))
     postings = materialize(postings.join(broadcast_if_small(contested), "signature", "left_semi"))
 
-    parties = postings.groupBy("signature", F.col("component").alias("other")).agg(
-        F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
+    parties = postings.groupBy("signature", "component").agg(
+        F.min("size").alias("size"), F.max("reach").alias("reach")
+    )
+    may_link = "size <= reach AND size <= other_reach AND other_size <= reach"
+    meetings = materialize(
+        parties.join(parties.toDF("signature", "other", "other_size", "other_reach"), "signature")
+        .where(f"component != other AND {may_link}")
+        .drop("size", "reach")
     )
     probes = (
-        postings.where("size <= reach")
-        .join(parties, "signature")
-        .where("component != other AND least_size <= reach AND size <= most_reach")
+        postings.join(meetings, ["signature", "component"])
+        .where(may_link)
         .selectExpr("signature", "other AS component", "struct(set_id, size, reach) AS smaller")
     )
     return (
