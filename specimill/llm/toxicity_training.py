@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ _LEAST_LEANING = 0.2
 _LUCKY_TERMS = 150
 _PULL_TO_PRIOR = 0.1
 _FITTING_STEPS = 500
+# A term that raises the odds by less than about a twentieth is left out of the fitted lexicon.
+_LEAST_WEIGHT = 0.05
 
 _HIT = pa.struct(
     [("word", pa.string()), ("term", pa.int32()), ("edits", pa.int32()), ("force", pa.float64())]
@@ -134,7 +137,9 @@ def _fitted(prior: ToxicityModel, sample: DataFrame, ordinary_words: int) -> Tox
     )
     commonest = harmless.orderBy(F.desc("texts"), "word").limit(ordinary_words).toArrow()
     ordinary = frozenset(commonest["word"].to_pylist())
-    return ToxicityModel(prior.terms, weights, bias, length_weight, ordinary)
+    matters = weights.max(axis=1) >= _LEAST_WEIGHT
+    terms = tuple(compress(prior.terms, matters))
+    return ToxicityModel(terms, weights[matters], bias, length_weight, ordinary)
 
 
 def _regression(
