@@ -15,6 +15,7 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import accumulate
 
 import pyarrow as pa
 import regex
@@ -51,7 +52,7 @@ class ByteLevelTokenizer:
             or not split.get("use_regex", True)
             or any(it["single_word"] or it["lstrip"] or it["rstrip"] for it in added)
         ):
-            raise ValueError("Only tokenizers that split unchanged text at byte level are supported")
+            raise ValueError("The tokenizer has to split its text unchanged, at byte level")
         self._definition = json.dumps(definition | {"truncation": None, "padding": None})
         longest_first = sorted((it["content"] for it in added), key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
@@ -109,14 +110,7 @@ def count_tokens(
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer)
     vocabulary = materialize(_vocabulary(docs, shared))
-    commonest = (
-        vocabulary.where(F.octet_length("pre_token") <= _MAX_COMMON_BYTES)
-        .where("occurrences > 1")
-        .orderBy(F.desc("occurrences"), "pre_token")
-        .limit(common_pre_tokens)
-        .select("pre_token", "pieces")
-    )
-    common = spark.sparkContext.broadcast(dict(zip(*commonest.toArrow().to_pydict().values())))
+    common = spark.sparkContext.broadcast(_commonest(vocabulary, common_pre_tokens))
 
     def join_common(text: str) -> tuple[int, list[tuple[str, int]]]:
         pieces_of, total, others = common.value.get, 0, []
@@ -171,3 +165,14 @@ def _vocabulary(docs: DataFrame, tokenizer: Broadcast[ByteLevelTokenizer]) -> Da
         .agg(F.sum("n").alias("occurrences"))
         .withColumn("pieces", pieces("pre_token"))
     )
+
+
+def _commonest(vocabulary: DataFrame, limit: int) -> dict[str, int]:
+    """The pieces of at most ``limit`` short pre-tokens: as many bands of frequency as fit."""
+    short = vocabulary.where(F.octet_length("pre_token") <= _MAX_COMMON_BYTES)
+    banded = short.withColumn("band", F.floor(4 * F.log2("occurrences")))
+    sizes = sorted(banded.groupBy("band").count().collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    fitting = [band for (band, _), total in zip(sizes, totals) if total <= limit]
+    chosen = banded.where(F.col("band").isin(fitting)).select("pre_token", "pieces").toArrow()
+    return dict(zip(*chosen.to_pydict().values()))
