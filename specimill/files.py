@@ -62,16 +62,21 @@ def few_input_files(rows: DataFrame, limit: int) -> list[str]:
     return [unquote(path) for path in paths] if len(paths) < limit else []
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The value in a small JSON file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file."""
+    return json.loads(read_bytes(spark, path))
+
+
 def read_config[Config](spark: SparkSession, path: str, config_class: type[Config]) -> Config:
     """The JSON object in a file as a dataclass. Unknown or missing settings are an error."""
     settings = read_json(spark, path)
