@@ -6,7 +6,7 @@
 * ``secret_scan``: credentials, found through a trigram index, and their redaction.
 * ``toxicity``: abusive terms however they are misspelled, weighed by their context.
 * ``url_filter``: listed host and path rules, and rules mined from labelled URLs.
-* ``token_counts``: the length of each document under a byte-level BPE tokenizer.
+* ``token_counts``: the length of each document under a public tokenizer.
 * ``neighbours``: nearest vectors by collision counting.
 * ``mixing``: how often to take each document so that sources reach their target weights.
 * ``tool_calls``: chat transcripts with their tool calls linked, ordered and validated.

@@ -11,6 +11,7 @@ from specimill.llm import (
     mixing,
     near_duplicates,
     neighbours,
+    pre_tokens,
     secret_scan,
     tables,
     token_counts,
@@ -110,7 +111,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows the context."""
-    tokenizer = token_counts.ByteLevelTokenizer.load(spark, TOKENIZER_FILE)
+    tokenizer = pre_tokens.load_tokenizer(spark, TOKENIZER_FILE)
     counts = token_counts.count_tokens(tables.scan(spark, data_dir, "documents"), tokenizer)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 

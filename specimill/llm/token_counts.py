@@ -1,6 +1,6 @@
-"""Token counts under a byte-level BPE tokenizer, without encoding any document.
+"""Token counts under a public tokenizer, without encoding any document.
 
-Such a tokenizer first splits a text into pre-tokens, roughly words, and merges never cross them.
+A tokenizer first splits a text into pre-tokens, roughly words, and merges never cross them.
 So the pieces of each distinct pre-token of the corpus are counted once, joined to how often each
 document has that pre-token, and summed.
 
@@ -10,28 +10,19 @@ number of them is joined inside the tasks that read the documents; only the rest
 
 from __future__ import annotations
 
-import json
-import os
 from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property
 from itertools import accumulate
 
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from specimill import files
+from specimill.llm.pre_tokens import SplitTokenizer
 from specimill.llm.texts import per_text, readable
 from specimill.scratch import materialize
 
-# How byte-level tokenizers split: contractions, letters, digits, other signs, white space.
-_PRE_TOKEN = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
 _MAX_COMMON_BYTES = 64
 _DISTINCT_PER_FLUSH = 500_000
 _FREQUENCIES = pa.struct(
@@ -39,72 +30,15 @@ _FREQUENCIES = pa.struct(
 )
 
 
-class ByteLevelTokenizer:
-    """A tokenizer in the JSON format of the ``tokenizers`` library, taken apart into its steps."""
-
-    def __init__(self, definition: dict):
-        split = definition.get("pre_tokenizer") or {}
-        added = definition.get("added_tokens") or []
-        if (
-            definition.get("normalizer")
-            or split.get("type") != "ByteLevel"
-            or split.get("add_prefix_space")
-            or not split.get("use_regex", True)
-            or any(it["single_word"] or it["lstrip"] or it["rstrip"] for it in added)
-        ):
-            raise ValueError("The tokenizer has to split its text unchanged, at byte level")
-        self._definition = json.dumps(definition | {"truncation": None, "padding": None})
-        longest_first = sorted((it["content"] for it in added), key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._plain_characters: set[str] = set()
-
-    @classmethod
-    def load(cls, spark: SparkSession, name: str, folder: str | None = None) -> ByteLevelTokenizer:
-        """The named file in ``folder``, by default the local folder in ``TOKENIZER_DIR``."""
-        folder = folder or f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
-        return cls(files.read_json(spark, f"{folder}/{name}"))
-
-    @cached_property
-    def _library(self) -> Tokenizer:
-        return Tokenizer.from_str(self._definition)
-
-    def pre_tokens(self, text: str) -> list[str]:
-        """The pre-tokens of a text in no particular order. A special string is one of them."""
-        split = _PRE_TOKEN.findall if self._is_plain(text) else self._split_by_library
-        parts = self._special.split(text)
-        found = parts[1::2]
-        for ordinary in parts[::2]:
-            found += split(ordinary)
-        return found
-
-    def pieces(self, pre_token: str) -> int:
-        """The number of tokens that a pre-token becomes."""
-        return len(self._library.encode(pre_token, add_special_tokens=False))
-
-    def _split_by_library(self, text: str) -> list[str]:
-        spans = self._library.pre_tokenizer.pre_tokenize_str(text)
-        return [text[start:end] for _, (start, end) in spans]
-
-    def _is_plain(self, text: str) -> bool:
-        """Whether the pattern, which is much faster, classes every character as the library does.
-
-        The two may know different versions of Unicode.
-        """
-        for character in set(text) - self._plain_characters:
-            probe = character.join("a1!\tx")
-            if _PRE_TOKEN.findall(probe) != self._split_by_library(probe):
-                return False
-            self._plain_characters.add(character)
-        return True
-
-
 def count_tokens(
-    docs: DataFrame, tokenizer: ByteLevelTokenizer, common_pre_tokens: int = 200_000
+    docs: DataFrame, tokenizer: SplitTokenizer, common_pre_tokens: int = 200_000
 ) -> DataFrame:
     """``doc_id``, and the ``n_bytes`` in UTF-8 and ``n_tokens`` of its ``text``.
 
-    No tokens are added, cut or padded, and a special string in a text is one token. A null text
-    is empty. Rows that share an id, or have none, are parts of one document and are added up.
+    No tokens are added, cut or padded, and special strings count as the tokenizer's library counts
+    them by default. A null text is empty. Rows that share an id, or have none, are parts of one
+    document and are added up.
+
     ``common_pre_tokens`` bounds the part of the vocabulary that is broadcast; it changes no count.
     """
     spark = docs.sparkSession
@@ -123,9 +57,8 @@ def count_tokens(
 
     frequencies = per_text(spark, join_common, _FREQUENCIES)("text")
     size = F.coalesce(F.octet_length("text"), F.lit(0))
-    # A document's own totals ride along on a row that joins with nothing. Its key has a digit
-    # beside a letter, as no pre-token has, and spreads these rows over all partitions.
-    own_row = F.struct(F.concat_ws("", F.lit("d0"), "doc_id"), F.lit(0), "it.common_tokens", "size")
+    # A document's own totals ride along on a row of frequency 0, keyed by id to spread them out.
+    own_row = F.struct(F.col("doc_id").cast("string"), F.lit(0), "it.common_tokens", "size")
     other_rows = F.transform(
         F.map_entries("it.others"), lambda it: F.struct(it["key"], it["value"], F.lit(0), F.lit(0))
     )
@@ -140,7 +73,7 @@ def count_tokens(
     )
 
 
-def _vocabulary(docs: DataFrame, tokenizer: Broadcast[ByteLevelTokenizer]) -> DataFrame:
+def _vocabulary(docs: DataFrame, tokenizer: Broadcast[SplitTokenizer]) -> DataFrame:
     """Each distinct ``pre_token``, its ``occurrences`` and its number of ``pieces``."""
     pieces = per_text(docs.sparkSession, lambda it: tokenizer.value.pieces(it), pa.int64())
 

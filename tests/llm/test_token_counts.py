@@ -2,41 +2,54 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
+from functools import partial
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from specimill.llm import queries
-from specimill.llm.token_counts import ByteLevelTokenizer, count_tokens
+from specimill.llm.pre_tokens import load_tokenizer
+from specimill.llm.token_counts import count_tokens
 from tests.llm.samples import documents, table_rows
 
 
 @pytest.fixture(scope="module")
 def tokenizer(spark):
-    return ByteLevelTokenizer.load(spark, queries.TOKENIZER_FILE)
-
-
-@pytest.fixture(scope="module")
-def measure():
-    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
-    return lambda text: (len(text.encode()), len(library.encode(text, add_special_tokens=False)))
-
-
-@pytest.mark.parametrize("common_pre_tokens", [0, 30, 200_000])
-def test_counts_agree_with_the_library(scattered_spark, tokenizer, measure, common_pre_tokens):
+    return load_tokenizer(spark, queries.TOKENIZER_FILE)
+
+
+def measured(name, rows):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    if name.endswith(".model"):
+        encode = SentencePieceProcessor(model_file=path).encode
+    else:
+        encode = partial(Tokenizer.from_file(path).encode, add_special_tokens=False)
+    return sorted((it, len((text or "").encode()), len(encode(text or ""))) for it, text in rows)
+
+
+@pytest.mark.parametrize(
+    "name, common_pre_tokens",
+    [
+        *((queries.TOKENIZER_FILE, count) for count in (0, 30, 200_000)),
+        *((name, 30) for name in ("word_bpe_49k.json", "piece_bpe_32k.model")),
+    ],
+)
+def test_counts_agree_with_the_library(scattered_spark, name, common_pre_tokens):
     chance = random.Random(4)
     parts = [*" \t\n\r\x00\x1c\x85\xa0\u2028'!é中😀²٣", "  "]
-    parts += ["'s", "'LL", "word", "12", "<|endoftext|>"]
+    parts += ["'s", "'LL", "word", "12", "<|endoftext|>", "<s>", "▁"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(400)]
     points = [*range(0x80, 0xD800), *range(0xE000, 0x33500)]
     rare = (map(chr, chance.sample(points, 9)) for _ in range(400))
     texts += ["".join(f"a{it}'s 1{it}" for it in characters) for characters in rare]
     texts += [None, "", "<|endoftext", "x" * 20_000, " " * 3000, "many words, " * 50_000]
     docs = documents(scattered_spark, enumerate(texts))
-    found = count_tokens(docs, tokenizer, common_pre_tokens).collect()
-    assert sorted(found) == [(at, *measure(text or "")) for at, text in enumerate(texts)]
+    found = count_tokens(docs, load_tokenizer(scattered_spark, name), common_pre_tokens).collect()
+    assert sorted(found) == measured(name, enumerate(texts))
 
 
 def test_rows_that_share_an_id_are_added_up(spark, tokenizer):
@@ -48,13 +61,14 @@ def test_no_documents(spark, tokenizer):
     assert count_tokens(documents(spark, []), tokenizer).collect() == []
 
 
-def test_a_tokenizer_that_rewrites_its_text_is_refused(spark):
-    with pytest.raises(ValueError, match="byte level"):
-        ByteLevelTokenizer.load(spark, "word_bpe_49k.json")
+def test_a_tokenizer_that_does_not_split_its_text_is_refused(spark, tmp_path):
+    (tmp_path / "whole.json").write_text(json.dumps({"pre_tokenizer": None}))
+    with pytest.raises(ValueError, match="does not split"):
+        load_tokenizer(spark, "whole.json", str(tmp_path))
 
 
-def test_query(spark, corpus, measure):
-    sizes = [(it, *measure(text)) for it, text in table_rows(corpus, "documents", "doc_id", "text")]
+def test_query(spark, corpus):
+    sizes = measured(queries.TOKENIZER_FILE, table_rows(corpus, "documents", "doc_id", "text"))
     found = queries.document_token_counts(spark, corpus)
     assert [kind for _, kind in found.dtypes] == ["bigint", "bigint", "bigint", "boolean"]
     assert sorted(found.collect()) == sorted((*row, row[2] > 512) for row in sizes)
