@@ -9,7 +9,7 @@ language whose prototype, the profile of all its training text, is nearest by co
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from specimill.functions.columns import let
 from specimill.llm.tables import collect_at_most
 from specimill.llm.texts import fold, per_text, readable
 from specimill.shipping import ship_package
@@ -93,8 +94,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", _prediction(docs, model).alias("it")).select("doc_id", "it.*")
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel, sigmas: float = 3.0) -> DataFrame:
-    """The rows of ``docs`` whose ``text`` resembles a learned language by more than chance.
+def keep_known_languages(
+    docs: DataFrame,
+    model: LanguageModel,
+    wanted: Collection[str] | None = None,
+    sigmas: float = 3.0,
+) -> DataFrame:
+    """The rows whose ``text`` resembles a ``wanted`` language, by default any, beyond chance.
 
     The cosine of unrelated profiles scatters around 0 by one over the root of their dimensions;
     a score must be ``sigmas`` times that. A model without languages can reject only texts that
@@ -103,7 +109,12 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel, sigmas: float =
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     least_score = sigmas / model.prototypes.shape[1] ** 0.5
-    return docs.where(_prediction(docs, model)["score"] > least_score)
+    languages = list(model.languages if wanted is None else wanted)
+
+    def is_kept(prediction: Column) -> Column:
+        return prediction["lang_pred"].isin(languages) & (prediction["score"] > least_score)
+
+    return docs.where(let(_prediction(docs, model), is_kept))
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
