@@ -170,7 +170,9 @@ class _Search:
     def advance(self, added: list[np.ndarray], radius: float, threshold: int) -> float:
         """Take in the rows that the windows have gained. Returns the next radius, or 0 if done."""
         self._collisions += np.bincount(np.concatenate(added), minlength=len(self._ids))
-        self._verify(np.flatnonzero(self._unverified & (self._collisions >= threshold)))
+        # Projections of huge numbers overflow, and then no window can tell anything.
+        is_candidate = (self._collisions >= threshold) | (not math.isfinite(radius))
+        self._verify(np.flatnonzero(self._unverified & is_candidate))
         if not self._unverified.any():
             return 0.0
         missing = self._wanted - len(self._nearest)
