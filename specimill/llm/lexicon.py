@@ -7,10 +7,15 @@ lookup soon costs one step for each letter, and most words fall out after a few.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import batched, chain
 
-_MAX_KEPT_STATES = 100_000
+_MAX_KEPT_STATES = 200_000
+_DEAD, _START = 0, 1
+
+type _Matches = tuple[tuple[int, int], ...]
 
 
 @dataclass(frozen=True)
@@ -22,32 +27,27 @@ class Term:
     max_edits: int = 0
 
 
+@dataclass(slots=True)
 class _Node:
     """A node of the trie, with the largest budget of the terms at and below it."""
 
-    __slots__ = ("children", "terms", "budget")
-
-    def __init__(self) -> None:
-        self.children: dict[str, _Node] = {}
-        self.terms: list[int] = []
-        self.budget = 0
-
-
-class _State(dict):
-    """A state: its nodes, the stems and words that end here, and by letter the states after it."""
-
-    __slots__ = ("edits", "stems", "words")
+    children: dict[str, int] = field(default_factory=dict)
+    terms: list[int] = field(default_factory=list)
+    budget: int = 0
 
 
 class LexiconAutomaton:
-    """Finds the terms that a word is within the edit budget of."""
+    """Finds the terms that a word is within the edit budget of. Nodes and states are numbered."""
 
     def __init__(self, terms: Sequence[Term]):
-        self._terms, self._root = terms, _Node()
+        self._terms, self._trie = terms, [_Node()]
         for number, term in enumerate(terms):
-            path = [self._root]
+            path = [self._trie[0]]
             for letter in term.letters:
-                path.append(path[-1].children.setdefault(letter, _Node()))
+                if letter not in path[-1].children:
+                    path[-1].children[letter] = len(self._trie)
+                    self._trie.append(_Node())
+                path.append(self._trie[path[-1].children[letter]])
             path[-1].terms.append(number)
             for node in path:
                 node.budget = max(node.budget, term.max_edits)
@@ -57,49 +57,61 @@ class LexiconAutomaton:
         """By the number of each term that fits: the letters to insert, delete or replace."""
         if len(self._states) > _MAX_KEPT_STATES:
             self._forget_states()
-        state, found = self._start, self._start.stems
+        state, found = _START, self._stems[_START]
         for letter in word:
-            if letter not in state:
-                state[letter] = self._step(state, letter)
-            state = state[letter]
-            if not state.edits:
+            moves = self._moves[state]
+            if letter not in moves:
+                moves[letter] = self._step(state, letter)
+            if (state := moves[letter]) == _DEAD:
                 break
-            found += state.stems
-        found += state.words
+            found += self._stems[state]
+        found += self._words[state]
         return dict(sorted(found, reverse=True)) if found else {}
 
     def _forget_states(self) -> None:
-        self._states: dict[frozenset[tuple[_Node, int]], _State] = {}
-        reached: dict[_Node, int] = {}
-        _reach(reached, self._root, 0)
-        self._start = self._state_of(reached)
-
-    def _step(self, state: _State, letter: str) -> _State:
-        reached: dict[_Node, int] = {}
-        for node, edits in state.edits:
+        # By state: its nodes and edits, where letters lead, and the stems and words that end in it.
+        self._states: list[bytes] = []
+        self._moves: list[dict[str, int]] = []
+        self._stems: list[_Matches] = []
+        self._words: list[_Matches] = []
+        self._numbers: dict[bytes, int] = {}
+        at_start: dict[int, int] = {}
+        self._reach(at_start, 0, 0)
+        self._state_of({})
+        self._state_of(at_start)
+
+    def _step(self, state: int, letter: str) -> int:
+        reached: dict[int, int] = {}
+        for number, edits in batched(array("I", self._states[state]), 2):
+            node = self._trie[number]
             if letter in node.children:
-                _reach(reached, node.children[letter], edits)
+                self._reach(reached, node.children[letter], edits)
             if edits < node.budget:
-                for after_error in (node, *node.children.values()):
-                    _reach(reached, after_error, edits + 1)
+                for after_error in (number, *node.children.values()):
+                    self._reach(reached, after_error, edits + 1)
         return self._state_of(reached)
 
-    def _state_of(self, reached: dict[_Node, int]) -> _State:
-        key = frozenset(reached.items())
-        if key not in self._states:
-            ending = [(number, edits) for node, edits in key for number in node.terms]
-            fitting = [it for it in ending if it[1] <= self._terms[it[0]].max_edits]
-            state = self._states[key] = _State()
-            state.edits = key
-            state.stems = tuple(it for it in fitting if self._terms[it[0]].is_stem)
-            state.words = tuple(it for it in fitting if not self._terms[it[0]].is_stem)
-        return self._states[key]
-
-
-def _reach(reached: dict[_Node, int], node: _Node, edits: int) -> None:
-    """Add a node, and those below it that leaving out letters leads to."""
-    if edits < reached.get(node, node.budget + 1):
-        reached[node] = edits
-        if edits < node.budget:
-            for child in node.children.values():
-                _reach(reached, child, edits + 1)
+    def _reach(self, reached: dict[int, int], number: int, edits: int) -> None:
+        """Add a node, and those below it that leaving out letters leads to."""
+        node = self._trie[number]
+        if edits < reached.get(number, node.budget + 1):
+            reached[number] = edits
+            if edits < node.budget:
+                for child in node.children.values():
+                    self._reach(reached, child, edits + 1)
+
+    def _state_of(self, reached: dict[int, int]) -> int:
+        packed = array("I", chain(*sorted(reached.items()))).tobytes()
+        if packed not in self._numbers:
+            fitting = [
+                (term, edits)
+                for number, edits in reached.items()
+                for term in self._trie[number].terms
+                if edits <= self._terms[term].max_edits
+            ]
+            self._numbers[packed] = len(self._states)
+            self._states.append(packed)
+            self._moves.append({})
+            self._stems.append(tuple(it for it in fitting if self._terms[it[0]].is_stem))
+            self._words.append(tuple(it for it in fitting if not self._terms[it[0]].is_stem))
+        return self._numbers[packed]

@@ -99,14 +99,14 @@ class ToxicityModel:
 
     @cached_property
     def _matches_of(self) -> Callable[[str], tuple[tuple[str, int, int], ...]]:
-        automaton = LexiconAutomaton(self.terms)
+        automaton, ordinary_words = LexiconAutomaton(self.terms), self.ordinary_words
 
         @lru_cache(maxsize=2**18)
         def matches_of(token: str) -> tuple[tuple[str, int, int], ...]:
             found = []
             for word in words_in(token):
                 if fitting := automaton.lookup(word):
-                    least = 0 if word in self.ordinary_words else min(fitting.values())
+                    least = 0 if word in ordinary_words else min(fitting.values())
                     found += [(word, term, least) for term in fitting if fitting[term] == least]
             return tuple(found)
 
