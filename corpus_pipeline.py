@@ -2,6 +2,8 @@
 
 A stage takes a session, the documents that its predecessor kept, and the folder of the standard
 tables. It returns documents with the same columns, which are written out before the next begins.
+Further columns pass through whatever their names, and an empty table stays empty. Rows that repeat
+a ``doc_id`` and its text share their fate in every stage.
 """
 
 from __future__ import annotations
@@ -15,28 +17,40 @@ from specimill.scratch import scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, or in none of the languages that the corpus declares."""
+    """Drop documents without letters, or in none of the languages that the corpus declares.
+
+    Null and empty texts go. A null ``lang`` teaches nothing, but is no reason to be dropped.
+    """
     model = language.fit_languages(docs.where(~tables.is_held_out()))
     return language.keep_known_languages(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Documents without words or without an id all stay.
+    """
     return near_duplicates.keep_one_per_group(docs, near_duplicates.near_duplicate_groups(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark, edited or not."""
+    """Drop documents that hold an item of the benchmark, edited or not; null texts stay."""
     return decontamination.drop_contaminated(docs, tables.read(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder in the place of each credential, and measure the texts anew."""
+    """Put a placeholder in the place of each credential, and measure the texts anew.
+
+    No document goes. A null text stays null, and so does its length.
+    """
     return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents, so that each source gives its share of the words."""
+    """Leave out and repeat documents, so that each source gives its share of the words.
+
+    The null source has a share like any other. Documents without words are never taken.
+    """
     return mixing.apply_mix(docs, STANDARD_MIX)
 
 
