@@ -6,8 +6,9 @@ pairs to list, so candidates are drawn in two steps that between them lose no li
 
 1. every set is paired with the most central set under each of its signatures, which connects a
    group through a number of pairs in proportion to its size;
-2. wherever a signature is still shared by different components, the sets of the one are paired
-   with those of the other. Pairs inside a component could add nothing, and are never formed.
+2. wherever a signature is still shared by different components, the sets of the one are verified
+   against those of the other: pair by pair if they are few, and else by ``set_blocks``. Pairs
+   inside a large component could add nothing, and are never looked at.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specimill.llm.prefixes import PrefixScheme
+from specimill.llm.set_blocks import links_between_crowds
 from specimill.llm.shingles import ShingleSet, map_ordered_sets
 from specimill.llm.texts import WORD, lists_of
 from specimill.operators.graphs import connected_components
@@ -29,6 +31,10 @@ from specimill.scratch import materialize
 
 _SETS = """digest binary, set_id long, size long, centrality double, shared array<long>,
     signatures array<long>, reaches array<int>"""
+# No set is paired with more than so many others under one signature.
+_CROWD = 32
+# The party to which the sets of all small components belong together.
+_POOL = -1
 
 
 def near_duplicate_groups(
@@ -59,16 +65,17 @@ def near_duplicate_groups(
 
     indexed = sets.where("size(reaches) > 0")
     components = _components(_verified(_pairs_with_centres(indexed), indexed, scheme.percent))
-    placed = indexed.join(components, "set_id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "set_id"))
-    bridges = materialize(_verified(_pairs_across_components(placed), indexed, scheme.percent))
+    bridges = materialize(_links_across(_with_parties(indexed, components), scheme.percent))
     if not bridges.isEmpty():
         components = _components(bridges.union(components))
     return _per_document(members, sets.select("digest", "set_id", "size"), components)
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``docs`` but those whose id is not the smallest in its group."""
+    """The rows of ``docs`` but those whose id is not the smallest in its group.
+
+    Rows go by id: those that repeat one stay or go together, and those without one stay.
+    """
     others = materialize(groups.where("doc_id != component_id").select("doc_id"))
     return docs.join(broadcast_if_small(others), docs["doc_id"] == others["doc_id"], "left_anti")
 
@@ -122,37 +129,75 @@ def _pairs_with_centres(sets: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_across_components(sets: DataFrame) -> DataFrame:
-    """Components meet as wholes first, by the bounds of their sets, and only then set by set.
+def _with_parties(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each set's ``component`` and its ``party``: that component if large, or the pool."""
+    large = components.groupBy("component").count().where(F.col("count") > _CROWD)
+    parties = components.join(materialize(large), "component", "left").selectExpr(
+        "set_id", "component", "if(count IS NULL, NULL, component) AS party"
+    )
+    return sets.join(broadcast_if_small(parties), "set_id", "left").withColumns(
+        {"component": F.coalesce("component", "set_id"), "party": F.coalesce("party", F.lit(_POOL))}
+    )
+
 
-    The smaller set of a pair must reach its own size, which few do that have found no link yet.
-    """
-    postings = _postings(sets, "component")
+def _contested_postings(sets: DataFrame) -> DataFrame:
+    """The smaller set of a pair must reach its own size, which few do that have no link yet."""
+    postings = _postings(sets, "component", "party", "centrality")
     is_contested = F.expr("min(component) != max(component) AND bool_or(size <= reach)")
     contested = postings.groupBy("signature").agg(is_contested.alias("open")).where("open")
     contested = materialize(contested.select("signature"))
-    postings = materialize(postings.join(broadcast_if_small(contested), "signature", "left_semi"))
+    return materialize(postings.join(broadcast_if_small(contested), "signature", "left_semi"))
 
-    parties = postings.groupBy("signature", "component").agg(
-        F.min("size").alias("size"), F.max("reach").alias("reach")
-    )
-    may_link = "size <= reach AND size <= other_reach AND other_size <= reach"
-    meetings = materialize(
-        parties.join(parties.toDF("signature", "other", "other_size", "other_reach"), "signature")
-        .where(f"component != other AND {may_link}")
-        .drop("size", "reach")
+
+def _meetings(postings: DataFrame) -> DataFrame:
+    """The pairs of parties under a signature that may hold a link, by the bounds of their sets.
+
+    ``party`` has the smaller set. A pool is named after its most central set as a ``crowd``, so
+    that signatures with much the same sets come to one crowd.
+    """
+    parties = postings.groupBy("signature", "party").agg(
+        F.expr("struct(min(size) AS size, max(reach) AS reach, count(*) AS sets) AS bounds"),
+        F.expr(f"if(party = {_POOL}, max_by(set_id, centrality), party) AS crowd"),
     )
-    probes = (
-        postings.join(meetings, ["signature", "component"])
-        .where(may_link)
-        .selectExpr("signature", "other AS component", "struct(set_id, size, reach) AS smaller")
+    others = parties.toDF("signature", "other_party", "other", "crowd")
+    return materialize(
+        parties.drop("crowd")
+        .join(others, "signature")
+        .where(f"party != other_party OR party = {_POOL}")
+        .where(_may_link("bounds", "other"))
     )
-    return (
-        probes.join(postings, ["signature", "component"])
-        .where("size BETWEEN smaller.size AND smaller.reach AND smaller.size <= reach")
-        .where("smaller.size < size OR smaller.set_id < set_id")
-        .selectExpr("smaller.set_id AS left", "set_id AS right")
+
+
+def _links_across(sets: DataFrame, percent: int) -> DataFrame:
+    postings = _contested_postings(sets)
+    meetings = _meetings(postings)
+    own = postings.selectExpr("signature", "party", "struct(set_id, component, size, reach) AS own")
+    partners = own.toDF("signature", "other_party", "partner")
+
+    def probes(met: DataFrame) -> DataFrame:
+        return own.join(met, ["signature", "party"]).where(_may_link("own", "other"))
+
+    is_crowded = F.col("other.sets") > _CROWD
+    pairs = (
+        probes(meetings.where(~is_crowded))
+        .join(partners, ["signature", "other_party"])
+        .where(_may_link("own", "partner") & F.expr("own.component != partner.component"))
+        .where("(own.size, own.set_id) < (partner.size, partner.set_id)")
+        .selectExpr("own.set_id AS left", "partner.set_id AS right")
     )
+    links, crowded = _verified(pairs, sets, percent), meetings.where(is_crowded)
+    if crowded.isEmpty():
+        return links
+    targets = partners.join(crowded, ["signature", "other_party"])
+    targets = targets.where(_may_link("bounds", "partner")).select("crowd", "partner.set_id")
+    in_crowds = probes(crowded).select("crowd", "own.set_id")
+    return links.union(links_between_crowds(in_crowds, targets, sets, percent))
+
+
+def _may_link(smaller: str, larger: str) -> Column:
+    """Whether the ``size`` and ``reach`` in two structs allow a link."""
+    one, other = F.col(smaller), F.col(larger)
+    return (one.size <= one.reach) & (one.size <= other.reach) & (other.size <= one.reach)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

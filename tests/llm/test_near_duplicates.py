@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from specimill.llm import near_duplicates, queries, sql
+from specimill.llm import near_duplicates, queries, set_blocks, sql
 from specimill.llm.near_duplicates import keep_one_per_group, near_duplicate_groups
 from specimill.llm.prefixes import PrefixScheme
 from tests.llm.samples import documents, edited, unordered, words
@@ -79,14 +79,20 @@ def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
 
-def test_a_large_group_is_linked_without_listing_its_pairs(spark, monkeypatch):
-    verify, verified = near_duplicates._verified, []
+@pytest.fixture
+def verified(monkeypatch):
+    """The numbers of pairs that are listed and verified one by one."""
+    verify, counts = near_duplicates._verified, []
 
     def counting(pairs, *arguments):
-        verified.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_verified", counting)
+    return counts
+
+
+def test_a_large_group_is_linked_without_listing_its_pairs(spark, verified):
     rows = [(seed, " ".join(edited(seed, words("base", 150), 2))) for seed in range(3000)]
     docs = documents(spark, [*rows, (3000, "something else")])
     kept = keep_one_per_group(docs, near_duplicate_groups(docs))
@@ -95,6 +101,19 @@ def test_a_large_group_is_linked_without_listing_its_pairs(spark, monkeypatch):
     assert sum(verified) < 20 * len(rows)
 
 
+def test_many_nearly_similar_texts_are_verified_in_blocks(scattered_spark, verified, monkeypatch):
+    monkeypatch.setattr(set_blocks, "_TOKENS_PER_BLOCK", 60_000)
+    original, rows = words("base", 150), []
+    for seed in range(600):
+        changed = random.Random(seed).sample(range(len(original)), 4)
+        copy = [f"new{seed}" if at in changed else word for at, word in enumerate(original)]
+        rows.append((seed, " ".join(copy)))
+    found = near_duplicate_groups(documents(scattered_spark, rows)).collect()
+    assert unordered(found) == unordered(brute_force(rows))
+    assert 1 < len({row.component_id for row in found}) < len(rows)
+    assert sum(verified) < 20 * len(rows)
+
+
 @settings(max_examples=1500, deadline=None, derandomize=True, database=None)
 @given(
     st.builds(PrefixScheme, st.integers(10, 100), st.integers(1, 6), st.integers(1, 3)),
