@@ -13,12 +13,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from specimill.operators.grouping import broadcast_if_small
 from specimill.scratch import materialize
 
 _TOKENS_PER_BLOCK = 500_000
 # What a set costs a block besides its tokens. It keeps a block to about 2000 sets.
 _TOKENS_PER_SET = 250
+# A crowd that would fit into one block is still cut into a few, for several tasks to share.
+_BLOCKS_TO_SPREAD, _LEAST_SETS_PER_BLOCK = 16, 48
 _COLUMNS_AT_ONCE = 2048
+_SET_COLUMNS = ("set_id", "component", "size", "shared")
 
 
 def links_between_crowds(
@@ -29,22 +33,26 @@ def links_between_crowds(
     ``probes`` and ``targets`` have ``crowd`` and ``set_id``. ``sets`` has each one's ``size``, its
     ``shared`` tokens and its ``component`` so far; the links are between those components.
     """
-
-    def with_sets(side: DataFrame) -> DataFrame:
-        described = sets.select("set_id", "component", "size", "shared")
-        return materialize(side.select("crowd", "set_id").distinct().join(described, "set_id"))
-
-    def block_counts(side: DataFrame, name: str) -> DataFrame:
-        load = F.sum(F.size("shared") + _TOKENS_PER_SET)
-        return side.groupBy("crowd").agg(F.ceil(load / _TOKENS_PER_BLOCK).alias(name))
-
-    probes, targets = with_sets(probes), with_sets(targets)
-    grid = materialize(block_counts(probes, "row").join(block_counts(targets, "column"), "crowd"))
-
-    def cells(side: DataFrame, own: str, other: str) -> GroupedData:
+    sides = probes.select("crowd", "set_id", F.lit("row").alias("side")).union(
+        targets.select("crowd", "set_id", F.lit("column"))
+    )
+    sides = broadcast_if_small(materialize(sides.distinct()))
+    members = materialize(sets.select(*_SET_COLUMNS).join(sides, "set_id"))
+
+    def block_count(side: str) -> Column:
+        load = F.when(F.col("side") == side, F.size("shared") + _TOKENS_PER_SET)
+        to_spread = F.least(F.count(load) / _LEAST_SETS_PER_BLOCK, F.lit(_BLOCKS_TO_SPREAD))
+        return F.ceil(F.greatest(F.sum(load) / _TOKENS_PER_BLOCK, to_spread, F.lit(1))).alias(side)
+
+    grid = materialize(members.groupBy("crowd").agg(block_count("row"), block_count("column")))
+    gridded = members.join(broadcast_if_small(grid), "crowd")
+
+    def cells(side: str, other: str) -> GroupedData:
+        """Both sides come from one table, so each names its columns anew to be told apart."""
         return (
-            side.join(grid, "crowd")
-            .withColumn(own, F.pmod(F.xxhash64("set_id"), F.col(own)))
+            gridded.where(F.col("side") == side)
+            .toDF(*gridded.columns)
+            .withColumn(side, F.pmod(F.xxhash64("set_id"), F.col(side)))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             .groupBy("crowd", "row", "column")
         )
@@ -54,7 +62,7 @@ def links_between_crowds(
         similar = (100 + percent) * _overlaps(some["shared"], others["shared"]) >= percent * sizes
         return _spanning_links(similar, *(it["component"].to_numpy() for it in (some, others)))
 
-    both = cells(probes, "row", "column").cogroup(cells(targets, "column", "row"))
+    both = cells("row", "column").cogroup(cells("column", "row"))
     return both.applyInArrow(verify, "left long, right long")
 
 
