@@ -68,7 +68,7 @@ def test_cells_are_made_without_reading_documents_or_parsing_twice(large, plan_o
     readable = staged.with_object_id(large.pairs())
     plan = plan_of(staged.to_cells(readable.select("id", "co", "write_order"), regions=3))
     assert "ReadSchema: struct<pair_seq:bigint,co:string>" in plan
-    one_reading = plan_of(large.table("object_pairs").select(objects.object_id(F.col("co"))))
+    one_reading = plan_of(large.pairs().select(objects.object_id(F.col("co")).alias("id")))
     assert plan.count("from_json") == one_reading.count("from_json") > 0
 
 
