@@ -44,6 +44,7 @@ _QUOTED_SHARE, _REPORTED_SHARE, _ADDRESSED_FORCE = 0.2, 0.5, 2.0
 _PRIOR_BIAS = -4.0
 _SEED_WEIGHTS = (5.5, 4.0, 3.0)
 
+_CACHED_TOKENS, _LONGEST_CACHED = 2**18, 32
 _VERDICT = pa.struct([("score", pa.float64()), ("words", pa.list_(pa.string()))])
 
 
@@ -78,8 +79,12 @@ class ToxicityModel:
     def evidence(self, text: str) -> tuple[float, list[Hit]]:
         """The text's length on a log scale, and its hits. Repeats of a word count less and less."""
         tokens = text.lower().split()
-        matches_of = self._matches_of
-        matched = {token: found for token in set(tokens) if (found := matches_of(token))}
+        cached, uncached = self._matches_of, self._matches_of.__wrapped__
+        matched = {
+            token: found
+            for token in set(tokens)
+            if (found := cached(token) if len(token) <= _LONGEST_CACHED else uncached(token))
+        }
         uses = defaultdict(list)
         for place in [at for at, token in enumerate(tokens) if token in matched] if matched else ():
             force = _force_in_context(tokens, place)
@@ -101,7 +106,7 @@ class ToxicityModel:
     def _matches_of(self) -> Callable[[str], tuple[tuple[str, int, int], ...]]:
         automaton, ordinary_words = LexiconAutomaton(self.terms), self.ordinary_words
 
-        @lru_cache(maxsize=2**18)
+        @lru_cache(maxsize=_CACHED_TOKENS)
         def matches_of(token: str) -> tuple[tuple[str, int, int], ...]:
             found = []
             for word in words_in(token):
