@@ -29,6 +29,7 @@ UNWANTED_HOST_WORDS = tuple(
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN = r"[\p{L}\p{N}]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_TOKENS_PER_TRANSACTION = 9
 
 
 @dataclass(frozen=True)
@@ -36,16 +37,14 @@ class Mining:
     """Which combinations of up to ``max_tokens`` tokens become rules.
 
     A rule fits at least ``min_support`` of the blocked URLs and ``min_urls`` of them, and at least
-    ``min_confidence`` of the labelled URLs that it fits are blocked. FP-growth lists every subset
-    of a frequent URL, so a URL proposes combinations of its ``proposed_tokens`` most telling ones.
-    Support and confidence are counted, and rules matched, on all tokens.
+    ``min_confidence`` of the labelled URLs that it fits are blocked. No such rule is missed, so the
+    work on a URL grows with its number of frequent tokens to the power of ``max_tokens``.
     """
 
     min_support: float = 0.005
     min_urls: int = 3
     min_confidence: float = 0.9
     max_tokens: int = 3
-    proposed_tokens: int = 10
 
 
 def listed_rules(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
@@ -82,19 +81,15 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         .groupBy(_tokens().alias("basket"))
         .agg(F.count_if(F.col("verdict") == BLOCK).alias("blocked"), F.count("*").alias("urls"))
     )
-    token_counts = materialize(
-        baskets.withColumn("token", F.explode("basket"))
-        .groupBy("token")
-        .agg(F.sum("blocked").alias("token_blocked"), F.sum("urls").alias("token_urls"))
-    )
     blocked = baskets.agg(F.sum("blocked")).first()[0] or 0
     least = max(mining.min_urls, mining.min_support * blocked)
-    frequent = broadcast_if_small(token_counts.where(F.col("token_blocked") >= least))
+    frequent = _frequent_tokens(baskets, least)
+    leaders = broadcast_if_small(frequent.where("token = leader").select("token", "token_urls"))
 
     proposals = (
-        _frequent_combinations(baskets, frequent, least, mining)
+        _frequent_combinations(baskets, leaders, least, mining.max_tokens)
         .select("tokens", F.explode("tokens").alias("token"))
-        .join(frequent, "token")
+        .join(leaders, "token")
         .groupBy("tokens")
         .agg(F.min(F.struct("token_urls", "token"))["token"].alias("key"))
     )
@@ -105,7 +100,8 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         .where((F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence))
     )
     narrower = _fitting(rules.selectExpr("tokens AS basket"), rules).where("basket != tokens")
-    return materialize(rules.join(narrower.selectExpr("basket AS tokens"), "tokens", "left_anti"))
+    minimal = rules.join(narrower.selectExpr("basket AS tokens"), "tokens", "left_anti")
+    return materialize(_for_all_twins(minimal, frequent, mining.max_tokens))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
@@ -171,17 +167,72 @@ def _longest_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
+def _frequent_tokens(baskets: DataFrame, least: float) -> DataFrame:
+    """Each ``token`` of ``least`` blocked URLs or more, all its ``token_urls``, and its ``leader``.
+
+    Tokens that stand in exactly the same URLs, as those of a long fixed path do, are twins: any of
+    them makes the same rules as the first, their leader. Only leaders need to be mined.
+    """
+    tokens = materialize(
+        baskets.withColumn("digest", F.xxhash64("basket"))
+        .withColumn("token", F.explode("basket"))
+        .groupBy("token")
+        .agg(
+            F.sum("blocked").alias("token_blocked"),
+            F.sum("urls").alias("token_urls"),
+            F.bit_xor("digest").alias("places"),
+        )
+        .where(F.col("token_blocked") >= least)
+    )
+    leaders = tokens.groupBy("places").agg(F.min("token").alias("leader"))
+    return materialize(tokens.join(leaders, "places").select("token", "token_urls", "leader"))
+
+
+def _for_all_twins(rules: DataFrame, frequent: DataFrame, max_tokens: int) -> DataFrame:
+    """Rules of leaders, once for each choice of their twins."""
+    twins = broadcast_if_small(frequent.select("leader", "token"))
+
+    def swapped(token: Column) -> Column:
+        return F.when(token == F.col("leader"), F.col("token")).otherwise(token)
+
+    for place in range(max_tokens):
+        rules = (
+            rules.withColumn("leader", F.get("tokens", place))
+            .join(twins, "leader", "left")
+            .withColumns({"tokens": F.transform("tokens", swapped), "key": swapped(F.col("key"))})
+            .drop("leader", "token")
+        )
+    return rules.withColumn("tokens", F.sort_array("tokens"))
+
+
+def _in_short_transactions(rows: DataFrame, max_tokens: int) -> DataFrame:
+    """Cover each row's ``tokens`` by rows of few ``items``, in which any ``max_tokens`` still meet.
+
+    FP-growth lists every subset of a frequent transaction, which rules out long ones. So the tokens
+    are cut into slices, and each choice of ``max_tokens`` slices is a transaction.
+    """
+    width = max(1, _TOKENS_PER_TRANSACTION // max_tokens)
+    slices = F.greatest(F.ceil(F.size("tokens") / width).cast("int"), F.lit(max_tokens))
+    chosen = F.slice("tokens", F.col("slice") * width + 1, width)
+    rows = rows.withColumns({"slice": F.lit(-1), "items": F.array().cast("array<string>")})
+    for still_to_choose in range(max_tokens, 0, -1):
+        later = F.explode(F.sequence(F.col("slice") + 1, slices - still_to_choose))
+        rows = rows.withColumn("slice", later).withColumn("items", F.concat("items", chosen))
+    return rows
+
+
 def _frequent_combinations(
-    baskets: DataFrame, frequent: DataFrame, least: float, mining: Mining
+    baskets: DataFrame, leaders: DataFrame, least: float, max_tokens: int
 ) -> DataFrame:
-    most_telling_first = F.struct(-F.col("token_blocked") / F.col("token_urls"), "token")
-    telling = F.sort_array(F.collect_list(most_telling_first))["token"]
+    """All short combinations that ``least`` blocked URLs hold, and some that fewer hold."""
     proposed = (
         baskets.where("blocked > 0")
-        .withColumn("token", F.explode("basket"))
-        .join(frequent, "token")
-        .groupBy("basket", "blocked")
-        .agg(F.slice(telling, 1, mining.proposed_tokens).alias("items"))
+        .withColumn("digest", F.xxhash64("basket"))
+        .select("digest", "blocked", F.explode("basket").alias("token"))
+        .join(leaders, "token")
+        .groupBy("digest", "blocked")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .transform(_in_short_transactions, max_tokens)
     )
     # FP-growth takes no weights, so a basket is repeated, a thousand at a time to spread a hot one.
     transactions = materialize(
@@ -193,7 +244,7 @@ def _frequent_combinations(
     if not count:
         return transactions.toDF("tokens")
     model = FPGrowth(minSupport=min(1.0, max(0.0, least - 0.5) / count)).fit(transactions)
-    short = model.freqItemsets.where(F.size("items") <= mining.max_tokens)
+    short = model.freqItemsets.where(F.size("items") <= max_tokens)
     return short.select(F.sort_array("items").alias("tokens"))
 
 

@@ -40,19 +40,26 @@ def labelled_urls():
         yield f"http://{host}.{ending}/{page}", "block" if is_bad else "allow", tokens
 
 
-def test_mined_rules_agree_with_counting_all_combinations(scattered_spark):
-    rows, seen, blocked = list(labelled_urls()), Counter(), Counter()
+def counted_rules(rows, least):
+    seen, blocked = Counter(), Counter()
     for _, verdict, tokens in rows:
-        subsets = [it for size in (1, 2, 3) for it in combinations(tokens, size)]
+        subsets = [it for size in (1, 2, 3) for it in combinations(sorted(tokens), size)]
         seen.update(subsets)
         blocked.update(subsets if verdict == "block" else [])
-    strong = {it for it, count in blocked.items() if count >= 5 and count / seen[it] >= 0.9}
+    strong = {it for it, count in blocked.items() if count >= least and count / seen[it] >= 0.9}
     minimal = [it for it in strong if not any(set(other) < set(it) for other in strong)]
+    return sorted((it, blocked[it], blocked[it] / seen[it]) for it in minimal)
+
+
+def as_tuples(mined):
+    return sorted((tuple(row.tokens), row.support, row.confidence) for row in mined.collect())
 
+
+def test_mined_rules_agree_with_counting_all_combinations(scattered_spark):
+    rows = list(labelled_urls())
     labelled = frame(scattered_spark, [*rows, (None, "block"), ("http://win.a/", None)], LABELLED)
     mined = mine_rules(labelled, Mining(min_urls=5))
-    found = [(tuple(row.tokens), row.support, row.confidence) for row in mined.collect()]
-    assert sorted(found) == sorted((it, blocked[it], blocked[it] / seen[it]) for it in minimal)
+    assert as_tuples(mined) == counted_rules(rows, 5)
 
     urls = ["x://free.z/more/CASH", "x://free.z/home", "x://z/win", "x://win.z/ok", "x://win.z/"]
     listed = listed_rules(scattered_spark, {"z/ok": "allow"})
@@ -66,6 +73,33 @@ def test_mined_rules_agree_with_counting_all_combinations(scattered_spark):
     ]
 
 
+def labelled_path(parts, verdict):
+    return f"x:///{'/'.join(parts)}", verdict, [f"path:{it}" for it in parts]
+
+
+def test_rules_among_the_least_telling_tokens_of_long_urls_are_found(spark):
+    parts = [f"part{it:02}" for it in range(32)]
+    needed = [parts[1], parts[17], parts[31]]
+    rows = [labelled_path(parts, "block")] * 5
+    rows += [labelled_path(sorted({*parts} - {absent}), "allow") for absent in needed] * 5
+    rows += [labelled_path([it], "allow") for it in parts + needed * 20]
+    expected = counted_rules(rows, 3)
+    assert expected == [(tuple(f"path:{it}" for it in needed), 5, 1.0)]
+    assert as_tuples(mine_rules(frame(spark, rows, LABELLED))) == expected
+
+
+def test_tokens_that_always_stand_together_are_mined_as_one(spark):
+    left, right = ["a", "m", "z"], ["b", "y"]
+    short = [(left + right, "block"), (left, "allow"), (right, "allow")] * 4
+    fixed = [f"part{it}" for it in range(3000)]
+    rows = [labelled_path(parts + fixed, verdict) for parts, verdict in short]
+    expected = counted_rules([labelled_path(*it) for it in short], 3)
+    mined = mine_rules(frame(spark, rows, LABELLED))
+    assert len(expected) == len(left) * len(right)
+    assert as_tuples(mined) == expected
+    assert all(row.key in row.tokens for row in mined.collect())
+
+
 def test_odd_urls(spark):
     long_url = "http://casino.net/" + "/".join(f"part{it}" for it in range(300))
     urls = [None, "", "example.org/es/", "http://example.org", "HTTP://Example.ORG/es/1?a=/b#c"]
