@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specimill.llm.prefixes import PrefixScheme
-from specimill.llm.set_blocks import links_between_crowds
+from specimill.llm.set_blocks import links_between_crowds, links_within_components
 from specimill.llm.shingles import ShingleSet, map_ordered_sets
 from specimill.llm.texts import WORD, lists_of
 from specimill.operators.graphs import connected_components
@@ -38,7 +38,10 @@ _POOL = -1
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 5, scheme: PrefixScheme = PrefixScheme()
+    docs: DataFrame,
+    shingle_words: int = 5,
+    scheme: PrefixScheme = PrefixScheme(),
+    count_links: bool = False,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``component_size`` for each row of ``docs``.
 
@@ -47,6 +50,9 @@ def near_duplicate_groups(
     text is one run. Two documents link if their intersection is ``scheme.percent`` of their union
     or more. ``component_id`` is the smallest id that links lead to, the document's own included.
 
+    ``count_links`` adds ``n_links``, the number of other documents that each links with directly.
+    It lists no pairs, but its time grows with the square of a group's number of distinct texts.
+
     A null, empty or blank text has no shingles and links with nothing. Rows that repeat an id are
     separate documents, and a null id is never the smallest unless its component has no other.
     """
@@ -68,7 +74,10 @@ def near_duplicate_groups(
     bridges = materialize(_links_across(_with_parties(indexed, components), scheme.percent))
     if not bridges.isEmpty():
         components = _components(bridges.union(components))
-    return _per_document(members, sets.select("digest", "set_id", "size"), components)
+    measures = sets.selectExpr("digest", "set_id", "size AS n_shingles")
+    if count_links:
+        measures = _with_links(measures, members, indexed.join(components, "set_id"), scheme)
+    return _per_document(members, measures, components)
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -218,16 +227,33 @@ def _components(links: DataFrame) -> DataFrame:
     return broadcast_if_small(connected_components(links).toDF("set_id", "component"))
 
 
-def _per_document(members: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+def _with_links(
+    measures: DataFrame, members: DataFrame, linked: DataFrame, scheme: PrefixScheme
+) -> DataFrame:
+    """Add ``n_links``: to the other copies of a text, and to all copies of the similar ones."""
+    copies = materialize(members.groupBy("digest").agg(F.count("*").alias("copies")))
+    links = links_within_components(materialize(linked.join(copies, "digest")), scheme.percent)
+    return (
+        measures.join(copies, "digest")
+        .join(links, "set_id", "left")
+        .selectExpr(*measures.columns, "copies - 1 + coalesce(links, 0) AS n_links")
+    )
+
+
+def _per_document(members: DataFrame, measures: DataFrame, components: DataFrame) -> DataFrame:
+    counts = measures.drop("digest", "set_id").columns
     placed = materialize(
-        members.join(sets.join(components, "set_id", "left"), "digest").selectExpr(
-            "doc_id", "size AS n_shingles", "coalesce(component, set_id) AS component"
+        members.join(measures.join(components, "set_id", "left"), "digest").selectExpr(
+            "doc_id", *counts, "coalesce(component, set_id) AS component"
         )
     )
     groups = placed.groupBy("component").agg(
         F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
     )
     wordless = members.where("digest IS NULL").selectExpr(
-        "doc_id", "0L AS n_shingles", "doc_id AS component_id", "1L AS component_size"
+        "doc_id",
+        *(f"0L AS {count}" for count in counts),
+        "doc_id AS component_id",
+        "1L AS component_size",
     )
     return placed.join(materialize(groups), "component").drop("component").unionByName(wordless)

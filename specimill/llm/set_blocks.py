@@ -2,15 +2,17 @@
 
 Where a crowd of sets is nearly similar to another, no filter spares their comparison. But such sets
 draw on few tokens, so all overlaps of two blocks are one small matrix product. No pair becomes a
-row: a block reports only as many links as it takes to connect what it has found similar.
+row: a block reports how many links each set has, or as few as it takes to connect them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from specimill.operators.grouping import broadcast_if_small
@@ -33,11 +35,42 @@ def links_between_crowds(
     ``probes`` and ``targets`` have ``crowd`` and ``set_id``. ``sets`` has each one's ``size``, its
     ``shared`` tokens and its ``component`` so far; the links are between those components.
     """
+
+    def report(similar: np.ndarray, some: pa.Table, others: pa.Table) -> pa.Table:
+        return _spanning_links(similar, *(it["component"].to_numpy() for it in (some, others)))
+
+    sets = sets.select(*_SET_COLUMNS)
+    return _compare(probes, targets, sets, percent, report, "left long, right long")
+
+
+def links_within_components(sets: DataFrame, percent: int) -> DataFrame:
+    """Each ``set_id`` and its ``links``: all ``copies`` of the other sets that it is similar to."""
+
+    def report(similar: np.ndarray, some: pa.Table, others: pa.Table) -> pa.Table:
+        differ = np.not_equal.outer(some["set_id"].to_numpy(), others["set_id"].to_numpy())
+        links = (similar & differ) @ others["copies"].to_numpy()
+        return pa.table({"set_id": some["set_id"], "links": links})
+
+    crowds = sets.selectExpr("component AS crowd", "set_id")
+    sets = sets.select(*_SET_COLUMNS, "copies")
+    per_block = _compare(crowds, crowds, sets, percent, report, "set_id long, links long")
+    return per_block.groupBy("set_id").agg(F.sum("links").alias("links"))
+
+
+def _compare(
+    probes: DataFrame,
+    targets: DataFrame,
+    sets: DataFrame,
+    percent: int,
+    report: Callable[[np.ndarray, pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """What ``report`` makes of each two blocks of a crowd, given which sets are similar."""
     sides = probes.select("crowd", "set_id", F.lit("row").alias("side")).union(
         targets.select("crowd", "set_id", F.lit("column"))
     )
     sides = broadcast_if_small(materialize(sides.distinct()))
-    members = materialize(sets.select(*_SET_COLUMNS).join(sides, "set_id"))
+    members = materialize(sets.join(sides, "set_id"))
 
     def block_count(side: str) -> Column:
         load = F.when(F.col("side") == side, F.size("shared") + _TOKENS_PER_SET)
@@ -60,10 +93,10 @@ def links_between_crowds(
     def verify(some: pa.Table, others: pa.Table) -> pa.Table:
         sizes = np.add.outer(some["size"].to_numpy(), others["size"].to_numpy())
         similar = (100 + percent) * _overlaps(some["shared"], others["shared"]) >= percent * sizes
-        return _spanning_links(similar, *(it["component"].to_numpy() for it in (some, others)))
+        return report(similar, some, others)
 
     both = cells("row", "column").cogroup(cells("column", "row"))
-    return both.applyInArrow(verify, "left long, right long")
+    return both.applyInArrow(verify, schema)
 
 
 def _overlaps(some: pa.ChunkedArray, others: pa.ChunkedArray) -> np.ndarray:

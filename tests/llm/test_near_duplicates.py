@@ -18,10 +18,14 @@ from specimill.llm.prefixes import PrefixScheme
 from tests.llm.samples import documents, edited, unordered, words
 
 
-def brute_force(rows, width=5, percent=75):
+def shingle_sets(rows, width=5):
     split = [(text or "").encode().lower().split() for _, text in rows]
     sets = [set(zip(*(it[at:] for at in range(width)))) or {tuple(it)} for it in split]
-    sets = [it - {()} for it in sets]
+    return [it - {()} for it in sets]
+
+
+def brute_force(rows, width=5, percent=75):
+    sets = shingle_sets(rows, width)
     group = list(range(len(rows)))
     for (a, one), (b, other) in combinations(enumerate(sets), 2):
         if one and group[a] != group[b] and 100 * len(one & other) >= percent * len(one | other):
@@ -65,6 +69,19 @@ def test_links_that_the_centres_miss_are_found_across_components(spark, monkeypa
     assert unordered(found) == unordered(brute_force(rows))
 
 
+def test_link_counts_agree_with_brute_force(scattered_spark):
+    rows = families()
+    rows += [*rows[:30], *rows[:10], (None, rows[0][1]), (900, None), (901, ""), (902, "")]
+    rows += [(903, "only copies"), (904, "only copies"), (905, "Only  COPIES"), (906, "alone")]
+    sets = shingle_sets(rows)
+    similar = [sum(4 * len(one & it) >= 3 * len(one | it) for it in sets) for one in sets]
+    links = [count - 1 if one else 0 for one, count in zip(sets, similar)]
+    found = near_duplicate_groups(documents(scattered_spark, rows), count_links=True)
+    found = found.select("doc_id", "n_shingles", "component_id", "component_size", "n_links")
+    expected = [(*row, count) for row, count in zip(brute_force(rows), links)]
+    assert unordered(found.collect()) == unordered(expected)
+
+
 def test_odd_rows(spark):
     long = words("long", 60_000)
     texts = [None, None, "", "", " \t\n", "One two", "one\x0bTWO ", "Été", "été", "a\xa0b", "a b"]
@@ -75,8 +92,9 @@ def test_odd_rows(spark):
     assert unordered(found) == unordered(brute_force(rows))
 
 
-def test_no_documents(spark):
-    assert near_duplicate_groups(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("count_links", [False, True])
+def test_no_documents(spark, count_links):
+    assert near_duplicate_groups(documents(spark, []), count_links=count_links).collect() == []
 
 
 @pytest.fixture
