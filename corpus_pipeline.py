@@ -21,8 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts go. A null ``lang`` teaches nothing, but is no reason to be dropped.
     """
-    model = language.fit_languages(docs.where(~tables.is_held_out()))
-    return language.keep_known_languages(docs, model)
+    return language.keep_known_languages(docs, language.fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
