@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specimill.llm.lexicon import Term
+from specimill.llm.near_duplicates import near_duplicate_groups
 from specimill.llm.texts import per_text
 from specimill.llm.toxicity import SEED_TERMS, ToxicityModel, lexicon_term, logistic, words_in
 from specimill.operators.grouping import broadcast_if_small
@@ -40,14 +41,14 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     seeds: Sequence[str] = SEED_TERMS,
-    learned_terms: int = 2_000,
     ordinary_words: int = 50_000,
     sample_rows: int = 50_000,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents whose ``doc_id`` has a label ``toxic`` of 0 or 1.
 
-    The ``learned_terms`` most significant words and stems are taken from all those documents.
-    Their weights are fitted on a repeatable sample of at most ``sample_rows`` of them, whose
+    Every word and stem that is significant over all those documents is a candidate, and only its
+    fitted weight can rule it out. Near copies with one label count once for each word they hold.
+    The weights are fitted on a repeatable sample of at most ``sample_rows`` documents, whose
     harmless texts also give the commonest ``ordinary_words`` that merely resemble a term.
 
     Null labels and ids teach nothing, an id with both labels is toxic, and copies of a text with
@@ -60,9 +61,10 @@ def fit_toxicity(
     verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     by_text = with_texts(materialize(verdicts)).groupBy(F.xxhash64("text"), "toxic")
     distinct = materialize(by_text.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic"))
+    grouped = materialize(distinct.join(_near_copies(with_texts(distinct)), "doc_id", "left"))
 
     prior = ToxicityModel.of_seeds(seeds)
-    telling = _telling_terms(with_texts(distinct), learned_terms)
+    telling = _telling_terms(with_texts(grouped))
     learned = [term for term in telling if term not in prior.terms]
     unproven = np.zeros((len(learned), prior.weights.shape[1]))
     prior = ToxicityModel((*prior.terms, *learned), np.vstack([prior.weights, unproven]))
@@ -72,8 +74,17 @@ def fit_toxicity(
     return _fitted(prior, with_texts(sample), ordinary_words)
 
 
-def _telling_terms(labelled: DataFrame, count: int) -> list[Term]:
-    """The words and stems that lean most significantly to toxic documents, by a G-test."""
+def _near_copies(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that has a near copy, and the ``family`` that they form."""
+    copied = near_duplicate_groups(docs).where("component_size > 1")
+    return copied.groupBy("doc_id").agg(F.min("component_id").alias("family"))
+
+
+def _telling_terms(labelled: DataFrame) -> list[Term]:
+    """All words and stems that lean significantly to toxic documents, by a G-test.
+
+    The test takes uses for independent, so a ``family`` is one text with the words of all members.
+    """
 
     def distinct_words(text: str) -> list[str]:
         return list({word for token in set(text.lower().split()) for word in words_in(token)})
@@ -82,8 +93,14 @@ def _telling_terms(labelled: DataFrame, count: int) -> list[Term]:
         return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
 
     words = per_text(labelled.sparkSession, distinct_words, pa.list_(pa.string()))
+
+    def uses_where(chosen: str) -> DataFrame:
+        word = F.explode(words("text")).alias("word")
+        return labelled.where(chosen).select("family", "toxic", word)
+
     vocabulary = materialize(
-        labelled.select("toxic", F.explode(words("text")).alias("word"))
+        uses_where("family IS NULL")
+        .union(uses_where("family IS NOT NULL").distinct())
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("uses"))
     )
@@ -103,10 +120,9 @@ def _telling_terms(labelled: DataFrame, count: int) -> list[Term]:
         .agg(F.sum(toxic).alias("toxic"), F.sum(uses).alias("uses"), F.max(toxic).alias("top_form"))
         .where(f"top_form <= {_MOST_FROM_ONE_FORM} * toxic OR NOT is_stem")
         .where(leans & (evidence >= math.log(max(size / _LUCKY_TERMS, 20))))
-        .orderBy(evidence.desc(), "letters", "is_stem")
-        .limit(count)
+        .select("letters", "is_stem")
     )
-    return [lexicon_term(row.letters, row.is_stem) for row in telling.collect()]
+    return [lexicon_term(*row) for row in sorted(telling.collect())]
 
 
 def _fitted(prior: ToxicityModel, sample: DataFrame, ordinary_words: int) -> ToxicityModel:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from specimill.llm import queries
 from specimill.llm.lexicon import LexiconAutomaton, Term
 from specimill.llm.toxicity import ToxicityModel, score_toxicity
 from specimill.llm.toxicity_training import fit_toxicity
-from tests.llm.samples import documents, frame, table_rows, unordered
+from tests.llm.samples import documents, edited, frame, table_rows, unordered
 from tests.llm.test_decontamination import distances
 
 LABELS = pa.schema([("doc_id", pa.int64()), ("toxic", pa.int32())])
@@ -77,6 +78,37 @@ def test_labels_teach_new_stems_and_clear_ordinary_words(spark):
     assert model.judge("your idiom")[0] < 0.1 and model.judge("a bystander")[0] < 0.1
 
 
+def fitted_on(spark, toxic, harmless):
+    labels = [(at, int(at < len(toxic))) for at in range(len(toxic) + len(harmless))]
+    return fit_toxicity(documents(spark, enumerate(toxic + harmless)), frame(spark, labels, LABELS))
+
+
+def nonsense(count):
+    spellings = list(map("".join, product("bcdfghjklmnpqrstvw", repeat=4)))
+    return random.Random(1).sample(spellings, count)
+
+
+def test_every_significant_term_is_learned_however_many_there_are(spark):
+    insults = nonsense(2500)
+    toxic = [f"{insult} {number}" for insult in insults for number in range(5)]
+    model = fitted_on(spark, toxic, [f"fine {number}" for number in range(20_000)])
+    assert len({term.letters for term in model.terms}.intersection(insults)) == len(insults)
+    assert sum(model.judge(insult)[0] >= 0.7 for insult in insults) == len(insults)
+
+
+def test_near_copies_count_once_but_with_all_their_words(spark):
+    rant = nonsense(2500)
+    toxic = [" ".join([*edited(seed, rant, 3), "idiot"]) for seed in range(40)]
+    toxic[-1] += " quaxo"
+    toxic += ["quaxo", *(f"zorbag {number}" for number in range(10))]
+    mild = list(map("".join, product("aeiou", repeat=3)))
+    harmless = [" ".join(random.Random(seed).sample(mild, 50)) for seed in range(400)]
+    model = fitted_on(spark, toxic, harmless)
+    learned = {term.letters for term in model.terms}
+    assert {"zorbag", "quaxo"} <= learned and learned.isdisjoint(rant)
+    assert model.judge("zorbag")[0] >= 0.7 and model.judge(" ".join(rant))[0] < 0.1
+
+
 def test_odd_rows_without_any_labels(spark):
     rows = [(1, None), (2, ""), (3, "fine " * 200_000 + "moron"), (4, "idiot"), (4, "idiot")]
     docs = documents(spark, [*rows, (None, "kind words")])
