@@ -17,8 +17,9 @@ from specimill.scratch import scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, or in none of the languages that the corpus declares.
+    """Drop documents without letters, or in a script that none of the declared languages uses.
 
+    An undeclared language or gibberish in a known script stays, as it shares trigrams with them.
     Null and empty texts go. A null ``lang`` teaches nothing, but is no reason to be dropped.
     """
     return language.keep_known_languages(docs, language.fit_languages(docs))

@@ -103,8 +103,9 @@ def keep_known_languages(
     """The rows whose ``text`` resembles a ``wanted`` language, by default any, beyond chance.
 
     The cosine of unrelated profiles scatters around 0 by one over the root of their dimensions;
-    a score must be ``sigmas`` times that. A model without languages can reject only texts that
-    have no letter.
+    a score must be ``sigmas`` times that. This floor rejects only letterless texts and foreign
+    scripts: any other text passes for its nearest language, even if it is written in none of them.
+    A model without languages can reject only texts that have no letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
