@@ -117,5 +117,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group under a Jaccard similarity of 0.75 between five-word shingles."""
-    return near_duplicates.near_duplicate_groups(tables.read(spark, data_dir, "documents"))
+    """Each document's group and number of links, at a Jaccard of 0.75 on five-word shingles."""
+    docs = tables.read(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_groups(docs, count_links=True).select(
+        "doc_id", "n_shingles", "component_id", "component_size", "n_links"
+    )

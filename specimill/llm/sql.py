@@ -16,11 +16,13 @@ links AS (
     FROM held a JOIN held b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
     HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))),
+degrees AS (SELECT here AS doc_id, count(*) AS others FROM links WHERE here != there GROUP BY here),
 reached AS (
     SELECT doc_id, doc_id AS here FROM sets
     UNION
     SELECT doc_id, there FROM reached JOIN links USING (here))
-SELECT doc_id, len(shingles) AS n_shingles, min(here) AS component_id, count(*) AS component_size
-FROM sets JOIN reached USING (doc_id)
-GROUP BY doc_id, len(shingles)
+SELECT doc_id, len(shingles) AS n_shingles, min(here) AS component_id, count(*) AS component_size,
+    coalesce(others, 0) AS n_links
+FROM sets JOIN reached USING (doc_id) LEFT JOIN degrees USING (doc_id)
+GROUP BY doc_id, len(shingles), others
 """

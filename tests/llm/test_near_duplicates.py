@@ -154,6 +154,15 @@ def test_similar_sets_share_a_signature_within_reach(scheme, holders, difference
     assert usable[0] & usable[1]
 
 
+def test_query_counts_the_direct_links_of_each_document(spark, tmp_path):
+    chain = [" ".join(words("base", 120)[start : start + 100]) for start in (0, 10, 20, 20)]
+    docs = documents(spark, enumerate([*chain, "something else", None]))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.near_duplicate_components(spark, str(tmp_path)).collect())
+    assert [row.component_size for row in found] == [4, 4, 4, 4, 1, 1]
+    assert [row.n_links for row in found] == [1, 3, 2, 2, 0, 0]
+
+
 def test_query_agrees_with_its_sql(spark, corpus):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS FROM '{corpus}/documents.parquet'")
