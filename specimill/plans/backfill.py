@@ -19,7 +19,7 @@ from specimill.sources.cells import write_cells
 from specimill.sources.pairs import read_pairs, write_pairs
 from specimill.sources.quarantine import Quarantine
 from specimill.sources.stores import ObjectStore, SearchIndex
-from specimill.sources.tables import read_table
+from specimill.sources.tables import packed_writer, read_table
 
 _PAIR_SCHEMA = "id string, co string, es string"
 
@@ -77,8 +77,10 @@ class Backfill:
             config, folder = self._config, self._attempt_folder("pairs")
             occurrences = read_table(self._spark, config.source_database, "occurrences")
             self.quarantine.set_aside("specimens", specimens.keyless_specimens(occurrences))
-            pairs = specimens.specimen_pairs(specimens.current_specimens(occurrences), stamp)
-            pairs.write.parquet(folder)
+            # Records of one dataset and name have many values in common, which compress together.
+            current = specimens.current_specimens(occurrences)
+            grouped = current.sortWithinPartitions("datasetkey", "scientificname")
+            packed_writer(specimens.specimen_pairs(grouped, stamp)).parquet(folder)
             self._progress.save(pairs=folder)
 
     def pairs(self) -> DataFrame:
