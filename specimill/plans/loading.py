@@ -17,7 +17,7 @@ from specimill.model import MAX_NAME_LENGTH, LoadStamp
 from specimill.operators import media, specimens, staged
 from specimill.scratch import materialize
 from specimill.sources.bulk_actions import write_bulk_actions
-from specimill.sources.cells import read_cells, write_cells
+from specimill.sources.cells import read_cells, sortable_splits, write_cells
 from specimill.sources.pairs import write_pairs
 from specimill.sources.quarantine import Quarantine
 from specimill.sources.stores import ObjectStore, SearchIndex
@@ -139,4 +139,5 @@ def bulk_load(
     cells = found.cells if salts is None else found.cells.where(F.col("salt").isin(*salts))
     if "write_order" in cells.columns:
         cells = staged.last_written(cells, "row_key")
-    return store.put(cells.withColumnRenamed("cell_value", "object_json"), compact)
+    with sortable_splits(store.spark, cell_folder):
+        return store.put(cells.withColumnRenamed("cell_value", "object_json"), compact)

@@ -9,8 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from specimill.model import SPECIMEN_BASIS
+from specimill.operators import staged
+from specimill.plans import loading
 from specimill.plans.backfill import Backfill, BackfillConfig
 from specimill.queries.workspace import LATER, LOAD, Workspace
+from specimill.sources import cells
+from specimill.sources.stores import ObjectStore
 from tests.helpers import local_path, parquet_files
 
 
@@ -47,6 +51,28 @@ def test_restarted_load_packs_every_copy_of_the_texts(plain):
         assert codecs(table, "data/changes-*") == {"ZSTD"}
 
 
+def test_recreated_store_and_index_are_packed(plain):
+    folders = map(plain.path, ("store", "index", "work"))
+    config = BackfillConfig(plain.database, *folders, recreate=True)
+    Backfill(plain.spark, config).run(LOAD)
+    for table in (config.store, config.index):
+        assert codecs(table, "data/base-*") == {"ZSTD"}
+
+
+def test_cells_beyond_one_share_per_core_are_sorted_by_more_tasks(plain, monkeypatch):
+    spark, folder = plain.spark, plain.path("cells")
+    cells.write_cells(staged.to_cells(bulky_rows(spark, 20_000, partitions=4), 3), folder, 3)
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    monkeypatch.setattr(cells, "_SORTABLE_BYTES", 1024 * 1024)
+    store = ObjectStore.create(spark, plain.path("store"))
+    loading.bulk_load(folder, store, compact=False)
+
+    written = parquet_files(store.path)
+    assert len({path.name.split("-")[1] for path in written}) >= 4
+    assert sum(map(len, written.values())) == 20_000
+    assert spark.conf.get("spark.sql.files.minPartitionNum") == "1"
+
+
 def test_records_of_a_dataset_are_staged_side_by_side(spark, work):
     source = spark.range(200).select(
         F.col("id").alias("recordid"),
